@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
-from shardalign.functions.numbers import quotient
 from shardalign.functions.vectors import is_finite, is_zero
 from shardalign.operators.caption_model import CaptionModel, caption_words, fold_of
-from shardalign.operators.placement import BLOCK_ROWS, resolve_claims
+from shardalign.operators.placement import block_of, resolve_claims
 
 # A file is suspect if fewer of its captions than this prefer their own vector; chance gives half.
 MIN_WIN_RATE = 0.75
@@ -88,7 +87,7 @@ def _with_next_vector(examples: DataFrame) -> DataFrame:
     The window runs over blocks, not whole files. Each block gets one guest row at its end: the
     first row of the following block.
     """
-    rows = examples.withColumns({"block": quotient("row_pos", BLOCK_ROWS), "is_guest": F.lit(False)})
+    rows = examples.withColumns({"block": block_of("row_pos"), "is_guest": F.lit(False)})
     in_file = Window.partitionBy("file_id")
     previous = F.coalesce(F.lag("block").over(in_file.orderBy("block")), F.max("block").over(in_file))
     guests = (

@@ -104,6 +104,11 @@ def all_slots(layout: DataFrame) -> DataFrame:
     return spread.withColumn("img_index", F.explode(indexes)).drop("_first")
 
 
+def block_of(position: Column | str) -> Column:
+    """The number of the block that holds ``position``."""
+    return quotient(position, BLOCK_ROWS)
+
+
 def in_blocks(rows: DataFrame, file: str, position: str) -> DataFrame:
     """Partition ``rows`` so that each task gets runs of neighbouring positions of a file."""
-    return rows.repartition(task_count(rows.sparkSession), file, quotient(position, BLOCK_ROWS))
+    return rows.repartition(task_count(rows.sparkSession), file, block_of(position))
