@@ -7,6 +7,7 @@ elements would be interpreted. Spark orders NaN above every other value.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def is_zero(vector: Column | str) -> Column:
     return (F.array_max(vector) == 0) & (F.array_min(vector) == 0)
 
 
+def has_shape(row_shape: Column | str, expected: Sequence[int]) -> Column:
+    """Whether a column of row shapes holds ``expected``. Never null."""
+    return as_column(row_shape).eqNullSafe(F.lit(list(expected)).cast("array<bigint>"))
+
+
 def norm(vector: Column | str) -> Column:
     """Euclidean length, summed in double precision."""
     elements = as_column(vector).cast("array<double>")

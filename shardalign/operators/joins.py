@@ -13,10 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardalign.runtime.workspace import checkpoint
+from shardalign.runtime.tasks import byte_setting
+from shardalign.runtime.workspace import checkpoint_and_count
 
-# The most rows of a summary, each a few numbers, that are sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# The most rows of a summary, each a path or a few numbers, that are sent to every executor.
+MAX_BROADCAST_ROWS = 500_000
 
 # A key gets one salt for this many of its rows, up to MAX_SALTS.
 ROWS_PER_SALT = 20_000
@@ -30,25 +31,18 @@ PROBE_BITS = 6
 
 
 def join_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    on: Sequence[str],
-    how: str,
-    *,
-    row_id: Sequence[str],
-    n_rows: int | None = None,
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str, *, row_id: Sequence[str]
 ) -> DataFrame:
     """Join ``rows`` to a narrow table with one row per file or shard.
 
-    The summary is computed and counted first, unless the caller has its ``n_rows``. If it is
-    small it is broadcast, and ``rows`` is not shuffled at all; else this is :func:`join_lookup`.
+    Spark takes an aggregate to be as large as its input, so the summary is computed and counted.
+    If it is small it is broadcast, and ``rows`` is not shuffled; else this is :func:`join_lookup`.
     """
-    if n_rows is None:
-        summary = checkpoint(summary)
-        n_rows = summary.count()
-    if n_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(summary), list(on), how)
-    return join_lookup(rows, summary, on, how, row_id=row_id)
+    if not _is_known_small(summary):
+        summary, n_rows = checkpoint_and_count(summary)
+        if n_rows > MAX_BROADCAST_ROWS:
+            return join_lookup(rows, summary, on, how, row_id=row_id)
+    return rows.join(F.broadcast(summary), list(on), how)
 
 
 def join_lookup(
@@ -60,6 +54,8 @@ def join_lookup(
     once per salt. Rows with a null key match nothing, so they are spread without any copy.
     """
     on = list(on)
+    if _is_known_small(table):
+        return rows.join(F.broadcast(table), on, how)
     hot = F.broadcast(_hot_keys(rows, on, row_id))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     has_null = reduce(operator.or_, (F.col(name).isNull() for name in on))
@@ -71,6 +67,12 @@ def join_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _is_known_small(table: DataFrame) -> bool:
+    """Whether the files behind ``table`` put it under the session's broadcast threshold."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def _hot_keys(rows: DataFrame, on: list[str], row_id: Sequence[str]) -> DataFrame:
     """The keys that need several salts. The estimate only steers the split, never the result."""
     probed = rows.where(F.shiftrightunsigned(F.xxhash64(*row_id), 64 - PROBE_BITS) == 0)

@@ -68,8 +68,8 @@ def embed_unfinished_tars(
     for folder in delivery_folders(output):
         storage.make_folder(folder)
     embeddings, metadata = list_sides(spark, *delivery_folders(output))
-    pairs = inspect_pairs(pair_files(embeddings, metadata))
-    is_finished = F.col("has_vectors") & F.col("is_readable") & (F.col("n_vectors") == F.col("n_keys"))
+    pairs = inspect_pairs(pair_files(embeddings, metadata)).pairs
+    is_finished = F.col("is_readable") & (F.col("n_vectors") == F.col("n_keys"))
 
     tars = numbered_files(list_files(spark, images), ".tar", prefix="")
     tars = checkpoint(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
@@ -27,13 +27,7 @@ from shardalign.operators.placement import (
 )
 from shardalign.runtime.workspace import Workspace, checkpoint
 from shardalign.sources.npy import read_rows
-from shardalign.sources.pairs import (
-    common_row_shape,
-    inspect_pairs,
-    judge_pairs,
-    list_pairs,
-    scan_claims,
-)
+from shardalign.sources.pairs import inspect_pairs, list_pairs
 from shardalign.store import ShardStore
 
 
@@ -93,53 +87,38 @@ def reorder_folder(
     pairs = list_pairs(spark, embeddings, metadata)
     if not skip_unpaired:
         _refuse_unpaired(pairs)
-    inspected = inspect_pairs(pairs if limit is None else first_pairs(pairs, limit))
-    row_shape = common_row_shape(inspected) if row_shape is None else row_shape
+    inspection = inspect_pairs(pairs if limit is None else first_pairs(pairs, limit), index_width)
+    row_shape = inspection.common_row_shape() if row_shape is None else row_shape
 
-    workspace = Workspace(spark, "reorder", reports)
-    report = workspace.save("pairs", judge_pairs(inspected, row_shape, index_width))
-    failures = dict(report.groupBy("reason").count().collect())
-    n_succeeded, n_failed = failures.pop("ok", 0), sum(failures.values())
+    workspace, tally = Workspace(spark, "reorder", reports), Observation()
+    counts = F.count_if("success").alias("n_succeeded"), F.count_if(~F.col("success")).alias("n_failed")
+    report = workspace.save("pairs", inspection.report(row_shape).observe(tally, *counts))
     workspace.save("failed_pairs", report.where(~F.col("success")).select("file_id", "reason"))
-    workspace.save_summary(n_succeeded=n_succeeded, n_failed=n_failed, failures=failures)
-    if strict and failures:
-        raise DeliveryError(f"pairs failed: {failures}; see {workspace.folder}")
+    workspace.save_summary(**tally.get)
+    if strict and tally.get["n_failed"]:
+        raise DeliveryError(f"{tally.get['n_failed']} pairs failed; see {workspace.folder}")
 
-    usable = report.where("success")
-    placements = checkpoint(resolve_claims(scan_claims(usable, index_width)))
+    placements = checkpoint(resolve_claims(inspection.claims(report)))
     check_fit(placements, index_width, max_shard_rows if shard_size is None else shard_size)
     if strict:
         _refuse_contested(placements)
-    manifest = write_placements(
-        placements, usable, store, row_shape, n_pairs=n_succeeded, shard_size=shard_size, dtype=dtype
-    )
-    return ReorderRun(store, manifest, report, placements, n_succeeded, n_failed)
-
-
-def write_placements(
-    placements: DataFrame,
-    pairs: DataFrame,
-    store: ShardStore,
-    row_shape: Sequence[int],
-    *,
-    n_pairs: int | None = None,
-    shard_size: int | None = None,
-    dtype: str | None = None,
-) -> DataFrame:
-    """Fetch the placed vectors from the embedding files of ``pairs`` and write their shards."""
-    files = pairs.select("file_id", "embedding_path", "item_size")
-    located = join_summary(placements, files, ["file_id"], "inner", row_id=POSITION, n_rows=n_pairs)
-    layout = shard_layout(located, F.max("item_size").alias("item_size"))
+    vectors, layout = gather_vectors(placements, report)
     if shard_size is not None:
         layout = layout.withColumn("n_slots", F.lit(shard_size).cast("bigint"))
-    requests = in_blocks(located, "file_id", "row_pos").select(*SLOT, "embedding_path", "row_pos")
-    return store.write(
-        read_rows(requests, "embedding_path", "row_pos", packed=True),
-        layout=layout,
-        dtype=dtype or F.concat(F.lit("float"), 8 * F.col("item_size")),
-        row_shape=row_shape,
-        overwrite=True,
-    )
+    manifest = store.write(vectors, layout=layout, dtype=dtype, row_shape=row_shape, overwrite=overwrite)
+    return ReorderRun(store, manifest, report, placements, **tally.get)
+
+
+def gather_vectors(placements: DataFrame, report: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Read the placed vectors, packed, from the embedding files that ``report`` names.
+
+    Also returns the layout of their shards, each with the widest ``dtype`` among its vectors.
+    """
+    files = report.select("file_id", "embedding_path", "item_size")
+    located = join_summary(placements, files, ["file_id"], "inner", row_id=POSITION)
+    requests = in_blocks(located, *POSITION).select(*SLOT, "embedding_path", "row_pos")
+    widest = F.concat(F.lit("float"), 8 * F.max("item_size")).alias("dtype")
+    return read_rows(requests, "embedding_path", "row_pos", packed=True), shard_layout(located, widest)
 
 
 def _refuse_unpaired(pairs: DataFrame) -> None:

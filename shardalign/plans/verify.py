@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
 from shardalign.functions.keys import INDEX_WIDTH, SHARD_WIDTH
+from shardalign.functions.vectors import has_shape
 from shardalign.operators import verification
 from shardalign.operators.addresses import claims_of, with_slots
 from shardalign.operators.files import one_side
 from shardalign.runtime.workspace import Workspace, checkpoint
-from shardalign.sources.metadata import scan_metadata
 from shardalign.sources.npy import scan_npy
-from shardalign.sources.pairs import common_row_shape, inspect_pairs, judge_pairs, list_pairs
+from shardalign.sources.pairs import inspect_pairs, list_pairs
 from shardalign.store import ShardStore
 
 
@@ -52,21 +52,19 @@ def verify_folder(
     end. Values compare exactly across float widths. Pairs that a reorder skips are only counted,
     and a shard file that is unreadable or has another row shape counts as missing.
     """
-    inspected = inspect_pairs(list_pairs(spark, embeddings, metadata))
-    row_shape = common_row_shape(inspected) if row_shape is None else row_shape
-    pairs = checkpoint(judge_pairs(inspected, row_shape, index_width or shard_width))
-    usable = pairs.where("success")
-    rows = with_slots(scan_metadata(one_side(usable, "metadata")), index_width, shard_width=shard_width)
-    vectors = scan_npy(one_side(usable, "embedding"), element_type="double")
+    inspection = inspect_pairs(list_pairs(spark, embeddings, metadata), index_width, shard_width=shard_width)
+    row_shape = inspection.common_row_shape() if row_shape is None else row_shape
+    workspace = Workspace(spark, "verify", reports)
+    pairs = workspace.save("pairs", inspection.report(row_shape))
+    vectors = scan_npy(one_side(pairs.where("success"), "embedding"), element_type="double")
 
     store = ShardStore(spark, aligned)
-    same_shape = F.col("row_shape") == F.lit(list(row_shape)).cast("array<bigint>")
-    shards = checkpoint(store.headers().where((F.col("status") == "ok") & same_shape))
+    shards = checkpoint(store.headers().where((F.col("status") == "ok") & has_shape("row_shape", row_shape)))
     stored = store.scan(shards, element_type="double")
 
-    verdicts = verification.judge_rows(rows, vectors, stored, equal_nan=equal_nan)
+    verdicts = verification.judge_rows(inspection.claims(pairs), vectors, stored, equal_nan=equal_nan)
     n_unchecked = pairs.where(~F.col("success")).count()
-    return _conclude(verification.misplaced_rows(verdicts, shards), reports, n_unchecked)
+    return _conclude(verification.misplaced_rows(verdicts, shards), workspace, n_unchecked)
 
 
 def verify_alignment(
@@ -85,9 +83,10 @@ def verify_alignment(
     Keys are split as in :func:`verify_folder`. Without ``by_digest``, whole vectors are shuffled
     and compared in place of their 128-bit digests.
     """
+    workspace = Workspace(metadata.sparkSession, "verify", reports)
     rows = with_slots(metadata, index_width, shard_width=shard_width)
     verdicts = verification.judge_rows(rows, vectors, stored, equal_nan=equal_nan, by_digest=by_digest)
-    return _conclude(verification.misplaced_rows(verdicts, stored), reports)
+    return _conclude(verification.misplaced_rows(verdicts, stored), workspace)
 
 
 def verify_by_sample(
@@ -137,8 +136,7 @@ def verify_by_fingerprint(
     )
 
 
-def _conclude(errors: DataFrame, reports: str | None, n_unchecked_pairs: int = 0) -> Verification:
-    workspace = Workspace(errors.sparkSession, "verify", reports)
+def _conclude(errors: DataFrame, workspace: Workspace, n_unchecked_pairs: int = 0) -> Verification:
     errors = workspace.save("errors", errors)
     result = Verification(errors, errors.count(), n_unchecked_pairs)
     workspace.save_summary(

@@ -62,6 +62,11 @@ def list_folder(folder: str, recursive: bool = False) -> Iterator[tuple[str, int
             yield posixpath.relpath(entry.path, location), entry.size
 
 
+def names_in(folder: str) -> Iterator[str]:
+    """The names of the files directly in ``folder``, which need not exist."""
+    return (name for name, _ in list_folder(folder)) if exists(folder) else iter(())
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open ``path`` for reading at any offset."""
     filesystem, location = _locate(path)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from itertools import islice, pairwise
 from pathlib import Path
 from typing import Any
@@ -32,6 +34,12 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A session setting such as ``128m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work lies in files, where Spark cannot see its size."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -125,13 +133,12 @@ def merge_batches(
 
 
 def of_unknown_size(frame: DataFrame) -> DataFrame:
-    """Keep Spark from broadcasting ``frame`` before it has measured it.
+    """Mark the input of a Python step that returns far more than it is given.
 
-    Spark assumes that a Python step returns about as much as it is given, so terabytes read from
-    a short list of paths would look small. A union with an empty RDD voids that estimate.
+    Spark assumes otherwise, so terabytes read from a short list of paths would look small enough
+    to broadcast. A union with an empty RDD voids the estimate until Spark has measured the result.
     """
-    spark = frame.sparkSession
-    return frame.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), frame.schema))
+    return frame.unionByName(_no_rows(frame.sparkSession), allowMissingColumns=True)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -149,5 +156,10 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
+@lru_cache(maxsize=4)
+def _no_rows(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), StructType())
+
+
 def _concatenate(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)

@@ -12,7 +12,8 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shardalign.runtime import storage
 
@@ -52,6 +53,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`checkpoint`, and the number of rows as counted on the way."""
+    observed = Observation()
+    return checkpoint(frame.observe(observed, F.count("*").alias("n"))), observed.get["n"]
+
+
 def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as a new Parquet table at ``path`` and return the written table."""
     frame.write.parquet(path)

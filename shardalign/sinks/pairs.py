@@ -17,7 +17,6 @@ from shardalign.runtime import storage
 from shardalign.runtime.workspace import qualify
 from shardalign.sinks.files import write_files
 from shardalign.sinks.parquet import open_parquet, parquet_schema
-from shardalign.sources.listing import list_files
 
 # A delivery holds img_emb/img_emb_<n>.npy and metadata/metadata_<n>.parquet.
 EMBEDDINGS_FOLDER = "img_emb"
@@ -31,8 +30,7 @@ def delivery_folders(folder: str) -> tuple[str, str]:
 
 def check_no_pairs(spark: SparkSession, folder: str) -> None:
     """Refuse a delivery ``folder`` that holds files, which would mix with those of a new run."""
-    used = [path for path in delivery_folders(qualify(spark, folder)) if storage.exists(path)]
-    if used and not list_files(spark, *used).isEmpty():
+    if any(any(storage.names_in(side)) for side in delivery_folders(qualify(spark, folder))):
         raise OutputExistsError(f"{folder} already holds embedding or metadata files")
 
 

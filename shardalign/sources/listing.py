@@ -36,10 +36,10 @@ def list_files(
             n_bytes = [sizes[name] for name in names]
             yield {"folder": [folder] * len(names), "name": names, "n_bytes": n_bytes}
 
-    tasks = spark.range(len(present), numPartitions=max(1, len(present)))
+    tasks = of_unknown_size(spark.range(len(present), numPartitions=max(1, len(present))))
     files = map_partitions(tasks, list_each, "folder string, name string, n_bytes bigint")
     path = F.concat_ws("/", "folder", "name").alias("path")
-    return checkpoint(of_unknown_size(files).select("folder", "name", path, "n_bytes"))
+    return checkpoint(files.select("folder", "name", path, "n_bytes"))
 
 
 def files_in(files: DataFrame, folder: str) -> DataFrame:

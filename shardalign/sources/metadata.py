@@ -8,6 +8,7 @@ not at all, so tasks decode them with Arrow, a share of the row groups each.
 from __future__ import annotations
 
 import io
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -55,13 +56,17 @@ def read_metadata_folder(
 
 
 def inspect_metadata(files: DataFrame) -> DataFrame:
-    """Decode all of each file and add ``is_readable``, ``key_column`` and ``n_rows``."""
-    schema = "is_readable boolean, key_column string, n_rows bigint"
-    parts = read_files(split_files(files), _inspect, schema, keep=files.columns)
+    """Decode all of each file and add ``is_readable`` and ``key_column``."""
+
+    def inspect(part: FileRow) -> Iterator[Columns]:
+        check = MetadataCheck(part["path"], part)
+        deque(check.keys(), maxlen=0)
+        yield one_row(is_readable=check.is_readable, key_column=check.key_column)
+
+    schema = "is_readable boolean, key_column string"
+    parts = read_files(split_files(files), inspect, schema, keep=files.columns)
     return parts.groupBy(*files.columns).agg(
-        F.bool_and("is_readable").alias("is_readable"),
-        F.max("key_column").alias("key_column"),
-        F.sum("n_rows").alias("n_rows"),
+        F.bool_and("is_readable").alias("is_readable"), F.max("key_column").alias("key_column")
     )
 
 
@@ -81,19 +86,41 @@ def scan_metadata(
             types = _column_types(file)
             stored_as = {f.name: f.name for f in declared if types.get(f.name) == f.type}
             stored_as["sample_key"] = _key_column(types)
-            groups = share(part, file.num_row_groups)
-            position = sum(file.metadata.row_group(i).num_rows for i in range(groups.start))
-            for batch in _decode(file, groups, sorted({*stored_as.values()} - {None})):
+            for positions, batch in _decode(file, part, sorted({*stored_as.values()} - {None})):
                 yield {
-                    "row_pos": position + np.arange(batch.num_rows),
+                    "row_pos": positions,
                     **{field.name: pa.nulls(batch.num_rows, field.type) for field in declared},
                     **{name: batch[stored] for name, stored in stored_as.items() if stored},
                 }
-                position += batch.num_rows
 
     return read_files(split_files(files), read, f"row_pos bigint, {schema}", keep=keep)
 
 
+class MetadataCheck:
+    """Decodes every column of one part of a file. The findings hold once :meth:`keys` has ended."""
+
+    def __init__(self, path: str, part: FileRow) -> None:
+        self.is_readable = True
+        self.key_column: str | None = None
+        self.n_rows = 0
+        self._path = path
+        self._part = part
+
+    def keys(self) -> Iterator[Columns]:
+        """``row_pos`` and ``sample_key`` of the part's rows, up to any damage."""
+        with storage.open_file(self._path) as source:
+            try:
+                file = pq.ParquetFile(_StrictSource(source), buffer_size=BATCH_BYTES)
+                self.key_column = _key_column(_column_types(file))
+                for positions, batch in _decode(file, self._part):
+                    batch.validate(full=True)
+                    self.n_rows += batch.num_rows
+                    if self.key_column is not None:
+                        yield {"row_pos": positions, "sample_key": batch[self.key_column]}
+            except (OSError, ValueError, KeyError, NotImplementedError):
+                self.is_readable = False
+
+
 class _StrictSource(io.RawIOBase):
     """Tells failing storage from damaged content, for both of which Arrow raises ``OSError``.
 
@@ -116,25 +143,16 @@ class _StrictSource(io.RawIOBase):
             raise RuntimeError("storage failed while a metadata file was checked") from error
 
 
-def _inspect(part: FileRow) -> Iterator[Columns]:
-    with storage.open_file(part["path"]) as source:
-        try:
-            file = pq.ParquetFile(_StrictSource(source), buffer_size=BATCH_BYTES)
-            key_column, n_rows = _key_column(_column_types(file)), 0
-            for batch in _decode(file, share(part, file.num_row_groups)):
-                batch.validate(full=True)
-                n_rows += batch.num_rows
-        except (OSError, ValueError, NotImplementedError):
-            yield one_row(is_readable=False, key_column=None, n_rows=None)
-        else:
-            yield one_row(is_readable=True, key_column=key_column, n_rows=n_rows)
-
-
 def _decode(
-    file: pq.ParquetFile, groups: range, columns: list[str] | None = None
-) -> Iterator[pa.RecordBatch]:
+    file: pq.ParquetFile, part: FileRow, columns: list[str] | None = None
+) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """The batches of the row groups of ``part``, each with the physical positions of its rows."""
+    groups = share(part, file.num_row_groups)
+    position = sum(file.metadata.row_group(group).num_rows for group in range(groups.start))
     for group in groups:
-        yield from file.iter_batches(_ROWS_PER_READ, [group], columns, use_threads=False)
+        for batch in file.iter_batches(_ROWS_PER_READ, [group], columns, use_threads=False):
+            yield position + np.arange(batch.num_rows), batch
+            position += batch.num_rows
 
 
 def _column_types(file: pq.ParquetFile) -> dict[str, pa.DataType]:

@@ -100,7 +100,7 @@ def read_rows(
 
     schema = "embedding binary" if packed else "embedding array<float>"
     in_file_order = requests.sortWithinPartitions(F.hash(path), path, position)
-    return of_unknown_size(add_columns(in_file_order, gather, schema, drop=[path]))
+    return add_columns(of_unknown_size(in_file_order), gather, schema, drop=[path])
 
 
 def _rows_at(path: str, positions: np.ndarray) -> Iterator[np.ndarray]:

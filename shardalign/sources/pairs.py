@@ -5,30 +5,44 @@ Physical row r of embedding file N belongs to physical row r of metadata file N.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
+from shardalign.formats import npy
+from shardalign.functions.keys import INDEX_WIDTH, SHARD_WIDTH
+from shardalign.functions.vectors import has_shape
 from shardalign.operators.addresses import with_slots
 from shardalign.operators.files import one_side, pair_files
+from shardalign.operators.joins import join_summary
+from shardalign.runtime import storage
+from shardalign.runtime.tasks import Columns, one_row, row_count
 from shardalign.runtime.workspace import checkpoint
 from shardalign.sources.listing import files_in, list_files, numbered_files
-from shardalign.sources.metadata import inspect_metadata, scan_metadata
-from shardalign.sources.npy import read_headers, read_rows
+from shardalign.sources.metadata import MetadataCheck, scan_metadata
+from shardalign.sources.npy import read_rows
+from shardalign.sources.parts import FileRow, read_files, split_files
+
+FILES_SCHEMA = "embedding_path string, embedding_bytes bigint, metadata_path string, metadata_bytes bigint"
 
 REPORT_SCHEMA = (
     "file_id bigint, success boolean, reason string, n_rows bigint, n_shards bigint, item_size int,"
-    " embedding_path string, embedding_bytes bigint, metadata_path string, metadata_bytes bigint"
+    f" {FILES_SCHEMA}"
+)
+
+_FINDINGS_SCHEMA = (
+    f"status string, {FILES_SCHEMA}, n_vectors bigint, row_shape array<bigint>, item_size int,"
+    " is_readable boolean, key_column string, n_keys bigint"
 )
 
 
-def list_sides(
-    spark: SparkSession, embeddings: str, metadata: str, *, missing_ok: bool = False
-) -> tuple[DataFrame, DataFrame]:
+def list_sides(spark: SparkSession, embeddings: str, metadata: str) -> tuple[DataFrame, DataFrame]:
     """The numbered files of an embeddings folder and of a metadata folder."""
-    files = list_files(spark, embeddings, metadata, missing_ok=missing_ok)
+    files = list_files(spark, embeddings, metadata)
     return (
         numbered_files(files_in(files, embeddings), ".npy"),
         numbered_files(files_in(files, metadata), ".parquet"),
@@ -40,72 +54,75 @@ def list_pairs(spark: SparkSession, embeddings: str, metadata: str) -> DataFrame
     return pair_files(*list_sides(spark, embeddings, metadata))
 
 
-def inspect_pairs(pairs: DataFrame) -> DataFrame:
-    """Open both files of each complete pair and add what they hold.
+@dataclass(frozen=True)
+class Inspection:
+    """What one pass over the headers and the metadata of a delivery found.
 
-    For the embedding file that is ``has_vectors, n_vectors, row_shape, item_size``, and for the
-    metadata ``is_readable, key_column, n_keys``. All are null for incomplete pairs.
+    ``pairs`` has a row per number. For a readable array it has ``n_vectors``, ``row_shape`` and
+    ``item_size``; for the metadata ``is_readable``, ``key_column``, ``n_keys``, ``n_shards`` and
+    ``has_bad_key``. ``addresses`` has position and slot of every row that was decoded.
     """
-    complete = pairs.where(F.col("status") == "paired")
-    arrays = read_headers(one_side(complete, "embedding")).select(
-        "file_id",
-        (F.col("status") == "ok").alias("has_vectors"),
-        F.col("n_rows").alias("n_vectors"),
-        "row_shape",
-        "item_size",
-    )
-    tables = inspect_metadata(one_side(complete, "metadata")).select(
-        "file_id", "is_readable", "key_column", F.col("n_rows").alias("n_keys")
-    )
-    return checkpoint(pairs.join(arrays, "file_id", "left").join(tables, "file_id", "left"))
-
-
-def common_row_shape(inspected: DataFrame) -> tuple[int, ...]:
-    """The row shape that most vectors of a delivery have; empty if none is readable."""
-    shapes = inspected.where("has_vectors").groupBy("row_shape").agg(F.sum("n_vectors").alias("n"))
-    commonest = shapes.orderBy(F.desc("n"), "row_shape").first()
-    return () if commonest is None else tuple(commonest.row_shape)
-
-
-def judge_pairs(inspected: DataFrame, row_shape: Sequence[int], index_width: int) -> DataFrame:
-    """The report of :data:`REPORT_SCHEMA`: whether each number is usable, or the ``reason`` why not.
 
-    After the pairing statuses, the reasons are ``bad_embeddings``, ``bad_metadata``,
-    ``count_mismatch`` and ``bad_key``. ``n_rows`` and ``n_shards`` are 0 for a failed pair.
-    """
-    shape = F.lit(list(row_shape)).cast("array<bigint>")
-    flaw = (
-        F.when(F.col("status") != "paired", F.col("status"))
-        .when(~F.col("has_vectors") | (F.col("row_shape") != shape), "bad_embeddings")
-        .when(~F.col("is_readable") | F.col("key_column").isNull(), "bad_metadata")
-        .when(F.col("n_vectors") != F.col("n_keys"), "count_mismatch")
-    )
-    keys = (
-        scan_claims(inspected.where(flaw.isNull()), index_width)
-        .groupBy("file_id")
-        .agg(
-            F.bool_or(F.col("img_shard").isNull()).alias("has_bad_key"),
-            F.count_distinct("img_shard").alias("n_shards"),
+    pairs: DataFrame
+    addresses: DataFrame
+
+    def common_row_shape(self) -> tuple[int, ...]:
+        """The row shape that most vectors have; empty if none is readable."""
+        shapes = self.pairs.groupBy("row_shape").agg(F.sum("n_vectors").alias("n_vectors")).dropna()
+        commonest = shapes.orderBy(F.desc("n_vectors"), "row_shape").first()
+        return () if commonest is None else tuple(commonest.row_shape)
+
+    def report(self, row_shape: Sequence[int]) -> DataFrame:
+        """Rows of :data:`REPORT_SCHEMA`: whether each number is usable, or the ``reason`` why not.
+
+        After the pairing statuses, the reasons are ``bad_embeddings``, ``bad_metadata``,
+        ``count_mismatch`` and ``bad_key``. ``n_rows`` and ``n_shards`` are 0 for a failed pair.
+        """
+        reason = (
+            F.when(F.col("status") != "paired", F.col("status"))
+            .when(~has_shape("row_shape", row_shape), "bad_embeddings")
+            .when(~F.col("is_readable") | F.col("key_column").isNull(), "bad_metadata")
+            .when(F.col("n_vectors") != F.col("n_keys"), "count_mismatch")
+            .when(F.col("has_bad_key"), "bad_key")
+            .otherwise("ok")
+        )
+        success = F.col("reason") == "ok"
+        return self.pairs.withColumn("reason", reason).select(
+            "file_id",
+            success.alias("success"),
+            "reason",
+            F.when(success, F.col("n_keys")).otherwise(0).alias("n_rows"),
+            F.when(success, F.col("n_shards")).otherwise(0).alias("n_shards"),
+            "item_size",
+            *(f"{side}_{part}" for side in ("embedding", "metadata") for part in ("path", "bytes")),
         )
-    )
-    reason = F.coalesce(flaw, F.when(F.col("has_bad_key"), "bad_key"), F.lit("ok"))
-    success = F.col("reason") == "ok"
-    judged = inspected.join(keys, "file_id", "left").withColumn("reason", reason)
-    return judged.select(
-        "file_id",
-        success.alias("success"),
-        "reason",
-        F.when(success, F.col("n_keys")).otherwise(0).alias("n_rows"),
-        F.coalesce(F.when(success, F.col("n_shards")), F.lit(0)).alias("n_shards"),
-        "item_size",
-        *(f"{side}_{part}" for side in ("embedding", "metadata") for part in ("path", "bytes")),
-    )
-
 
-def scan_claims(pairs: DataFrame, index_width: int) -> DataFrame:
-    """Position and slot of every metadata row of ``pairs``; the slot is null for a bad key."""
-    keys = scan_metadata(one_side(pairs, "metadata"))
-    return with_slots(keys, index_width).select(*POSITION, *SLOT)
+    def claims(self, report: DataFrame) -> DataFrame:
+        """The addresses of the pairs that ``report`` found usable."""
+        failed = report.where(~F.col("success")).select("file_id")
+        return join_summary(self.addresses, failed, ["file_id"], "left_anti", row_id=POSITION)
+
+
+def inspect_pairs(
+    pairs: DataFrame, index_width: int | None = INDEX_WIDTH, *, shard_width: int = SHARD_WIDTH
+) -> Inspection:
+    """Open both files of each complete pair, decoding all of its metadata and none of its vectors."""
+    parts = split_files(pairs, F.when(F.col("status") == "paired", F.col("metadata_bytes")).otherwise(0))
+    schema = f"row_pos bigint, sample_key string, findings struct<{_FINDINGS_SCHEMA}>"
+    rows = read_files(parts, _inspect_part, schema, keep=["file_id"])
+    rows = checkpoint(with_slots(rows, index_width, shard_width=shard_width).drop("sample_key"))
+
+    addresses = rows.where(F.col("findings").isNull()).select(*POSITION, *SLOT)
+    findings = rows.where(F.col("findings").isNotNull()).select("file_id", "findings.*")
+    shards = addresses.select("file_id", "img_shard", F.col("img_shard").isNull().alias("is_bad")).distinct()
+    over_parts = {name: F.max(name) for name in findings.columns[1:]} | {
+        "is_readable": F.bool_and("is_readable"),
+        "n_keys": F.sum("n_keys"),
+        "n_shards": F.count("img_shard"),
+        "has_bad_key": F.bool_or("is_bad"),
+    }
+    numbers = findings.unionByName(shards, allowMissingColumns=True).groupBy("file_id")
+    return Inspection(numbers.agg(*(value.alias(name) for name, value in over_parts.items())), addresses)
 
 
 def scan_pairs(pairs: DataFrame, schema: str = "") -> DataFrame:
@@ -117,3 +134,18 @@ def scan_pairs(pairs: DataFrame, schema: str = "") -> DataFrame:
     files = one_side(pairs, "metadata", "embedding_path")
     rows = scan_metadata(files, schema, keep=["file_id", "embedding_path"])
     return read_rows(rows, "embedding_path", "row_pos")
+
+
+def _inspect_part(part: FileRow) -> Iterator[Columns]:
+    """The keys of one part of a pair's metadata, and then one row of findings."""
+    findings = dict(part)
+    if part["status"] == "paired":
+        with storage.open_file(part["embedding_path"]) as file:
+            header = npy.read_header(file)
+        if header is not None and header.status == "ok":
+            findings.update(n_vectors=header.n_rows, row_shape=header.row_shape, item_size=header.dtype.itemsize)
+        metadata = MetadataCheck(part["metadata_path"], part)
+        for keys in metadata.keys():
+            yield {**keys, "findings": pa.nulls(row_count(keys))}
+        findings.update(is_readable=metadata.is_readable, key_column=metadata.key_column, n_keys=metadata.n_rows)
+    yield one_row(row_pos=None, sample_key=None, findings=findings)

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.functions.numbers import quotient
 from shardalign.runtime.tasks import (
     Columns,
+    byte_setting,
     extend_schema,
     map_partitions,
     of_unknown_size,
@@ -36,14 +36,12 @@ class FolderScan:
 
 def part_bytes(spark: SparkSession) -> int:
     """The size that files are cut to: ``spark.sql.files.maxPartitionBytes``."""
-    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
-    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return byte_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
-def split_files(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame, size: Column | str = "n_bytes") -> DataFrame:
     """One row per ``part`` of the ``n_parts`` of each file, so that no file is left to one task."""
-    n_parts = quotient("n_bytes", part_bytes(files.sparkSession)) + 1
+    n_parts = quotient(size, part_bytes(files.sparkSession)) + 1
     part = F.explode(F.sequence(F.lit(0), n_parts - 1))
     return files.select("*", n_parts.alias("n_parts"), part.alias("part"))
 
@@ -71,5 +69,5 @@ def read_files(
                     repeat = pa.array(np.full(row_count(piece), i))
                     yield {**{name: batch[name].take(repeat) for name in keep}, **piece}
 
-    tasks = files.repartition(task_count(files.sparkSession))
-    return of_unknown_size(map_partitions(tasks, read_each, extend_schema(files, keep, schema)))
+    tasks = of_unknown_size(files.repartition(task_count(files.sparkSession)))
+    return map_partitions(tasks, read_each, extend_schema(files, keep, schema))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,46 +69,49 @@ class ShardStore:
 
     def check_writable(self, overwrite: bool) -> None:
         """Refuse a folder with shards, unless they may be replaced and are named like ours."""
-        if not storage.exists(self.folder):
-            return
-        files = self.files()
-        obstacle = (files.where(F.col("name") != self.file_name) if overwrite else files).first()
-        if obstacle is not None:
-            advice = f"its shard width is not {self.shard_width}" if overwrite else "set overwrite"
-            raise OutputExistsError(f"{obstacle.path} is in the way; {advice}")
+        for name in storage.names_in(self.folder):
+            if shard := re.fullmatch(rf"{SHARD_PREFIX}([0-9]+)\.npy", name):
+                if not overwrite:
+                    raise OutputExistsError(f"{self.folder} already holds {name}; set overwrite")
+                if shard[1] != str(int(shard[1])).zfill(self.shard_width):
+                    raise OutputExistsError(f"{name} in {self.folder} has another shard width")
 
     def write(
         self,
         vectors: DataFrame,
         *,
         layout: DataFrame | None = None,
-        dtype: str | Column = "float32",
+        dtype: str | None = "float32",
         row_shape: Sequence[int] | None = None,
         overwrite: bool = False,
     ) -> DataFrame:
         """Write the shards of ``vectors`` with zeros in their gaps, and return the manifest.
 
-        ``layout`` gives each ``img_shard`` its length ``n_slots``; by default that is the highest
-        index plus 1. ``dtype`` is a float type or an expression over ``layout`` that names one.
-        With ``overwrite`` a written shard replaces its file, and all other files stay.
+        ``layout`` gives each ``img_shard`` its length ``n_slots``, by default the highest index
+        plus 1, and its ``dtype`` if that argument is None. With ``overwrite`` a written shard
+        replaces its file, and all other files stay.
         """
         self.check_writable(overwrite)
-        layout = shard_layout(vectors) if layout is None else layout
-        return write_npy_shards(self._targets(layout, dtype), vectors, row_shape=row_shape)
+        return write_npy_shards(self._targets(vectors, layout, dtype), vectors, row_shape=row_shape)
 
-    def patch(self, vectors: DataFrame, *, dtype: str = "float32") -> DataFrame:
-        """Put ``vectors`` into their slots, keeping all other rows and growing shards as needed.
+    def patch(
+        self,
+        vectors: DataFrame,
+        *,
+        layout: DataFrame | None = None,
+        dtype: str | None = "float32",
+        row_shape: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """Like :meth:`write`, but slots without a new vector keep their stored one.
 
         Only ``vectors`` is shuffled: the task that rewrites a shard copies the rest from its file.
         """
         self.check_writable(overwrite=True)
-        return write_npy_shards(self._targets(shard_layout(vectors), dtype), vectors, patch=True)
-
-    def _targets(self, layout: DataFrame, dtype: str | Column) -> DataFrame:
-        return layout.withColumns(
-            {
-                "file_name": self.file_name,
-                "path": in_folder(self.folder, self.file_name),
-                "dtype": F.lit(float_type(dtype).name) if isinstance(dtype, str) else dtype,
-            }
-        )
+        files = self._targets(vectors, layout, dtype)
+        return write_npy_shards(files, vectors, row_shape=row_shape, patch=True)
+
+    def _targets(self, vectors: DataFrame, layout: DataFrame | None, dtype: str | None) -> DataFrame:
+        columns = {"file_name": self.file_name, "path": in_folder(self.folder, self.file_name)}
+        if dtype is not None:
+            columns["dtype"] = F.lit(float_type(dtype).name)
+        return (shard_layout(vectors) if layout is None else layout).withColumns(columns)

@@ -39,7 +39,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self.apply)
-            .option("checkpointLocation", storage.join(self.state_folder, "progress"))
+            .option("checkpointLocation", self.path("progress"))
             .trigger(**trigger)
             .start()
         )
@@ -48,9 +48,13 @@ class StreamJob(ABC):
         """Process what ``stream`` holds beyond the saved progress, then stop."""
         self.start(stream).awaitTermination()
 
+    def path(self, name: str) -> str:
+        """The path of ``name`` in the state folder."""
+        return storage.join(self.state_folder, name)
+
     def change_log(self, name: str, schema: str, key: Sequence[str]) -> ChangeLog:
         """The job's table ``name``."""
-        return ChangeLog(self.spark, storage.join(self.state_folder, name), schema, key)
+        return ChangeLog(self.spark, self.path(name), schema, key)
 
 
 class ChangeLog:

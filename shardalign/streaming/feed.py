@@ -7,28 +7,17 @@ state store. Use the RocksDB state store for a large feed.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.columns import SLOT
 from shardalign.functions.keys import INDEX_WIDTH
-from shardalign.functions.paths import in_folder, numbered_name
-from shardalign.operators.deliveries import (
-    FEED_SCHEMA,
-    VERSION,
-    latest_per_slot,
-    triage,
-    unusable,
-    usable,
-)
-from shardalign.runtime import storage
-from shardalign.runtime.workspace import checkpoint
-from shardalign.sinks.parquet import write_parquet_shards
-from shardalign.sources.listing import list_files, numbered_files
-from shardalign.sources.metadata import scan_metadata
+from shardalign.operators.deliveries import FEED_SCHEMA, latest_per_slot, triage, unusable, usable
 from shardalign.store import ShardStore
 from shardalign.streaming.base import StreamJob
+from shardalign.streaming.ledger import SlotLedger
 
 
 class HourlyIntake(StreamJob):
@@ -130,11 +119,9 @@ class ShardProgress(StreamJob):
 
 
 class FeedAligner(StreamJob):
-    """Keeps the latest usable delivery of every slot in ``store``.
+    """Keeps the latest usable delivery of every slot in ``store``, and quarantines the unusable.
 
-    Vectors live only in the shard files. A ledger per shard records which delivery each slot
-    holds, and a batch reads and rewrites only the ledgers and shards that it touches. Shards are
-    written before ledgers, so a batch that is replayed in between writes the same vectors again.
+    A batch rewrites only the shards in which one of its deliveries wins.
     """
 
     def __init__(
@@ -146,22 +133,16 @@ class FeedAligner(StreamJob):
         dtype: str = "float32",
     ) -> None:
         super().__init__(store.spark, state_folder)
-        self._store = store
+        self._patch = partial(store.patch, dtype=dtype)
         self._index_width = index_width
-        self._dtype = dtype
-        self._ledger_folder = storage.join(self.state_folder, "ledgers")
-        self._quarantine = self.change_log(
-            "quarantine", f"{FEED_SCHEMA}, reason string", key=["delivery_id"]
+        self._ledger = SlotLedger(
+            self.spark, self.path("ledger"), "computed_at timestamp_ntz, delivery_id bigint", F.greatest
         )
+        self._quarantine = self.change_log("quarantine", f"{FEED_SCHEMA}, reason string", key=["delivery_id"])
 
-    def winners(self, shards: DataFrame | None = None) -> DataFrame:
-        """Slot, ``computed_at`` and ``delivery_id`` of the stored vectors, of all or some shards."""
-        ledgers = list_files(self.spark, self._ledger_folder, missing_ok=True)
-        ledgers = numbered_files(ledgers, ".parquet").withColumnRenamed("file_id", "img_shard")
-        if shards is not None:
-            ledgers = ledgers.join(shards, "img_shard", "left_semi")
-        schema = "img_index bigint, computed_at timestamp_ntz, delivery_id bigint"
-        return scan_metadata(ledgers, schema, keep=["img_shard"]).select(*SLOT, *VERSION)
+    def winners(self) -> DataFrame:
+        """Slot, ``computed_at`` and ``delivery_id`` of every stored vector."""
+        return self._ledger.winners()
 
     def quarantine(self) -> DataFrame:
         """The unusable deliveries, each with its ``reason``."""
@@ -172,18 +153,4 @@ class FeedAligner(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._quarantine.append(unusable(batch), batch_id)
-        held = self.winners(batch.select("img_shard").distinct())
-        offers = latest_per_slot(batch).select(*SLOT, F.struct(*VERSION).alias("offered"), "embedding")
-        is_newer = F.coalesce(F.col("offered") > F.col("held"), F.col("held").isNull())
-        slots = checkpoint(
-            offers.join(held.select(*SLOT, F.struct(*VERSION).alias("held")), SLOT, "full").select(
-                *SLOT,
-                F.greatest("offered", "held").alias("version"),
-                F.when(is_newer, F.col("embedding")).alias("embedding"),
-            )
-        )
-        self._store.patch(slots.where(F.col("embedding").isNotNull()), dtype=self._dtype)
-
-        path = in_folder(self._ledger_folder, numbered_name("ledger_", "img_shard", ".parquet"))
-        ledgers = slots.select("img_shard").distinct().withColumn("path", path)
-        write_parquet_shards(ledgers, slots.select(*SLOT, "version.*"))
+        self._ledger.settle(latest_per_slot(batch), self._patch)

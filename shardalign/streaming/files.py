@@ -7,21 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardalign.columns import POSITION
 from shardalign.functions.keys import INDEX_WIDTH
 from shardalign.functions.paths import base_name, file_number, folder_name, in_folder
 from shardalign.operators.files import pairing_status
-from shardalign.operators.joins import join_summary
 from shardalign.operators.numbering import number_rows
 from shardalign.operators.placement import resolve_claims
 from shardalign.plans.embed import Inference, embed_tars
-from shardalign.plans.reorder import write_placements
-from shardalign.runtime import storage
+from shardalign.plans.reorder import gather_vectors
 from shardalign.runtime.workspace import checkpoint, qualify
 from shardalign.sinks.pairs import pair_paths
-from shardalign.sources.pairs import REPORT_SCHEMA, inspect_pairs, judge_pairs, scan_claims
+from shardalign.sources.pairs import FILES_SCHEMA, REPORT_SCHEMA, inspect_pairs
 from shardalign.store import ShardStore
 from shardalign.streaming.base import StreamJob
+from shardalign.streaming.ledger import SlotLedger
 
 ARRIVALS_SCHEMA = "path string, n_bytes bigint, modified_at timestamp_ntz"
 
@@ -85,9 +83,9 @@ class PairWatcher(StreamJob):
 class FileReorderer(StreamJob):
     """Keeps ``store`` aligned while files land, in order of time, in two folders.
 
-    The first file of each side counts, and a pair is checked once, when both are there. The shards
-    that it feeds are then rebuilt from all usable pairs that feed them, so the outcome depends
-    neither on batch boundaries nor on replays.
+    The first file of each side counts, and a pair is checked once, when both are there. Its rows
+    then take every slot that no row of a lower position holds, so the outcome depends neither on
+    the order of the pairs nor on batch boundaries. Only the shards that change are rewritten.
     """
 
     def __init__(
@@ -109,9 +107,7 @@ class FileReorderer(StreamJob):
             "files", f"{ARRIVALS_SCHEMA}, side string, file_id bigint", key=["path"]
         )
         self._report = self.change_log("pairs", REPORT_SCHEMA, key=["file_id"])
-        self._feeds = self.change_log(
-            "feeds", "file_id bigint, img_shard bigint", key=["file_id", "img_shard"]
-        )
+        self._ledger = SlotLedger(self.spark, self.path("ledger"), "file_id bigint, row_pos bigint", F.least)
 
     def report(self) -> DataFrame:
         """One row per checked pair, with ``success`` and the ``reason`` for a failure."""
@@ -123,7 +119,7 @@ class FileReorderer(StreamJob):
 
     def placements(self) -> DataFrame:
         """The source position of every claimed slot."""
-        return resolve_claims(scan_claims(self.report().where("success"), self._index_width))
+        return self._ledger.winners()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _delivery_files(stream, *self._folders)
@@ -131,22 +127,15 @@ class FileReorderer(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._files.append(batch, batch_id)
         unchecked = self._files.current().join(self._report.current(batch_id), "file_id", "left_anti")
-        inspected = inspect_pairs(_first_of_each_side(unchecked))
-        if inspected.isEmpty():
-            return
-        checked = checkpoint(judge_pairs(inspected, self._row_shape, self._index_width))
-        claims = scan_claims(checked.where("success"), self._index_width)
-        feeds = checkpoint(claims.select("file_id", "img_shard").distinct())
-        self._report.append(checked, batch_id)
-        self._feeds.append(feeds, batch_id)
-        self._rebuild(feeds.select("img_shard").distinct())
-
-    def _rebuild(self, shards: DataFrame) -> None:
-        feeders = self._feeds.current().join(shards, "img_shard", "left_semi")
-        pairs = checkpoint(self.report().join(feeders.select("file_id").distinct(), "file_id"))
-        claims = scan_claims(pairs, self._index_width)
-        claims = join_summary(claims, shards, ["img_shard"], "left_semi", row_id=POSITION)
-        write_placements(checkpoint(resolve_claims(claims)), pairs, self._store, self._row_shape)
+        inspection = inspect_pairs(_first_of_each_side(unchecked), self._index_width)
+        report = checkpoint(inspection.report(self._row_shape))
+
+        def patch(placements: DataFrame) -> None:
+            vectors, layout = gather_vectors(placements, report)
+            self._store.patch(vectors, layout=layout, dtype=None, row_shape=self._row_shape)
+
+        self._ledger.settle(resolve_claims(inspection.claims(report)), patch)
+        self._report.append(report, batch_id)
 
 
 class TarEmbedder(StreamJob):
@@ -162,10 +151,7 @@ class TarEmbedder(StreamJob):
         self._output = qualify(spark, output)
         self._inference = inference
         self._pairs = self.change_log(
-            "pairs",
-            "file_id bigint, tar_path string, n_rows bigint, embedding_path string,"
-            " embedding_bytes bigint, metadata_path string, metadata_bytes bigint",
-            key=["file_id"],
+            "pairs", f"file_id bigint, tar_path string, n_rows bigint, {FILES_SCHEMA}", key=["file_id"]
         )
 
     def pairs(self) -> DataFrame:
@@ -180,8 +166,7 @@ class TarEmbedder(StreamJob):
         tars = number_rows(batch, ["path"]).withColumn("file_id", F.col("row_no") + n_earlier)
         targets = tars.select("file_id", F.col("path").alias("tar_path"))
         targets = targets.withColumns(pair_paths(self._output))
-        reports = storage.join(self.state_folder, "reports")
-        run = embed_tars(tars, targets, self._inference, reports=reports)
+        run = embed_tars(tars, targets, self._inference, reports=self.path("reports"))
         self._pairs.append(run.manifest, batch_id)
 
 
