@@ -182,6 +182,30 @@ def to_packed(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), buffers)
 
 
+def row_digests(rows: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """A 128-bit digest of each row's values, and whether the row holds NaN.
+
+    Equal rows get equal digests whatever their float type, with 0 equal to -0 and NaN to NaN,
+    because each row is hashed in the narrowest type that holds it exactly.
+    """
+    is_nan = np.isnan(rows)
+    digests, pending = np.empty(len(rows), object), np.arange(len(rows))
+    has_nan = is_nan.any(axis=1)
+    for size in (2, 4, 8):
+        with np.errstate(over="ignore", invalid="ignore"):
+            values = rows.astype(f"<f{size}")
+        bits = values.view(f"<u{size}")
+        bits[bits == 1 << (8 * size - 1)] = 0
+        values[is_nan] = np.nan
+        if size == rows.itemsize:
+            digests[pending] = _digest_each(values)
+            break
+        fits = ((values == rows) | is_nan).all(axis=1)
+        digests[pending[fits]] = _digest_each(values[fits])
+        rows, is_nan, pending = rows[~fits], is_nan[~fits], pending[~fits]
+    return digests.tolist(), has_nan
+
+
 def to_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """A column of arrays, or of packed rows with ``width`` elements, as a matrix."""
     if vectors.null_count:
@@ -200,6 +224,10 @@ def to_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     return rows
 
 
+def _digest_each(rows: np.ndarray) -> np.ndarray:
+    return np.array([hashlib.sha256(row).digest()[:16] for row in rows], object)
+
+
 def _unpack(vectors: pa.Array, item_size: int, width: int) -> np.ndarray:
     vectors = vectors.cast(pa.binary())
     _, offsets, data = vectors.buffers()

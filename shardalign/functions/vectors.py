@@ -41,6 +41,11 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(elements, F.lit(0.0), lambda squares, x: squares + x * x))
 
 
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two arrays of doubles."""
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda done, x: done + x)
+
+
 def zero_vector(size: Column | int, element_type: str = "float") -> Column:
     """The vector that fills a gap."""
     return F.array_repeat(F.lit(0).cast(element_type), size)

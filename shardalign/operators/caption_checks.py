@@ -1,37 +1,37 @@
-"""Checks that need no second copy of the vectors, because captions tell where they belong."""
+"""Checks that need no second copy of the vectors, because captions tell where they belong.
+
+Both compare a caption with the vectors around its own row. Captions and vectors therefore meet in
+blocks of neighbouring rows, whose size is bounded however long a file or shard is.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
-from shardalign.functions.vectors import is_finite, is_zero
-from shardalign.operators.caption_model import CaptionModel, caption_words, fold_of
+from shardalign.functions.vectors import dot, is_finite, is_zero
+from shardalign.operators.caption_model import CaptionModel, caption_words, unit_vectors
 from shardalign.operators.placement import block_of, resolve_claims
+from shardalign.runtime.tasks import Columns, map_cogroups, one_row
 
 # A file is suspect if fewer of its captions than this prefer their own vector; chance gives half.
 MIN_WIN_RATE = 0.75
 
-# The shifts that are tried, in order of preference on a tie.
-OFFSETS = (0, -1, 1, -2, 2, -3, 3)
+# The furthest shift that is tried, in either direction.
+MAX_OFFSET = 3
 
 
-def paired_examples(metadata: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The positions with a caption and an informative vector, in folds by file."""
-    captions = metadata.where(F.col("caption") != "")
-    captions = captions.select(*POSITION, caption_words("caption").alias("words"))
-    examples = captions.join(_informative(vectors).select(*POSITION, "embedding"), POSITION)
-    return examples.withColumn("fold", fold_of("file_id"))
+def informative(vectors: DataFrame) -> DataFrame:
+    """The rows whose ``embedding`` is finite and not all zero."""
+    return vectors.where(is_finite("embedding") & ~is_zero("embedding"))
 
 
-def check_pairing(examples: DataFrame, model: CaptionModel, *, hold_out: bool = True) -> DataFrame:
-    """Per file, the ``win_rate`` of captions that fit their own vector better than the next one."""
-    fits = {"own_fit": ("words", "embedding"), "next_fit": ("words", "next_embedding")}
-    scored = model.score(_with_next_vector(examples), fits, hold_out=hold_out)
-    win_rate = F.count_if(F.col("own_fit") > F.col("next_fit")) / F.count("*")
-    files = scored.groupBy("file_id").agg(F.count("*").alias("n_rows"), win_rate.alias("win_rate"))
-    return files.where(F.col("n_rows") > 1).withColumn("is_suspect", F.col("win_rate") < MIN_WIN_RATE)
+def position_captions(metadata: DataFrame) -> DataFrame:
+    """The ``words`` of each position that has a non-empty caption."""
+    return metadata.where(F.col("caption") != "").select(*POSITION, caption_words("caption").alias("words"))
 
 
 def slot_captions(claims: DataFrame) -> DataFrame:
@@ -40,65 +40,79 @@ def slot_captions(claims: DataFrame) -> DataFrame:
     return first.select(*SLOT, caption_words("caption").alias("words"))
 
 
-def stored_examples(captions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored vectors with the caption of their slot, in folds by shard.
+def check_pairing(
+    captions: DataFrame, vectors: DataFrame, model: CaptionModel, *, hold_out: bool = True
+) -> DataFrame:
+    """Per file, the ``win_rate`` of captions that fit their own vector better than the next one.
 
-    Pairs from shifted shards are wrong, but at random, so they only thin out the word means.
+    A block settles all its rows but the last, whose rival is the first vector of the next block
+    or, at the end of the file, of the first block.
     """
-    return captions.join(_informative(stored), SLOT).withColumn("fold", fold_of("img_shard"))
+    predictor = model.predictor(hold_out=hold_out)
+
+    def score_block(texts: pa.RecordBatch, rows: pa.RecordBatch) -> Columns | None:
+        _, in_texts, in_rows = np.intersect1d(texts["row_pos"], rows["row_pos"], return_indices=True)
+        if not len(in_rows):
+            return None
+        expected = predictor.value.expect(texts["words"].take(in_texts), texts["file_id"][0].as_py())
+        actual = unit_vectors(rows["embedding"].take(in_rows))
+        margins = (expected[:-1] * (actual[:-1] - actual[1:])).sum(axis=1)
+        ends = {"first": actual[0], "last": actual[-1], "last_expected": expected[-1]}
+        return one_row(n_rows=len(actual), n_wins=np.count_nonzero(margins > 0), **ends)
+
+    blocks = map_cogroups(
+        captions.withColumn("block", block_of("row_pos")),
+        informative(vectors).select(*POSITION, block_of("row_pos").alias("block"), "embedding"),
+        ["file_id", "block"],
+        score_block,
+        "n_rows bigint, n_wins bigint, first array<double>, last array<double>, last_expected array<double>",
+    )
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    blocks = blocks.withColumn("rival", F.coalesce(F.lead("first").over(in_file), F.first("first").over(in_file)))
+    last_wins = dot("last_expected", "last") > dot("last_expected", "rival")
+    win_rate = (F.sum("n_wins") + F.count_if(last_wins)) / F.sum("n_rows")
+    files = blocks.groupBy("file_id").agg(F.sum("n_rows").alias("n_rows"), win_rate.alias("win_rate"))
+    return files.where(F.col("n_rows") > 1).withColumn("is_suspect", F.col("win_rate") < MIN_WIN_RATE)
 
 
 def estimate_offsets(captions: DataFrame, stored: DataFrame, model: CaptionModel) -> DataFrame:
-    """Per stored shard, the ``best_offset`` d at which captions of index i fit vectors at i + d."""
-    shifted = captions.select("*", F.posexplode(F.lit(list(OFFSETS))).alias("choice", "offset"))
-    nearby = shifted.groupBy("img_shard", (F.col("img_index") + F.col("offset")).alias("img_index"))
-    nearby = nearby.agg(F.map_from_entries(F.collect_list(F.struct("choice", "words"))).alias("words"))
-    choices = range(len(OFFSETS))
-    candidates = nearby.join(_informative(stored), SLOT).select(
-        "img_shard",
-        fold_of("img_shard").alias("fold"),
-        "embedding",
-        *(F.col("words")[i].alias(f"words_{i}") for i in choices),
+    """Per stored shard, the ``best_offset`` d at which captions of index i fit vectors at i + d.
+
+    The smallest shift wins a tie, and a shard without captions has no offset.
+    """
+    predictor, offsets = model.predictor(), range(-MAX_OFFSET, MAX_OFFSET + 1)
+
+    def score_block(texts: pa.RecordBatch, rows: pa.RecordBatch) -> Columns:
+        expected = predictor.value.expect(texts["words"], texts["img_shard"][0].as_py())
+        actual, fits = unit_vectors(rows["embedding"]), []
+        for offset in offsets:
+            shifted = texts["img_index"].to_numpy() + offset
+            _, in_texts, in_rows = np.intersect1d(shifted, rows["img_index"], return_indices=True)
+            fits.append((expected[in_texts] * actual[in_rows]).sum())
+        return {"offset": offsets, "fit": fits}
+
+    reach = F.sequence(*(block_of(F.col("img_index") + offset) for offset in (-MAX_OFFSET, MAX_OFFSET)))
+    blocks = map_cogroups(
+        captions.withColumn("block", F.explode(reach)),
+        informative(stored).select(*SLOT, block_of("img_index").alias("block"), "embedding"),
+        ["img_shard", "block"],
+        score_block,
+        "offset int, fit double",
+    )
+    best = (
+        blocks.groupBy("img_shard", "offset")
+        .agg(F.sum(F.col("fit").cast("decimal(18, 6)")).alias("fit"))
+        .groupBy("img_shard")
+        .agg(F.max_by("offset", F.struct("fit", -F.abs("offset"), "offset")).alias("best"))
     )
-    scored = model.score(candidates, {f"fit_{i}": (f"words_{i}", "embedding") for i in choices})
-    fits = F.array(*(F.sum(F.col(f"fit_{i}").cast("decimal(8, 6)")) for i in choices))
-    best = F.element_at(F.lit(list(OFFSETS)), F.array_position(fits, F.array_max(fits)).cast("int"))
-    has_captions = F.col("count").isNotNull()
     return (
         stored.select("img_shard")
         .distinct()
         .join(captions.groupBy("img_shard").count(), "img_shard", "left")
-        .join(scored.groupBy("img_shard").agg(best.alias("best")), "img_shard", "left")
+        .join(best, "img_shard", "left")
         .select(
             "img_shard",
             F.coalesce("count", F.lit(0)).alias("n_captions"),
-            F.when(has_captions, F.coalesce("best", F.lit(0))).alias("best_offset"),
+            F.when(F.col("count").isNotNull(), F.coalesce("best", F.lit(0))).alias("best_offset"),
         )
     )
-
-
-def _informative(vectors: DataFrame) -> DataFrame:
-    return vectors.where(is_finite("embedding") & ~is_zero("embedding"))
-
-
-def _with_next_vector(examples: DataFrame) -> DataFrame:
-    """Add the ``next_embedding`` in each file, the last row taking the first's.
-
-    The window runs over blocks, not whole files. Each block gets one guest row at its end: the
-    first row of the following block.
-    """
-    rows = examples.withColumns({"block": block_of("row_pos"), "is_guest": F.lit(False)})
-    in_file = Window.partitionBy("file_id")
-    previous = F.coalesce(F.lag("block").over(in_file.orderBy("block")), F.max("block").over(in_file))
-    guests = (
-        rows.groupBy("file_id", "block")
-        .agg(F.min_by("embedding", "row_pos").alias("embedding"))
-        .withColumns({"block": previous, "is_guest": F.lit(True)})
-    )
-    in_block = Window.partitionBy("file_id", "block").orderBy("is_guest", "row_pos")
-    return (
-        rows.unionByName(guests, allowMissingColumns=True)
-        .withColumn("next_embedding", F.lead("embedding").over(in_block))
-        .where(~F.col("is_guest"))
-        .select("file_id", "fold", "words", "embedding", "next_embedding")
-    )

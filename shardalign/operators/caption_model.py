@@ -10,19 +10,20 @@ Words are hashed, so the model has at most ``N_FOLDS * (N_BUCKETS + 1)`` rows fo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardalign.encoders import unit_length
 from shardalign.formats import npy
 from shardalign.functions.text import hashed_words
-from shardalign.runtime.tasks import Columns, add_columns, map_partitions
+from shardalign.runtime.tasks import Columns, map_partitions
 
 N_BUCKETS = 1 << 14
 N_FOLDS = 7
@@ -42,9 +43,18 @@ def caption_words(caption: Column | str) -> Column:
     return hashed_words(caption, N_BUCKETS)
 
 
-def fold_of(number: Column | str) -> Column:
-    """The fold of a file or shard. Neighbouring numbers fall into different ones."""
-    return F.pmod(number, N_FOLDS).cast("int")
+@dataclass(frozen=True)
+class Predictor:
+    """The model as tasks use it: each bucket's row, and the word ``vectors`` by fold and row."""
+
+    row_of: np.ndarray
+    vectors: np.ndarray
+
+    def expect(self, words: pa.ListArray, number: int) -> np.ndarray:
+        """The unit vector that each caption of file or shard ``number`` predicts, or zeros."""
+        captions, buckets = _occurrences(words)
+        vectors = self.vectors[number % N_FOLDS]
+        return unit_length(_sum_by(captions, len(words), vectors, self.row_of[buckets]))
 
 
 @dataclass(frozen=True)
@@ -54,60 +64,48 @@ class CaptionModel:
     table: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> CaptionModel:
-        """Learn from rows of ``fold``, ``words`` and a finite, non-zero ``embedding``."""
-        words = F.array_append("words", _EVERY_CAPTION).alias("words")
-        partial = map_partitions(examples.select("fold", words, "embedding"), _sum_examples, _SUMS_SCHEMA)
+    def fit(cls, examples: DataFrame, folds_by: str) -> CaptionModel:
+        """Learn from ``words`` and a finite, non-zero ``embedding``, in folds by file or shard."""
+        rows = examples.select(
+            F.pmod(folds_by, N_FOLDS).alias("fold"),
+            F.array_append("words", _EVERY_CAPTION).alias("words"),
+            "embedding",
+        )
+        partial = map_partitions(rows, _sum_examples, _SUMS_SCHEMA)
         regrouped = partial.repartition("word").select("fold", F.array("word").alias("words"), "sums")
         return cls(map_partitions(regrouped, _sum_partials, _SUMS_SCHEMA))
 
-    def score(
-        self, rows: DataFrame, fits: Mapping[str, tuple[str, str]], *, hold_out: bool = True
-    ) -> DataFrame:
-        """Replace each pair of a words column and a vector column in ``fits`` by their fit.
-
-        With ``hold_out``, a row is scored without anything learnt from its own ``fold``.
-        """
-        shared = rows.sparkSession.sparkContext.broadcast(self._word_vectors(hold_out))
-        vector_columns = {vector for _, vector in fits.values()}
-        words_columns = {words for words, _ in fits.values()}
-
-        def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
-            folds = batch["fold"].to_numpy()
-            actual = {name: _unit_vectors(batch[name]) for name in vector_columns}
-            expected = {name: _expect(*shared.value, folds, batch[name]) for name in words_columns}
-            yield {name: (expected[w] * actual[v]).sum(axis=1) for name, (w, v) in fits.items()}
-
-        schema = ", ".join(f"{name} double" for name in fits)
-        return add_columns(rows, compute, schema, drop=["fold", *vector_columns, *words_columns])
-
-    def _word_vectors(self, hold_out: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Each bucket's row, and the word vectors by fold and row. Row 0 is for unseen words."""
-        table = self.table.toArrow()
-        row_of = np.zeros(N_BUCKETS + 1, np.int32)
-        if not table.num_rows:
-            return row_of, np.zeros((N_FOLDS, 1, 1), np.float32)
-        words, sums = table["word"].to_numpy(), npy.to_matrix(table["sums"].combine_chunks())
-        seen = np.unique(words)
-        row_of[seen] = 1 + np.arange(len(seen))
-        by_fold = np.zeros((N_FOLDS, 1 + len(seen), sums.shape[1]), np.int64)
-        by_fold[table["fold"].to_numpy(), row_of[words]] = sums
-
-        known = (by_fold.sum(axis=0) - hold_out * by_fold) / _FIXED_POINT_ONE
-        vectors, counts = known[..., :-1], known[..., -1:]
-        everything = [row_of[_EVERY_CAPTION]]
-        overall_mean = vectors[:, everything] / np.maximum(counts[:, everything], 1)
-        return row_of, ((vectors - counts * overall_mean) / (counts + _SHRINKAGE)).astype(np.float32)
-
-
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
+    def predictor(self, *, hold_out: bool = True) -> Broadcast[Predictor]:
+        """Send the model to the executors. With ``hold_out``, no fold is predicted from itself."""
+        return self.table.sparkSession.sparkContext.broadcast(_predictor(self.table.toArrow(), hold_out))
+
+
+def unit_vectors(vectors: pa.Array) -> np.ndarray:
+    """A column of embeddings as a matrix of rows of length 1."""
     return unit_length(npy.to_matrix(vectors).astype(np.float64))
 
 
+def _predictor(table: pa.Table, hold_out: bool) -> Predictor:
+    """Row 0 of the word vectors stays zero and serves all unseen words."""
+    row_of = np.zeros(N_BUCKETS + 1, np.int32)
+    if not table.num_rows:
+        return Predictor(row_of, np.zeros((N_FOLDS, 1, 1), np.float32))
+    words, sums = table["word"].to_numpy(), npy.to_matrix(table["sums"].combine_chunks())
+    seen = np.unique(words)
+    row_of[seen] = 1 + np.arange(len(seen))
+    by_fold = np.zeros((N_FOLDS, 1 + len(seen), sums.shape[1]), np.int64)
+    by_fold[table["fold"].to_numpy(), row_of[words]] = sums
+
+    known = (by_fold.sum(axis=0) - hold_out * by_fold) / _FIXED_POINT_ONE
+    vectors, counts = known[..., :-1], known[..., -1:]
+    everything = [row_of[_EVERY_CAPTION]]
+    overall_mean = vectors[:, everything] / np.maximum(counts[:, everything], 1)
+    return Predictor(row_of, ((vectors - counts * overall_mean) / (counts + _SHRINKAGE)).astype(np.float32))
+
+
 def _occurrences(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The row and the word of every element of ``words``."""
-    lengths = pc.list_value_length(words).fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(words)), lengths), words.flatten().to_numpy()
+    return pc.list_parent_indices(words).to_numpy(), words.flatten().to_numpy()
 
 
 def _sum_by(groups: np.ndarray, n_groups: int, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -116,16 +114,9 @@ def _sum_by(groups: np.ndarray, n_groups: int, matrix: np.ndarray, rows: np.ndar
     return np.stack(columns, axis=1)
 
 
-def _expect(row_of: np.ndarray, vectors: np.ndarray, folds: np.ndarray, words: pa.Array) -> np.ndarray:
-    """The direction that each caption predicts."""
-    captions, buckets = _occurrences(words)
-    rows = folds[captions] * vectors.shape[1] + row_of[buckets]
-    return unit_length(_sum_by(captions, len(words), vectors.reshape(-1, vectors.shape[2]), rows))
-
-
 def _sum_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def addends(batch: pa.RecordBatch) -> np.ndarray:
-        with_count = np.pad(_unit_vectors(batch["embedding"]), [(0, 0), (0, 1)], constant_values=1)
+        with_count = np.pad(unit_vectors(batch["embedding"]), [(0, 0), (0, 1)], constant_values=1)
         return np.rint(with_count * _FIXED_POINT_ONE)
 
     return _sum_per_word((batch, addends(batch)) for batch in batches)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardalign.columns import POSITION, SLOT
+from shardalign.columns import POSITION
 from shardalign.functions.keys import INDEX_WIDTH, is_valid_key, resolve_key
 from shardalign.functions.vectors import has_nan, is_finite, is_zero, norm
 from shardalign.operators.addresses import claims_of
-from shardalign.operators.joins import join_lookup, join_summary
-from shardalign.operators.placement import contested_slots
+from shardalign.operators.joins import join_summary
+from shardalign.operators.placement import contesting_claims
 
 _POSITIONS_PER_WORD = 32
 
@@ -36,6 +36,16 @@ def check_files(metadata: DataFrame, vectors: DataFrame, index_width: int = INDE
     )
 
 
+def one_sided_positions(metadata: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The positions that only one table holds; ``has_metadata`` tells which."""
+    words = _position_words(metadata, vectors, F.lit(False)).where(F.col("keyed") != F.col("embedded"))
+    bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_POSITIONS_PER_WORD - 1))))
+    has_metadata, has_vector = (F.bit_get(side, "bit") == 1 for side in ("keyed", "embedded"))
+    return bits.where(has_metadata != has_vector).select(
+        "file_id", (F.col("word") + F.col("bit")).alias("row_pos"), has_metadata.alias("has_metadata")
+    )
+
+
 def failing(files: DataFrame) -> DataFrame:
     """The files of a check whose status is not ``ok``."""
     return files.where(F.col("status") != "ok")
@@ -48,12 +58,8 @@ def without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def gate_checks(metadata: DataFrame, vectors: DataFrame, index_width: int = INDEX_WIDTH) -> DataFrame:
     """One row per ``check_name`` of an all-or-nothing run: ``n_files`` failing, and the first."""
-    claims = claims_of(metadata, index_width).select(*POSITION, *SLOT)
-    contesting = (
-        join_lookup(claims, contested_slots(claims), SLOT, "left_semi", row_id=POSITION)
-        .select("file_id", F.lit(True).alias("contests"))
-        .distinct()
-    )
+    claims = contesting_claims(claims_of(metadata, index_width))
+    contesting = claims.select("file_id", F.lit(True).alias("contests")).distinct()
     checks = {
         "no_metadata": F.col("status") == "no_metadata",
         "no_embeddings": F.col("status") == "no_embeddings",
@@ -92,19 +98,23 @@ def vector_health(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _compare_positions(metadata: DataFrame, vectors: DataFrame, is_bad_key: Column) -> DataFrame:
-    """Compare position sets as bitmaps, so that a word, and not each position, is shuffled."""
+def _position_words(metadata: DataFrame, vectors: DataFrame, is_bad_key: Column) -> DataFrame:
+    """Both tables' positions as bitmaps, so that a word, and not each position, is shuffled."""
     in_word = F.pmod("row_pos", _POSITIONS_PER_WORD)
     word = (F.col("row_pos") - in_word).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), in_word.cast("int"))
     positions = metadata.select(
         "file_id", word, bit.alias("keyed"), is_bad_key.alias("is_bad_key")
     ).unionByName(vectors.select("file_id", word, bit.alias("embedded")), allowMissingColumns=True)
-    words = positions.groupBy("file_id", "word").agg(
+    return positions.groupBy("file_id", "word").agg(
         F.coalesce(F.bit_or("keyed"), F.lit(0)).alias("keyed"),
         F.coalesce(F.bit_or("embedded"), F.lit(0)).alias("embedded"),
         F.count_if("is_bad_key").alias("n_bad_keys"),
     )
+
+
+def _compare_positions(metadata: DataFrame, vectors: DataFrame, is_bad_key: Column) -> DataFrame:
+    words = _position_words(metadata, vectors, is_bad_key)
     unmatched = F.col("keyed").bitwiseXOR(F.col("embedded"))
     lowest_bit = F.bit_count(unmatched.bitwiseAND(-unmatched) - 1)
     files = words.groupBy("file_id").agg(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shardalign.functions.numbers import quotient
 from shardalign.operators.joins import join_lookup
-from shardalign.runtime.tasks import Columns, map_partitions, merge_batches, ship_package
+from shardalign.runtime.tasks import Columns, map_cogroups, map_partitions, merge_batches
 from shardalign.runtime.workspace import checkpoint
 
 BLOCK_EDGES = 250_000
@@ -46,11 +46,9 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``distance`` counts the edges to the nearest ``seed``, which is the lowest one on a tie.
     """
-    ship_package(edges.sparkSession)
     block = quotient(F.monotonically_increasing_id(), BLOCK_EDGES)
     blocks = checkpoint(_in_node_order(edges).withColumn("block", block))
-    ends = F.explode(F.array(*_EDGE)).alias("node")
-    members = blocks.select(F.col("block").alias("in_block"), ends).distinct()
+    members = blocks.select("block", F.explode(F.array(*_EDGE)).alias("node")).distinct()
     labels = seeds.select(
         "node",
         F.lit(0).alias("distance"),
@@ -59,13 +57,10 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     while True:
         news = join_lookup(members, labels.where("is_new"), ["node"], "inner", row_id=members.columns)
-        offers = (
-            blocks.groupBy("block")
-            .cogroup(news.groupBy("in_block"))
-            .applyInArrow(_search_block, "node bigint, distance int, seed bigint")
-        )
+        offers = map_cogroups(blocks, news, ["block"], _search_block, "node bigint, distance int, seed bigint")
+        offers = offers.drop("block").withColumn("is_new", F.lit(True))
         best = F.min(F.struct("distance", "seed", "is_new")).alias("best")
-        rivals = labels.withColumn("is_new", F.lit(False)).union(offers.withColumn("is_new", F.lit(True)))
+        rivals = labels.withColumn("is_new", F.lit(False)).union(offers)
         labels = checkpoint(rivals.groupBy("node").agg(best).select("node", "best.*"))
         if labels.where("is_new").isEmpty():
             return labels.drop("is_new")
@@ -125,11 +120,9 @@ def _stars(edges: pa.RecordBatch) -> Columns:
     return {"node": nodes.take(leaves), "neighbour": nodes.take(root[leaves])}
 
 
-def _search_block(edges: pa.Table, labels: pa.Table) -> pa.Table:
+def _search_block(edges: pa.RecordBatch, labels: pa.RecordBatch) -> Columns:
     """Spread ``labels`` over the edges of one block, nearest first."""
     fields = ["distance", "seed", "node"]
-    if not labels.num_rows:
-        return labels.select(fields)
     neighbours = defaultdict(list)
     for node, neighbour in zip(*(edges[name].to_pylist() for name in _EDGE)):
         neighbours[node].append(neighbour)
@@ -141,4 +134,4 @@ def _search_block(edges: pa.Table, labels: pa.Table) -> pa.Table:
             reached.append(label)
             for neighbour in neighbours.pop(node):
                 heapq.heappush(queue, (distance + 1, seed, neighbour))
-    return pa.table(list(zip(*reached)), schema=labels.select(fields).schema)
+    return dict(zip(fields, zip(*reached)))

@@ -33,7 +33,7 @@ PROBE_BITS = 6
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str, *, row_id: Sequence[str]
 ) -> DataFrame:
-    """Join ``rows`` to a narrow table with one row per file or shard.
+    """Join ``rows`` to a narrow table that is usually short, such as one row per file or shard.
 
     Spark takes an aggregate to be as large as its input, so the summary is computed and counted.
     If it is small it is broadcast, and ``rows`` is not shuffled; else this is :func:`join_lookup`.

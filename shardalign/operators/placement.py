@@ -16,7 +16,7 @@ from shardalign.columns import POSITION, SLOT
 from shardalign.errors import DeliveryError
 from shardalign.functions.numbers import quotient
 from shardalign.functions.vectors import zero_vector
-from shardalign.operators.joins import join_lookup
+from shardalign.operators.joins import join_summary
 from shardalign.runtime.tasks import task_count
 
 # Neighbouring rows of one file stay together in blocks of this many.
@@ -34,15 +34,16 @@ def resolve_claims(claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return slots.select(*SLOT, "winner.*", "n_claims")
 
 
-def contested_slots(claims: DataFrame) -> DataFrame:
-    """The slots with more than one claim."""
-    return claims.groupBy(*SLOT).count().where(F.col("count") > 1).select(*SLOT)
+def contesting_claims(claims: DataFrame) -> DataFrame:
+    """The claims on slots that have more than one."""
+    contested = claims.groupBy(*SLOT).count().where(F.col("count") > 1).select(*SLOT)
+    return join_summary(claims.select(*POSITION, *SLOT), contested, SLOT, "left_semi", row_id=POSITION)
 
 
 def lost_claims(claims: DataFrame, placements: DataFrame) -> DataFrame:
     """The claims that lost their slot, each with the position of its ``winner``."""
     winners = placements.where(F.col("n_claims") > 1).select(*SLOT, F.struct(*POSITION).alias("winner"))
-    rivals = join_lookup(claims.select(*POSITION, *SLOT), winners, SLOT, "inner", row_id=POSITION)
+    rivals = join_summary(claims.select(*POSITION, *SLOT), winners, SLOT, "inner", row_id=POSITION)
     return rivals.where(F.struct(*POSITION) != F.col("winner"))
 
 

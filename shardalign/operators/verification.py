@@ -10,48 +10,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
-from shardalign.functions.vectors import digest, has_nan, is_zero, vectors_equal
+from shardalign.functions.vectors import digest, has_nan, is_zero
 from shardalign.operators.joins import join_lookup, join_summary
 from shardalign.operators.placement import fill_gaps
 
 
-def judge_rows(
-    rows: DataFrame,
-    vectors: DataFrame,
-    stored: DataFrame,
-    *,
-    equal_nan: bool = False,
-    by_digest: bool = True,
-) -> DataFrame:
+def identify(vectors: DataFrame, *, by_digest: bool = True) -> DataFrame:
+    """Replace each embedding by ``has_nan`` and the ``content`` that :func:`judge_rows` compares.
+
+    That is a digest of its values or, without ``by_digest``, the whole vector.
+    """
+    content = digest(F.col("embedding").cast("array<double>")) if by_digest else F.col("embedding")
+    present = vectors.where(F.col("embedding").isNotNull())
+    return present.withColumns({"content": content, "has_nan": has_nan("embedding")}).drop("embedding")
+
+
+def judge_rows(rows: DataFrame, source: DataFrame, stored: DataFrame, *, equal_nan: bool = False) -> DataFrame:
     """For each position of ``rows``, the ``reason`` why its slot lacks its vector, or null.
 
-    The reasons are ``bad_key`` (the slot is null), ``no_vector``, ``missing_slot`` and
-    ``mismatch``. 0 equals -0, and NaN equals nothing unless ``equal_nan`` is set. Without
-    ``by_digest`` the vectors themselves are shuffled and compared.
+    ``source`` gives the ``content`` by position and ``stored`` by slot. The reasons are
+    ``bad_key`` (the slot is null), ``no_vector``, ``missing_slot`` and ``mismatch``. 0 equals -0,
+    and NaN equals nothing unless ``equal_nan`` is set.
     """
-    same_type = dict(vectors.dtypes)["embedding"] == dict(stored.dtypes)["embedding"]
-    vector = F.col("embedding") if same_type else F.col("embedding").cast("array<double>")
-    content = digest(vector) if by_digest else vector
-    source = vectors.where(vector.isNotNull()).select(
-        *POSITION, content.alias("source"), has_nan(vector).alias("has_nan")
+    found = stored.select(*SLOT, F.col("content").alias("found"))
+    pairs = join_lookup(rows.select(*POSITION, *SLOT), found, SLOT, "left", row_id=POSITION).join(
+        source.select(*POSITION, "content", "has_nan"), POSITION, "left"
     )
-    pairs = join_lookup(
-        rows.select(*POSITION, *SLOT),
-        stored.select(*SLOT, content.alias("stored")),
-        SLOT,
-        "left",
-        row_id=POSITION,
-    ).join(source, POSITION, "left")
-
-    if by_digest:
-        same = (F.col("source") == F.col("stored")) & (F.lit(equal_nan) | ~F.col("has_nan"))
-    else:
-        same = vectors_equal("source", "stored", equal_nan=equal_nan)
+    differs = F.col("content") != F.col("found")
     reason = (
         F.when(F.col("img_shard").isNull(), "bad_key")
-        .when(F.col("source").isNull(), "no_vector")
-        .when(F.col("stored").isNull(), "missing_slot")
-        .when(~same, "mismatch")
+        .when(F.col("content").isNull(), "no_vector")
+        .when(F.col("found").isNull(), "missing_slot")
+        .when(differs if equal_nan else differs | F.col("has_nan"), "mismatch")
     )
     return pairs.select(*POSITION, *SLOT, reason.alias("reason"))
 

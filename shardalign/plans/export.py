@@ -11,7 +11,7 @@ from shardalign.columns import POSITION, SLOT
 from shardalign.functions.keys import INDEX_WIDTH, KEY_COLUMNS, format_key, resolve_key
 from shardalign.functions.numbers import quotient
 from shardalign.functions.vectors import is_zero
-from shardalign.operators.checks import check_row_counts, failing, without_files
+from shardalign.operators.checks import check_row_counts, failing, one_sided_positions, without_files
 from shardalign.operators.numbering import number_rows
 from shardalign.runtime.workspace import Workspace, qualify, save_table
 from shardalign.sinks.pairs import check_no_pairs, pair_paths, write_pairs
@@ -58,15 +58,10 @@ def rebalance_pairs(
         raise ValueError(f"at least one pair must be written, got {n_pairs}")
     spark = metadata.sparkSession
     check_no_pairs(spark, output)
-    sides = [
-        rows.select(*POSITION, F.lit(True).alias(name))
-        for name, rows in (("has_metadata", metadata), ("has_vector", vectors))
-    ]
-    positions = sides[0].join(sides[1], POSITION, "full").fillna(False)
-    one_sided = positions.where(F.col("has_metadata") != F.col("has_vector"))
-    left_out = Workspace(spark, "rebalance", reports).save("one_sided_positions", one_sided)
-
-    matched = _with_single_key(metadata, "image_path").join(vectors, POSITION, "left_semi")
+    workspace = Workspace(spark, "rebalance", reports)
+    left_out = workspace.save("one_sided_positions", one_sided_positions(metadata, vectors))
+
+    matched = _with_single_key(metadata, "image_path").join(left_out, POSITION, "left_anti")
     numbered = number_rows(matched, POSITION)
     n_rows = numbered.count()
     rows = (

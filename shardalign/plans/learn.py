@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shardalign.columns import POSITION, SLOT
 from shardalign.functions.keys import INDEX_WIDTH
 from shardalign.operators import caption_checks
 from shardalign.operators.addresses import claims_of
@@ -16,16 +17,17 @@ def learn_pairing_check(metadata: DataFrame, vectors: DataFrame, model_path: str
 
     Each file is scored by a model that was not trained on it.
     """
-    examples = caption_checks.paired_examples(metadata, vectors)
-    model = CaptionModel(save_table(CaptionModel.fit(examples).table, model_path))
-    return caption_checks.check_pairing(examples, model)
+    captions = checkpoint(caption_checks.position_captions(metadata))
+    examples = captions.join(caption_checks.informative(vectors), POSITION)
+    model = CaptionModel(save_table(CaptionModel.fit(examples, folds_by="file_id").table, model_path))
+    return caption_checks.check_pairing(captions, vectors, model)
 
 
 def check_pairing(metadata: DataFrame, vectors: DataFrame, model_path: str) -> DataFrame:
     """Check a later delivery with the model that :func:`learn_pairing_check` saved."""
     model = CaptionModel(metadata.sparkSession.read.parquet(model_path))
-    examples = caption_checks.paired_examples(metadata, vectors)
-    return caption_checks.check_pairing(examples, model, hold_out=False)
+    captions = caption_checks.position_captions(metadata)
+    return caption_checks.check_pairing(captions, vectors, model, hold_out=False)
 
 
 def learn_store_offsets(
@@ -33,8 +35,9 @@ def learn_store_offsets(
 ) -> DataFrame:
     """Estimate by how many rows each stored shard is shifted, once the source vectors are gone.
 
-    Each shard is scored by a model that was trained on other shards.
+    Each shard is scored by a model that was trained on other shards. Shifted ones among those
+    pair captions with wrong vectors, but at random, which only thins out what the model learns.
     """
     captions = checkpoint(caption_checks.slot_captions(claims_of(metadata, index_width)))
-    model = CaptionModel.fit(caption_checks.stored_examples(captions, stored))
+    model = CaptionModel.fit(captions.join(caption_checks.informative(stored), SLOT), folds_by="img_shard")
     return caption_checks.estimate_offsets(captions, stored, model)

@@ -1,7 +1,8 @@
 """Reordering a delivery of embedding and metadata files into one file per image shard.
 
-Only keys are read to decide which row goes where. The winning vectors are then read once, in file
-order and at their stored width, and cross one shuffle to the task that writes their shard.
+Only keys are read to decide which row goes where. Most shards come from a single input file, and
+the task that writes them reads that file itself, so their vectors never enter a shuffle. All other
+vectors are read once, in file order, and cross one shuffle at their stored width.
 """
 
 from __future__ import annotations
@@ -18,18 +19,14 @@ from shardalign.functions.keys import INDEX_WIDTH
 from shardalign.functions.paths import OUTPUT_SHARD_WIDTH
 from shardalign.operators.files import first_pairs
 from shardalign.operators.joins import join_summary
-from shardalign.operators.placement import (
-    MAX_SHARD_ROWS,
-    check_fit,
-    in_blocks,
-    resolve_claims,
-    shard_layout,
-)
+from shardalign.operators.placement import MAX_SHARD_ROWS, check_fit, in_blocks, resolve_claims
 from shardalign.runtime.workspace import Workspace, checkpoint
 from shardalign.sources.npy import read_rows
 from shardalign.sources.pairs import inspect_pairs, list_pairs
 from shardalign.store import ShardStore
 
+MAX_HOME_BYTES = 512 << 20
+
 
 @dataclass(frozen=True)
 class ReorderRun:
@@ -59,6 +56,7 @@ def reorder_folder(
     strict: bool = False,
     overwrite: bool = False,
     max_shard_rows: int = MAX_SHARD_ROWS,
+    max_home_bytes: int = MAX_HOME_BYTES,
     reports: str | None = None,
 ) -> ReorderRun:
     """Write each vector to the shard and row that its key names, with zeros in the gaps.
@@ -80,6 +78,8 @@ def reorder_folder(
         strict: Abort if any pair fails or any slot is claimed twice.
         overwrite: Replace existing shards of the same number instead of refusing the folder.
         max_shard_rows: Abort rather than write a longer shard, the sign of too wide an index.
+        max_home_bytes: The largest input file that a task may hold in memory. The vectors of
+            larger ones are read in parts and shuffled.
         reports: Folder for the saved report.
     """
     store = ShardStore(spark, output, output_shard_width)
@@ -102,23 +102,48 @@ def reorder_folder(
     check_fit(placements, index_width, max_shard_rows if shard_size is None else shard_size)
     if strict:
         _refuse_contested(placements)
-    vectors, layout = gather_vectors(placements, report)
+    vectors, layout = route_vectors(placements, report, max_home_bytes)
     if shard_size is not None:
         layout = layout.withColumn("n_slots", F.lit(shard_size).cast("bigint"))
     manifest = store.write(vectors, layout=layout, dtype=dtype, row_shape=row_shape, overwrite=overwrite)
     return ReorderRun(store, manifest, report, placements, **tally.get)
 
 
-def gather_vectors(placements: DataFrame, report: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Read the placed vectors, packed, from the embedding files that ``report`` names.
+def route_vectors(
+    placements: DataFrame, report: DataFrame, max_home_bytes: int = MAX_HOME_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The vectors and the layout with which a store writes ``placements`` from the reported files.
 
-    Also returns the layout of their shards, each with the widest ``dtype`` among its vectors.
+    A shard's home is the file that fills most of it, if that is at least half of its slots and the
+    file has at most ``max_home_bytes``. So the task that holds a home writes at most twice as many
+    rows. Only vectors outside their shard's home are read here, packed, to be shuffled.
     """
-    files = report.select("file_id", "embedding_path", "item_size")
-    located = join_summary(placements, files, ["file_id"], "inner", row_id=POSITION)
-    requests = in_blocks(located, *POSITION).select(*SLOT, "embedding_path", "row_pos")
-    widest = F.concat(F.lit("float"), 8 * F.max("item_size")).alias("dtype")
-    return read_rows(requests, "embedding_path", "row_pos", packed=True), shard_layout(located, widest)
+    files = report.select("file_id", "embedding_path", "embedding_bytes", "item_size")
+    shares = placements.groupBy("img_shard", "file_id").agg(
+        F.count("*").alias("n_claimed"), (F.max("img_index") + 1).alias("n_slots")
+    )
+    weight = F.when(F.col("embedding_bytes") <= max_home_bytes, F.col("n_claimed"))
+    has_home = 2 * F.max(weight) >= F.max("n_slots")
+    home = F.when(has_home, F.max(F.struct(weight, "file_id", "embedding_path")))
+    layout = checkpoint(
+        join_summary(shares, files, ["file_id"], "inner", row_id=["img_shard", "file_id"])
+        .groupBy("img_shard")
+        .agg(
+            F.max("n_slots").alias("n_slots"),
+            F.sum("n_claimed").alias("n_claimed"),
+            F.concat(F.lit("float"), 8 * F.max("item_size")).alias("dtype"),
+            home["file_id"].alias("home_id"),
+            home["embedding_path"].alias("home_path"),
+        )
+    )
+
+    homes = layout.select("img_shard", "home_id")
+    rows = join_summary(placements.select(*SLOT, *POSITION), homes, ["img_shard"], "inner", row_id=SLOT)
+    at_home = F.col("file_id").eqNullSafe(F.col("home_id"))
+    paths = files.select("file_id", "embedding_path")
+    away = join_summary(rows.where(~at_home), paths, ["file_id"], "inner", row_id=POSITION)
+    shipped = read_rows(in_blocks(away, *POSITION), "embedding_path", "row_pos", packed=True)
+    return rows.where(at_home).unionByName(shipped.drop(*POSITION), allowMissingColumns=True), layout
 
 
 def _refuse_unpaired(pairs: DataFrame) -> None:

@@ -85,7 +85,7 @@ def images_with_embeddings(
     lengths = store.headers().where(F.col("status") == "ok").select("img_shard", "n_rows")
     samples = join_summary(samples, lengths, ["img_shard"], "left", row_id=_SAMPLE)
 
-    rows = store.read_slots(read_members(samples, members), F.col("img_index") < F.col("n_rows"))
+    rows = store.attach_vectors(read_members(samples, members), F.col("img_index") < F.col("n_rows"))
     is_gap = is_zero("embedding") if claimed is None else F.col("is_claimed").isNull()
     status = F.when(F.col("embedding").isNull(), "missing").when(is_gap, "filled").otherwise("embedded")
     return rows.select(*_SAMPLE, *members, status.alias("status"), "embedding")

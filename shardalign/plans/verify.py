@@ -15,7 +15,7 @@ from shardalign.operators import verification
 from shardalign.operators.addresses import claims_of, with_slots
 from shardalign.operators.files import one_side
 from shardalign.runtime.workspace import Workspace, checkpoint
-from shardalign.sources.npy import scan_npy
+from shardalign.sources.npy import scan_npy_digests
 from shardalign.sources.pairs import inspect_pairs, list_pairs
 from shardalign.store import ShardStore
 
@@ -56,13 +56,13 @@ def verify_folder(
     row_shape = inspection.common_row_shape() if row_shape is None else row_shape
     workspace = Workspace(spark, "verify", reports)
     pairs = workspace.save("pairs", inspection.report(row_shape))
-    vectors = scan_npy(one_side(pairs.where("success"), "embedding"), element_type="double")
+    source = scan_npy_digests(one_side(pairs.where("success"), "embedding"))
 
     store = ShardStore(spark, aligned)
     shards = checkpoint(store.headers().where((F.col("status") == "ok") & has_shape("row_shape", row_shape)))
-    stored = store.scan(shards, element_type="double")
+    stored = scan_npy_digests(shards, keep=["img_shard"]).withColumnRenamed("row_pos", "img_index")
 
-    verdicts = verification.judge_rows(inspection.claims(pairs), vectors, stored, equal_nan=equal_nan)
+    verdicts = verification.judge_rows(inspection.claims(pairs), source, stored, equal_nan=equal_nan)
     n_unchecked = pairs.where(~F.col("success")).count()
     return _conclude(verification.misplaced_rows(verdicts, shards), workspace, n_unchecked)
 
@@ -85,7 +85,8 @@ def verify_alignment(
     """
     workspace = Workspace(metadata.sparkSession, "verify", reports)
     rows = with_slots(metadata, index_width, shard_width=shard_width)
-    verdicts = verification.judge_rows(rows, vectors, stored, equal_nan=equal_nan, by_digest=by_digest)
+    source, found = (verification.identify(side, by_digest=by_digest) for side in (vectors, stored))
+    verdicts = verification.judge_rows(rows, source, found, equal_nan=equal_nan)
     return _conclude(verification.misplaced_rows(verdicts, stored), workspace)
 
 
@@ -105,7 +106,8 @@ def verify_by_sample(
     """
     rows = claims_of(metadata, index_width).join(vectors, POSITION, "left_semi")
     drawn = verification.is_sampled(probability, seed)
-    verdicts = verification.judge_rows(rows.where(drawn), vectors.where(drawn), stored)
+    source, found = verification.identify(vectors.where(drawn)), verification.identify(stored)
+    verdicts = verification.judge_rows(rows.where(drawn), source, found)
     verdicts = verdicts.withColumn("is_wrong", F.col("reason").isNotNull())
     verdicts = Workspace(metadata.sparkSession, "sample-check", reports).save("verdicts", verdicts)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.columns import SLOT
-from shardalign.operators.placement import all_slots, fill_gaps, in_blocks, shard_layout
+from shardalign.operators.placement import all_slots, fill_gaps, shard_layout
 from shardalign.plans import align, maintain
 from shardalign.queries.shared_sql import ALIGNED, DELIVERIES, FILES, ZEROS
 from shardalign.queries.tables import delivery, existing_store, scratch, table
@@ -140,7 +140,7 @@ def upsert_late_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
         .otherwise("filled")
     )
     slots = all_slots(lengths).join(winners, SLOT, "left").select(*SLOT, origin.alias("origin"), "delivery_id")
-    return store.read_slots(in_blocks(slots, *SLOT))
+    return store.read_slots(slots)
 
 
 MERGED_STORE_SQL = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import posixpath
 import re
@@ -19,6 +20,8 @@ _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]+):(?://([^/]*))?(/.*)?", re.DOTALL)
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_BUFFER_BYTES = 1 << 20
+
 
 def has_scheme(path: str) -> bool:
     """Whether ``path`` names its file system, as ``s3a://bucket/key`` does."""
@@ -73,6 +76,11 @@ def open_file(path: str) -> pa.NativeFile:
     return filesystem.open_input_file(location)
 
 
+def open_buffered(path: str) -> io.BufferedReader:
+    """Open ``path`` for many small reads that mostly move forward."""
+    return io.BufferedReader(open_file(path), _BUFFER_BYTES)
+
+
 @contextmanager
 def publish(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under ``path`` whole or not at all.
@@ -85,7 +93,7 @@ def publish(path: str) -> Iterator[pa.NativeFile]:
     attempt = posixpath.join(folder, f".{uuid.uuid4().hex}.tmp")
     filesystem.create_dir(folder)
     try:
-        with filesystem.open_output_stream(attempt, compression=None) as stream:
+        with filesystem.open_output_stream(attempt, compression=None, buffer_size=_BUFFER_BYTES) as stream:
             yield stream
         filesystem.move(attempt, location)
     except BaseException:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,7 +53,7 @@ def map_partitions(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a ``transform`` that yields plain columns in pieces of any size."""
-    ship_package(frame.sparkSession)
+    _ship_package(frame.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -88,6 +89,34 @@ def add_columns(
     return map_partitions(frame, transform, extend_schema(frame, kept, schema))
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[pa.RecordBatch, pa.RecordBatch], Columns | None],
+    schema: str,
+) -> DataFrame:
+    """``keys`` and the rows that ``combine`` makes of each group that both frames have.
+
+    A group is held in memory whole, so ``keys`` must bound its size.
+    """
+    _ship_package(left.sparkSession)
+    result = extend_schema(left, keys, schema)
+    arrow_schema = to_arrow_schema(result)
+
+    def run(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
+        sides = [group.combine_chunks().to_batches() for group in (left_group, right_group) if group.num_rows]
+        piece = combine(*map(_concatenate, sides)) if len(sides) == 2 else None
+        if piece is None:
+            return arrow_schema.empty_table()
+        key_columns = {key: pa.repeat(left_group[key][0], row_count(piece)) for key in keys}
+        return pa.table({**key_columns, **piece}, arrow_schema)
+
+    # Fresh names keep the sides apart when one frame derives from the other.
+    right = right.select(*(F.col(name).alias(name) for name in right.columns))
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, result)
+
+
 def extend_schema(frame: DataFrame, names: Sequence[str], added: str) -> StructType:
     """The fields ``names`` of ``frame``, followed by those that ``added`` declares."""
     return StructType([frame.schema[name] for name in names] + StructType.fromDDL(added).fields)
@@ -141,7 +170,7 @@ def of_unknown_size(frame: DataFrame) -> DataFrame:
     return frame.unionByName(_no_rows(frame.sparkSession), allowMissingColumns=True)
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors, unless it already came as an archive."""
     if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
         return

@@ -27,19 +27,30 @@ FileWriter = Callable[[dict[str, Any], Iterator[pa.RecordBatch]], Mapping[str, A
 
 
 def write_files(
-    files: DataFrame, rows: DataFrame, write: FileWriter, schema: str, *, key: str, order: Sequence[str]
+    files: DataFrame,
+    rows: DataFrame,
+    write: FileWriter,
+    schema: str,
+    *,
+    key: str,
+    order: Sequence[str],
+    together: str | None = None,
 ) -> DataFrame:
     """Call ``write`` for each of ``files`` with the ``rows`` of the same ``key``, by ``order``.
 
     A file's own row is sorted ahead of its content. The writer thus knows name and length before
     the first batch and never has to hold a file in memory, and files without rows are written
-    too. Returns ``files`` with the columns of ``schema`` added.
+    too. Files with the same non-null value in the column ``together``, which ``rows`` must have as
+    well, are written one after another by one task. Returns ``files`` with ``schema`` added.
     """
-    heads = files.select(key, F.struct(*files.columns).alias("_file"))
+    heads = files.select(key, *filter(None, [together]), F.struct(*files.columns).alias("_file"))
+    group = F.coalesce(together, -1 - F.col(key)) if together else F.col(key)
+    # Partitioning by the key itself would let Spark skip the shuffle when both sides are already
+    # grouped by it, and adaptive execution may then coalesce the two sides differently.
     stream = (
         heads.unionByName(rows, allowMissingColumns=True)
-        .repartition(task_count(files.sparkSession), key)
-        .sortWithinPartitions(key, F.col("_file").isNull(), *order)
+        .repartition(task_count(files.sparkSession), F.xxhash64(group))
+        .sortWithinPartitions(group, key, F.col("_file").isNull(), *order)
     )
 
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

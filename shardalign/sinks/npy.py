@@ -33,20 +33,27 @@ def write_npy_shards(
     ``patch`` they keep what the file held, and the file never shrinks or loses precision.
     ``row_shape`` restores tensor rows and is required for packed vectors. The manifest adds
     ``n_rows``, ``n_rounded`` (elements changed by a narrower type) and ``data_sha256``.
+
+    A shard may have a *home*: an input file, given as ``home_id`` and ``home_path``, that its
+    writer reads whole. Its ``vectors`` then carry ``home_id`` too, and those that lie in the home
+    carry their ``row_pos`` there and a null embedding.
     """
+    has_homes = "home_id" in files.columns
     return write_files(
         files,
-        vectors.select(*SLOT, "embedding"),
-        partial(_write_shard, row_shape=row_shape, patch=patch),
+        vectors.select(*SLOT, "embedding", *(["home_id", "row_pos"] if has_homes else [])),
+        partial(_write_shard, home=_Home(), row_shape=row_shape, patch=patch),
         "n_rows bigint, n_rounded bigint, data_sha256 string",
         key="img_shard",
         order=["img_index"],
+        together="home_id" if has_homes else None,
     )
 
 
 def _write_shard(
     file: dict[str, Any],
     batches: Iterator[pa.RecordBatch],
+    home: _Home,
     row_shape: Sequence[int] | None,
     patch: bool,
 ) -> dict[str, Any]:
@@ -64,11 +71,37 @@ def _write_shard(
 
         shard = _ShardWriter(npy.ArrayWriter(stream, (n_rows, *row_shape), dtype), old)
         for batch in batches:
-            vectors = npy.to_matrix(batch["embedding"], math.prod(row_shape))
+            if file.get("home_path") is None:
+                vectors = npy.to_matrix(batch["embedding"], math.prod(row_shape))
+            else:
+                vectors = home.complete(file["home_path"], batch)
             shard.place(batch["img_index"].to_numpy(), vectors)
         return {"n_rows": n_rows, **shard.finish(n_rows)}
 
 
+class _Home:
+    """The home file of the shards that a task is writing, kept until the next one is needed."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+        self._rows: np.ndarray | None = None
+
+    def complete(self, path: str, batch: pa.RecordBatch) -> np.ndarray:
+        """The vectors of ``batch``, with the null ones taken from the file at ``path``."""
+        if path != self._path:
+            self._path, self._rows = path, None
+            with storage.open_file(path) as file:
+                array = npy.ArrayReader(file, path)
+                self._rows = array.read(0, array.header.n_rows)
+        is_shipped = batch["embedding"].is_valid().to_numpy(zero_copy_only=False)
+        vectors = self._rows[batch["row_pos"].fill_null(0).to_numpy()]
+        if is_shipped.any():
+            shipped = npy.to_matrix(batch["embedding"].drop_null(), vectors.shape[1])
+            vectors = vectors.astype(np.promote_types(vectors.dtype, shipped.dtype), copy=False)
+            vectors[is_shipped] = shipped
+        return vectors
+
+
 class _ShardWriter:
     """Lays vectors over a background of zeros or old rows, a block of bounded size at a time."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -64,18 +64,17 @@ def scan_npy(
     ``element_type`` is ``float`` or ``double``. Large files are read by several tasks.
     """
     dtype = _ELEMENT_TYPES[element_type]
+    schema = f"embedding array<{element_type}>"
+    return _scan(files, lambda rows: {"embedding": npy.to_lists(rows, dtype)}, schema, keep)
 
-    def read(part: FileRow) -> Iterator[Columns]:
-        with storage.open_file(part["path"]) as file:
-            array = npy.ArrayReader(file, part["path"])
-            rows, step = share(part, array.header.n_rows), array.rows_in(BATCH_BYTES)
-            for start in rows[::step]:
-                stop = min(start + step, rows.stop)
-                vectors = npy.to_lists(array.read(start, stop), dtype)
-                yield {"row_pos": np.arange(start, stop), "embedding": vectors}
 
-    schema = f"row_pos bigint, embedding array<{element_type}>"
-    return read_files(split_files(files), read, schema, keep=keep)
+def scan_npy_digests(files: DataFrame, *, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Like :func:`scan_npy`, but only each row's digest, as ``content``, and ``has_nan`` leave the task."""
+
+    def identify(rows: np.ndarray) -> Columns:
+        return dict(zip(["content", "has_nan"], npy.row_digests(rows)))
+
+    return _scan(files, identify, "content binary, has_nan boolean", keep)
 
 
 def read_rows(
@@ -103,6 +102,20 @@ def read_rows(
     return add_columns(of_unknown_size(in_file_order), gather, schema, drop=[path])
 
 
+def _scan(
+    files: DataFrame, convert: Callable[[np.ndarray], Columns], schema: str, keep: Sequence[str]
+) -> DataFrame:
+    def read(part: FileRow) -> Iterator[Columns]:
+        with storage.open_file(part["path"]) as file:
+            array = npy.ArrayReader(file, part["path"])
+            rows, step = share(part, array.header.n_rows), array.rows_in(BATCH_BYTES)
+            for start in rows[::step]:
+                stop = min(start + step, rows.stop)
+                yield {"row_pos": np.arange(start, stop), **convert(array.read(start, stop))}
+
+    return read_files(split_files(files), read, f"row_pos bigint, {schema}", keep=keep)
+
+
 def _rows_at(path: str, positions: np.ndarray) -> Iterator[np.ndarray]:
     """The rows at ascending ``positions``, with one read for those that lie close together."""
     with storage.open_file(path) as file:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardalign.columns import SLOT
 from shardalign.errors import OutputExistsError
 from shardalign.formats.npy import float_type
 from shardalign.functions.paths import (
@@ -16,7 +17,7 @@ from shardalign.functions.paths import (
     in_folder,
     shard_file_name,
 )
-from shardalign.operators.placement import shard_layout
+from shardalign.operators.placement import in_blocks, shard_layout
 from shardalign.runtime import storage
 from shardalign.runtime.workspace import qualify
 from shardalign.sinks.npy import write_npy_shards
@@ -61,11 +62,14 @@ class ShardStore:
         rows = scan_npy(files, keep=["img_shard", *keep], element_type=element_type)
         return rows.withColumnRenamed("row_pos", "img_index")
 
-    def read_slots(self, slots: DataFrame, where: Column | None = None) -> DataFrame:
-        """Add the stored ``embedding`` to ``slots``; it is null unless ``where`` holds."""
-        path = in_folder(self.folder, self.file_name)
-        path = path if where is None else F.when(where, path)
-        return read_rows(slots.withColumn("_path", path), "_path", "img_index")
+    def read_slots(self, slots: DataFrame) -> DataFrame:
+        """Add the stored ``embedding`` to ``slots``, reading neighbouring rows together."""
+        return self.attach_vectors(in_blocks(slots, *SLOT), F.lit(True))
+
+    def attach_vectors(self, rows: DataFrame, is_stored: Column) -> DataFrame:
+        """Like :meth:`read_slots` without moving ``rows``; null unless the slot ``is_stored``."""
+        path = F.when(is_stored, in_folder(self.folder, self.file_name))
+        return read_rows(rows.withColumn("_path", path), "_path", "img_index")
 
     def check_writable(self, overwrite: bool) -> None:
         """Refuse a folder with shards, unless they may be replaced and are named like ours."""

@@ -13,7 +13,7 @@ from shardalign.operators.files import pairing_status
 from shardalign.operators.numbering import number_rows
 from shardalign.operators.placement import resolve_claims
 from shardalign.plans.embed import Inference, embed_tars
-from shardalign.plans.reorder import gather_vectors
+from shardalign.plans.reorder import route_vectors
 from shardalign.runtime.workspace import checkpoint, qualify
 from shardalign.sinks.pairs import pair_paths
 from shardalign.sources.pairs import FILES_SCHEMA, REPORT_SCHEMA, inspect_pairs
@@ -131,7 +131,7 @@ class FileReorderer(StreamJob):
         report = checkpoint(inspection.report(self._row_shape))
 
         def patch(placements: DataFrame) -> None:
-            vectors, layout = gather_vectors(placements, report)
+            vectors, layout = route_vectors(placements, report)
             self._store.patch(vectors, layout=layout, dtype=None, row_shape=self._row_shape)
 
         self._ledger.settle(resolve_claims(inspection.claims(report)), patch)
