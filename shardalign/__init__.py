@@ -1 +1,41 @@
-"""Line up embedding vectors with the sharded image data sets that they describe, on Spark."""
+"""Line up embedding vectors with the sharded image data sets that they describe, on Spark.
+
+The most used jobs are exported here; :mod:`shardalign.plans` and :mod:`shardalign.streaming` have
+all of them.
+"""
+
+from shardalign.encoders import LinearEncoder, OnnxEncoder
+from shardalign.errors import DeliveryError, OutputExistsError
+from shardalign.formats.images import PhotoCodec, PpmCodec
+from shardalign.plans.align import align_embeddings, plan_alignment
+from shardalign.plans.download import build_image_dataset, retry_failed_downloads
+from shardalign.plans.embed import Inference, embed_image_dataset, embed_unfinished_tars
+from shardalign.plans.preflight import example_keys, find_index_width
+from shardalign.plans.reorder import reorder_folder
+from shardalign.plans.verify import verify_alignment, verify_folder
+from shardalign.sources.web import HttpFetcher, RecordedFetcher
+from shardalign.store import ShardStore
+
+__all__ = [
+    "DeliveryError",
+    "HttpFetcher",
+    "Inference",
+    "LinearEncoder",
+    "OnnxEncoder",
+    "OutputExistsError",
+    "PhotoCodec",
+    "PpmCodec",
+    "RecordedFetcher",
+    "ShardStore",
+    "align_embeddings",
+    "build_image_dataset",
+    "embed_image_dataset",
+    "embed_unfinished_tars",
+    "example_keys",
+    "find_index_width",
+    "plan_alignment",
+    "reorder_folder",
+    "retry_failed_downloads",
+    "verify_alignment",
+    "verify_folder",
+]

@@ -150,9 +150,8 @@ class ArrayWriter:
     def append(self, rows: np.ndarray) -> None:
         """Write ``rows`` after those written so far."""
         rows = self.convert(rows)
-        nan = np.isnan(rows)
-        if nan.any():
-            rows = np.where(nan, self.dtype.type("nan"), rows)
+        if _has_nan(rows).any():
+            rows = np.where(np.isnan(rows), self.dtype.type("nan"), rows)
         data = rows.reshape(-1).view(np.uint8)
         self._checksum.update(data)
         self._stream.write(data)
@@ -188,21 +187,14 @@ def row_digests(rows: np.ndarray) -> tuple[list[bytes], np.ndarray]:
     Equal rows get equal digests whatever their float type, with 0 equal to -0 and NaN to NaN,
     because each row is hashed in the narrowest type that holds it exactly.
     """
-    is_nan = np.isnan(rows)
-    digests, pending = np.empty(len(rows), object), np.arange(len(rows))
-    has_nan = is_nan.any(axis=1)
-    for size in (2, 4, 8):
+    digests, has_nan, pending = np.empty(len(rows), object), _has_nan(rows), np.arange(len(rows))
+    for size in (size for size in (2, 4) if size < rows.itemsize):
         with np.errstate(over="ignore", invalid="ignore"):
-            values = rows.astype(f"<f{size}")
-        bits = values.view(f"<u{size}")
-        bits[bits == 1 << (8 * size - 1)] = 0
-        values[is_nan] = np.nan
-        if size == rows.itemsize:
-            digests[pending] = _digest_each(values)
-            break
-        fits = ((values == rows) | is_nan).all(axis=1)
-        digests[pending[fits]] = _digest_each(values[fits])
-        rows, is_nan, pending = rows[~fits], is_nan[~fits], pending[~fits]
+            narrow = rows.astype(f"<f{size}")
+        fits = ((narrow == rows) | np.isnan(rows)).all(axis=1)
+        digests[pending[fits]] = _digest_each(narrow[fits])
+        rows, pending = rows[~fits], pending[~fits]
+    digests[pending] = _digest_each(rows)
     return digests.tolist(), has_nan
 
 
@@ -224,8 +216,21 @@ def to_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     return rows
 
 
+def _has_nan(rows: np.ndarray) -> np.ndarray:
+    """Which rows hold NaN. As integers NaNs exceed infinity, and NumPy compares those far faster."""
+    found = np.zeros(len(rows), bool)
+    for kind, infinity in (("i", np.inf), ("u", -np.inf)):
+        bits = f"<{kind}{rows.itemsize}"
+        found |= rows.view(bits).max(axis=1, initial=0) > rows.dtype.type(infinity).view(bits)
+    return found
+
+
 def _digest_each(rows: np.ndarray) -> np.ndarray:
-    return np.array([hashlib.sha256(row).digest()[:16] for row in rows], object)
+    if _has_nan(rows).any():
+        rows = np.where(np.isnan(rows), rows.dtype.type("nan"), rows)
+    bits = rows.view(f"<u{rows.itemsize}")
+    unsigned_zeros = bits * (bits != rows.dtype.type(-0.0).view(bits.dtype))
+    return np.array([hashlib.sha256(row).digest()[:16] for row in unsigned_zeros], object)
 
 
 def _unpack(vectors: pa.Array, item_size: int, width: int) -> np.ndarray:

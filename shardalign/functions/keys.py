@@ -20,12 +20,17 @@ SHARD_WIDTH = 5
 MAX_DIGITS = 18
 
 
-def resolve_key(columns: Collection[str]) -> Column:
-    """The first non-null key column of a table with ``columns``. An empty key is not null."""
+def key_columns(columns: Collection[str]) -> list[str]:
+    """The key columns among ``columns``, in order of preference; there must be one."""
     present = [name for name in KEY_COLUMNS if name in columns]
     if not present:
         raise ValueError(f"expected one of the key columns {KEY_COLUMNS}, got {list(columns)}")
-    return F.coalesce(*present)
+    return present
+
+
+def resolve_key(columns: Collection[str]) -> Column:
+    """The first non-null key column of a table with ``columns``. An empty key is not null."""
+    return F.coalesce(*key_columns(columns))
 
 
 def is_valid_key(key: Column | str, width: int) -> Column:

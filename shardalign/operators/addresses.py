@@ -10,6 +10,7 @@ from shardalign.functions.keys import (
     INDEX_WIDTH,
     SHARD_WIDTH,
     is_valid_key,
+    key_columns,
     key_defect,
     resolve_key,
     split_by_index_width,
@@ -55,6 +56,19 @@ def project_addresses(
     )
 
 
+def key_sources(metadata: DataFrame) -> DataFrame:
+    """Per file, how many rows take their key from each ``key_column``, or from none.
+
+    ``n_overruled`` counts those of them in which a later key column holds another key.
+    """
+    present = key_columns(metadata.columns)
+    source = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in present))
+    n_different_keys = F.size(F.array_distinct(F.array_compact(F.array(*present))))
+    return metadata.groupBy("file_id", source.alias("key_column")).agg(
+        F.count("*").alias("n_rows"), F.count_if(n_different_keys > 1).alias("n_overruled")
+    )
+
+
 def bad_keys(metadata: DataFrame, index_width: int = INDEX_WIDTH) -> DataFrame:
     """The rows with an invalid key, with ``resolved_key`` and the ``reason``.
 

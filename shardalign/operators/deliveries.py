@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shardalign.columns import SLOT
 from shardalign.functions.keys import INDEX_WIDTH
+from shardalign.functions.vectors import vectors_equal
 from shardalign.operators.addresses import with_slots
 
 FEED_SCHEMA = (
@@ -40,3 +41,18 @@ def latest_per_slot(triaged: DataFrame) -> DataFrame:
     """Per slot, version and ``embedding`` of the winning usable delivery."""
     winner = F.max_by(F.struct(*VERSION, "embedding"), F.struct(*VERSION))
     return usable(triaged).groupBy(*SLOT).agg(winner.alias("winner")).select(*SLOT, "winner.*")
+
+
+def compare_with_store(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each winning delivery on a stored slot, whether it repeats the stored vector exactly.
+
+    ``is_equal`` takes NaN to equal nothing, as verification does. ``is_unchanged`` takes NaN to
+    equal NaN, and so tells whether an upsert would leave the slot as it is.
+    """
+    both = winners.join(stored.select(*SLOT, F.col("embedding").alias("stored")), SLOT)
+    return both.select(
+        *SLOT,
+        "delivery_id",
+        vectors_equal("embedding", "stored").alias("is_equal"),
+        vectors_equal("embedding", "stored", equal_nan=True).alias("is_unchanged"),
+    )

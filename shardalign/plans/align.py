@@ -42,6 +42,10 @@ class AlignmentPlan:
     placements: DataFrame
     workspace: Workspace
 
+    def aligned(self) -> DataFrame:
+        """Every slot with ``is_filled`` and its ``embedding``, as a table in place of files."""
+        return fill_gaps(self._with_vectors(self.placements))
+
     def write(
         self,
         store: ShardStore,
@@ -51,13 +55,17 @@ class AlignmentPlan:
         overwrite: bool = False,
     ) -> DataFrame:
         """Write all shards, or only those in ``shards``, and return the manifest."""
-        placements = self.placements.select(*POSITION, *SLOT)
+        placements = self.placements
         if shards is not None:
             wanted = shards.select("img_shard")
             placements = join_summary(placements, wanted, ["img_shard"], "left_semi", row_id=SLOT)
-        placed = placements.join(self.vectors.select(*POSITION, "embedding"), POSITION)
+        placed = self._with_vectors(placements)
         return store.write(placed, layout=shard_layout(placements), dtype=dtype, overwrite=overwrite)
 
+    def _with_vectors(self, placements: DataFrame) -> DataFrame:
+        placed = placements.join(self.vectors.select(*POSITION, "embedding"), POSITION)
+        return placed.select(*SLOT, "embedding")
+
 
 @dataclass(frozen=True)
 class AlignmentRun:
@@ -103,6 +111,7 @@ def align_embeddings(
     other files in ``output`` stay as they are.
     """
     store = ShardStore(metadata.sparkSession, output, output_shard_width)
+    store.check_writable(overwrite)
     plan = plan_alignment(metadata, vectors, index_width=index_width, reports=reports)
     lost_rows = plan.workspace.save("lost_rows", lost_claims(plan.claims, plan.placements))
     return AlignmentRun(plan, store, plan.write(store, dtype=dtype, overwrite=overwrite), lost_rows)
@@ -121,7 +130,7 @@ def resume_alignment(
     missing = shard_layout(plan.placements).join(finished, ["img_shard", "n_slots"], "left_anti")
     if max_shards is not None:
         missing = missing.orderBy("img_shard").limit(max_shards)
-    return plan.write(store, shards=missing, dtype=dtype, overwrite=True)
+    return plan.write(store, shards=checkpoint(missing), dtype=dtype, overwrite=True)
 
 
 def align_strictly(

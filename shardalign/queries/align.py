@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardalign.columns import SLOT
+from shardalign.columns import POSITION, SLOT
+from shardalign.functions.paths import shard_file_name
 from shardalign.operators.placement import all_slots, fill_gaps, shard_layout
 from shardalign.plans import align, maintain
 from shardalign.queries.shared_sql import ALIGNED, DELIVERIES, FILES, ZEROS
@@ -27,6 +28,27 @@ FROM aligned
 """
 
 
+def aligned_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every slot with its vector or zeros, as a table for further Spark work; no shard is written."""
+    return align.plan_alignment(*delivery(spark, sf_dir)).aligned()
+
+
+ALIGNED_TABLE_SQL = f"WITH {ALIGNED} SELECT img_shard, img_index, is_filled, embedding FROM aligned"
+
+
+def regroup_by_shard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A dry run: the output file and row that each winning source row would go to."""
+    placements = align.plan_alignment(*delivery(spark, sf_dir)).placements
+    return placements.select(*POSITION, shard_file_name("img_shard").alias("file_name"), *SLOT, "n_claims")
+
+
+ROW_MAP_SQL = f"""
+WITH {ALIGNED}
+SELECT file_id, row_pos, printf('img_emb_%06d.npy', img_shard) AS file_name, img_shard, img_index, n_claims
+FROM winners
+"""
+
+
 def align_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write captions, URLs and source positions in the row order of the aligned vectors."""
     metadata, vectors = delivery(spark, sf_dir)

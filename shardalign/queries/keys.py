@@ -24,6 +24,20 @@ gaps AS (
 )"""
 
 
+def key_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per file, which column its keys come from, and how often the other column disagrees."""
+    return addresses.key_sources(table(spark, sf_dir, "metadata_rows"))
+
+
+KEY_SOURCES_SQL = """
+SELECT file_id,
+       CASE WHEN image_path IS NOT NULL THEN 'image_path'
+            WHEN sample_key IS NOT NULL THEN 'sample_key' END AS key_column,
+       count(*) AS n_rows, count(*) FILTER (image_path <> sample_key) AS n_overruled
+FROM metadata_rows GROUP BY 1, 2
+"""
+
+
 def project_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each position's slot by index width and by shard width, and whether they agree."""
     return addresses.project_addresses(table(spark, sf_dir, "metadata_rows"))

@@ -42,7 +42,8 @@ faulty AS (SELECT file_id FROM files WHERE n_unmatched > 0 OR n_bad_keys > 0)"""
 
 ALIGNED = f"""{FILES},
 winners AS (
-    SELECT * FROM claims ANTI JOIN faulty USING (file_id)
+    SELECT *, count(*) OVER (PARTITION BY img_shard, img_index) AS n_claims
+    FROM claims ANTI JOIN faulty USING (file_id)
     QUALIFY row_number() OVER (PARTITION BY img_shard, img_index ORDER BY file_id, row_pos) = 1
 ),
 aligned AS (
@@ -65,7 +66,7 @@ latest AS (
 
 NUMBERED_FILES = r"""
 numbered AS (
-    SELECT file_path, modified_at, split_part(file_path, '/', 1) AS folder,
+    SELECT *, split_part(file_path, '/', 1) AS folder,
            regexp_extract(file_path, '_([0-9]+)\.[a-z]+$', 1)::BIGINT AS file_id
     FROM inference_files
     WHERE regexp_full_match(file_path, '(img|patch)_emb/[^/]*_[0-9]{1,18}\.npy')

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shardalign.operators import diagnosis, verification
+from shardalign.operators import deliveries, diagnosis, verification
 from shardalign.operators.addresses import with_slots
 from shardalign.plans import learn, verify
-from shardalign.queries.shared_sql import KEYED, SOURCE_ROWS, all_zero, holds_nan
+from shardalign.queries.shared_sql import DELIVERIES, KEYED, SOURCE_ROWS, all_zero, holds_nan
 from shardalign.queries.tables import claims, delivery, table
 
 _LOCATED = f"""{SOURCE_ROWS},
@@ -53,6 +53,21 @@ def verify_by_fingerprint(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verify.verify_by_fingerprint(*delivery(spark, sf_dir), _stored(spark, sf_dir))
 
 
+def compare_late_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each recomputed vector of the feed equals the stored one that it would replace."""
+    winners = deliveries.latest_per_slot(deliveries.triage(table(spark, sf_dir, "late_embeddings")))
+    return deliveries.compare_with_store(winners, _stored(spark, sf_dir))
+
+
+LATE_VECTOR_CHANGES_SQL = f"""
+WITH {DELIVERIES}
+SELECT img_shard, img_index, delivery_id,
+       latest.embedding = s.embedding AND NOT {holds_nan("s.embedding")} AS is_equal,
+       latest.embedding = s.embedding AS is_unchanged
+FROM latest JOIN stored_vectors s USING (img_shard, img_index)
+"""
+
+
 def lookup_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored vector for the key of every metadata row."""
     requests = with_slots(table(spark, sf_dir, "metadata_rows"))

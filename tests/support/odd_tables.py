@@ -140,7 +140,8 @@ def _feed() -> list[tuple]:
         delay = timedelta(hours=number * 5 % 4, microseconds=number % 3)
         vector = None if number % 6 == 5 else [math.nan if number % 4 == 1 else float(number)] * 64
         rows += [(number, key, vector, computed_at, computed_at + delay)] * (1 + number % 3)
-    return rows
+    unchanged = [(100, "000070000", [math.nan, *_ZERO[1:]]), (101, "000070002", _ZERO)]
+    return rows + [(*delivery, _START, _START) for delivery in unchanged]
 
 
 def _downloads() -> dict[str, list[tuple]]:
