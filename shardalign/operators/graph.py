@@ -2,7 +2,7 @@
 
 Both algorithms alternate between Spark's shuffles and a NumPy or heap step over blocks of at most
 ``BLOCK_EDGES`` neighbouring edges. Files and slots mostly link to numbers close to their own, so
-that step crosses most of a chain at once and few passes are left. Every pass is checkpointed.
+that step crosses most of a chain at once and few passes are left. Every pass is saved to shared storage.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shardalign.functions.numbers import quotient
 from shardalign.operators.joins import join_lookup
 from shardalign.runtime.tasks import Columns, map_cogroups, map_partitions, merge_batches
-from shardalign.runtime.workspace import checkpoint
+from shardalign.runtime.workspace import Workspace
 
 BLOCK_EDGES = 250_000
 
@@ -34,9 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is the large-star, small-star algorithm (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014), whose passes grow with the logarithm of a chain's length.
     """
-    stars = checkpoint(_contract_blocks(edges))
+    stars = _saved(_contract_blocks(edges))
     while not _is_star_forest(stars):
-        stars = checkpoint(_contract_blocks(_small_star(checkpoint(_large_star(stars)))))
+        stars = _saved(_contract_blocks(_small_star(_saved(_large_star(stars)))))
     centres = stars.select("neighbour").distinct().select(F.col("neighbour").alias("node"), "neighbour")
     return stars.union(centres).withColumnRenamed("neighbour", "component")
 
@@ -47,7 +47,7 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     ``distance`` counts the edges to the nearest ``seed``, which is the lowest one on a tie.
     """
     block = quotient(F.monotonically_increasing_id(), BLOCK_EDGES)
-    blocks = checkpoint(_in_node_order(edges).withColumn("block", block))
+    blocks = _saved(_in_node_order(edges).withColumn("block", block))
     members = blocks.select("block", F.explode(F.array(*_EDGE)).alias("node")).distinct()
     labels = seeds.select(
         "node",
@@ -61,11 +61,16 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         offers = offers.drop("block").withColumn("is_new", F.lit(True))
         best = F.min(F.struct("distance", "seed", "is_new")).alias("best")
         rivals = labels.withColumn("is_new", F.lit(False)).union(offers)
-        labels = checkpoint(rivals.groupBy("node").agg(best).select("node", "best.*"))
+        labels = _saved(rivals.groupBy("node").agg(best).select("node", "best.*"))
         if labels.where("is_new").isEmpty():
             return labels.drop("is_new")
 
 
+def _saved(frame: DataFrame) -> DataFrame:
+    """Cut the lineage with a table. A checkpoint would keep a size estimate that each pass squares."""
+    return Workspace(frame.sparkSession, "graph").save("pass", frame)
+
+
 def _in_node_order(edges: DataFrame) -> DataFrame:
     """Edges pointing from their higher to their lower node, in ranges of equal size."""
     downward = edges.select(F.greatest(*_EDGE).alias("node"), F.least(*_EDGE).alias("neighbour"))

@@ -24,14 +24,14 @@ class Upsert:
     quarantine: DataFrame
 
 
-def repair_store(plan: AlignmentPlan, store: ShardStore) -> DataFrame:
+def repair_store(plan: AlignmentPlan, store: ShardStore, *, reports: str | None = None) -> DataFrame:
     """Write, as 32-bit floats, the shards of ``plan`` that ``store`` lacks or holds differently.
 
     An unreadable file counts as lacking. Shards without a source are reported as ``orphan`` and
     left alone. Returns the saved list of actions, one per shard.
     """
     stored = store.scan(store.headers().where(F.col("status") == "ok"))
-    repairs = plan.workspace.save("repairs", plan_repairs(plan.placements, plan.vectors, stored))
+    repairs = Workspace(store.spark, "repair", reports).save("repairs", plan_repairs(plan.placements, plan.vectors, stored))
     plan.write(store, shards=repairs.where(F.col("action").isin("create", "rewrite")), overwrite=True)
     return repairs
 
