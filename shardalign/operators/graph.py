@@ -103,13 +103,13 @@ def _contract_blocks(edges: DataFrame) -> DataFrame:
     """Replace the edges of each block by stars around the lowest nodes that they connect."""
     block_edges = BLOCK_EDGES
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for merged in merge_batches(batches, max_rows=block_edges):
             for start in range(0, merged.num_rows, block_edges):
                 yield _stars(merged.slice(start, block_edges))
 
     ordered = _in_node_order(edges)
-    return map_partitions(ordered, contract, ordered.schema)
+    return map_partitions(ordered, to_stars, ordered.schema)
 
 
 def _stars(edges: pa.RecordBatch) -> Columns:

@@ -31,7 +31,8 @@ def repair_store(plan: AlignmentPlan, store: ShardStore, *, reports: str | None
     left alone. Returns the saved list of actions, one per shard.
     """
     stored = store.scan(store.headers().where(F.col("status") == "ok"))
-    repairs = Workspace(store.spark, "repair", reports).save("repairs", plan_repairs(plan.placements, plan.vectors, stored))
+    workspace = Workspace(store.spark, "repair", reports)
+    repairs = workspace.save("repairs", plan_repairs(plan.placements, plan.vectors, stored))
     plan.write(store, shards=repairs.where(F.col("action").isin("create", "rewrite")), overwrite=True)
     return repairs
 
