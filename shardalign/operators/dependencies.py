@@ -44,8 +44,10 @@ def rerun_closure(rows: DataFrame, faulty_files: DataFrame) -> DataFrame:
     ``hops`` counts the shared shards between a file and ``cause_file_id``, the nearest faulty one.
     """
     feeds = _feeds(rows)
-    seeds = faulty_files.select(F.col("file_id").alias("node"))
-    reached = nearest_seeds(_edges(feeds), seeds).where(F.col("node") >= 0)
+    seeds = checkpoint(faulty_files.select(F.col("file_id").alias("node")))
+    shared = feeds.groupBy("img_shard").count().where(F.col("count") > 1).select("img_shard")
+    links = join_lookup(feeds, shared, ["img_shard"], "left_semi", row_id=["file_id", "img_shard"])
+    reached = nearest_seeds(_edges(links), seeds).where(F.col("node") >= 0)
     files = reached.select(
         F.col("node").alias("file_id"),
         F.shiftright("distance", 1).alias("hops"),

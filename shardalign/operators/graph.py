@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shardalign.functions.numbers import quotient
 from shardalign.operators.joins import join_lookup
+from shardalign.operators.numbering import number_rows
 from shardalign.runtime.tasks import Columns, map_cogroups, map_partitions, merge_batches
 from shardalign.runtime.workspace import Workspace
 
@@ -44,10 +45,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each bigint ``node`` that ``edges`` connect to a node of ``seeds``, seeds included.
 
-    ``distance`` counts the edges to the nearest ``seed``, which is the lowest one on a tie.
+    ``distance`` counts the edges to the nearest ``seed``, which is the lowest one on a tie. It
+    takes one pass for each time that a shortest path changes blocks.
     """
-    block = quotient(F.monotonically_increasing_id(), BLOCK_EDGES)
-    blocks = _saved(_in_node_order(edges).withColumn("block", block))
+    numbered = number_rows(_downward(edges).distinct(), _EDGE)
+    blocks = _saved(numbered.select(*_EDGE, quotient("row_no", BLOCK_EDGES).alias("block")))
     members = blocks.select("block", F.explode(F.array(*_EDGE)).alias("node")).distinct()
     labels = seeds.select(
         "node",
@@ -71,10 +73,9 @@ def _saved(frame: DataFrame) -> DataFrame:
     return Workspace(frame.sparkSession, "graph").save("pass", frame)
 
 
-def _in_node_order(edges: DataFrame) -> DataFrame:
-    """Edges pointing from their higher to their lower node, in ranges of equal size."""
-    downward = edges.select(F.greatest(*_EDGE).alias("node"), F.least(*_EDGE).alias("neighbour"))
-    return downward.repartitionByRange(*_EDGE).sortWithinPartitions(*_EDGE)
+def _downward(edges: DataFrame) -> DataFrame:
+    """Edges pointing from their higher to their lower node."""
+    return edges.select(F.greatest(*_EDGE).alias("node"), F.least(*_EDGE).alias("neighbour"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -108,7 +109,7 @@ def _contract_blocks(edges: DataFrame) -> DataFrame:
             for start in range(0, merged.num_rows, block_edges):
                 yield _stars(merged.slice(start, block_edges))
 
-    ordered = _in_node_order(edges)
+    ordered = _downward(edges).repartitionByRange(*_EDGE).sortWithinPartitions(*_EDGE)
     return map_partitions(ordered, to_stars, ordered.schema)
 
 

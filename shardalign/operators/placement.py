@@ -47,6 +47,11 @@ def lost_claims(claims: DataFrame, placements: DataFrame) -> DataFrame:
     return rivals.where(F.struct(*POSITION) != F.col("winner"))
 
 
+def place_vectors(placements: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each placed slot with the ``embedding`` from its winner's position."""
+    return placements.select(*POSITION, *SLOT).join(vectors, POSITION).select(*SLOT, "embedding")
+
+
 def check_fit(slots: DataFrame, index_width: int, n_rows: int) -> None:
     """Raise if an index of ``slots`` does not fit a shard of ``n_rows``."""
     if 10**index_width <= n_rows:

@@ -23,6 +23,7 @@ from shardalign.operators.placement import (
     check_fit,
     fill_gaps,
     lost_claims,
+    place_vectors,
     resolve_claims,
     shard_layout,
 )
@@ -44,7 +45,7 @@ class AlignmentPlan:
 
     def aligned(self) -> DataFrame:
         """Every slot with ``is_filled`` and its ``embedding``, as a table in place of files."""
-        return fill_gaps(self._with_vectors(self.placements))
+        return fill_gaps(place_vectors(self.placements, self.vectors))
 
     def write(
         self,
@@ -54,18 +55,15 @@ class AlignmentPlan:
         dtype: str = "float32",
         overwrite: bool = False,
     ) -> DataFrame:
-        """Write all shards, or only those in ``shards``, and return the manifest."""
-        placements = self.placements
+        """Write all shards, or only ``shards``, for which only the files feeding them are shuffled."""
+        placements, vectors = self.placements, self.vectors
         if shards is not None:
-            wanted = shards.select("img_shard")
-            placements = join_summary(placements, wanted, ["img_shard"], "left_semi", row_id=SLOT)
-        placed = self._with_vectors(placements)
+            placements = join_summary(placements, shards.select("img_shard"), ["img_shard"], "left_semi", row_id=SLOT)
+            feeding = placements.select("file_id").distinct()
+            vectors = join_summary(vectors, feeding, ["file_id"], "left_semi", row_id=POSITION)
+        placed = place_vectors(placements, vectors)
         return store.write(placed, layout=shard_layout(placements), dtype=dtype, overwrite=overwrite)
 
-    def _with_vectors(self, placements: DataFrame) -> DataFrame:
-        placed = placements.join(self.vectors.select(*POSITION, "embedding"), POSITION)
-        return placed.select(*SLOT, "embedding")
-
 
 @dataclass(frozen=True)
 class AlignmentRun:
@@ -154,9 +152,9 @@ def align_strictly(
     checks = Workspace(spark, "gate", reports).save("checks", gate_checks(metadata, vectors, index_width))
     passed = checks.where(F.col("n_files") > 0).isEmpty()
     if passed:
-        claims = claims_of(metadata, index_width).select(*POSITION, *SLOT)
-        placed = claims.join(vectors.select(*POSITION, "embedding"), POSITION)
-        store.write(placed, layout=shard_layout(claims), dtype=dtype, overwrite=overwrite)
+        claims = claims_of(metadata, index_width)
+        check_fit(claims, index_width, MAX_SHARD_ROWS)
+        store.write(place_vectors(claims, vectors), layout=shard_layout(claims), dtype=dtype, overwrite=overwrite)
     return checks.withColumn("published", F.lit(passed))
 
 

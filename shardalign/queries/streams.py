@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardalign.columns import SLOT
+from shardalign.functions.paths import in_folder
 from shardalign.operators.placement import fill_gaps
 from shardalign.queries.embed import embedded_rows, inference
 from shardalign.queries.shared_sql import DELIVERIES, NUMBERED_FILES, ZEROS
 from shardalign.queries.tables import FILE_INDEX_WIDTH, VECTOR_WIDTH, replay, scratch, table, unpack
+from shardalign.sinks.pairs import delivery_folders
 from shardalign.store import ShardStore
 from shardalign.streaming.feed import FeedAligner, HourlyIntake, ShardProgress
 from shardalign.streaming.files import FileReorderer, PairWatcher, TarEmbedder
@@ -16,9 +18,9 @@ from shardalign.streaming.files import FileReorderer, PairWatcher, TarEmbedder
 
 def stream_pair_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When each side of each file pair landed."""
-    files = unpack(spark, sf_dir, "inference_files", "img_emb", "metadata")
-    job = PairWatcher(spark, files.folder("img_emb"), files.folder("metadata"), scratch(spark, "state"))
-    replay(files.arrivals, "modified_at", job)
+    root, files = scratch(spark, "delivery"), table(spark, sf_dir, "inference_files")
+    job = PairWatcher(spark, *delivery_folders(root), scratch(spark, "state"))
+    replay(files.select(in_folder(root, "file_path").alias("path"), "modified_at"), "modified_at", job)
     return job.pairs()
 
 

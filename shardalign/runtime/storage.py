@@ -91,7 +91,8 @@ def publish(path: str) -> Iterator[pa.NativeFile]:
     filesystem, location = _locate(path)
     folder = posixpath.dirname(location)
     attempt = posixpath.join(folder, f".{uuid.uuid4().hex}.tmp")
-    filesystem.create_dir(folder)
+    if filesystem.get_file_info(folder).type == fs.FileType.NotFound:
+        filesystem.create_dir(folder)
     try:
         with filesystem.open_output_stream(attempt, compression=None, buffer_size=_BUFFER_BYTES) as stream:
             yield stream

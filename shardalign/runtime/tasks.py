@@ -53,7 +53,7 @@ def map_partitions(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a ``transform`` that yields plain columns in pieces of any size."""
-    _ship_package(frame.sparkSession)
+    ship_package(frame.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -100,7 +100,7 @@ def map_cogroups(
 
     A group is held in memory whole, so ``keys`` must bound its size.
     """
-    _ship_package(left.sparkSession)
+    ship_package(left.sparkSession)
     result = extend_schema(left, keys, schema)
     arrow_schema = to_arrow_schema(result)
 
@@ -127,6 +127,11 @@ def row_count(columns: Columns) -> int:
     return len(next(iter(columns.values())))
 
 
+def as_columns(batch: pa.RecordBatch) -> Columns:
+    """A batch as columns."""
+    return dict(zip(batch.column_names, batch.columns))
+
+
 def one_row(**values: Any) -> Columns:
     """A single row as columns."""
     return {name: [value] for name, value in values.items()}
@@ -170,7 +175,7 @@ def of_unknown_size(frame: DataFrame) -> DataFrame:
     return frame.unionByName(_no_rows(frame.sparkSession), allowMissingColumns=True)
 
 
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors, unless it already came as an archive."""
     if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
         return

@@ -30,7 +30,8 @@ def delivery_folders(folder: str) -> tuple[str, str]:
 
 def check_no_pairs(spark: SparkSession, folder: str) -> None:
     """Refuse a delivery ``folder`` that holds files, which would mix with those of a new run."""
-    if any(any(storage.names_in(side)) for side in delivery_folders(qualify(spark, folder))):
+    names = (name for side in delivery_folders(qualify(spark, folder)) for name in storage.names_in(side))
+    if any(name.endswith((".npy", ".parquet")) for name in names):
         raise OutputExistsError(f"{folder} already holds embedding or metadata files")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shardalign.runtime import storage
+from shardalign.runtime.tasks import ship_package
 from shardalign.runtime.workspace import qualify
 
 
@@ -34,6 +35,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, *, every: str | None = None) -> StreamingQuery:
         """Start on ``stream``: run ``every`` such interval, or by default until caught up."""
+        ship_package(self.spark)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.prepare(stream)

@@ -6,15 +6,19 @@ state store. Use the RocksDB state store for a large feed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.columns import SLOT
 from shardalign.functions.keys import INDEX_WIDTH
 from shardalign.operators.deliveries import FEED_SCHEMA, latest_per_slot, triage, unusable, usable
+from shardalign.runtime.tasks import Columns, as_columns, map_partitions
 from shardalign.store import ShardStore
 from shardalign.streaming.base import StreamJob
 from shardalign.streaming.ledger import SlotLedger
@@ -50,7 +54,7 @@ class HourlyIntake(StreamJob):
         rows = triage(stream, self._index_width).select(
             "delivery_id", "computed_at", "reason", is_late.alias("is_late")
         )
-        deliveries = rows.dropDuplicates(["delivery_id"])
+        deliveries = _once_each(rows)
         receipts = rows.select("computed_at", F.lit(True).alias("is_receipt"))
         hours = (
             deliveries.unionByName(receipts, allowMissingColumns=True)
@@ -92,10 +96,9 @@ class ShardProgress(StreamJob):
         return self._shards.current()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        rows = usable(triage(stream, self._index_width)).select("delivery_id", *SLOT, "arrived_at")
         shards = (
-            usable(triage(stream, self._index_width))
-            .select("delivery_id", *SLOT, "arrived_at")
-            .dropDuplicates(["delivery_id"])
+            _once_each(rows)
             .groupBy("img_shard")
             .agg(
                 F.count("*").alias("n_deliveries"),
@@ -154,3 +157,18 @@ class FeedAligner(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._quarantine.append(unusable(batch), batch_id)
         self._ledger.settle(latest_per_slot(batch), self._patch)
+
+
+def _once_each(stream: DataFrame) -> DataFrame:
+    """The first row of each ``delivery_id``.
+
+    Streaming deduplication has no partial step, so a delivery repeated without end would flood one
+    task. Copies that are read together are therefore merged before the shuffle.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            _, firsts = np.unique(batch["delivery_id"], return_index=True)
+            yield as_columns(batch.take(firsts))
+
+    return map_partitions(stream, merge_copies, stream.schema).dropDuplicates(["delivery_id"])

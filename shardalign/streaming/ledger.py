@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from shardalign.columns import SLOT
 from shardalign.functions.paths import in_folder, numbered_name
 from shardalign.runtime import storage
-from shardalign.runtime.tasks import Columns
+from shardalign.runtime.tasks import Columns, as_columns
 from shardalign.runtime.workspace import checkpoint
 from shardalign.sinks.parquet import write_parquet_shards
 from shardalign.sources.parts import FileRow, read_files
@@ -60,5 +60,4 @@ class SlotLedger:
 def _read_if_present(ledger: FileRow) -> Iterator[Columns]:
     if storage.exists(ledger["path"]):
         with storage.open_file(ledger["path"]) as file:
-            for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
-                yield dict(zip(batch.column_names, batch.columns))
+            yield from map(as_columns, pq.ParquetFile(file).iter_batches(use_threads=False))
