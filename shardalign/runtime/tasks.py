@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shardalign.runtime import storage
-from shardalign.runtime.workspace import Workspace
+from shardalign.runtime.workspace import Workspace, is_local
 
 # How much payload a task reads, holds or hands to Spark at a time.
 BATCH_BYTES = 8 << 20
@@ -42,9 +42,13 @@ def byte_setting(spark: SparkSession, name: str) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose work lies in files, where Spark cannot see its size."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """Partitions for a stage whose work lies in files, where Spark cannot see its size.
+
+    That is the number of shuffle partitions, but at least one per core. Spark's default of 200 is
+    ignored on a single machine, where it would only start idle Python tasks.
+    """
+    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions", "1" if is_local(spark) else "200")
+    return max(int(shuffle_partitions), spark.sparkContext.defaultParallelism)
 
 
 def map_partitions(

@@ -1,17 +1,19 @@
-"""Fixtures: one Spark session, and the folders of tables that the queries run on."""
+"""Fixtures: one Spark session, the folders of tables that the queries run on, and their results."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, nullcontext
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
-from shardalign.operators import graph, joins, placement
 from shardalign.session import local_session
 from tests.support.odd_tables import write_odd_tables
+from tests.support.settings import cramped_limits, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -25,36 +27,14 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
-def cramped(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Shrinks every threshold, so that small inputs take the paths meant for huge ones."""
-    configure(
-        {
-            "spark.sql.files.maxPartitionBytes": "4k",
-            "spark.sql.files.openCostInBytes": "0",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
-    monkeypatch.setattr(joins, "PROBE_BITS", 1)
-    monkeypatch.setattr(graph, "BLOCK_EDGES", 16)
-    monkeypatch.setattr(placement, "BLOCK_ROWS", 8)
+def cramped(spark: SparkSession) -> Iterator[None]:
+    with cramped_limits(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -67,9 +47,23 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(write_odd_tables(tmp_path_factory.mktemp("odd-tables")))
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(scope="session", params=["sample", "odd"])
 def tables(request: pytest.FixtureRequest) -> str:
-    """The sample tables under default settings, and the odd ones under cramped settings."""
-    if request.param == "odd":
-        request.getfixturevalue("cramped")
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture(scope="session")
+def query_runs(request: pytest.FixtureRequest, spark: SparkSession, tables: str, odd_tables: str) -> dict:
+    """Runs the queries that the selected tests are marked with, on the odd tables under cramped limits.
+
+    They run side by side, which is faster and shows that they share no scratch space.
+    """
+    queries = dict.fromkeys(mark.kwargs["run"] for item in request.session.items for mark in item.iter_markers("query"))
+    with cramped_limits(spark) if tables == odd_tables else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: run(spark, tables).collect(), query) for query in queries}
+
+
+@pytest.fixture
+def rows(request: pytest.FixtureRequest, query_runs: dict[Callable, Future]) -> list[Row]:
+    """The result of the query that the test is marked with."""
+    return query_runs[request.node.get_closest_marker("query").kwargs["run"]].result()

@@ -8,6 +8,7 @@ import numpy as np
 from shardalign.queries import downloads, embed, exports, reorder, scans, streams
 from tests.support import brute_force as plain
 from tests.support.rows import assert_rows
+from tests.support.settings import query
 
 
 def as_written(pairs, width):
@@ -15,7 +16,8 @@ def as_written(pairs, width):
     return [(shard, index, f"img_emb_{shard:0{width}d}.npy", *rest) for shard, index, *rest in slots]
 
 
-def test_scan_npy(spark, tables):
+@query(scans.scan_npy)
+def test_scan_npy(tables, rows):
     expected = [
         (path, position, number, array.shape[1:], plain.floats(vector))
         for folder in ("img_emb", "patch_emb")
@@ -24,11 +26,12 @@ def test_scan_npy(spark, tables):
         if (array := plain.load_array(data)) is not None
         for position, vector in enumerate(array)
     ]
-    assert_rows(scans.scan_npy(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_scan_npy_headers_agrees_with_loading(spark, tables):
-    headers = {row.file_path: row for row in scans.scan_npy_headers(spark, tables).collect()}
+@query(scans.scan_npy_headers)
+def test_scan_npy_headers_agrees_with_loading(tables, rows):
+    headers = {row.file_path: row for row in rows}
     files = {path: data for path, data in plain.files(tables, "inference_files").items() if path.endswith(".npy")}
     assert headers.keys() == files.keys()
     for path, header in headers.items():
@@ -49,34 +52,37 @@ def test_scan_npy_headers_names_the_damage(spark, odd_tables):
         assert headers[path] == (None, None, None, None, "bad_header")
 
 
-def test_scan_metadata(spark, tables):
-    assert_rows(scans.scan_metadata(spark, tables), plain.metadata_rows(tables))
+@query(scans.scan_metadata)
+def test_scan_metadata(tables, rows):
+    assert_rows(rows, plain.metadata_rows(tables))
 
 
-def test_scan_url_list(spark, tables):
+@query(scans.scan_url_list)
+def test_scan_url_list(tables, rows):
     expected = [
         (path, number, len(fields), len(fields) == 2, *(fields if len(fields) == 2 else [None, None]))
         for path, number, fields in plain.csv_records(tables)
     ]
-    assert_rows(scans.scan_url_list(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_scan_tar_samples(spark, tables):
+@query(scans.scan_tar_samples)
+def test_scan_tar_samples(tables, rows):
     expected = []
     for path, samples in plain.tar_samples(tables).items():
         for key, members in samples.items():
             image = (len(members["ppm"]), plain.sha256(members["ppm"])) if "ppm" in members else (None, None)
             expected.append((path, key, *image, plain.text(members.get("txt")), plain.text(members.get("json"))))
-    assert_rows(scans.scan_tar_samples(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_sample_keys_draws_two_different_rows_of_each_file(spark, tables):
-    rows = {(path, r): (number, key) for path, r, number, column, key, *_ in plain.metadata_rows(tables) if column}
-    draws = reorder.sample_keys(spark, tables).collect()
-    lengths = Counter(path for path, _ in rows)
-    assert_rows([draw[:2] for draw in draws], [(p, n) for p, length in lengths.items() for n in (1, 2)[:length]])
-    assert len({(draw.file_path, draw.row_pos) for draw in draws}) == len(draws)
-    assert all(rows[draw.file_path, draw.row_pos] == (draw.file_id, draw.sample_key) for draw in draws)
+@query(reorder.sample_keys)
+def test_sample_keys_draws_two_different_rows_of_each_file(tables, rows):
+    keyed = {(path, r): (number, key) for path, r, number, column, key, *_ in plain.metadata_rows(tables) if column}
+    lengths = Counter(path for path, _ in keyed)
+    assert_rows([draw[:2] for draw in rows], [(p, n) for p, length in lengths.items() for n in (1, 2)[:length]])
+    assert len({(draw.file_path, draw.row_pos) for draw in rows}) == len(rows)
+    assert all(keyed[draw.file_path, draw.row_pos] == (draw.file_id, draw.sample_key) for draw in rows)
 
 
 def test_sample_keys_depend_on_the_seed_alone(spark, sample_tables, request):
@@ -86,7 +92,8 @@ def test_sample_keys_depend_on_the_seed_alone(spark, sample_tables, request):
     assert set(reorder.sample_keys(spark, sample_tables, seed=1).collect()) == first
 
 
-def test_profile_key_widths(spark, tables):
+@query(reorder.profile_key_widths)
+def test_profile_key_widths(tables, rows):
     expected = []
     for width in range(1, 7):
         slots = [
@@ -97,40 +104,46 @@ def test_profile_key_widths(spark, tables):
         _, shards, indexes = zip(*slots)
         n_matching = sum(number == shard for number, shard, _ in slots)
         expected.append((width, len(slots), len(set(shards)), max(indexes), n_matching, width == 2))
-    assert_rows(reorder.profile_key_widths(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_reorder_folder(spark, tables):
-    assert_rows(reorder.reorder_folder(spark, tables), as_written(plain.check_pairs(tables), 5))
+@query(reorder.reorder_folder)
+def test_reorder_folder(tables, rows):
+    assert_rows(rows, as_written(plain.check_pairs(tables), 5))
 
 
-def test_reorder_run_report(spark, tables):
+@query(reorder.reorder_run_report)
+def test_reorder_run_report(tables, rows):
     expected = [
         (number, reason == "ok", reason, len(claims), len({slot[0] for slot, _ in claims}))
         for number, (reason, claims) in plain.check_pairs(tables).items()
     ]
-    assert_rows(reorder.reorder_run_report(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_reorder_first_pairs(spark, tables):
+@query(reorder.reorder_first_pairs)
+def test_reorder_first_pairs(tables, rows):
     unpaired = ("duplicate_id", "no_metadata", "no_embeddings")
     paired = [(number, pair) for number, pair in plain.check_pairs(tables).items() if pair[0] not in unpaired]
-    assert_rows(reorder.reorder_first_pairs(spark, tables), as_written(dict(paired[:12]), 5))
+    assert_rows(rows, as_written(dict(paired[:12]), 5))
 
 
-def test_reorder_tensor_folder(spark, tables):
+@query(reorder.reorder_tensor_folder)
+def test_reorder_tensor_folder(tables, rows):
     pairs = plain.check_pairs(tables, "patch_emb", (3, 4))
-    assert_rows(reorder.reorder_tensor_folder(spark, tables), as_written(pairs, 6))
+    assert_rows(rows, as_written(pairs, 6))
 
 
-def test_reorder_fixed_shard_size(spark, tables):
+@query(reorder.reorder_fixed_shard_size)
+def test_reorder_fixed_shard_size(tables, rows):
     slots = plain.aligned(plain.winners(plain.check_pairs(tables)))
     expected = {(shard, index): ("padding", [0.0] * 64) for shard, *_ in slots for index in range(100)}
     expected |= {(shard, index): ("gap" if filled else "source", v) for shard, index, filled, v in slots}
-    assert_rows(reorder.reorder_fixed_shard_size(spark, tables), [slot + rest for slot, rest in expected.items()])
+    assert_rows(rows, [slot + rest for slot, rest in expected.items()])
 
 
-def test_reorder_then_verify(spark, tables):
+@query(reorder.reorder_then_verify)
+def test_reorder_then_verify(tables, rows):
     pairs = plain.check_pairs(tables)
     placed = plain.winners(pairs)
     expected = [
@@ -140,15 +153,17 @@ def test_reorder_then_verify(spark, tables):
         if (vector != placed[slot]).any()
     ]
     assert expected
-    assert_rows(reorder.reorder_then_verify(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_stream_reorder_files(spark, tables):
+@query(streams.stream_reorder_files)
+def test_stream_reorder_files(tables, rows):
     pairs = plain.check_pairs(tables, first_only=True)
-    assert_rows(streams.stream_reorder_files(spark, tables), plain.aligned(plain.winners(pairs)))
+    assert_rows(rows, plain.aligned(plain.winners(pairs)))
 
 
-def test_images_with_embeddings(spark, tables):
+@query(reorder.images_with_embeddings)
+def test_images_with_embeddings(tables, rows):
     slots = plain.aligned(plain.winners(plain.check_pairs(tables)))
     stored = {(shard, index): ("filled" if filled else "embedded", v) for shard, index, filled, v in slots}
     expected = [
@@ -157,10 +172,11 @@ def test_images_with_embeddings(spark, tables):
         for key, members in samples.items()
         if "ppm" in members and plain.slot_of(key)
     ]
-    assert_rows(reorder.images_with_embeddings(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_write_tar_shards(spark, tables):
+@query(exports.write_tar_shards)
+def test_write_tar_shards(tables, rows):
     chosen, archives = {}, defaultdict(list)
     for samples in plain.tar_samples(tables).values():
         for key, members in sorted(samples.items()):
@@ -173,19 +189,21 @@ def test_write_tar_shards(spark, tables):
         for shard, members in archives.items()
         for number, (name, data) in enumerate(members)
     ]
-    assert_rows(exports.write_tar_shards(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_embedding_coverage_by_tar(spark, tables):
+@query(embed.embedding_coverage_by_tar)
+def test_embedding_coverage_by_tar(tables, rows):
     listed = {row[4] for row in plain.metadata_rows(tables)}
     expected = []
     for path, samples in plain.tar_samples(tables).items():
         keys = {key for key, members in samples.items() if "ppm" in members}
         expected.append((path, len(keys), len(keys & listed), sorted(keys - listed)))
-    assert_rows(embed.embedding_coverage_by_tar(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_resize_images(spark, tables):
+@query(downloads.resize_images)
+def test_resize_images(tables, rows):
     expected = []
     for row in plain.good_responses(tables):
         outcome = ("failed", *[None] * 5)
@@ -194,36 +212,39 @@ def test_resize_images(spark, tables):
             status = "kept" if final is image else "resized"
             outcome = (status, *plain.size(image), *plain.size(final), plain.sha256(plain.pixel_bytes(final)))
         expected.append((row["url"], row["attempt"], *outcome))
-    assert_rows(downloads.resize_images(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_build_image_dataset(spark, tables):
+@query(downloads.build_image_dataset)
+def test_build_image_dataset(tables, rows):
     bodies, expected = plain.first_bodies(tables), []
     for n, (url, caption) in enumerate(fields for *_, fields in plain.csv_records(tables) if len(fields) == 2):
         outcome = ("failed_to_resize" if url in bodies else "failed_to_download", None, None)
         if image := plain.decode(bodies.get(url)):
             outcome = ("success", *plain.size(plain.shrink(image)))
         expected.append((f"{n:07d}", n // 100, url, caption, *outcome))
-    assert_rows(downloads.build_image_dataset(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_embed_batches(spark, tables):
+@query(embed.embed_batches)
+def test_embed_batches(tables, rows):
     expected = []
     for row in plain.good_responses(tables):
         image = plain.decode(row["body"])
         expected.append((row["url"], row["attempt"], bool(image), image and plain.embed(tables, image)))
-    assert_rows(embed.embed_batches(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_embed_image_dataset(spark, tables):
-    rows = embed.embed_image_dataset(spark, tables).collect()
+@query(embed.embed_image_dataset)
+def test_embed_image_dataset(tables, rows):
     assert_rows([row[:4] for row in rows], plain.embedded_samples(tables))
     lengths = Counter(row.file_id for row in rows)
     assert set(lengths) <= set(range(len(plain.tar_samples(tables))))
     assert_rows([row[4:] for row in rows], [(number, r) for number, n in lengths.items() for r in range(n)])
 
 
-def test_embed_unfinished_tars(spark, tables):
+@query(embed.embed_unfinished_tars)
+def test_embed_unfinished_tars(tables, rows):
     def is_finished(number):
         arrays = [plain.load_array(data) for data in plain.numbered(tables, "img_emb").get(number, {}).values()]
         keys = [plain.load_table(data) for data in plain.numbered(tables, "metadata").get(number, {}).values()]
@@ -237,15 +258,17 @@ def test_embed_unfinished_tars(spark, tables):
         for path, key, _, vector in plain.embedded_samples(tables)
         if path in unfinished
     ]
-    assert_rows(embed.embed_unfinished_tars(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_stream_embed_tars(spark, tables):
+@query(streams.stream_embed_tars)
+def test_stream_embed_tars(tables, rows):
     expected = [(path, key, vector) for path, key, _, vector in plain.embedded_samples(tables)]
-    assert_rows(streams.stream_embed_tars(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_urls_to_aligned_shards(spark, tables):
+@query(embed.urls_to_aligned_shards)
+def test_urls_to_aligned_shards(tables, rows):
     bodies = plain.first_bodies(tables)
     urls = [row["url"] for row in sorted(plain.rows(tables, "url_list"), key=lambda row: row["line_no"])]
     placed = {
@@ -253,4 +276,4 @@ def test_urls_to_aligned_shards(spark, tables):
         for n, url in enumerate(urls)
         if (image := plain.decode(bodies.get(url)))
     }
-    assert_rows(embed.urls_to_aligned_shards(spark, tables), plain.aligned(placed))
+    assert_rows(rows, plain.aligned(placed))

@@ -9,6 +9,7 @@ from shardalign.queries import align, exports, keys, soundness, verify
 from shardalign.queries.shared_sql import KEYED, SOURCE_ROWS
 from tests.support import brute_force as plain
 from tests.support.rows import assert_rows, comparable, run_sql
+from tests.support.settings import query
 
 
 def select(tables, sql):
@@ -27,7 +28,8 @@ def is_informative(vector):
     return any(vector) and all(map(math.isfinite, vector))
 
 
-def test_align_resume_after_stop(spark, tables):
+@query(align.align_resume_after_stop)
+def test_align_resume_after_stop(tables, rows):
     shards = defaultdict(list)
     for shard, _, _, is_filled, vector in select(tables, f"{align.ALIGNED_EMBEDDINGS_SQL} ORDER BY 1, 2"):
         shards[shard].append((is_filled, vector))
@@ -37,12 +39,12 @@ def test_align_resume_after_stop(spark, tables):
         values = np.array(vectors, "<f4")
         values.view("<u4")[np.isnan(values)] = 0x7FC00000
         expected.append((shard, len(slots), sum(filled), plain.sha256(values.tobytes())))
-    rows = align.align_resume_after_stop(spark, tables).collect()
     assert_rows([row[:4] for row in rows], expected)
     assert {row.written_in_run for row in rows} == {1, 2}
 
 
-def test_write_npy_shards(spark, tables):
+@query(exports.write_npy_shards)
+def test_write_npy_shards(tables, rows):
     shards, expected = defaultdict(list), []
     for shard, _, vector in stored_rows(tables):
         shards[shard].append(vector)
@@ -52,11 +54,11 @@ def test_write_npy_shards(spark, tables):
         halves.view("<u2")[np.isnan(halves)] = 0x7E00
         n_rounded = int((halves != np.array(vectors))[~np.isnan(halves)].sum())
         expected.append((shard, f"img_emb_{shard:06d}.npy", len(vectors), n_rounded, plain.sha256(halves.tobytes())))
-    assert_rows(exports.write_npy_shards(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_write_embedding_dataset(spark, tables):
-    rows = exports.write_embedding_dataset(spark, tables).collect()
+@query(exports.write_embedding_dataset)
+def test_write_embedding_dataset(tables, rows):
     joined = f"WITH {KEYED} SELECT file_id, row_pos, resolved_key, embedding FROM keyed NATURAL JOIN embedding_rows"
     assert_rows([row[:4] for row in rows], select(tables, joined))
     lengths = Counter(row.out_file_id for row in rows)
@@ -65,7 +67,8 @@ def test_write_embedding_dataset(spark, tables):
     assert_rows([row[4:] for row in rows], [(number, r) for number, n in lengths.items() for r in range(n)])
 
 
-def test_trace_displacement_chains(spark, tables):
+@query(verify.trace_displacement_chains)
+def test_trace_displacement_chains(tables, rows):
     homes = defaultdict(set)
     for shard, index, vector in source_rows(tables):
         if any(vector) and not any(map(math.isnan, vector)):
@@ -83,16 +86,16 @@ def test_trace_displacement_chains(spark, tables):
         n_shards = len({shard for shard, _ in group})
         expected.append((*min(group), len(group), len(targets), n_shards, set(targets) == group))
     assert {row[-1] for row in expected} == {True, False}
-    assert_rows(verify.trace_displacement_chains(spark, tables), expected)
+    assert_rows(rows, expected)
 
 
-def test_verify_by_fingerprint(spark, tables):
+@query(verify.verify_by_fingerprint)
+def test_verify_by_fingerprint(tables, rows):
     source, stored = defaultdict(set), defaultdict(set)
-    for contents, rows in ((source, source_rows(tables)), (stored, stored_rows(tables))):
-        for shard, index, vector in rows:
+    for contents, side in ((source, source_rows(tables)), (stored, stored_rows(tables))):
+        for shard, index, vector in side:
             if any(vector):
                 contents[shard].add((index, comparable(vector)))
-    rows = verify.verify_by_fingerprint(spark, tables).collect()
     assert_rows(
         [(*row[:3], row.is_same) for row in rows],
         [(s, len(source[s]), len(stored[s]), source[s] == stored[s]) for s in {*source, *stored}],
@@ -102,17 +105,19 @@ def test_verify_by_fingerprint(spark, tables):
         assert (row.source_print == row.stored_print) == row.is_same
 
 
-def test_verify_by_sample(spark, tables):
+@query(verify.verify_by_sample)
+def test_verify_by_sample(tables, rows):
     stored = {(shard, index): vector for shard, index, vector in stored_rows(tables)}
     wrong = [not np.array_equal(vector, stored.get((shard, index))) for shard, index, vector in source_rows(tables)]
-    (row,) = verify.verify_by_sample(spark, tables).collect()
+    (row,) = rows
     assert row.n_rows == len(wrong)
     assert abs(row.n_sampled - len(wrong) / 10) <= 1.5 * math.sqrt(len(wrong))
     assert row.error_rate == row.n_wrong / row.n_sampled
     assert abs(row.error_rate - np.mean(wrong)) <= 2 / math.sqrt(row.n_sampled)
 
 
-def test_approx_key_census(spark, tables):
+@query(keys.approx_key_census)
+def test_approx_key_census(tables, rows):
     exact = select(
         tables,
         f"""WITH {KEYED}
@@ -120,18 +125,17 @@ def test_approx_key_census(spark, tables):
                count(DISTINCT img_shard)
         FROM claims GROUP BY ROLLUP (file_id)""",
     )
-    rows = keys.approx_key_census(spark, tables).collect()
     for row, truth in zip(sorted(rows), sorted(exact), strict=True):
         assert row[:2] == truth[:2]
         assert all(abs(estimate - count) <= max(2, count / 20) for estimate, count in zip(row[2:], truth[2:]))
 
 
-def test_approx_gap_quantiles(spark, tables):
+@query(keys.approx_gap_quantiles)
+def test_approx_gap_quantiles(tables, rows):
     measures = {
         "gap_len": np.array([row[3] for row in select(tables, keys.GAPS_SQL)]),
         "shard_slots": np.array([row[3] for row in select(tables, keys.FILL_SUMMARY_SQL)]),
     }
-    rows = keys.approx_gap_quantiles(spark, tables).collect()
     assert_rows([row[:3] for row in rows], [(m, p, len(v)) for m, v in measures.items() for p in (50, 90, 99)])
     for measure, percent, n_values, estimate in rows:
         assert estimate in measures[measure]
@@ -139,10 +143,10 @@ def test_approx_gap_quantiles(spark, tables):
         assert (measures[measure] <= estimate).sum() >= (percent - 0.5) / 100 * n_values - 1
 
 
-def test_learn_pairing_check_counts_the_usable_rows(spark, tables):
+@query(soundness.learn_pairing_check)
+def test_learn_pairing_check_counts_the_usable_rows(tables, rows):
     joined = "SELECT file_id, embedding FROM metadata_rows NATURAL JOIN embedding_rows WHERE caption <> ''"
     counts = Counter(file_id for file_id, vector in select(tables, joined) if is_informative(vector))
-    rows = soundness.learn_pairing_check(spark, tables).collect()
     assert_rows([row[:2] for row in rows], [(file_id, n) for file_id, n in counts.items() if n > 1])
     assert all(0 <= row.win_rate <= 1 and row.is_suspect == (row.win_rate < 0.75) for row in rows)
 
@@ -153,14 +157,14 @@ def test_learn_pairing_check_is_accurate_on_held_out_files(spark, sample_tables)
     assert any(row.is_suspect for row in rows if row.n_rows >= 100)
 
 
-def test_learn_store_offsets_counts_the_captions(spark, tables):
+@query(verify.learn_store_offsets)
+def test_learn_store_offsets_counts_the_captions(tables, rows):
     expected = select(
         tables,
         f"""WITH {KEYED}
         SELECT img_shard, count(DISTINCT img_index) FILTER (caption <> '')
         FROM (SELECT DISTINCT img_shard FROM stored_vectors) LEFT JOIN claims USING (img_shard) GROUP BY 1""",
     )
-    rows = verify.learn_store_offsets(spark, tables).collect()
     assert_rows([row[:2] for row in rows], expected)
     assert all(row.best_offset in (range(-3, 4) if row.n_captions else [None]) for row in rows)
 
