@@ -175,7 +175,7 @@ def align_metadata(
     sources = plan.placements.join(metadata.select(*POSITION, *columns), POSITION)
     rows = fill_gaps(sources.select(*SLOT, *POSITION, *columns))
     name = numbered_name("metadata_", "img_shard", ".parquet", output_shard_width)
-    files = plan.placements.select("img_shard").distinct().withColumn("path", in_folder(output, name))
+    files = shard_layout(plan.placements).withColumn("path", in_folder(output, name))
     storage.make_folder(output)
     write_parquet_shards(files, rows)
     return spark.read.schema(rows.schema).parquet(output, pathGlobFilter="metadata_*.parquet")

@@ -15,7 +15,7 @@ from shardalign.operators.numbering import number_rows
 from shardalign.runtime import storage
 from shardalign.runtime.workspace import Workspace, checkpoint, qualify
 from shardalign.sinks.files import write_blobs
-from shardalign.sinks.pairs import check_no_pairs, delivery_folders, pair_paths, write_pairs
+from shardalign.sinks.pairs import check_no_pairs, delivery_folders, pair_paths, pair_sizes, write_pairs
 from shardalign.sources.listing import SUPERSEDED_SUFFIX, list_files, numbered_files
 from shardalign.sources.pairs import inspect_pairs, list_sides
 from shardalign.sources.tars import MEMBER_TYPES, index_samples, list_tars, read_members
@@ -92,12 +92,13 @@ def embed_tars(
 ) -> EmbeddingRun:
     """Embed the archives ``tars`` into the pairs ``targets`` of the same ``file_id``.
 
-    Every target is written, even if it gets no rows. The vectors are checkpointed, so the model
-    runs once however often they are read.
+    Rows keep the order of their archive, and every target is written even if it gets none. The
+    vectors are checkpointed, so the model runs once however often they are read.
     """
     index = index_samples(tars, image_extension=inference.codec.extension, keep=["file_id"])
     samples = read_members(index.rows, list(MEMBER_TYPES)).select(
         "file_id",
+        F.col("member_no").alias("row_pos"),
         F.col("sample_key").alias("image_path"),
         "caption",
         *(F.get_json_object("meta", f"$['{name}']").alias(name) for name in inference.json_fields),
@@ -113,11 +114,10 @@ def embed_tars(
     )
 
     rows = embedded.where(F.col("embedding").isNotNull()).drop("has_image")
-    sizes = rows.groupBy("file_id").agg(F.count("*").alias("n_rows"))
     manifest = write_pairs(
-        targets.join(sizes, "file_id", "left").fillna(0, ["n_rows"]),
+        targets.join(pair_sizes(rows), "file_id", "left").fillna(0),
         rows,
-        order=["image_path", "tar_path"],
+        tie_breakers=["tar_path"],
         dtype=inference.dtype,
         width=inference.model.width,
     )

@@ -14,7 +14,7 @@ from shardalign.functions.vectors import is_zero
 from shardalign.operators.checks import check_row_counts, failing, one_sided_positions, without_files
 from shardalign.operators.numbering import number_rows
 from shardalign.runtime.workspace import Workspace, qualify, save_table
-from shardalign.sinks.pairs import check_no_pairs, pair_paths, write_pairs
+from shardalign.sinks.pairs import check_no_pairs, pair_paths, pair_sizes, write_pairs
 
 
 @dataclass(frozen=True)
@@ -63,15 +63,17 @@ def rebalance_pairs(
 
     matched = _with_single_key(metadata, "image_path").join(left_out, POSITION, "left_anti")
     numbered = number_rows(matched, POSITION)
-    n_rows = numbered.count()
-    rows = (
-        numbered.join(vectors.select(*POSITION, "embedding"), POSITION)
-        .withColumnsRenamed({name: f"source_{name}" for name in POSITION})
-        .withColumn("file_id", quotient(F.col("row_no") * n_pairs, max(n_rows, 1)))
-        .withColumnRenamed("row_no", "row_pos")
+    n_rows = max(1, numbered.count())
+    first_row = quotient(F.col("file_id") * n_rows + n_pairs - 1, n_pairs)
+    sources = {name: f"source_{name}" for name in POSITION}
+    placed = (
+        numbered.withColumnsRenamed(sources)
+        .withColumn("file_id", quotient(F.col("row_no") * n_pairs, n_rows))
+        .withColumn("row_pos", F.col("row_no") - first_row)
+        .drop("row_no")
     )
-    start, stop = (quotient((F.col("id") + i) * n_rows + n_pairs - 1, n_pairs) for i in (0, 1))
-    files = spark.range(n_pairs).select(F.col("id").alias("file_id"), (stop - start).alias("n_rows"))
+    rows = placed.join(vectors.select(*POSITION, "embedding").withColumnsRenamed(sources), [*sources.values()])
+    files = spark.range(n_pairs).toDF("file_id").join(pair_sizes(placed), "file_id", "left").fillna(0)
     files = files.withColumns(pair_paths(qualify(spark, output)))
     (width,) = vectors.select(F.size("embedding")).first() or (0,)
     return Export(write_pairs(files, rows, dtype=dtype, width=width), left_out)
@@ -101,8 +103,7 @@ def export_store(
         format_key("img_shard", "img_index", index_width).alias("image_path"),
         "embedding",
     )
-    files = rows.groupBy("file_id").agg(F.count("*").alias("n_rows"))
-    files = files.withColumns(pair_paths(qualify(spark, output)))
+    files = pair_sizes(rows).withColumns(pair_paths(qualify(spark, output)))
     return Export(write_pairs(files, rows, dtype=dtype), left_out)
 
 

@@ -11,6 +11,7 @@ from shardalign.functions.keys import INDEX_WIDTH
 from shardalign.functions.vectors import is_zero
 from shardalign.operators.addresses import claims_of, with_slots
 from shardalign.operators.joins import join_lookup, join_summary
+from shardalign.operators.placement import shard_layout
 from shardalign.plans.export import Export
 from shardalign.runtime.workspace import Workspace, checkpoint
 from shardalign.sinks.tars import check_no_tars, write_tar_shards
@@ -54,7 +55,7 @@ def repack_tars(
     left_out = samples.where(F.col("reason").isNotNull()).select(*_SAMPLE, "reason")
     kept = samples.where(F.col("reason").isNull()).drop("reason")
     manifest = write_tar_shards(
-        kept.select("img_shard").distinct(),
+        shard_layout(kept),
         read_members(kept, list(MEMBER_TYPES)).drop("path"),
         output,
         image_extension=image_extension,

@@ -58,10 +58,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`checkpoint`, and the number of rows as counted on the way."""
+def checkpoint_and_count(frame: DataFrame, column: str = "*") -> tuple[DataFrame, int]:
+    """:func:`checkpoint`, and the number of rows, or of values in ``column``, as counted on the way."""
     observed = Observation()
-    return checkpoint(frame.observe(observed, F.count("*").alias("n"))), observed.get["n"]
+    return checkpoint(frame.observe(observed, F.count(column).alias("n"))), observed.get["n"]
 
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:

@@ -1,4 +1,11 @@
-"""What all sinks share: bringing the rows of each file to one task, in order."""
+"""What all sinks share: bringing the rows of each file to its writer, in order.
+
+A file's own row is sorted ahead of its content. The writer thus knows name and length before the
+first batch and never holds a file in memory, and files without rows are written too.
+
+No task receives or sorts more than ``PART_ROWS`` positions of one file. The parts of a longer file
+are sorted by different tasks and spooled to shared storage; its writer then only appends them.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardalign.functions.numbers import quotient
 from shardalign.runtime import storage
-from shardalign.runtime.tasks import (
-    Columns,
-    add_columns,
-    extend_schema,
-    map_partitions,
-    one_row,
-    runs,
-    task_count,
-)
-from shardalign.runtime.workspace import checkpoint
+from shardalign.runtime.tasks import Columns, add_columns, extend_schema, map_partitions, one_row, runs, task_count
+from shardalign.runtime.workspace import Workspace, checkpoint, checkpoint_and_count
+
+PART_ROWS = 1 << 17
+
+Batches = Iterator[pa.RecordBatch]
 
 # Writes one file, given its row of the file list and its content; returns its manifest values.
-FileWriter = Callable[[dict[str, Any], Iterator[pa.RecordBatch]], Mapping[str, Any]]
+FileWriter = Callable[[dict[str, Any], Batches], Mapping[str, Any]]
 
 
 def write_files(
@@ -34,36 +38,54 @@ def write_files(
     *,
     key: str,
     order: Sequence[str],
+    length: str,
     together: str | None = None,
 ) -> DataFrame:
-    """Call ``write`` for each of ``files`` with the ``rows`` of the same ``key``, by ``order``.
+    """Call ``write`` for each of ``files`` with the ``rows`` of the same ``key``.
 
-    A file's own row is sorted ahead of its content. The writer thus knows name and length before
-    the first batch and never has to hold a file in memory, and files without rows are written
-    too. Files with the same non-null value in the column ``together``, which ``rows`` must have as
-    well, are written one after another by one task. Returns ``files`` with ``schema`` added.
+    Returns ``files`` with the values that ``write`` gave, which ``schema`` declares.
+
+    Args:
+        key: The non-negative number that both frames have for a file.
+        order: How rows are sorted. The first column is their position, counted from 0.
+        length: The column of ``files`` that all positions of the file lie below.
+        together: A column of both frames. Files with the same non-null, non-negative value in it
+            are written one after another by one task.
     """
-    heads = files.select(key, *filter(None, [together]), F.struct(*files.columns).alias("_file"))
-    group = F.coalesce(together, -1 - F.col(key)) if together else F.col(key)
-    # Partitioning by the key itself would let Spark skip the shuffle when both sides are already
-    # grouped by it, and adaptive execution may then coalesce the two sides differently.
-    stream = (
-        heads.unionByName(rows, allowMissingColumns=True)
-        .repartition(task_count(files.sparkSession), F.xxhash64(group))
-        .sortWithinPartitions(group, key, F.col("_file").isNull(), *order)
-    )
+    spark, part_rows = files.sparkSession, PART_ROWS
+    spool_folder = Workspace(spark, "spool").folder
+    manifest_schema = extend_schema(files, files.columns, schema).toNullable()
+
+    def write_file(pieces: Batches) -> dict[str, Any]:
+        first = next(pieces)
+        file = first["_file"][0].as_py()
+        if file is None:
+            raise ValueError(f"rows of {key} {first[key][0]} lie outside the planned files")
+        return {**file, **write(file, (piece for piece in chain([first[1:]], pieces) if piece.num_rows))}
+
+    def write_or_spool(batches: Batches) -> Iterator[Columns]:
+        for (number, part), pieces in _groups(batches, key, "_part"):
+            first, pieces = peek(pieces)
+            file, spool = first["_file"][0].as_py(), storage.join(spool_folder, f"{number}-{part}.arrow")
+            if file is not None and file[length] <= part_rows:
+                yield one_row(number=number, part=part, spool=None, written=write_file(pieces))
+            else:
+                _spool(pieces, first.schema, spool)
+                yield one_row(number=number, part=part, spool=spool, written=None)
 
-    def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        pieces = (batch[run] for batch in batches for run in runs(batch[key]))
-        for value, group in groupby(pieces, lambda piece: piece[key][0].as_py()):
-            first = next(group)
-            file = first["_file"][0].as_py()
-            if file is None:
-                raise ValueError(f"no file is planned for the rows of {key} {value}")
-            content = (piece for piece in chain([first[1:]], group) if piece.num_rows)
-            yield one_row(**file, **write(file, content))
+    def assemble(batches: Batches) -> Iterator[Columns]:
+        spooled = (piece for batch in batches for path in batch["spool"].to_pylist() for piece in _unspool(path))
+        return (one_row(**write_file(pieces)) for _, pieces in _groups(spooled, key))
 
-    return checkpoint(map_partitions(stream, write_each, extend_schema(files, files.columns, schema)))
+    outcome_schema = f"number bigint, part bigint, spool string, written {manifest_schema.simpleString()}"
+    outcomes = map_partitions(_in_writing_order(files, rows, key, order, together), write_or_spool, outcome_schema)
+    outcomes, n_spools = checkpoint_and_count(outcomes, "spool")
+    manifest = outcomes.where(F.col("spool").isNull()).select("written.*")
+    if not n_spools:
+        return manifest
+    spools = outcomes.where(F.col("spool").isNotNull()).repartition(task_count(spark), "number")
+    assembled = map_partitions(spools.sortWithinPartitions("number", "part"), assemble, manifest_schema)
+    return manifest.union(checkpoint(assembled))
 
 
 def write_blobs(blobs: DataFrame) -> DataFrame:
@@ -77,3 +99,46 @@ def write_blobs(blobs: DataFrame) -> DataFrame:
         yield {"n_bytes": sizes}
 
     return checkpoint(add_columns(blobs, write, "n_bytes bigint", drop=["content"]))
+
+
+def peek(batches: Batches) -> tuple[pa.RecordBatch, Batches]:
+    """The first of ``batches``, and all of them."""
+    first = next(batches)
+    return first, chain([first], batches)
+
+
+def _in_writing_order(
+    files: DataFrame, rows: DataFrame, key: str, order: Sequence[str], together: str | None
+) -> DataFrame:
+    shared = [key] if together is None else [key, together]
+    group = F.col(key) if together is None else F.coalesce(together, -1 - F.col(key))
+    heads = files.select(*shared, F.lit(0).alias("_part"), F.struct(*files.columns).alias("_file"))
+    # Partitioning by the key itself would let Spark skip the shuffle when both sides are already
+    # grouped by it, and adaptive execution may then coalesce the two sides differently.
+    return (
+        heads.unionByName(rows.withColumn("_part", quotient(order[0], PART_ROWS)), allowMissingColumns=True)
+        .repartition(task_count(files.sparkSession), F.xxhash64(group, "_part"))
+        .sortWithinPartitions(group, key, "_part", F.col("_file").isNull(), *order)
+    )
+
+
+def _groups(batches: Batches, *names: str) -> Iterator[tuple[tuple, Batches]]:
+    """Sorted ``batches`` cut into groups of equal values in the columns ``names``."""
+    for name in names:
+        batches = _cut(batches, name)
+    return groupby(batches, lambda piece: tuple(piece[name][0].as_py() for name in names))
+
+
+def _cut(batches: Batches, name: str) -> Batches:
+    return (batch[run] for batch in batches for run in runs(batch[name]))
+
+
+def _spool(batches: Batches, schema: pa.Schema, path: str) -> None:
+    with storage.publish(path) as stream, pa.ipc.new_stream(stream, schema) as writer:
+        for batch in batches:
+            writer.write_batch(batch)
+
+
+def _unspool(path: str) -> Batches:
+    with storage.open_file(path) as file:
+        yield from pa.ipc.open_stream(file)

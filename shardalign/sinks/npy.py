@@ -6,7 +6,6 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
-from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -17,7 +16,7 @@ from shardalign.columns import SLOT
 from shardalign.formats import npy
 from shardalign.runtime import storage
 from shardalign.runtime.tasks import BATCH_BYTES, runs
-from shardalign.sinks.files import write_files
+from shardalign.sinks.files import peek, write_files
 
 
 def write_npy_shards(
@@ -46,6 +45,7 @@ def write_npy_shards(
         "n_rows bigint, n_rounded bigint, data_sha256 string",
         key="img_shard",
         order=["img_index"],
+        length="n_slots",
         together="home_id" if has_homes else None,
     )
 
@@ -66,8 +66,8 @@ def _write_shard(
             n_rows, row_shape = max(n_rows, old.header.n_rows), old.header.row_shape
             dtype = np.promote_types(dtype, old.dtype)
         elif row_shape is None:
-            first = next(batches)
-            batches, row_shape = chain([first], batches), npy.to_matrix(first["embedding"]).shape[1:]
+            first, batches = peek(batches)
+            row_shape = npy.to_matrix(first["embedding"]).shape[1:]
 
         shard = _ShardWriter(npy.ArrayWriter(stream, (n_rows, *row_shape), dtype), old)
         for batch in batches:

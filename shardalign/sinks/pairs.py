@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import chain
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION
 from shardalign.errors import OutputExistsError
@@ -15,7 +15,7 @@ from shardalign.formats import npy
 from shardalign.functions.paths import in_folder, numbered_name
 from shardalign.runtime import storage
 from shardalign.runtime.workspace import qualify
-from shardalign.sinks.files import write_files
+from shardalign.sinks.files import peek, write_files
 from shardalign.sinks.parquet import open_parquet, parquet_schema
 
 # A delivery holds img_emb/img_emb_<n>.npy and metadata/metadata_<n>.parquet.
@@ -46,18 +46,23 @@ def pair_paths(folder: str) -> dict[str, Column]:
     }
 
 
+def pair_sizes(rows: DataFrame) -> DataFrame:
+    """Per ``file_id``, the ``n_rows`` of its pair and the ``n_positions`` that they are spread over."""
+    return rows.groupBy("file_id").agg(F.count("*").alias("n_rows"), (F.max("row_pos") + 1).alias("n_positions"))
+
+
 def write_pairs(
     files: DataFrame,
     rows: DataFrame,
     *,
-    order: Sequence[str] = ("row_pos",),
+    tie_breakers: Sequence[str] = (),
     dtype: str = "float32",
     width: int | None = None,
 ) -> DataFrame:
-    """Write ``rows`` to ``files``: ``file_id, n_rows, embedding_path, metadata_path``.
+    """Write ``rows`` to ``files``: their :func:`pair_sizes` and :func:`pair_paths`.
 
     All columns of ``rows`` but the position and ``embedding`` are metadata. One task feeds both
-    files of a pair from the same batches, sorted by ``order``, so they cannot drift apart.
+    files of a pair from the same batches, so they cannot drift apart. ``row_pos`` only sorts the rows.
     ``width`` is the vector length; it is needed only if some pair is empty. The manifest adds
     ``embedding_bytes``, ``metadata_bytes`` and the ``data_sha256`` of the vectors.
     """
@@ -66,8 +71,8 @@ def write_pairs(
     def write(file: dict[str, Any], batches: Iterator[pa.RecordBatch]) -> dict[str, Any]:
         length = width
         if length is None:
-            first = next(batches)
-            batches, length = chain([first], batches), npy.to_matrix(first["embedding"]).shape[1]
+            first, batches = peek(batches)
+            length = npy.to_matrix(first["embedding"]).shape[1]
         with (
             open_parquet(file["metadata_path"], schema) as append_metadata,
             storage.publish(file["embedding_path"]) as stream,
@@ -81,4 +86,5 @@ def write_pairs(
         return {**sizes, "data_sha256": checksum}
 
     added = "embedding_bytes bigint, metadata_bytes bigint, data_sha256 string"
-    return write_files(files, rows, write, added, key="file_id", order=order)
+    order = ["row_pos", *tie_breakers]
+    return write_files(files, rows, write, added, key="file_id", order=order, length="n_positions")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from shardalign.columns import SLOT
 from shardalign.functions.paths import in_folder, numbered_name
+from shardalign.operators.placement import shard_layout
 from shardalign.runtime import storage
 from shardalign.runtime.tasks import Columns, as_columns
 from shardalign.runtime.workspace import checkpoint
@@ -54,7 +55,7 @@ class SlotLedger:
             .withColumn("winner", self._best("offered", "held"))
         )
         store(slots.where(~F.col("winner").eqNullSafe(F.col("held"))).select(*offers.columns))
-        write_parquet_shards(slots.select("img_shard", path).distinct(), slots.select(*SLOT, "winner.*"))
+        write_parquet_shards(shard_layout(slots).select("*", path), slots.select(*SLOT, "winner.*"))
 
 
 def _read_if_present(ledger: FileRow) -> Iterator[Columns]:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shardalign.operators import graph, joins, placement
+from shardalign.sinks import files
 
 
 def query(run: Callable) -> pytest.MarkDecorator:
@@ -45,4 +46,5 @@ def cramped_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "PROBE_BITS", 1)
         patch.setattr(graph, "BLOCK_EDGES", 16)
         patch.setattr(placement, "BLOCK_ROWS", 8)
+        patch.setattr(files, "PART_ROWS", 12)
         yield

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shardalign import OutputExistsError, ShardStore, reorder_folder, verify_alignment
 from shardalign.operators.deliveries import FEED_SCHEMA
+from shardalign.operators.placement import shard_layout
 from shardalign.plans import align, export, maintain
 from shardalign.sinks.pairs import delivery_folders
 from shardalign.sinks.parquet import write_parquet_shards
@@ -128,11 +129,17 @@ def test_bad_vectors_fail_the_write_and_leave_no_file(spark, store, tmp_path, ro
     assert load_arrays(tmp_path) == {}
 
 
+def test_rows_beyond_the_layout_are_an_error_not_a_loss(spark, store):
+    layout = spark.createDataFrame([(0, 1)], "img_shard bigint, n_slots bigint")
+    with pytest.raises(PythonException, match="outside the planned files"):
+        store.write(spark.createDataFrame([(0, 0, [1.0]), (0, 10**6, [2.0])], SLOTS), layout=layout)
+
+
 def test_files_meet_their_rows_when_both_are_already_grouped_by_shard(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"})
     slots = spark.range(40_000).select((F.col("id") % 20).alias("img_shard"), F.col("id").alias("img_index"))
     rows = slots.selectExpr("*", "lag(img_index) OVER (PARTITION BY img_shard ORDER BY img_index) AS previous")
-    files = slots.select("img_shard").distinct().withColumn("path", F.concat(F.lit(f"{tmp_path}/"), "img_shard"))
+    files = shard_layout(slots).withColumn("path", F.concat(F.lit(f"{tmp_path}/"), "img_shard"))
     assert [row.n_rows for row in write_parquet_shards(files, rows).collect()] == [2000] * 20
 
 
