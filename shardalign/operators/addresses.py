@@ -19,9 +19,7 @@ from shardalign.functions.keys import (
 from shardalign.operators.joins import join_summary
 
 
-def with_slots(
-    rows: DataFrame, index_width: int | None = INDEX_WIDTH, *, shard_width: int = SHARD_WIDTH
-) -> DataFrame:
+def with_slots(rows: DataFrame, index_width: int | None = INDEX_WIDTH, *, shard_width: int = SHARD_WIDTH) -> DataFrame:
     """Add the slot that each row's key names, or nulls for an invalid key.
 
     Keys are split ``index_width`` digits from their end or, if that is None, ``shard_width``
@@ -38,9 +36,7 @@ def claims_of(rows: DataFrame, index_width: int = INDEX_WIDTH) -> DataFrame:
     return with_slots(rows.where(is_valid_key(resolve_key(rows.columns), index_width)), index_width)
 
 
-def project_addresses(
-    metadata: DataFrame, index_width: int = INDEX_WIDTH, shard_width: int = SHARD_WIDTH
-) -> DataFrame:
+def project_addresses(metadata: DataFrame, index_width: int = INDEX_WIDTH, shard_width: int = SHARD_WIDTH) -> DataFrame:
     """Each position's slot under both ways to split its key, and whether the two agree.
 
     They differ once shard numbers outgrow ``shard_width``, and a check by shard width then looks
@@ -77,9 +73,7 @@ def bad_keys(metadata: DataFrame, index_width: int = INDEX_WIDTH) -> DataFrame:
     """
     keyed = metadata.withColumn("resolved_key", resolve_key(metadata.columns))
     is_bad = ~is_valid_key("resolved_key", index_width)
-    files = keyed.groupBy("file_id").agg(
-        F.count("*").alias("file_rows"), F.count_if(is_bad).alias("file_bad_keys")
-    )
+    files = keyed.groupBy("file_id").agg(F.count("*").alias("file_rows"), F.count_if(is_bad).alias("file_bad_keys"))
     rows = keyed.where(is_bad).withColumn("reason", key_defect("resolved_key", index_width))
     failing = files.where(F.col("file_bad_keys") > 0)
     return join_summary(rows, failing, ["file_id"], "inner", row_id=POSITION)

@@ -40,9 +40,7 @@ def slot_captions(claims: DataFrame) -> DataFrame:
     return first.select(*SLOT, caption_words("caption").alias("words"))
 
 
-def check_pairing(
-    captions: DataFrame, vectors: DataFrame, model: CaptionModel, *, hold_out: bool = True
-) -> DataFrame:
+def check_pairing(captions: DataFrame, vectors: DataFrame, model: CaptionModel, *, hold_out: bool = True) -> DataFrame:
     """Per file, the ``win_rate`` of captions that fit their own vector better than the next one.
 
     A block settles all its rows but the last, whose rival is the first vector of the next block

@@ -21,9 +21,7 @@ VERSION = ["computed_at", "delivery_id"]
 
 def triage(feed: DataFrame, index_width: int = INDEX_WIDTH) -> DataFrame:
     """Add each delivery's slot and, if it is unusable, the ``reason``: bad_key or no_vector."""
-    reason = F.when(F.col("img_shard").isNull(), "bad_key").when(
-        F.col("embedding").isNull(), "no_vector"
-    )
+    reason = F.when(F.col("img_shard").isNull(), "bad_key").when(F.col("embedding").isNull(), "no_vector")
     return with_slots(feed, index_width).withColumn("reason", reason)
 
 

@@ -53,9 +53,7 @@ def shard_fill_summary(claims: DataFrame, long_gap: int = LONG_GAP) -> DataFrame
     )
 
 
-def gap_quantiles(
-    claims: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
-) -> DataFrame:
+def gap_quantiles(claims: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000) -> DataFrame:
     """Percentiles of ``gap_len`` and ``shard_slots``, off by at most ``1 / accuracy`` in rank."""
     measures = {
         "gap_len": F.when(F.col("gap_len") > 0, F.col("gap_len")),
@@ -78,9 +76,7 @@ def gap_quantiles(
 def missing_shard_ranges(claims: DataFrame) -> DataFrame:
     """The runs of unclaimed shard numbers below the highest claimed one, each as one row."""
     shards = number_rows(claims.select("img_shard").distinct(), ["img_shard"])
-    following = shards.select(
-        (F.col("row_no") + 1).alias("row_no"), (F.col("img_shard") + 1).alias("first_shard")
-    )
+    following = shards.select((F.col("row_no") + 1).alias("row_no"), (F.col("img_shard") + 1).alias("first_shard"))
     first = F.coalesce("first_shard", F.lit(0))
     return (
         shards.join(following, "row_no", "left")

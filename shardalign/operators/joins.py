@@ -45,9 +45,7 @@ def join_summary(
     return rows.join(F.broadcast(summary), list(on), how)
 
 
-def join_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, row_id: Sequence[str]
-) -> DataFrame:
+def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, row_id: Sequence[str]) -> DataFrame:
     """Join ``rows`` to a ``table`` of any size, splitting the rows of hot keys over many tasks.
 
     ``how`` is inner, left, left_semi or left_anti. Only the table rows of hot keys are copied,

@@ -28,9 +28,7 @@ MAX_SHARD_ROWS = 10_000_000
 
 def resolve_claims(claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per slot the claim with the lowest position, its ``keep`` columns and ``n_claims``."""
-    slots = claims.groupBy(*SLOT).agg(
-        F.min(F.struct(*POSITION, *keep)).alias("winner"), F.count("*").alias("n_claims")
-    )
+    slots = claims.groupBy(*SLOT).agg(F.min(F.struct(*POSITION, *keep)).alias("winner"), F.count("*").alias("n_claims"))
     return slots.select(*SLOT, "winner.*", "n_claims")
 
 
@@ -58,9 +56,7 @@ def check_fit(slots: DataFrame, index_width: int, n_rows: int) -> None:
         return
     misfit = slots.where(F.col("img_index") >= n_rows).orderBy(*SLOT).first()
     if misfit is not None:
-        raise DeliveryError(
-            f"index {misfit.img_index} of shard {misfit.img_shard} does not fit {n_rows} rows"
-        )
+        raise DeliveryError(f"index {misfit.img_index} of shard {misfit.img_shard} does not fit {n_rows} rows")
 
 
 def shard_layout(slots: DataFrame, *aggregates: Column) -> DataFrame:
@@ -102,9 +98,7 @@ def fill_gaps(rows: DataFrame, shard_size: int | None = None) -> DataFrame:
 def all_slots(layout: DataFrame) -> DataFrame:
     """One row per ``img_index`` below each shard's ``n_slots``; long shards span several tasks."""
     last = F.col("n_slots") - 1
-    blocks = layout.where(last >= 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), last, F.lit(BLOCK_ROWS)))
-    )
+    blocks = layout.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(BLOCK_ROWS))))
     indexes = F.sequence("_first", F.least(F.col("_first") + BLOCK_ROWS - 1, last))
     spread = blocks.repartition(task_count(layout.sparkSession))
     return spread.withColumn("img_index", F.explode(indexes)).drop("_first")

@@ -21,9 +21,7 @@ def sample_keys(metadata: DataFrame, *, per_file: int = 2, seed: int = 0) -> Dat
     The draw hashes seed, file name and position, so it depends neither on partitioning nor on
     where the folder lies. Each task passes on only its own first ``per_file`` rows of a file.
     """
-    shuffled = Window.partitionBy("path").orderBy(
-        F.xxhash64(F.lit(seed), base_name("path"), "row_pos"), "row_pos"
-    )
+    shuffled = Window.partitionBy("path").orderBy(F.xxhash64(F.lit(seed), base_name("path"), "row_pos"), "row_pos")
     drawn = metadata.withColumn("draw", F.row_number().over(shuffled))
     return drawn.where(F.col("draw") <= per_file)
 
@@ -53,9 +51,7 @@ def profile_key_widths(metadata: DataFrame, widths: Sequence[int] = range(1, 7))
     )
 
 
-def plan_output_by_width(
-    metadata: DataFrame, row_bytes: int, widths: Sequence[int] = range(2, 7)
-) -> DataFrame:
+def plan_output_by_width(metadata: DataFrame, row_bytes: int, widths: Sequence[int] = range(2, 7)) -> DataFrame:
     """The files, slots and bytes that each index width would write, for rows of ``row_bytes``.
 
     Too wide an index turns shard digits into gaps, which shows here as a leap in ``n_filled``.
@@ -101,9 +97,7 @@ def sketch_keys(claims: DataFrame) -> DataFrame:
 def key_census(sketches: DataFrame) -> DataFrame:
     """Estimates from :func:`sketch_keys` alone: per file, and with the ``scope`` ``all``."""
     files = sketches.select(F.col("file_id").cast("string").alias("scope"), "n_keys", "slots", "shards")
-    overall = sketches.agg(
-        F.lit("all"), total("n_keys"), F.hll_union_agg("slots"), F.hll_union_agg("shards")
-    )
+    overall = sketches.agg(F.lit("all"), total("n_keys"), F.hll_union_agg("slots"), F.hll_union_agg("shards"))
     estimates = [
         F.coalesce(F.hll_sketch_estimate(name), F.lit(0)).alias(f"approx_{name}")
         for name in ("slots", "shards")
@@ -122,14 +116,10 @@ def _split_at(keys: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Each row once per width, with the slot that its ``number`` then names."""
     rows = keys.select("*", F.posexplode(F.lit(list(widths))).alias("width_no", "index_width"))
     slots = F.get(F.lit([10**width for width in widths]), "width_no")
-    return rows.withColumns(
-        {"img_shard": quotient("number", slots), "img_index": F.col("number") % slots}
-    )
+    return rows.withColumns({"img_shard": quotient("number", slots), "img_index": F.col("number") % slots})
 
 
 def _by_width(shards: DataFrame, widths: Sequence[int]) -> GroupedData:
     """Group by width, with a group even for a width under which no key is valid."""
-    blank = shards.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(widths))).alias("index_width")
-    )
+    blank = shards.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(widths))).alias("index_width"))
     return shards.unionByName(blank, allowMissingColumns=True).groupBy("index_width")

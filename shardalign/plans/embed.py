@@ -108,9 +108,7 @@ def embed_tars(
         "image",
     )
     embedded = checkpoint(
-        embed_images(
-            samples, "image", inference.model, batch_size=inference.batch_size, codec=inference.codec
-        )
+        embed_images(samples, "image", inference.model, batch_size=inference.batch_size, codec=inference.codec)
     )
 
     rows = embedded.where(F.col("embedding").isNotNull()).drop("has_image")

@@ -25,9 +25,7 @@ class Export:
     left_out: DataFrame
 
 
-def attach_embeddings(
-    metadata: DataFrame, vectors: DataFrame, output: str, *, reports: str | None = None
-) -> Export:
+def attach_embeddings(metadata: DataFrame, vectors: DataFrame, output: str, *, reports: str | None = None) -> Export:
     """Join each metadata row to its vector and write them as the Parquet table ``output``.
 
     A file whose two sides hold different positions is left out whole, since none of its rows can

@@ -30,9 +30,7 @@ def check_pairing(metadata: DataFrame, vectors: DataFrame, model_path: str) -> D
     return caption_checks.check_pairing(captions, vectors, model, hold_out=False)
 
 
-def learn_store_offsets(
-    metadata: DataFrame, stored: DataFrame, *, index_width: int = INDEX_WIDTH
-) -> DataFrame:
+def learn_store_offsets(metadata: DataFrame, stored: DataFrame, *, index_width: int = INDEX_WIDTH) -> DataFrame:
     """Estimate by how many rows each stored shard is shifted, once the source vectors are gone.
 
     Each shard is scored by a model that was trained on other shards. Shifted ones among those

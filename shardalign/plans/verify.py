@@ -133,15 +133,11 @@ def verify_by_fingerprint(
     claims = claims_of(metadata, index_width).select(*POSITION, *SLOT)
     source = verification.shard_fingerprints(claims.join(verification.contents(vectors), POSITION))
     in_store = verification.shard_fingerprints(verification.contents(stored))
-    return verification.compare_fingerprints(
-        workspace.save("source", source), workspace.save("stored", in_store)
-    )
+    return verification.compare_fingerprints(workspace.save("source", source), workspace.save("stored", in_store))
 
 
 def _conclude(errors: DataFrame, workspace: Workspace, n_unchecked_pairs: int = 0) -> Verification:
     errors = workspace.save("errors", errors)
     result = Verification(errors, errors.count(), n_unchecked_pairs)
-    workspace.save_summary(
-        passed=result.passed, n_errors=result.n_errors, n_unchecked_pairs=n_unchecked_pairs
-    )
+    workspace.save_summary(passed=result.passed, n_errors=result.n_errors, n_unchecked_pairs=n_unchecked_pairs)
     return result

@@ -17,9 +17,7 @@ from shardalign.runtime.workspace import checkpoint, qualify
 SUPERSEDED_SUFFIX = ".superseded"
 
 
-def list_files(
-    spark: SparkSession, *folders: str, recursive: bool = False, missing_ok: bool = False
-) -> DataFrame:
+def list_files(spark: SparkSession, *folders: str, recursive: bool = False, missing_ok: bool = False) -> DataFrame:
     """A snapshot of the files in ``folders``: ``folder``, ``name`` below it, ``path, n_bytes``.
 
     Unlike Spark's own listing it keeps zero-byte files, which are damage to be reported.

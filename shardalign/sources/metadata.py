@@ -43,9 +43,7 @@ def read_metadata_folder(
     Files are reported as ``unreadable``, which give no rows, or as having ``no_key_column``.
     """
     files = numbered_files(list_files(spark, folder), ".parquet")
-    problem = F.when(~F.col("is_readable"), "unreadable").when(
-        F.col("key_column").isNull(), "no_key_column"
-    )
+    problem = F.when(~F.col("is_readable"), "unreadable").when(F.col("key_column").isNull(), "no_key_column")
     files = inspect_metadata(files).withColumn("problem", problem)
     files = Workspace(spark, "read-metadata", reports).save("files", files)
     keep = ["path", "file_id", "key_column"]
@@ -70,9 +68,7 @@ def inspect_metadata(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_metadata(
-    files: DataFrame, schema: str = "", *, keep: Sequence[str] = ("file_id",)
-) -> DataFrame:
+def scan_metadata(files: DataFrame, schema: str = "", *, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """``row_pos``, ``sample_key`` and the columns that ``schema`` declares, of readable ``files``.
 
     Only those columns are decoded. One that a file lacks, or holds as another type, is null.

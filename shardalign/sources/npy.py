@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 
 from shardalign.formats import npy
 from shardalign.runtime import storage
-from shardalign.runtime.tasks import (
-    BATCH_BYTES,
-    Columns,
-    add_columns,
-    of_unknown_size,
-    one_row,
-    runs,
-)
+from shardalign.runtime.tasks import BATCH_BYTES, Columns, add_columns, of_unknown_size, one_row, runs
 from shardalign.runtime.workspace import Workspace
 from shardalign.sources.listing import list_files, numbered_files
 from shardalign.sources.parts import FileRow, FolderScan, read_files, share, split_files
@@ -56,9 +49,7 @@ def read_headers(files: DataFrame) -> DataFrame:
     return read_files(files, _describe, _HEADER_SCHEMA, keep=files.columns)
 
 
-def scan_npy(
-    files: DataFrame, *, keep: Sequence[str] = ("file_id",), element_type: str = "float"
-) -> DataFrame:
+def scan_npy(files: DataFrame, *, keep: Sequence[str] = ("file_id",), element_type: str = "float") -> DataFrame:
     """All rows of readable ``files`` as ``row_pos`` and a flat ``embedding``.
 
     ``element_type`` is ``float`` or ``double``. Large files are read by several tasks.
@@ -77,9 +68,7 @@ def scan_npy_digests(files: DataFrame, *, keep: Sequence[str] = ("file_id",)) ->
     return _scan(files, identify, "content binary, has_nan boolean", keep)
 
 
-def read_rows(
-    requests: DataFrame, path: str, position: str, *, packed: bool = False
-) -> DataFrame:
+def read_rows(requests: DataFrame, path: str, position: str, *, packed: bool = False) -> DataFrame:
     """Replace the column ``path`` of ``requests`` by the ``embedding`` at ``position`` in that file.
 
     This is a join by position that shuffles no vector. It keeps the partitions of ``requests``,
@@ -102,9 +91,7 @@ def read_rows(
     return add_columns(of_unknown_size(in_file_order), gather, schema, drop=[path])
 
 
-def _scan(
-    files: DataFrame, convert: Callable[[np.ndarray], Columns], schema: str, keep: Sequence[str]
-) -> DataFrame:
+def _scan(files: DataFrame, convert: Callable[[np.ndarray], Columns], schema: str, keep: Sequence[str]) -> DataFrame:
     def read(part: FileRow) -> Iterator[Columns]:
         with storage.open_file(part["path"]) as file:
             array = npy.ArrayReader(file, part["path"])

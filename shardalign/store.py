@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 from shardalign.columns import SLOT
 from shardalign.errors import OutputExistsError
 from shardalign.formats.npy import float_type
-from shardalign.functions.paths import (
-    OUTPUT_SHARD_WIDTH,
-    SHARD_PREFIX,
-    in_folder,
-    shard_file_name,
-)
+from shardalign.functions.paths import OUTPUT_SHARD_WIDTH, SHARD_PREFIX, in_folder, shard_file_name
 from shardalign.operators.placement import in_blocks, shard_layout
 from shardalign.runtime import storage
 from shardalign.runtime.workspace import qualify
@@ -28,9 +23,7 @@ from shardalign.sources.npy import read_headers, read_rows, scan_npy
 class ShardStore:
     """Reads and writes the shards of ``folder``, whose numbers have ``shard_width`` digits."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, shard_width: int = OUTPUT_SHARD_WIDTH
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, shard_width: int = OUTPUT_SHARD_WIDTH) -> None:
         self.spark = spark
         self.folder = qualify(spark, folder)
         self.shard_width = shard_width

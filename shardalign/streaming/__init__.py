@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving files and over the feed of late vectors.
 
-An *arrivals* stream has one row per file that has landed: ``path, n_bytes, modified_at``. A *feed*
-has the columns of :data:`shardalign.operators.deliveries.FEED_SCHEMA`. No job drops a row for
-being late, and all carry on from their state folder after a stop.
+An *arrivals* stream announces the files that have landed: ``path, n_bytes, modified_at``. A *feed*
+has the columns of :data:`shardalign.operators.deliveries.FEED_SCHEMA`. Both may repeat rows. No job
+drops a row for being late, and all carry on from their state folder after a stop.
 """

@@ -79,9 +79,7 @@ class ShardProgress(StreamJob):
     A shard's state is its set of indexes, of which there are at most ``10 ** index_width``.
     """
 
-    def __init__(
-        self, spark: SparkSession, state_folder: str, *, index_width: int = INDEX_WIDTH
-    ) -> None:
+    def __init__(self, spark: SparkSession, state_folder: str, *, index_width: int = INDEX_WIDTH) -> None:
         super().__init__(spark, state_folder)
         self._index_width = index_width
         self._shards = self.change_log(

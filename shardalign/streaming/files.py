@@ -65,12 +65,11 @@ class PairWatcher(StreamJob):
         return self._pairs.current()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        landed = [_on_side(side, F.col("modified_at")) for side in _SIDES]
-        numbers = _delivery_files(stream, *self._folders).groupBy("file_id")
-        numbers = numbers.agg(
-            F.min(landed[0]).alias("embeddings_at"),
-            F.min(landed[1]).alias("metadata_at"),
-            pairing_status(F.count(landed[0]), F.count(landed[1])).alias("status"),
+        files = _delivery_files(stream, *self._folders)
+        numbers = files.groupBy("file_id").agg(
+            F.min(_on_side("embedding", F.col("modified_at"))).alias("embeddings_at"),
+            F.min(_on_side("metadata", F.col("modified_at"))).alias("metadata_at"),
+            pairing_status(*map(_paths_up_to_two, _SIDES)).alias("status"),
         )
         wait = F.abs(F.col("embeddings_at") - F.col("metadata_at"))
         ready_at = F.when(wait.isNotNull(), F.greatest("embeddings_at", "metadata_at"))
@@ -103,9 +102,7 @@ class FileReorderer(StreamJob):
         self._store = store
         self._row_shape = row_shape
         self._index_width = index_width
-        self._files = self.change_log(
-            "files", f"{ARRIVALS_SCHEMA}, side string, file_id bigint", key=["path"]
-        )
+        self._files = self.change_log("files", f"{ARRIVALS_SCHEMA}, side string, file_id bigint", key=["path"])
         self._report = self.change_log("pairs", REPORT_SCHEMA, key=["file_id"])
         self._ledger = SlotLedger(self.spark, self.path("ledger"), "file_id bigint, row_pos bigint", F.least)
 
@@ -144,9 +141,7 @@ class TarEmbedder(StreamJob):
     Pairs are numbered in order of batch and path, so a replayed batch writes the same files again.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, state_folder: str, inference: Inference
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, state_folder: str, inference: Inference) -> None:
         super().__init__(spark, state_folder)
         self._output = qualify(spark, output)
         self._inference = inference
@@ -162,8 +157,9 @@ class TarEmbedder(StreamJob):
         return stream.where(F.col("path").endswith(".tar")).select("path", "n_bytes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        n_earlier = self._pairs.current(batch_id).count()
-        tars = number_rows(batch, ["path"]).withColumn("file_id", F.col("row_no") + n_earlier)
+        earlier = self._pairs.current(batch_id).select(F.col("tar_path").alias("path"))
+        new = batch.dropDuplicates(["path"]).join(earlier, "path", "left_anti")
+        tars = number_rows(new, ["path"]).withColumn("file_id", F.col("row_no") + earlier.count())
         targets = tars.select("file_id", F.col("path").alias("tar_path"))
         targets = targets.withColumns(pair_paths(self._output))
         run = embed_tars(tars, targets, self._inference, reports=self.path("reports"))
@@ -185,6 +181,12 @@ def _on_side(side: str, value: Column) -> Column:
     return F.when(F.col("side") == side, value)
 
 
+def _paths_up_to_two(side: str) -> Column:
+    """Whether a side has 0, 1 or more paths. Streams cannot count distinct values."""
+    paths = _on_side(side, F.col("path"))
+    return F.when(F.min(paths).isNull(), 0).when(F.min(paths) == F.max(paths), 1).otherwise(2)
+
+
 def _first_of_each_side(files: DataFrame) -> DataFrame:
     """The numbers that have both sides, as pairs of the files that landed first."""
     order = F.struct("modified_at", "path")

@@ -26,9 +26,7 @@ class SlotLedger:
     rewrites only the files of the shards that it touches, however large the store has grown.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, version: str, best: Callable[..., Column]
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, version: str, best: Callable[..., Column]) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = f"img_shard bigint, img_index bigint, {version}"

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import tarfile
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -13,7 +14,7 @@ from shardalign.sources.npy import read_npy_folders
 from shardalign.sources.tars import read_tar_folder
 from shardalign.sources.url_lists import read_url_lists
 from tests.support import brute_force as plain
-from tests.support.files import parquet_bytes, write_files
+from tests.support.files import parquet_bytes, tar_bytes, write_files
 from tests.support.rows import assert_rows
 
 
@@ -39,6 +40,17 @@ def test_damaged_files_are_reported(spark, odd_tables, tmp_path):
     }
 
 
+def test_members_of_impossible_size_end_the_archive(spark, tmp_path):
+    # Deliberately corrupted headers, made up for this test.
+    for size in (-512, 2**80):
+        liar = tarfile.TarInfo("101.txt")
+        liar.size = size
+        write_files(tmp_path, {f"{size}.tar": tar_bytes([("100.txt", b"ok")])[:1024] + liar.tobuf(tarfile.GNU_FORMAT)})
+    scan = read_tar_folder(spark, str(tmp_path))
+    assert_rows(scan.rows.select("sample_key", "caption"), [("100", "ok")] * 2)
+    assert sorted(problems(scan).values()) == ["corrupt", "cut"]
+
+
 def test_failing_storage_is_not_mistaken_for_a_damaged_file(monkeypatch):
     class Flaky(io.BytesIO):
         def read(self, size=-1):

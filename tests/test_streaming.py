@@ -10,7 +10,7 @@ from shardalign import Inference, LinearEncoder, ShardStore
 from shardalign.operators.deliveries import FEED_SCHEMA
 from shardalign.streaming import ledger
 from shardalign.streaming.feed import FeedAligner, HourlyIntake, ShardProgress
-from shardalign.streaming.files import FileReorderer, TarEmbedder, watch_folder
+from shardalign.streaming.files import ARRIVALS_SCHEMA, FileReorderer, PairWatcher, TarEmbedder, watch_folder
 from tests.support.files import identities, load_arrays, ppm_bytes, rewritten, tar_bytes, write_delivery, write_files
 from tests.support.rows import assert_rows
 
@@ -111,3 +111,16 @@ def test_each_landed_archive_is_embedded_into_exactly_one_pair(spark, tmp_path):
     pairs = [(row.file_id, row.tar_path.rpartition("/")[2], row.n_rows) for row in job.pairs().collect()]
     assert_rows(pairs, [(0, "c.tar", 1), (1, "a.tar", 1), (2, "b %20.tar", 1)])
     assert rewritten(tmp_path / "out", before, "*.npy") == {"img_emb_1.npy", "img_emb_2.npy"}
+
+
+def test_a_file_that_is_announced_again_counts_once(spark, tmp_path):
+    write_files(tmp_path, {"0.tar": tar_bytes([])})
+    notices = [(str(tmp_path / name), 1, NOON) for name in ("0.tar", "e/e_0.npy", "m/m_0.parquet")]
+    watcher = PairWatcher(spark, str(tmp_path / "e"), str(tmp_path / "m"), str(tmp_path / "a"))
+    embedder = TarEmbedder(spark, str(tmp_path / "out"), str(tmp_path / "b"), Inference(LinearEncoder(np.eye(3))))
+    for _ in range(2):
+        spark.createDataFrame(notices * 2, ARRIVALS_SCHEMA).write.mode("append").parquet(str(tmp_path / "inbox"))
+        for job in (watcher, embedder):
+            job.catch_up(spark.readStream.schema(ARRIVALS_SCHEMA).parquet(str(tmp_path / "inbox")))
+    assert_rows(watcher.pairs(), [(0, NOON, NOON, NOON, 0, "paired")])
+    assert embedder.pairs().count() == 1
