@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +25,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    ranges = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_id").alias("first"))
-    ranges = ranges.toArrow().sort_by("_range")
-    sizes = ranges["size"].to_numpy()
-    shifts = np.cumsum(sizes) - sizes - ranges["first"].to_numpy()
-    shifts = pa.table({"_range": ranges["_range"], "_shift": shifts})
-    numbered = ranged.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range")
-    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    shifts, n_before = {}, 0
+    for number, size, first_id in sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_id")).collect()):
+        shifts[number] = n_before - first_id
+        n_before += size
+    by_range = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
+    shift = F.get(F.from_json(F.lit(by_range), "array<bigint>"), "_range")
+    return ranged.select(*rows.columns, (F.col("_id") + shift).alias(name))
 
 
 def cut_into_shards(numbered: DataFrame, shard_size: int) -> DataFrame:
