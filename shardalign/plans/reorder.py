@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
@@ -18,15 +18,12 @@ from shardalign.errors import DeliveryError
 from shardalign.functions.keys import INDEX_WIDTH
 from shardalign.functions.paths import OUTPUT_SHARD_WIDTH
 from shardalign.operators.files import first_pairs
-from shardalign.operators.joins import join_summary
-from shardalign.operators.placement import MAX_SHARD_ROWS, check_fit, in_blocks, resolve_claims
-from shardalign.runtime.workspace import Workspace, checkpoint
-from shardalign.sources.npy import read_rows
+from shardalign.operators.placement import MAX_SHARD_ROWS, check_fit, resolve_claims
+from shardalign.runtime.workspace import Workspace
 from shardalign.sources.pairs import inspect_pairs, list_pairs
+from shardalign.sources.routes import MAX_HOME_BYTES, plan_routes
 from shardalign.store import ShardStore
 
-MAX_HOME_BYTES = 512 << 20
-
 
 @dataclass(frozen=True)
 class ReorderRun:
@@ -90,60 +87,25 @@ def reorder_folder(
     inspection = inspect_pairs(pairs if limit is None else first_pairs(pairs, limit), index_width)
     row_shape = inspection.common_row_shape() if row_shape is None else row_shape
 
-    workspace, tally = Workspace(spark, "reorder", reports), Observation()
-    counts = F.count_if("success").alias("n_succeeded"), F.count_if(~F.col("success")).alias("n_failed")
-    report = workspace.save("pairs", inspection.report(row_shape).observe(tally, *counts))
+    workspace = Workspace(spark, "reorder", reports)
+    report, tally = workspace.save_and_count(
+        "pairs", inspection.report(row_shape), n_succeeded=F.col("success"), n_failed=~F.col("success")
+    )
     workspace.save("failed_pairs", report.where(~F.col("success")).select("file_id", "reason"))
-    workspace.save_summary(**tally.get)
-    if strict and tally.get["n_failed"]:
-        raise DeliveryError(f"{tally.get['n_failed']} pairs failed; see {workspace.folder}")
+    workspace.save_summary(**tally)
+    if strict and tally["n_failed"]:
+        raise DeliveryError(f"{tally['n_failed']} pairs failed; see {workspace.folder}")
 
-    placements = checkpoint(resolve_claims(inspection.claims(report)))
-    check_fit(placements, index_width, max_shard_rows if shard_size is None else shard_size)
+    claims = inspection.claims(report)
+    check_fit(claims, index_width, max_shard_rows if shard_size is None else shard_size)
+    routes = plan_routes(resolve_claims(claims), report, max_home_bytes)
     if strict:
-        _refuse_contested(placements)
-    vectors, layout = route_vectors(placements, report, max_home_bytes)
+        _refuse_contested(routes.placements)
+    layout = routes.layout()
     if shard_size is not None:
         layout = layout.withColumn("n_slots", F.lit(shard_size).cast("bigint"))
-    manifest = store.write(vectors, layout=layout, dtype=dtype, row_shape=row_shape, overwrite=overwrite)
-    return ReorderRun(store, manifest, report, placements, **tally.get)
-
-
-def route_vectors(
-    placements: DataFrame, report: DataFrame, max_home_bytes: int = MAX_HOME_BYTES
-) -> tuple[DataFrame, DataFrame]:
-    """The vectors and the layout with which a store writes ``placements`` from the reported files.
-
-    A shard's home is the file that fills most of it, if that is at least half of its slots and the
-    file has at most ``max_home_bytes``. So the task that holds a home writes at most twice as many
-    rows. Only vectors outside their shard's home are read here, packed, to be shuffled.
-    """
-    files = report.select("file_id", "embedding_path", "embedding_bytes", "item_size")
-    shares = placements.groupBy("img_shard", "file_id").agg(
-        F.count("*").alias("n_claimed"), (F.max("img_index") + 1).alias("n_slots")
-    )
-    weight = F.when(F.col("embedding_bytes") <= max_home_bytes, F.col("n_claimed"))
-    has_home = 2 * F.max(weight) >= F.max("n_slots")
-    home = F.when(has_home, F.max(F.struct(weight, "file_id", "embedding_path")))
-    layout = checkpoint(
-        join_summary(shares, files, ["file_id"], "inner", row_id=["img_shard", "file_id"])
-        .groupBy("img_shard")
-        .agg(
-            F.max("n_slots").alias("n_slots"),
-            F.sum("n_claimed").alias("n_claimed"),
-            F.concat(F.lit("float"), 8 * F.max("item_size")).alias("dtype"),
-            home["file_id"].alias("home_id"),
-            home["embedding_path"].alias("home_path"),
-        )
-    )
-
-    homes = layout.select("img_shard", "home_id")
-    rows = join_summary(placements.select(*SLOT, *POSITION), homes, ["img_shard"], "inner", row_id=SLOT)
-    at_home = F.col("file_id").eqNullSafe(F.col("home_id"))
-    paths = files.select("file_id", "embedding_path")
-    away = join_summary(rows.where(~at_home), paths, ["file_id"], "inner", row_id=POSITION)
-    shipped = read_rows(in_blocks(away, *POSITION), "embedding_path", "row_pos", packed=True)
-    return rows.where(at_home).unionByName(shipped.drop(*POSITION), allowMissingColumns=True), layout
+    manifest = store.write(routes.vectors(), layout=layout, dtype=dtype, row_shape=row_shape, overwrite=overwrite)
+    return ReorderRun(store, manifest, report, routes.placements.select(*SLOT, *POSITION, "n_claims"), **tally)
 
 
 def _refuse_unpaired(pairs: DataFrame) -> None:

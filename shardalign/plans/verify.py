@@ -55,7 +55,7 @@ def verify_folder(
     inspection = inspect_pairs(list_pairs(spark, embeddings, metadata), index_width, shard_width=shard_width)
     row_shape = inspection.common_row_shape() if row_shape is None else row_shape
     workspace = Workspace(spark, "verify", reports)
-    pairs = workspace.save("pairs", inspection.report(row_shape))
+    pairs, tally = workspace.save_and_count("pairs", inspection.report(row_shape), n_failed=~F.col("success"))
     source = scan_npy_digests(one_side(pairs.where("success"), "embedding"))
 
     store = ShardStore(spark, aligned)
@@ -63,8 +63,7 @@ def verify_folder(
     stored = scan_npy_digests(shards, keep=["img_shard"]).withColumnRenamed("row_pos", "img_index")
 
     verdicts = verification.judge_rows(inspection.claims(pairs), source, stored, equal_nan=equal_nan)
-    n_unchecked = pairs.where(~F.col("success")).count()
-    return _conclude(verification.misplaced_rows(verdicts, shards), workspace, n_unchecked)
+    return _conclude(verification.misplaced_rows(verdicts, shards), workspace, tally["n_failed"])
 
 
 def verify_alignment(
@@ -137,7 +136,7 @@ def verify_by_fingerprint(
 
 
 def _conclude(errors: DataFrame, workspace: Workspace, n_unchecked_pairs: int = 0) -> Verification:
-    errors = workspace.save("errors", errors)
-    result = Verification(errors, errors.count(), n_unchecked_pairs)
+    errors, tally = workspace.save_and_count("errors", errors, n_errors=F.lit(True))
+    result = Verification(errors, tally["n_errors"], n_unchecked_pairs)
     workspace.save_summary(passed=result.passed, n_errors=result.n_errors, n_unchecked_pairs=n_unchecked_pairs)
     return result

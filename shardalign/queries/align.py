@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
 from shardalign.functions.paths import shard_file_name
-from shardalign.operators.placement import all_slots, fill_gaps, shard_layout
+from shardalign.operators.placement import all_slots, shard_layout
 from shardalign.plans import align, maintain
 from shardalign.queries.shared_sql import ALIGNED, DELIVERIES, FILES, ZEROS
 from shardalign.queries.tables import delivery, existing_store, scratch, table
@@ -17,7 +17,7 @@ from shardalign.store import ShardStore
 def align_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every vector at the slot that its key names; every slot as written."""
     run = align.align_embeddings(*delivery(spark, sf_dir), scratch(spark, "aligned"))
-    slots = run.store.read_slots(fill_gaps(run.plan.placements.select(*SLOT)))
+    slots = run.store.read_aligned(run.plan.placements.select(*SLOT))
     return slots.select(*SLOT, run.store.file_name.alias("file_name"), "is_filled", "embedding")
 
 

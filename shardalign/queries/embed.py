@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shardalign.columns import POSITION, SLOT
 from shardalign.encoders import LinearEncoder
 from shardalign.operators.images import embed_images
-from shardalign.operators.placement import fill_gaps
 from shardalign.plans import embed, end_to_end, samples
 from shardalign.queries.downloads import SHARD_SIZE, bodies, recorded_web
 from shardalign.queries.tables import Unpacked, scratch, table, unpack
@@ -54,7 +53,7 @@ def urls_to_aligned_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         inference(spark, sf_dir),
         samples_per_shard=SHARD_SIZE,
     )
-    return run.store.read_slots(fill_gaps(run.placements.select(*SLOT)))
+    return run.store.read_aligned(run.placements.select(*SLOT))
 
 
 def inference(spark: SparkSession, sf_dir: str) -> embed.Inference:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
-from shardalign.operators.placement import fill_gaps
 from shardalign.plans import preflight, reorder, samples
 from shardalign.plans.verify import verify_folder
 from shardalign.queries.tables import FILE_INDEX_WIDTH, VECTOR_WIDTH, scratch, unpack
@@ -54,8 +53,8 @@ def reorder_fixed_shard_size(spark: SparkSession, sf_dir: str, shard_size: int =
     """Reorder into shards of one length; each slot is ``source``, ``gap`` or ``padding``."""
     run = _reorder(spark, _folders(spark, sf_dir), shard_size=shard_size)
     origin = F.when(F.col("is_padding"), "padding").when(F.col("is_filled"), "gap").otherwise("source")
-    slots = fill_gaps(run.placements.select(*SLOT), shard_size)
-    return run.store.read_slots(slots.select(*SLOT, origin.alias("origin")))
+    slots = run.store.read_aligned(run.placements.select(*SLOT), shard_size)
+    return slots.select(*SLOT, origin.alias("origin"), "embedding")
 
 
 def reorder_then_verify(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,5 +85,5 @@ def _reorder(spark: SparkSession, folders: tuple[str, str], **options: Any) -> r
 
 
 def _as_written(run: reorder.ReorderRun) -> DataFrame:
-    slots = run.store.read_slots(fill_gaps(run.placements.select(*SLOT)))
+    slots = run.store.read_aligned(run.placements.select(*SLOT))
     return slots.select(*SLOT, run.store.file_name.alias("file_name"), "is_filled", "embedding")

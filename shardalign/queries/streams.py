@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shardalign.columns import SLOT
 from shardalign.functions.paths import in_folder
-from shardalign.operators.placement import fill_gaps
 from shardalign.queries.embed import embedded_rows, inference
 from shardalign.queries.shared_sql import DELIVERIES, NUMBERED_FILES, ZEROS
 from shardalign.queries.tables import FILE_INDEX_WIDTH, VECTOR_WIDTH, replay, scratch, table, unpack
@@ -51,7 +50,7 @@ def stream_reorder_files(spark: SparkSession, sf_dir: str) -> DataFrame:
         index_width=FILE_INDEX_WIDTH,
     )
     replay(files.arrivals, "modified_at", job)
-    return store.read_slots(fill_gaps(job.placements().select(*SLOT)))
+    return store.read_aligned(job.placements().select(*SLOT))
 
 
 def stream_embed_tars(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def stream_align_late_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = ShardStore(spark, scratch(spark, "aligned"))
     job = FeedAligner(store, scratch(spark, "state"))
     replay(table(spark, sf_dir, "late_embeddings"), "arrived_at", job)
-    return store.read_slots(fill_gaps(job.winners().select(*SLOT, "delivery_id")))
+    return store.read_aligned(job.winners().select(*SLOT, "delivery_id"))
 
 
 ALIGNED_FEED_SQL = f"""

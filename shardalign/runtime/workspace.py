@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.runtime import storage
@@ -89,6 +89,12 @@ class Workspace:
         """Write ``frame`` as the Parquet table ``name`` and return the written table."""
         return save_table(frame, self.path(name))
 
+    def save_and_count(self, name: str, frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+        """:meth:`save`, and how many rows meet each of the ``conditions``, as counted on the way."""
+        observed = Observation()
+        counts = (F.count_if(condition).alias(label) for label, condition in conditions.items())
+        return self.save(name, frame.observe(observed, *counts)), observed.get
+
     def save_summary(self, **figures: object) -> None:
         """Log the run's few key figures and keep them as ``summary.json``."""
         _log.info("%s: %s", self.folder, figures)

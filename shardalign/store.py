@@ -12,8 +12,9 @@ from shardalign.columns import SLOT
 from shardalign.errors import OutputExistsError
 from shardalign.formats.npy import float_type
 from shardalign.functions.paths import OUTPUT_SHARD_WIDTH, SHARD_PREFIX, in_folder, shard_file_name
-from shardalign.operators.placement import in_blocks, shard_layout
+from shardalign.operators.placement import fill_gaps, in_blocks, shard_layout
 from shardalign.runtime import storage
+from shardalign.runtime.tasks import task_count
 from shardalign.runtime.workspace import qualify
 from shardalign.sinks.npy import write_npy_shards
 from shardalign.sources.listing import list_files, numbered_files
@@ -59,6 +60,11 @@ class ShardStore:
         """Add the stored ``embedding`` to ``slots``, reading neighbouring rows together."""
         return self.attach_vectors(in_blocks(slots, *SLOT), F.lit(True))
 
+    def read_aligned(self, placed: DataFrame, shard_size: int | None = None) -> DataFrame:
+        """The slots ``placed`` with their gaps filled, each with the ``embedding`` that is stored there."""
+        by_shard = placed.repartition(task_count(self.spark), "img_shard")
+        return self.attach_vectors(fill_gaps(by_shard, shard_size), F.lit(True))
+
     def attach_vectors(self, rows: DataFrame, is_stored: Column) -> DataFrame:
         """Like :meth:`read_slots` without moving ``rows``; null unless the slot ``is_stored``."""
         path = F.when(is_stored, in_folder(self.folder, self.file_name))

@@ -13,10 +13,10 @@ from shardalign.operators.files import pairing_status
 from shardalign.operators.numbering import number_rows
 from shardalign.operators.placement import resolve_claims
 from shardalign.plans.embed import Inference, embed_tars
-from shardalign.plans.reorder import route_vectors
-from shardalign.runtime.workspace import checkpoint, qualify
+from shardalign.runtime.workspace import Workspace, qualify
 from shardalign.sinks.pairs import pair_paths
 from shardalign.sources.pairs import FILES_SCHEMA, REPORT_SCHEMA, inspect_pairs
+from shardalign.sources.routes import plan_routes
 from shardalign.store import ShardStore
 from shardalign.streaming.base import StreamJob
 from shardalign.streaming.ledger import SlotLedger
@@ -125,11 +125,11 @@ class FileReorderer(StreamJob):
         self._files.append(batch, batch_id)
         unchecked = self._files.current().join(self._report.current(batch_id), "file_id", "left_anti")
         inspection = inspect_pairs(_first_of_each_side(unchecked), self._index_width)
-        report = checkpoint(inspection.report(self._row_shape))
+        report = Workspace(self.spark, "batch").save("pairs", inspection.report(self._row_shape))
 
         def patch(placements: DataFrame) -> None:
-            vectors, layout = route_vectors(placements, report)
-            self._store.patch(vectors, layout=layout, dtype=None, row_shape=self._row_shape)
+            routes = plan_routes(placements, report)
+            self._store.patch(routes.vectors(), layout=routes.layout(), dtype=None, row_shape=self._row_shape)
 
         self._ledger.settle(resolve_claims(inspection.claims(report)), patch)
         self._report.append(report, batch_id)
