@@ -5,7 +5,8 @@ mean. A caption stands for the sum of its words, and its fit to a vector is thei
 is nothing but sums, which has three uses: training is one pass; summing in fixed point makes it
 repeatable; and keeping the sums per fold gives, by subtraction, a model without any one fold.
 
-Words are hashed, so the model has at most ``N_FOLDS * (N_BUCKETS + 1)`` rows for any input.
+Words are hashed, so the model has at most ``N_FOLDS * (N_BUCKETS + 1)`` rows for any input,
+and takes at most half a megabyte per vector element when it is broadcast.
 """
 
 from __future__ import annotations

@@ -146,9 +146,12 @@ def _decode(
     groups = share(part, file.num_row_groups)
     position = sum(file.metadata.row_group(group).num_rows for group in range(groups.start))
     for group in groups:
+        end = position + file.metadata.row_group(group).num_rows
         for batch in file.iter_batches(_ROWS_PER_READ, [group], columns, use_threads=False):
             yield position + np.arange(batch.num_rows), batch
             position += batch.num_rows
+        if position != end:
+            raise ValueError(f"row group {group} does not hold the rows that it declares")
 
 
 def _column_types(file: pq.ParquetFile) -> dict[str, pa.DataType]:
