@@ -46,7 +46,7 @@ def _reorder(spark: SparkSession, **options: object) -> int:
     print(f"Reordered {run.n_succeeded} pairs into {run.manifest.count()} shards; {run.n_failed} pairs failed.")
     if run.n_failed:
         _show(run.report.where("NOT success").select("file_id", "reason"))
-    return FAULTS_FOUND if run.n_failed else OK
+    return FAULTS_FOUND if run.n_failed or not run.n_succeeded else OK
 
 
 def _verify(spark: SparkSession, **options: object) -> int:

@@ -103,6 +103,19 @@ def publish(path: str) -> Iterator[pa.NativeFile]:
         raise
 
 
+@contextmanager
+def temporary_folder(parent: str) -> Iterator[str]:
+    """A new folder below ``parent``, which is removed with its content on leaving."""
+    folder = join(parent, f"temporary-{uuid.uuid4().hex}")
+    filesystem, location = _locate(folder)
+    filesystem.create_dir(location)
+    try:
+        yield folder
+    finally:
+        with suppress(OSError):
+            filesystem.delete_dir(location)
+
+
 def read_json(path: str) -> Any:
     """The value in a small JSON file."""
     with open_file(path) as file:

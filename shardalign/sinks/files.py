@@ -10,6 +10,7 @@ are sorted by different tasks and spooled to shared storage; its writer then onl
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import chain, groupby
 from typing import Any
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from shardalign.functions.numbers import quotient
 from shardalign.runtime import storage
 from shardalign.runtime.tasks import Columns, add_columns, extend_schema, map_partitions, one_row, runs, task_count
-from shardalign.runtime.workspace import Workspace, checkpoint, checkpoint_and_count
+from shardalign.runtime.workspace import checkpoint, checkpoint_and_count, shared_folder
 
 PART_ROWS = 1 << 17
 
@@ -53,7 +54,6 @@ def write_files(
             are written one after another by one task.
     """
     spark, part_rows = files.sparkSession, PART_ROWS
-    spool_folder = Workspace(spark, "spool").folder
     manifest_schema = extend_schema(files, files.columns, schema).toNullable()
 
     def write_file(pieces: Batches) -> dict[str, Any]:
@@ -63,7 +63,7 @@ def write_files(
             raise ValueError(f"rows of {key} {first[key][0]} lie outside the planned files")
         return {**file, **write(file, (piece for piece in chain([first[1:]], pieces) if piece.num_rows))}
 
-    def write_or_spool(batches: Batches) -> Iterator[Columns]:
+    def write_or_spool(spool_folder: str, batches: Batches) -> Iterator[Columns]:
         for (number, part), pieces in _groups(batches, key, "_part"):
             first, pieces = peek(pieces)
             file, spool = first["_file"][0].as_py(), storage.join(spool_folder, f"{number}-{part}.arrow")
@@ -78,14 +78,16 @@ def write_files(
         return (one_row(**write_file(pieces)) for _, pieces in _groups(spooled, key))
 
     outcome_schema = f"number bigint, part bigint, spool string, written {manifest_schema.simpleString()}"
-    outcomes = map_partitions(_in_writing_order(files, rows, key, order, together), write_or_spool, outcome_schema)
-    outcomes, n_spools = checkpoint_and_count(outcomes, "spool")
-    manifest = outcomes.where(F.col("spool").isNull()).select("written.*")
-    if not n_spools:
-        return manifest
-    spools = outcomes.where(F.col("spool").isNotNull()).repartition(task_count(spark), "number")
-    assembled = map_partitions(spools.sortWithinPartitions("number", "part"), assemble, manifest_schema)
-    return manifest.union(checkpoint(assembled))
+    ordered = _in_writing_order(files, rows, key, order, together)
+    with storage.temporary_folder(shared_folder(spark)) as folder:
+        outcomes = map_partitions(ordered, partial(write_or_spool, folder), outcome_schema)
+        outcomes, n_spools = checkpoint_and_count(outcomes, "spool")
+        manifest = outcomes.where(F.col("spool").isNull()).select("written.*")
+        if not n_spools:
+            return manifest
+        spools = outcomes.where(F.col("spool").isNotNull()).repartition(task_count(spark), "number")
+        assembled = map_partitions(spools.sortWithinPartitions("number", "part"), assemble, manifest_schema)
+        return manifest.union(checkpoint(assembled))
 
 
 def write_blobs(blobs: DataFrame) -> DataFrame:

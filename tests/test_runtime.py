@@ -21,6 +21,14 @@ def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
     assert [(path, path.read_bytes()) for path in tmp_path.iterdir()] == [(target, b"old")]
 
 
+def test_a_temporary_folder_takes_nothing_else_with_it(tmp_path):
+    (tmp_path / "kept").touch()
+    with pytest.raises(RuntimeError), storage.temporary_folder(str(tmp_path)) as folder:
+        storage.write_json(storage.join(folder, "deep", "part.json"), 1)
+        raise RuntimeError
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"]
+
+
 def test_rival_attempts_do_not_mix(tmp_path):
     target = tmp_path / "shard.npy"
     with storage.publish(str(target)) as slow:
