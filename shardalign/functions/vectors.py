@@ -68,3 +68,8 @@ def digest(*values: Column | str) -> Column:
     about 1e-15. It is no defence against vectors crafted to collide.
     """
     return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+
+
+def vector_digest(vector: Column | str) -> Column:
+    """The :func:`digest` of a vector's values, whatever its float type."""
+    return digest(as_column(vector).cast("array<double>"))

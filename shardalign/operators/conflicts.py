@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
-from shardalign.functions.vectors import digest
+from shardalign.functions.vectors import vector_digest
 from shardalign.operators.joins import join_summary
 from shardalign.operators.placement import contesting_claims
 
 
 def duplicate_slots(claims: DataFrame, vectors: DataFrame) -> DataFrame:
     """The slots that several rows with a vector claim. ``n_vectors`` is 1 for a harmless repeat."""
-    digests = vectors.select(*POSITION, digest("embedding").alias("digest"))
+    digests = vectors.select(*POSITION, vector_digest("embedding").alias("digest"))
     rows = contesting_claims(claims).join(digests, POSITION)
     slots = rows.groupBy(*SLOT).agg(
         F.count("*").alias("n_claims"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
 from shardalign.functions.numbers import quotient, total
-from shardalign.functions.vectors import digest, has_nan, is_zero
+from shardalign.functions.vectors import has_nan, is_zero, vector_digest
 from shardalign.operators.graph import connected_components
 from shardalign.operators.joins import join_lookup
 from shardalign.runtime.workspace import checkpoint
@@ -25,7 +25,7 @@ def locate_homes(claims: DataFrame, vectors: DataFrame, stored: DataFrame) -> Da
     zero or hold NaN have none.
     """
     is_traceable = ~is_zero("embedding") & ~has_nan("embedding")
-    identity = F.when(is_traceable, digest("embedding")).alias("digest")
+    identity = F.when(is_traceable, vector_digest("embedding")).alias("digest")
     source = claims.join(vectors.where(is_traceable).select(*POSITION, identity), POSITION)
     is_unique = (F.min("img_shard") == F.max("img_shard")) & (F.min("img_index") == F.max("img_index"))
     homes = source.groupBy("digest").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
-from shardalign.functions.vectors import digest, has_nan, is_zero
+from shardalign.functions.vectors import digest, has_nan, is_zero, vector_digest
 from shardalign.operators.joins import join_lookup, join_summary
 from shardalign.operators.placement import fill_gaps
 
@@ -20,7 +20,7 @@ def identify(vectors: DataFrame, *, by_digest: bool = True) -> DataFrame:
 
     That is a digest of its values or, without ``by_digest``, the whole vector.
     """
-    content = digest(F.col("embedding").cast("array<double>")) if by_digest else F.col("embedding")
+    content = vector_digest("embedding") if by_digest else F.col("embedding")
     present = vectors.where(F.col("embedding").isNotNull())
     return present.withColumns({"content": content, "has_nan": has_nan("embedding")}).drop("embedding")
 
@@ -102,7 +102,7 @@ def audit_store(claims: DataFrame, stored: DataFrame) -> DataFrame:
 def contents(vectors: DataFrame) -> DataFrame:
     """``vectors`` without the all-zero ones, and with a ``digest`` in place of each embedding."""
     real = vectors.where(~is_zero("embedding"))
-    return real.withColumn("digest", digest("embedding")).drop("embedding")
+    return real.withColumn("digest", vector_digest("embedding")).drop("embedding")
 
 
 def shard_fingerprints(slots: DataFrame) -> DataFrame:
@@ -136,9 +136,9 @@ def plan_repairs(placements: DataFrame, vectors: DataFrame, stored: DataFrame) -
     ``action`` is ``create``, ``orphan`` (only stored), ``keep`` or ``rewrite``. NaN equals NaN
     here, or a shard that holds one would be rewritten for ever.
     """
-    digests = vectors.select(*POSITION, digest("embedding").alias("wanted"))
+    digests = vectors.select(*POSITION, vector_digest("embedding").alias("wanted"))
     target = fill_gaps(placements.join(digests, POSITION).select(*SLOT, "wanted"))
-    found = stored.select(*SLOT, digest("embedding").alias("found"), is_zero("embedding").alias("is_zero"))
+    found = stored.select(*SLOT, vector_digest("embedding").alias("found"), is_zero("embedding").alias("is_zero"))
     in_target, in_store = F.col("is_filled").isNotNull(), F.col("found").isNotNull()
     differs = F.when(F.col("is_filled"), ~F.col("is_zero")).otherwise(F.col("wanted") != F.col("found"))
     counts = {

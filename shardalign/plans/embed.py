@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from shardalign.sources.listing import SUPERSEDED_SUFFIX, list_files, numbered_f
 from shardalign.sources.pairs import inspect_pairs, list_sides
 from shardalign.sources.tars import MEMBER_TYPES, index_samples, list_tars, read_members
 
+# Archives are embedded and written in waves of about this many bytes; a stop loses at most one wave.
+BYTES_PER_WAVE = 2 << 40
+
 
 @dataclass(frozen=True)
 class Inference:
@@ -48,7 +52,11 @@ class EmbeddingRun:
 def embed_image_dataset(
     spark: SparkSession, images: str, output: str, inference: Inference, *, reports: str | None = None
 ) -> EmbeddingRun:
-    """Embed every archive below ``images``. The n-th by path becomes pair n of ``output``."""
+    """Embed every archive below ``images``. The n-th by path becomes pair n of ``output``.
+
+    :func:`embed_unfinished_tars` can complete a stopped run only if the archives are numbered from
+    0 without holes, as downloads are. For other numbers, use that job from the start.
+    """
     check_no_pairs(spark, output)
     tars = number_rows(list_tars(spark, images), ["name"], "file_id")
     targets = tars.select("file_id").withColumns(pair_paths(qualify(spark, output)))
@@ -92,9 +100,19 @@ def embed_tars(
 ) -> EmbeddingRun:
     """Embed the archives ``tars`` into the pairs ``targets`` of the same ``file_id``.
 
-    Rows keep the order of their archive, and every target is written even if it gets none. The
-    vectors are checkpointed, so the model runs once however often they are read.
+    Rows keep the order of their archive, and every target is written even if it gets none.
     """
+    n_bytes, lowest, highest = tars.agg(F.sum("n_bytes"), F.min("file_id"), F.max("file_id")).fillna(0).first()
+    per_wave = 1 + (highest - lowest) // (1 + n_bytes // BYTES_PER_WAVE)
+    waves = (F.col("file_id").between(first, first + per_wave - 1) for first in range(lowest, highest + 1, per_wave))
+    outcomes = [_embed_wave(tars.where(wave), targets.where(wave), inference, reports) for wave in waves]
+    return EmbeddingRun(*(reduce(DataFrame.union, frames) for frames in zip(*outcomes)))
+
+
+def _embed_wave(
+    tars: DataFrame, targets: DataFrame, inference: Inference, reports: str | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The vectors are checkpointed, so the model runs once however often they are read."""
     index = index_samples(tars, image_extension=inference.codec.extension, keep=["file_id"])
     samples = read_members(index.rows, list(MEMBER_TYPES)).select(
         "file_id",
@@ -123,8 +141,4 @@ def embed_tars(
     problem = F.when(F.col("has_image"), "bad_image").otherwise("no_image").alias("problem")
     unusable = embedded.where(F.col("embedding").isNull()).select("tar_path", "image_path", problem)
     workspace = Workspace(tars.sparkSession, "embed", reports)
-    return EmbeddingRun(
-        manifest,
-        workspace.save("damaged_tars", index.problems),
-        workspace.save("unusable_samples", unusable),
-    )
+    return manifest, workspace.save("damaged_tars", index.problems), workspace.save("unusable_samples", unusable)

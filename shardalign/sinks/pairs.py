@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -73,10 +74,7 @@ def write_pairs(
         if length is None:
             first, batches = peek(batches)
             length = npy.to_matrix(first["embedding"]).shape[1]
-        with (
-            open_parquet(file["metadata_path"], schema) as append_metadata,
-            storage.publish(file["embedding_path"]) as stream,
-        ):
+        with _open_pair(file, schema) as (stream, append_metadata):
             array = npy.ArrayWriter(stream, (file["n_rows"], length), dtype)
             for batch in batches:
                 array.append(npy.to_matrix(batch["embedding"]))
@@ -88,3 +86,26 @@ def write_pairs(
     added = "embedding_bytes bigint, metadata_bytes bigint, data_sha256 string"
     order = ["row_pos", *tie_breakers]
     return write_files(files, rows, write, added, key="file_id", order=order, length="n_positions")
+
+
+@contextmanager
+def _open_pair(file: dict[str, Any], schema: pa.Schema) -> Iterator[tuple[pa.NativeFile, Callable]]:
+    """Publish both files, in the order in which a stop between them cannot fake a finished pair.
+
+    New metadata beside leftover vectors of the same length would, so those are replaced first.
+    """
+    vectors, metadata = storage.publish(file["embedding_path"]), open_parquet(file["metadata_path"], schema)
+    if _stored_rows(file["embedding_path"]) == file["n_rows"]:
+        with metadata as append_metadata, vectors as stream:
+            yield stream, append_metadata
+    else:
+        with vectors as stream, metadata as append_metadata:
+            yield stream, append_metadata
+
+
+def _stored_rows(path: str) -> int | None:
+    if not storage.exists(path):
+        return None
+    with storage.open_file(path) as file:
+        header = npy.read_header(file)
+    return header.n_rows if header is not None and header.status == "ok" else None
