@@ -116,18 +116,18 @@ def align_embeddings(
 
 
 def resume_alignment(
-    plan: AlignmentPlan, store: ShardStore, *, dtype: str = "float32", max_shards: int | None = None
+    plan: AlignmentPlan, store: ShardStore, *, dtype: str = "float32", last_shard: int | None = None
 ) -> DataFrame:
     """Write the shards of ``plan`` that ``store`` lacks, and return their manifest.
 
     A shard is finished if its file is readable and has the planned length; nothing but the folder
-    is consulted. ``max_shards`` ends the run early, to spread a large job over several.
+    is consulted. The run stops after ``last_shard``, to spread a large job over several.
     """
     finished = store.headers().where(F.col("status") == "ok")
     finished = finished.select("img_shard", F.col("n_rows").alias("n_slots"))
     missing = shard_layout(plan.placements).join(finished, ["img_shard", "n_slots"], "left_anti")
-    if max_shards is not None:
-        missing = missing.orderBy("img_shard").limit(max_shards)
+    if last_shard is not None:
+        missing = missing.where(F.col("img_shard") <= last_shard)
     return plan.write(store, shards=checkpoint(missing), dtype=dtype, overwrite=True)
 
 

@@ -91,8 +91,8 @@ def align_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop an alignment after half of its shards and start it anew; one row per final file."""
     output = scratch(spark, "aligned")
     plan = align.plan_alignment(*delivery(spark, sf_dir))
-    half = (shard_layout(plan.placements).count() + 1) // 2
-    first = align.resume_alignment(plan, ShardStore(spark, output), max_shards=half)
+    (middle,) = shard_layout(plan.placements).agg(F.percentile_approx("img_shard", 0.5)).first()
+    first = align.resume_alignment(plan, ShardStore(spark, output), last_shard=middle)
 
     plan = align.plan_alignment(*delivery(spark, sf_dir))
     second = align.resume_alignment(plan, ShardStore(spark, output))

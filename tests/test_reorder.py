@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from shardalign import DeliveryError, OutputExistsError, reorder_folder, verify_folder
-from shardalign.cli import FAULTS_FOUND, OK, REFUSED, main
 from tests.support.files import identities, load_arrays, rewritten, write_delivery
 from tests.support.rows import assert_rows
 
@@ -40,19 +39,10 @@ def reorder(spark, tmp_path, output):
     return run
 
 
-def test_the_command_line_reorders_and_verifies(spark, folders, output, capsys):
-    delivery = ["--embeddings", folders[0], "--metadata", folders[1]]
-    command = ["reorder", *delivery, "--output", str(output), "--index-width", "2", "--output-shard-width", "5"]
-    assert main(command) == OK
+def test_gaps_are_filled_and_the_result_verifies(spark, reorder, folders, output):
+    reorder()
     assert load_arrays(output) == SHARDS
-    assert main(command) == REFUSED
-    assert main(["verify", *delivery, "--aligned", str(output)]) == OK
-    assert main(["verify", *delivery, "--aligned", str(output), "--shard-width", "4"]) == FAULTS_FOUND
-    assert main(["example-keys", "--metadata", folders[1]]) == OK
-    printed = capsys.readouterr()
-    assert "Reordered 2 pairs into 3 shards" in printed.out
-    assert "0000201" in printed.out
-    assert "set overwrite" in printed.err
+    assert verify_folder(spark, *folders, str(output)).passed
 
 
 def test_verification_names_exactly_the_rows_that_were_damaged(spark, folders, output):

@@ -58,7 +58,7 @@ def test_the_strict_gate_publishes_all_or_nothing(spark, tmp_path):
 
 def test_resuming_writes_only_missing_and_half_written_shards(spark, store, tmp_path):
     plan = align.plan_alignment(*delivery(spark, CLEAN))
-    align.resume_alignment(plan, store, max_shards=2)
+    align.resume_alignment(plan, store, last_shard=2)
     half_written = tmp_path / "img_emb_000002.npy"
     half_written.write_bytes(half_written.read_bytes()[:-1])
     before = identities(tmp_path)
