@@ -68,6 +68,20 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             return labels.drop("is_new")
 
 
+def star_edges(edges: pa.RecordBatch) -> Columns:
+    """One edge from each node of a batch of ``edges`` to the lowest node that they connect it to."""
+    nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
+    left, right = (pc.index_in(column, nodes).to_numpy() for column in edges.columns)
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        roots = root[left], root[right]
+        np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
+        while (root != root[root]).any():
+            root = root[root]
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return {"node": nodes.take(leaves), "neighbour": nodes.take(root[leaves])}
+
+
 def _saved(frame: DataFrame) -> DataFrame:
     """Cut the lineage with a table. A checkpoint would keep a size estimate that each pass squares."""
     return Workspace(frame.sparkSession, "graph").save("pass", frame)
@@ -107,25 +121,12 @@ def _contract_blocks(edges: DataFrame) -> DataFrame:
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for merged in merge_batches(batches, max_rows=block_edges):
             for start in range(0, merged.num_rows, block_edges):
-                yield _stars(merged.slice(start, block_edges))
+                yield star_edges(merged.slice(start, block_edges))
 
     ordered = _downward(edges).repartitionByRange(*_EDGE).sortWithinPartitions(*_EDGE)
     return map_partitions(ordered, to_stars, ordered.schema)
 
 
-def _stars(edges: pa.RecordBatch) -> Columns:
-    nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
-    left, right = (pc.index_in(column, nodes).to_numpy() for column in edges.columns)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        roots = root[left], root[right]
-        np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
-        while (root != root[root]).any():
-            root = root[root]
-    leaves = np.flatnonzero(root != np.arange(len(nodes)))
-    return {"node": nodes.take(leaves), "neighbour": nodes.take(root[leaves])}
-
-
 def _search_block(edges: pa.RecordBatch, labels: pa.RecordBatch) -> Columns:
     """Spread ``labels`` over the edges of one block, nearest first."""
     fields = ["distance", "seed", "node"]

@@ -93,6 +93,31 @@ def add_columns(
     return map_partitions(frame, transform, extend_schema(frame, kept, schema))
 
 
+def map_groups(
+    frame: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    n_tasks: int,
+) -> DataFrame:
+    """The rows that ``transform`` makes of each group, with null in any column that it leaves out.
+
+    A group is held in memory whole, so ``keys`` must bound its size.
+    """
+    ship_package(frame.sparkSession)
+    result = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(result)
+
+    def as_batch(piece: Columns) -> pa.RecordBatch:
+        absent = {field.name: pa.nulls(row_count(piece), field.type) for field in arrow_schema if field.name not in piece}
+        return pa.RecordBatch.from_pydict({**piece, **absent}, arrow_schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(map(as_batch, transform(_concatenate(group.to_batches()))), arrow_schema)
+
+    return frame.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(run, result)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
