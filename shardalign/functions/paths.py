@@ -38,9 +38,9 @@ def file_id_from_path(path: Column | str) -> Column:
     return _extract_number(tail, rf"\A{_NUMBER}(?:\.|\z)")
 
 
-def file_number(name: Column | str, suffix: str, prefix: str | None = None) -> Column:
-    """N for a file named ``<prefix>N<suffix>``, or ``*_N<suffix>`` by default; else null."""
-    start = "_" if prefix is None else rf"\A{re.escape(prefix)}"
+def file_number(name: Column | str, suffix: str, prefix: str | None = None, *, bare: bool = False) -> Column:
+    """N for a file named ``<prefix>N<suffix>``; by default ``*_N<suffix>`` or, if ``bare``, also ``N<suffix>``."""
+    start = rf"\A{re.escape(prefix)}" if prefix is not None else r"(?:\A|_)" if bare else "_"
     return _extract_number(as_column(name), rf"{start}{_NUMBER}{re.escape(suffix)}\z")
 
 

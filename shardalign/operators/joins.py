@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
-Both take ``row_id``, the columns that tell rows of the many side apart. Salts are hashed from it,
+They take ``row_id``, the columns that tell rows of the many side apart. Salts are hashed from it,
 so a recomputed task sends every row where its first attempt did.
 """
 
@@ -12,9 +12,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType
 
 from shardalign.runtime.tasks import byte_setting
-from shardalign.runtime.workspace import checkpoint_and_count
+from shardalign.runtime.workspace import checkpoint, checkpoint_and_count
 
 # The most rows of a summary, each a path or a few numbers, that are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
@@ -29,19 +30,24 @@ MAX_HOT_KEYS = 4096
 # Hot keys are found by counting one row in 2**PROBE_BITS.
 PROBE_BITS = 6
 
+# A sieve has this many bits per key, but no more than 64 MB in all.
+SIEVE_BITS_PER_KEY = 32
+MAX_SIEVE_BITS = 1 << 29
+
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str, *, row_id: Sequence[str]
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str, *, row_id: Sequence[str], n_rows: int | None = None
 ) -> DataFrame:
     """Join ``rows`` to a narrow table that is usually short, such as one row per file or shard.
 
-    Spark takes an aggregate to be as large as its input, so the summary is computed and counted.
-    If it is small it is broadcast, and ``rows`` is not shuffled; else this is :func:`join_lookup`.
+    Spark takes an aggregate to be as large as its input, so the summary is computed and counted, unless
+    ``n_rows`` bounds it. If it is small it is broadcast, and ``rows`` is not shuffled; else this is
+    :func:`join_lookup`.
     """
-    if not _is_known_small(summary):
+    if n_rows is None and not _is_known_small(summary):
         summary, n_rows = checkpoint_and_count(summary)
-        if n_rows > MAX_BROADCAST_ROWS:
-            return join_lookup(rows, summary, on, how, row_id=row_id)
+    if n_rows is not None and n_rows > MAX_BROADCAST_ROWS:
+        return join_lookup(rows, summary, on, how, row_id=row_id)
     return rows.join(F.broadcast(summary), list(on), how)
 
 
@@ -54,28 +60,56 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
     on = list(on)
     if _is_known_small(table):
         return rows.join(F.broadcast(table), on, how)
-    hot = F.broadcast(_hot_keys(rows, on, row_id))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    has_null = reduce(operator.or_, (F.col(name).isNull() for name in on))
-    salt = F.pmod(F.hash(*row_id), F.when(has_null, MAX_SALTS).otherwise(n_salts))
-    salted = rows.join(hot, on, "left").select(*rows.columns, salt.alias("_salt"))
-    copies = table.join(hot, on, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
-    )
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    hot = _hot_keys(rows, on, row_id)
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce("_n_salts", F.lit(1)) - 1))
+    copies = table.join(hot, on, "left").select(*table.columns, salts.alias("_salt"))
+    return _salted(rows, hot, on, row_id).join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def bundle_rows(rows: DataFrame, on: Sequence[str], *, row_id: Sequence[str]) -> DataFrame:
+    """Each key with the other columns of its rows as the array ``rows``. A hot key is cut into several bundles."""
+    others = F.struct(*(name for name in rows.columns if name not in on))
+    salted = _salted(rows, _hot_keys(rows, list(on), row_id), list(on), row_id)
+    return salted.groupBy(*on, "_salt").agg(F.collect_list(others).alias("rows")).drop("_salt")
+
+
+def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str], n_keys: int) -> DataFrame:
+    """All ``rows`` that match one of at most ``n_keys`` ``keys``, and a few others, without moving any of them.
+
+    Use it ahead of a join that would shuffle wide rows only to drop most. The keys are broadcast as a
+    bitmap of their hashes, whose size is bounded however many there are.
+    """
+    bit = 1 + F.pmod(F.xxhash64(*on), min(MAX_SIEVE_BITS, SIEVE_BITS_PER_KEY * n_keys + 1))
+    page, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    keys = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on))
+    pages = keys.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substr("_bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    paged = rows.withColumn("_page", page).join(F.broadcast(checkpoint(pages)), "_page")
+    return paged.where(F.bit_get(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
 
 
 def _is_known_small(table: DataFrame) -> bool:
-    """Whether the files behind ``table`` put it under the session's broadcast threshold."""
+    """Whether the files behind ``table`` put it under the session's broadcast threshold.
+
+    Vectors and bytes can shrink a thousandfold on disk, so for them the size of the files proves nothing.
+    """
+    if not all(isinstance(f.dataType, AtomicType) and f.dataType != BinaryType() for f in table.schema):
+        return False
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def _salted(rows: DataFrame, hot: DataFrame, on: list[str], row_id: Sequence[str]) -> DataFrame:
+    has_null = reduce(operator.or_, (F.col(name).isNull() for name in on))
+    salt = F.pmod(F.hash(*row_id), F.when(has_null, MAX_SALTS).otherwise(F.coalesce("_n_salts", F.lit(1))))
+    return rows.join(hot, on, "left").select(*rows.columns, salt.alias("_salt"))
+
+
 def _hot_keys(rows: DataFrame, on: list[str], row_id: Sequence[str]) -> DataFrame:
-    """The keys that need several salts. The estimate only steers the split, never the result."""
+    """The keys that need several salts, found once. The estimate only steers the split, never the result."""
     probed = rows.where(F.shiftrightunsigned(F.xxhash64(*row_id), 64 - PROBE_BITS) == 0)
     n_salts = F.ceil(F.count("*") * 2**PROBE_BITS / ROWS_PER_SALT)
-    return (
+    hot = (
         probed.groupBy(*on)
         .agg(n_salts.alias("_needed"))
         .where(F.col("_needed") > 1)
@@ -83,3 +117,4 @@ def _hot_keys(rows: DataFrame, on: list[str], row_id: Sequence[str]) -> DataFram
         .limit(MAX_HOT_KEYS)
         .select(*on, F.least("_needed", F.lit(MAX_SALTS)).cast("int").alias("_n_salts"))
     )
+    return F.broadcast(checkpoint(hot))

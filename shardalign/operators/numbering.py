@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardalign.functions.keys import format_key, index_width_for
-from shardalign.functions.numbers import quotient
+from shardalign.functions.numbers import quotient, total
 from shardalign.runtime.workspace import checkpoint
 
 
@@ -17,21 +18,23 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
     """Add each row's rank from 0 by the columns ``order``, which must tell all rows apart.
 
     Rows are cut into ranges of equal size and numbered within each. Only one count per range is
-    collected to find where the ranges start. The checkpoint pins the ranges, which Spark would
-    otherwise draw anew for each action.
+    collected to find where the ranges start.
     """
-    ranged = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    ranged = _in_ranges(rows, order)
     shifts, n_before = {}, 0
     for number, size, first_id in sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_id")).collect()):
         shifts[number] = n_before - first_id
         n_before += size
-    by_range = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
-    shift = F.get(F.from_json(F.lit(by_range), "array<bigint>"), "_range")
-    return ranged.select(*rows.columns, (F.col("_id") + shift).alias(name))
+    return ranged.select(*rows.columns, (F.col("_id") + _by_range(shifts)).alias(name))
+
+
+def total_before(rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Like :func:`number_rows`, but add the sum of ``column`` over all earlier rows."""
+    ranged = _in_ranges(rows, order)
+    sums = dict(sorted(ranged.groupBy("_range").agg(total(column)).collect()))
+    before = _by_range(dict(zip(sums, accumulate(sums.values(), initial=0))))
+    within = F.sum(column).over(Window.partitionBy("_range").orderBy("_id")) - F.col(column)
+    return ranged.select(*rows.columns, (before + within).alias(name))
 
 
 def cut_into_shards(numbered: DataFrame, shard_size: int) -> DataFrame:
@@ -44,3 +47,17 @@ def cut_into_shards(numbered: DataFrame, shard_size: int) -> DataFrame:
 def assign_sample_keys(rows: DataFrame, order: Sequence[str], shard_size: int) -> DataFrame:
     """Cut ``rows``, sorted by ``order``, into shards of ``shard_size`` and give each its key."""
     return cut_into_shards(number_rows(rows, order), shard_size)
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The checkpoint pins the ranges, which Spark would otherwise draw anew for each action."""
+    return checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+
+
+def _by_range(values: dict[int, int]) -> Column:
+    listed = json.dumps([values.get(number) for number in range(max(values, default=0) + 1)])
+    return F.get(F.from_json(F.lit(listed), "array<bigint>"), "_range")

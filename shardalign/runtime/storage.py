@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import os
 import posixpath
 import re
 import uuid
@@ -57,17 +58,16 @@ def make_folder(path: str) -> None:
     filesystem.create_dir(location)
 
 
-def list_folder(folder: str, recursive: bool = False) -> Iterator[tuple[str, int]]:
-    """Path below ``folder`` and size of each of its files, empty and hidden ones included."""
+def list_folder(folder: str) -> Iterator[tuple[str, int | None]]:
+    """Name and size of each file directly in ``folder``, empty and hidden ones included; a subfolder has no size."""
     filesystem, location = _locate(folder)
-    for entry in filesystem.get_file_info(fs.FileSelector(location, recursive=recursive)):
-        if entry.is_file:
-            yield posixpath.relpath(entry.path, location), entry.size
-
-
-def names_in(folder: str) -> Iterator[str]:
-    """The names of the files directly in ``folder``, which need not exist."""
-    return (name for name, _ in list_folder(folder)) if exists(folder) else iter(())
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from ((entry.base_name, entry.size) for entry in filesystem.get_file_info(fs.FileSelector(location)))
+        return
+    with os.scandir(location) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                yield entry.name, None if entry.is_dir() else entry.stat().st_size
 
 
 def open_file(path: str) -> pa.NativeFile:
@@ -76,9 +76,9 @@ def open_file(path: str) -> pa.NativeFile:
     return filesystem.open_input_file(location)
 
 
-def open_buffered(path: str) -> io.BufferedReader:
+def open_buffered(path: str, buffer_bytes: int = _BUFFER_BYTES) -> io.BufferedReader:
     """Open ``path`` for many small reads that mostly move forward."""
-    return io.BufferedReader(open_file(path), _BUFFER_BYTES)
+    return io.BufferedReader(open_file(path), buffer_bytes)
 
 
 @contextmanager
@@ -103,17 +103,29 @@ def publish(path: str) -> Iterator[pa.NativeFile]:
         raise
 
 
+def set_aside(path: str) -> None:
+    """Keep the bytes of ``path`` under a new name that no reader takes for data. Safe to repeat."""
+    filesystem, location = _locate(path)
+    with suppress(FileNotFoundError):
+        filesystem.move(location, f"{location}.{uuid.uuid4().hex[:8]}.superseded")
+
+
 @contextmanager
 def temporary_folder(parent: str) -> Iterator[str]:
     """A new folder below ``parent``, which is removed with its content on leaving."""
     folder = join(parent, f"temporary-{uuid.uuid4().hex}")
-    filesystem, location = _locate(folder)
-    filesystem.create_dir(location)
+    make_folder(folder)
     try:
         yield folder
     finally:
-        with suppress(OSError):
-            filesystem.delete_dir(location)
+        release(folder)
+
+
+def release(folder: str) -> None:
+    """Remove a scratch ``folder`` that this run has made, if it is still there."""
+    filesystem, location = _locate(folder)
+    with suppress(OSError):
+        filesystem.delete_dir(location)
 
 
 def read_json(path: str) -> Any:

@@ -28,6 +28,9 @@ from shardalign.runtime.workspace import Workspace, is_local
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 1 << 16
 
+# About the most that one task reads from files.
+TASK_BYTES = 1 << 30
+
 # Values by column name, as Arrow arrays, NumPy arrays or lists.
 Columns = Mapping[str, Any]
 
@@ -41,14 +44,14 @@ def byte_setting(spark: SparkSession, name: str) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose work lies in files, where Spark cannot see its size.
+def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
+    """Partitions for a stage whose work lies in ``n_bytes`` of files, where Spark cannot see its size.
 
-    That is the number of shuffle partitions, but at least one per core. Spark's default of 200 is
-    ignored on a single machine, where it would only start idle Python tasks.
+    That is one per ``TASK_BYTES``, but no fewer than there are cores or shuffle partitions. Spark's
+    default of 200 is ignored on a single machine, where it would only start idle Python tasks.
     """
     shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions", "1" if is_local(spark) else "200")
-    return max(int(shuffle_partitions), spark.sparkContext.defaultParallelism)
+    return max(int(shuffle_partitions), spark.sparkContext.defaultParallelism, -(-n_bytes // TASK_BYTES))
 
 
 def map_partitions(
@@ -56,14 +59,14 @@ def map_partitions(
     transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: StructType | str,
 ) -> DataFrame:
-    """``mapInArrow`` for a ``transform`` that yields plain columns in pieces of any size."""
+    """``mapInArrow`` for a ``transform`` that yields plain columns in pieces of any size; absent ones are null."""
     ship_package(frame.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = transform(batch for batch in batches if batch.num_rows)
-        return merge_batches(pa.RecordBatch.from_pydict(piece, arrow_schema) for piece in pieces)
+        return merge_batches(_as_batch(piece, arrow_schema) for piece in pieces)
 
     return frame.mapInArrow(run, schema)
 
@@ -108,12 +111,9 @@ def map_groups(
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 
-    def as_batch(piece: Columns) -> pa.RecordBatch:
-        absent = {field.name: pa.nulls(row_count(piece), field.type) for field in arrow_schema if field.name not in piece}
-        return pa.RecordBatch.from_pydict({**piece, **absent}, arrow_schema)
-
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(map(as_batch, transform(_concatenate(group.to_batches()))), arrow_schema)
+        pieces = transform(_concatenate(group.to_batches()))
+        return pa.Table.from_batches((_as_batch(piece, arrow_schema) for piece in pieces), arrow_schema)
 
     return frame.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(run, result)
 
@@ -224,5 +224,11 @@ def _no_rows(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.emptyRDD(), StructType())
 
 
+def _as_batch(piece: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    if len(piece) < len(schema):
+        piece = {field.name: pa.nulls(row_count(piece), field.type) for field in schema if field.name not in piece} | piece
+    return pa.RecordBatch.from_pydict(piece, schema)
+
+
 def _concatenate(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)

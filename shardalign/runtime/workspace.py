@@ -6,11 +6,17 @@ place is the folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import atexit
 import logging
 import os
+import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +25,9 @@ from shardalign.runtime import storage
 
 _log = logging.getLogger(__name__)
 
+# The scratch folders made so far inside the innermost ``transient_scratch``.
+_transient: ContextVar[list[str] | None] = ContextVar("transient", default=None)
+
 
 def qualify(spark: SparkSession, path: str | os.PathLike[str]) -> str:
     """Spell ``path`` so that Spark and Python tasks on any machine reach the same place."""
@@ -35,51 +44,81 @@ def qualify(spark: SparkSession, path: str | os.PathLike[str]) -> str:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a local session falls back to a temporary folder; a cluster must name a shared one.
+    Only a local session falls back to a temporary folder, which lasts as long as the process; a cluster
+    must name a shared one.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shardalign-"))
+        if not folder:
+            if not is_local(spark):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="shardalign-")
+            atexit.register(storage.release, folder)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
+@contextmanager
+def transient_scratch() -> Iterator[None]:
+    """Free the checkpoints and scratch workspaces made inside on leaving. Nothing may read them afterwards."""
+    made: list[str] = []
+    token = _transient.set(made)
+    try:
+        yield
+    finally:
+        _transient.reset(token)
+    for folder in made:
+        storage.release(folder)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage and continue from there."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    if (made := _transient.get()) is not None:
+        made.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
 
 
-def checkpoint_and_count(frame: DataFrame, column: str = "*") -> tuple[DataFrame, int]:
-    """:func:`checkpoint`, and the number of rows, or of values in ``column``, as counted on the way."""
+def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint`, and the values of ``aggregates`` over all rows, as taken on the way."""
     observed = Observation()
-    return checkpoint(frame.observe(observed, F.count(column).alias("n"))), observed.get["n"]
+    measured = frame.observe(observed, *(value.alias(name) for name, value in aggregates.items()))
+    return checkpoint(measured), observed.get
+
+
+def checkpoint_and_count(frame: DataFrame, column: str = "*") -> tuple[DataFrame, int]:
+    """:func:`checkpoint`, and the number of rows, or of values in ``column``."""
+    saved, measures = checkpoint_and_measure(frame, n=F.count(column))
+    return saved, measures["n"]
 
 
-def save_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` as a new Parquet table at ``path`` and return the written table."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def save_table(frame: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    """Write ``frame`` as a new Parquet table, with a subfolder per value of ``split_by``, and return that table."""
+    frame.write.parquet(path, partitionBy=split_by)
+    saved = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return saved if split_by is None else saved.select(*frame.columns)
 
 
 class Workspace:
     """A new folder for the tables of one run, below ``parent`` or else in the shared folder.
 
-    No two runs share a workspace, so nothing in it ever has to be overwritten or removed.
+    No two runs share a workspace, so nothing in it ever has to be overwritten.
     """
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None) -> None:
         started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
         root = shared_folder(spark) if parent is None else qualify(spark, parent)
         self.folder = storage.join(root, f"{label}-{started}-{uuid.uuid4().hex[:8]}")
+        if parent is None and (made := _transient.get()) is not None:
+            made.append(self.folder)
 
     def path(self, *names: str) -> str:
         """The path of ``names`` in this workspace."""
@@ -89,13 +128,33 @@ class Workspace:
         """Write ``frame`` as the Parquet table ``name`` and return the written table."""
         return save_table(frame, self.path(name))
 
-    def save_and_count(self, name: str, frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-        """:meth:`save`, and how many rows meet each of the ``conditions``, as counted on the way."""
+    def save_and_measure(
+        self, name: str, frame: DataFrame, split_by: str | None = None, **aggregates: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """:meth:`save`, and the values of ``aggregates`` over all rows, as taken on the way."""
         observed = Observation()
-        counts = (F.count_if(condition).alias(label) for label, condition in conditions.items())
-        return self.save(name, frame.observe(observed, *counts)), observed.get
+        measured = frame.observe(observed, *(value.alias(label) for label, value in aggregates.items()))
+        return save_table(measured, self.path(name), split_by), observed.get
+
+    def save_and_count(self, name: str, frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+        """:meth:`save`, and how many rows meet each of the ``conditions``."""
+        return self.save_and_measure(name, frame, **{label: F.count_if(test) for label, test in conditions.items()})
+
+    def pin(self, **facts: object) -> None:
+        """Make this the workspace that :func:`pinned_workspace` finds in its parent, with some ``facts``."""
+        parent, name = posixpath.split(self.folder)
+        storage.write_json(storage.join(parent, "current.json"), {"workspace": name, **facts})
 
     def save_summary(self, **figures: object) -> None:
         """Log the run's few key figures and keep them as ``summary.json``."""
         _log.info("%s: %s", self.folder, figures)
         storage.write_json(self.path("summary.json"), figures)
+
+
+def pinned_workspace(parent: str) -> dict[str, Any] | None:
+    """The facts of the workspace last pinned in ``parent``, with its path as ``workspace``, for a restart to read."""
+    pointer = storage.join(parent, "current.json")
+    if not storage.exists(pointer):
+        return None
+    facts = storage.read_json(pointer)
+    return facts | {"workspace": storage.join(parent, facts["workspace"])}

@@ -1,43 +1,64 @@
-"""Listing folders as DataFrames."""
+"""Listing folders as DataFrames. Tasks do the listing, a level of subfolders at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardalign.functions.numbers import total
 from shardalign.functions.paths import file_number
 from shardalign.runtime import storage
-from shardalign.runtime.tasks import Columns, map_partitions, of_unknown_size
-from shardalign.runtime.workspace import checkpoint, qualify
-
-# A file no longer counts once an empty marker with its name and this suffix lies beside it.
-SUPERSEDED_SUFFIX = ".superseded"
+from shardalign.runtime.tasks import BATCH_ROWS, Columns, in_pieces, map_partitions, of_unknown_size, task_count
+from shardalign.runtime.workspace import checkpoint_and_measure, qualify
 
 
 def list_files(spark: SparkSession, *folders: str, recursive: bool = False, missing_ok: bool = False) -> DataFrame:
     """A snapshot of the files in ``folders``: ``folder``, ``name`` below it, ``path, n_bytes``.
 
-    Unlike Spark's own listing it keeps zero-byte files, which are damage to be reported.
+    Unlike Spark's own listing it keeps hidden files, and zero-byte ones, which are damage to be reported.
     """
+    return list_and_weigh(spark, *folders, recursive=recursive, missing_ok=missing_ok)[0]
+
+
+def list_and_weigh(
+    spark: SparkSession, *folders: str, suffix: str = "", recursive: bool = False, missing_ok: bool = False
+) -> tuple[DataFrame, int]:
+    """:func:`list_files`, and the bytes of all files whose name ends in ``suffix``."""
     folders = sorted({_normalize(spark, folder) for folder in folders})
     present = [folder for folder in folders if storage.exists(folder)]
     if present != folders and not missing_ok:
         raise FileNotFoundError(f"no such folder: {', '.join(sorted({*folders} - {*present}))}")
 
-    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for folder in (present[i] for batch in batches for i in batch["id"].to_pylist()):
-            sizes = dict(storage.list_folder(folder, recursive))
-            names = [name for name in sizes if name + SUPERSEDED_SUFFIX not in sizes]
-            n_bytes = [sizes[name] for name in names]
-            yield {"folder": [folder] * len(names), "name": names, "n_bytes": n_bytes}
-
-    tasks = of_unknown_size(spark.range(len(present), numPartitions=max(1, len(present))))
-    files = map_partitions(tasks, list_each, "folder string, name string, n_bytes bigint")
-    path = F.concat_ws("/", "folder", "name").alias("path")
-    return checkpoint(files.select("folder", "name", path, "n_bytes"))
+    folder = F.get(F.lit(present).cast("array<string>"), F.col("id").cast("int"))
+    pending = spark.range(len(present), numPartitions=max(1, len(present))).select(folder, F.lit(""))
+    is_folder, levels, n_bytes = F.col("n_bytes").isNull(), [], 0
+    while True:
+        tasks = of_unknown_size(pending.toDF("folder", "prefix"))
+        entries, found = checkpoint_and_measure(
+            map_partitions(tasks, _list_each, "folder string, name string, n_bytes bigint"),
+            n_folders=F.count_if(is_folder),
+            n_bytes=total(F.when(F.col("name").endswith(suffix), F.col("n_bytes"))),
+        )
+        levels.append(entries.where(~is_folder))
+        n_bytes += found["n_bytes"]
+        if not (recursive and found["n_folders"]):
+            path = F.concat_ws("/", "folder", "name").alias("path")
+            return reduce(DataFrame.union, levels).select("folder", "name", path, "n_bytes"), n_bytes
+        pending = entries.where(is_folder).select("folder", F.concat("name", F.lit("/")))
+        if found["n_folders"] > len(present):
+            pending = pending.repartition(min(found["n_folders"], task_count(spark)))
+
+
+def find_file(spark: SparkSession, *folders: str, where: Column) -> str | None:
+    """The lowest name in ``folders``, which need not exist, whose file meets the condition ``where``."""
+    if not any(storage.exists(qualify(spark, folder)) for folder in folders):
+        return None
+    found = list_files(spark, *folders, missing_ok=True).where(where).orderBy("name").first()
+    return None if found is None else found.name
 
 
 def files_in(files: DataFrame, folder: str) -> DataFrame:
@@ -45,11 +66,21 @@ def files_in(files: DataFrame, folder: str) -> DataFrame:
     return files.where(F.col("folder") == _normalize(files.sparkSession, folder))
 
 
-def numbered_files(files: DataFrame, suffix: str, prefix: str | None = None) -> DataFrame:
-    """The files named ``*_N<suffix>``, or ``<prefix>N<suffix>``, with N as ``file_id``."""
-    numbered = files.withColumn("file_id", file_number("name", suffix, prefix))
+def numbered_files(files: DataFrame, suffix: str, prefix: str | None = None, *, bare: bool = False) -> DataFrame:
+    """The files whose name has a :func:`file_number`, with that as ``file_id``."""
+    numbered = files.withColumn("file_id", file_number("name", suffix, prefix, bare=bare))
     return numbered.where(F.col("file_id").isNotNull())
 
 
+def _list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    entries = (
+        (row["folder"], row["prefix"] + name, n_bytes)
+        for batch in batches
+        for row in batch.to_pylist()
+        for name, n_bytes in storage.list_folder(storage.join(row["folder"], row["prefix"]))
+    )
+    return in_pieces(entries, ["folder", "name", "n_bytes"], BATCH_ROWS)
+
+
 def _normalize(spark: SparkSession, folder: str) -> str:
     return qualify(spark, folder).rstrip("/")

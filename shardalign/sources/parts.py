@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardalign.functions.numbers import quotient
+from shardalign.functions.numbers import quotient, total
 from shardalign.runtime.tasks import (
     Columns,
     byte_setting,
@@ -39,6 +39,11 @@ def part_bytes(spark: SparkSession) -> int:
     return byte_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
+def bytes_of(files: DataFrame) -> int:
+    """The ``n_bytes`` of all ``files``."""
+    return files.agg(total("n_bytes")).collect()[0][0]
+
+
 def split_files(files: DataFrame, size: Column | str = "n_bytes") -> DataFrame:
     """One row per ``part`` of the ``n_parts`` of each file, so that no file is left to one task."""
     n_parts = quotient(size, part_bytes(files.sparkSession)) + 1
@@ -58,8 +63,12 @@ def read_files(
     schema: str,
     *,
     keep: Sequence[str],
+    n_bytes: int,
 ) -> DataFrame:
-    """Run ``read`` on every row of ``files``; its rows follow the file's columns in ``keep``."""
+    """Run ``read`` on every row of ``files``; its rows follow the file's columns in ``keep``.
+
+    ``n_bytes`` is about how much all the calls read, which sets the number of tasks.
+    """
     keep = list(keep)
 
     def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -69,5 +78,5 @@ def read_files(
                     repeat = pa.array(np.full(row_count(piece), i))
                     yield {**{name: batch[name].take(repeat) for name in keep}, **piece}
 
-    tasks = of_unknown_size(files.repartition(task_count(files.sparkSession)))
+    tasks = of_unknown_size(files.repartition(task_count(files.sparkSession, n_bytes)))
     return map_partitions(tasks, read_each, extend_schema(files, keep, schema))

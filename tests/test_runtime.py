@@ -9,7 +9,7 @@ from pyarrow import fs
 
 from shardalign.runtime import storage
 from shardalign.runtime.tasks import add_columns, byte_setting, merge_batches, runs
-from shardalign.runtime.workspace import Workspace, checkpoint_and_count, qualify, shared_folder
+from shardalign.runtime.workspace import Workspace, checkpoint_and_count, qualify, shared_folder, transient_scratch
 
 
 def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
@@ -44,7 +44,7 @@ def test_rival_attempts_do_not_mix(tmp_path):
 @pytest.mark.parametrize("scheme", ["", "file:", "file://"])
 def test_names_are_not_read_as_uris(tmp_path, scheme):
     storage.write_json(f"{scheme}{tmp_path}/a b%20#?.gz", [1])
-    assert list(storage.names_in(f"{scheme}{tmp_path}")) == ["a b%20#?.gz"]
+    assert [name for name, _ in storage.list_folder(f"{scheme}{tmp_path}")] == ["a b%20#?.gz"]
     assert storage.read_json(str(tmp_path / "a b%20#?.gz")) == [1]
 
 
@@ -52,7 +52,19 @@ def test_remote_paths_go_through_their_file_system(tmp_path, monkeypatch):
     bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(storage, "_connect", lambda scheme, authority: (bucket, authority))
     storage.write_json("s3a://made-up-bucket/run/deep/summary.json", 1)
-    assert list(storage.list_folder("s3a://made-up-bucket/run", recursive=True)) == [("deep/summary.json", 1)]
+    assert list(storage.list_folder("s3a://made-up-bucket/run")) == [("deep", None)]
+    assert list(storage.list_folder("s3a://made-up-bucket/run/deep")) == [("summary.json", 1)]
+
+
+def test_transient_scratch_frees_only_what_was_made_inside_it(spark, tmp_path):
+    scratch, (kept, _) = Path(shared_folder(spark).removeprefix("file:")), checkpoint_and_count(spark.range(3))
+    before = set(scratch.iterdir())
+    with transient_scratch():
+        rows = Workspace(spark, "step").save("rows", checkpoint_and_count(kept)[0])
+        report = Workspace(spark, "report", str(tmp_path)).save("rows", rows)
+        assert len(set(scratch.iterdir()) - before) == 2
+    assert set(scratch.iterdir()) == before
+    assert kept.count() == report.count() == 3
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
