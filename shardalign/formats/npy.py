@@ -17,7 +17,8 @@ _MAGIC = b"\x93NUMPY"
 # By format version: the bytes of the header's length field, and the header's encoding.
 _VERSIONS = {b"\x01\x00": (2, "latin-1"), b"\x02\x00": (4, "latin-1"), b"\x03\x00": (4, "utf-8")}
 
-_MAX_HEADER_BYTES = 1 << 20
+# The element types that vectors can have. A packed row starts with the number of its type.
+_ELEMENT_TYPES = [np.dtype(f"<{code}") for code in "f2 f4 f8 i1 i2 i4 i8 u1 u2 u4 u8".split()]
 
 
 @dataclass(frozen=True)
@@ -33,21 +34,21 @@ class Header:
 
     @cached_property
     def dtype(self) -> np.dtype | None:
-        """The element type if it is a 16, 32 or 64-bit float."""
+        """The element type if it is a float of 16 to 64 bits or an integer of 8 to 64."""
         try:
-            return float_type(self.descr) if self.descr else None
+            dtype = np.dtype(self.descr or "O")
         except (TypeError, ValueError, SyntaxError):
             return None
+        return dtype if dtype.kind in "fiu" and dtype.newbyteorder("<") in _ELEMENT_TYPES else None
 
     @property
     def width(self) -> int:
         """Elements per row."""
         return math.prod(self.row_shape)
 
-    @property
-    def status(self) -> str:
-        """``ok``, ``unsupported_type`` or ``truncated``."""
-        if self.dtype is None:
+    def status(self, integers: bool = False) -> str:
+        """``ok``, ``truncated`` or ``unsupported_type``, which covers integers unless they are allowed."""
+        if self.dtype is None or not (integers or self.dtype.kind == "f"):
             return "unsupported_type"
         declared = self.n_rows * self.width * self.dtype.itemsize
         return "truncated" if self.data_bytes < declared else "ok"
@@ -69,10 +70,10 @@ def read_header(file: pa.NativeFile) -> Header | None:
     length_bytes, encoding = _VERSIONS[lead[6:8]]
     start = 8 + length_bytes
     end = start + int.from_bytes(lead[8:start], "little")
-    if end > min(file.size(), _MAX_HEADER_BYTES):
+    if end > file.size():
         return None
     try:
-        fields = ast.literal_eval(file.read_at(end - start, start).decode(encoding))
+        fields = ast.literal_eval(file.read_at(end - start, start).strip().decode(encoding))
     except (SyntaxError, TypeError, ValueError, MemoryError, RecursionError):
         return None
     match fields:
@@ -91,8 +92,8 @@ class ArrayReader:
 
     def __init__(self, file: pa.NativeFile, path: str) -> None:
         header = read_header(file)
-        if header is None or header.status != "ok":
-            raise ValueError(f"{path} is not a readable .npy file of floats")
+        if header is None or header.status(integers=True) != "ok":
+            raise ValueError(f"{path} is not a readable .npy file of numbers")
         self.header = header
         self.dtype = header.dtype.newbyteorder("<")
         self._file = file
@@ -127,7 +128,7 @@ class ArrayWriter:
     """
 
     def __init__(self, stream: pa.NativeFile, shape: tuple[int, ...], dtype: str | np.dtype):
-        self.dtype = float_type(dtype).newbyteorder("<")
+        self.dtype = np.dtype(dtype).newbyteorder("<")
         self.width = math.prod(shape[1:])
         self.n_written = 0
         self._n_rows = shape[0]
@@ -143,7 +144,7 @@ class ArrayWriter:
             raise ValueError(f"expected vectors of {self.width} elements, got {rows.shape[1]}")
         with np.errstate(over="ignore", invalid="ignore"):
             converted = rows.astype(self.dtype, copy=False)
-            if rows.itemsize > self.dtype.itemsize:
+            if not np.can_cast(rows.dtype, self.dtype):
                 self._n_rounded += np.count_nonzero((converted != rows) & ~np.isnan(rows))
         return converted
 
@@ -172,29 +173,37 @@ def to_lists(rows: np.ndarray, dtype: type[np.number] = np.float32) -> pa.Array:
 
 
 def to_packed(rows: np.ndarray) -> pa.Array:
-    """A matrix as a binary column of its rows' bytes.
+    """A matrix as a binary column that holds each row's type and bytes.
 
     Spark has no 16-bit float, so this is how vectors cross a shuffle at their stored size.
     """
-    offsets = _offsets(len(rows), rows.shape[1] * rows.itemsize)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.reshape(-1).view(np.uint8))]
+    data = np.empty((len(rows), 1 + rows.shape[1] * rows.itemsize), np.uint8)
+    data[:, 0], data[:, 1:] = _ELEMENT_TYPES.index(rows.dtype), rows.view(np.uint8)
+    buffers = [None, pa.py_buffer(_offsets(*data.shape)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(rows), buffers)
 
 
-def row_digests(rows: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """A 128-bit digest of each row's values, and whether the row holds NaN.
+def row_digests(rows: np.ndarray, row_shape: tuple[int, ...] = ()) -> tuple[list[bytes], np.ndarray]:
+    """A 128-bit digest of each row's values and ``row_shape``, and whether the row holds NaN.
 
-    Equal rows get equal digests whatever their float type, with 0 equal to -0 and NaN to NaN,
-    because each row is hashed in the narrowest type that holds it exactly.
+    Equal rows get equal digests whatever their element type, with 0 equal to -0 and NaN to NaN,
+    because each row is hashed in the narrowest float type that holds it exactly.
     """
     digests, has_nan, pending = np.empty(len(rows), object), _has_nan(rows), np.arange(len(rows))
+    label = repr(row_shape).encode()
+    if rows.dtype.kind != "f":
+        fits = ((rows >= -(2**53)) & (rows <= 2**53)).all(axis=1)
+        for row in np.flatnonzero(~fits):
+            fits[row] = all(float(value) == value for value in rows[row].tolist())
+            digests[row] = hashlib.sha256(b"integers" + label + repr(rows[row].tolist()).encode()).digest()[:16]
+        rows, pending = rows[fits].astype("<f8"), pending[fits]
     for size in (size for size in (2, 4) if size < rows.itemsize):
         with np.errstate(over="ignore", invalid="ignore"):
             narrow = rows.astype(f"<f{size}")
         fits = ((narrow == rows) | np.isnan(rows)).all(axis=1)
-        digests[pending[fits]] = _digest_each(narrow[fits])
+        digests[pending[fits]] = _digest_each(narrow[fits], label)
         rows, pending = rows[~fits], pending[~fits]
-    digests[pending] = _digest_each(rows)
+    digests[pending] = _digest_each(rows, label)
     return digests.tolist(), has_nan
 
 
@@ -207,37 +216,33 @@ def to_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
         if len(lengths) > 1:
             raise ValueError(f"embeddings differ in length: {sorted(lengths)}")
         return vectors.flatten().to_numpy().reshape(len(vectors), lengths[0])
-    sizes = pc.binary_length(vectors).to_numpy() // width
-    if sizes.min() == sizes.max():
-        return _unpack(vectors, sizes[0], width)
-    rows = np.empty((len(vectors), width), f"<f{sizes.max()}")
-    for size in np.unique(sizes):
-        rows[sizes == size] = _unpack(vectors.filter(sizes == size), size, width)
+    codes = pc.binary_slice(vectors, 0, 1)
+    types = {code: _ELEMENT_TYPES[code[0]] for code in pc.unique(codes).to_pylist()}
+    rows = np.empty((len(vectors), width), np.result_type(*types.values()))
+    for code, dtype in types.items():
+        chosen = np.flatnonzero(pc.equal(codes, code))
+        data = np.frombuffer(vectors.take(chosen).buffers()[2], np.uint8, len(chosen) * (1 + width * dtype.itemsize))
+        rows[chosen] = data.reshape(len(chosen), -1)[:, 1:].view(dtype)
     return rows
 
 
 def _has_nan(rows: np.ndarray) -> np.ndarray:
     """Which rows hold NaN. As integers NaNs exceed infinity, and NumPy compares those far faster."""
     found = np.zeros(len(rows), bool)
+    if rows.dtype.kind != "f":
+        return found
     for kind, infinity in (("i", np.inf), ("u", -np.inf)):
         bits = f"<{kind}{rows.itemsize}"
         found |= rows.view(bits).max(axis=1, initial=0) > rows.dtype.type(infinity).view(bits)
     return found
 
 
-def _digest_each(rows: np.ndarray) -> np.ndarray:
+def _digest_each(rows: np.ndarray, label: bytes) -> np.ndarray:
     if _has_nan(rows).any():
         rows = np.where(np.isnan(rows), rows.dtype.type("nan"), rows)
     bits = rows.view(f"<u{rows.itemsize}")
     unsigned_zeros = bits * (bits != rows.dtype.type(-0.0).view(bits.dtype))
-    return np.array([hashlib.sha256(row).digest()[:16] for row in unsigned_zeros], object)
-
-
-def _unpack(vectors: pa.Array, item_size: int, width: int) -> np.ndarray:
-    vectors = vectors.cast(pa.binary())
-    _, offsets, data = vectors.buffers()
-    start = np.frombuffer(offsets, np.int32, 1, 4 * vectors.offset)[0]
-    return np.frombuffer(data, f"<f{item_size}", len(vectors) * width, start).reshape(-1, width)
+    return np.array([hashlib.sha256(label + row.tobytes()).digest()[:16] for row in unsigned_zeros], object)
 
 
 def _offsets(n_rows: int, step: int) -> np.ndarray:

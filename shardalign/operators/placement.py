@@ -22,8 +22,8 @@ from shardalign.runtime.tasks import task_count
 # Neighbouring rows of one file stay together in blocks of this many.
 BLOCK_ROWS = 16_384
 
-# Longer shards are refused by default: they come from shard digits mistaken for the index.
-MAX_SHARD_ROWS = 10_000_000
+# The largest input file that the writer of a shard holds in memory.
+MAX_HOME_BYTES = 512 << 20
 
 
 def resolve_claims(claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -50,9 +50,26 @@ def place_vectors(placements: DataFrame, vectors: DataFrame) -> DataFrame:
     return placements.select(*POSITION, *SLOT).join(vectors, POSITION).select(*SLOT, "embedding")
 
 
-def check_fit(slots: DataFrame, index_width: int, n_rows: int) -> None:
-    """Raise if an index of ``slots`` does not fit a shard of ``n_rows``."""
-    if 10**index_width <= n_rows:
+def choose_homes(placements: DataFrame, is_eligible: Column) -> DataFrame:
+    """Add the length ``n_slots`` of each placement's shard, and the ``home_id`` of that shard or null.
+
+    A shard's *home* is the file that fills at least half of its slots, if that file ``is_eligible``. Writing
+    the shard where its home is held saves moving those vectors, and at most doubles the rows there.
+    """
+    in_shard = Window.partitionBy("img_shard")
+    measured = placements.repartition("img_shard").withColumns(
+        {
+            "n_slots": F.max("img_index").over(in_shard) + 1,
+            "share": F.count("*").over(Window.partitionBy("img_shard", "file_id")),
+        }
+    )
+    is_home = is_eligible & (2 * F.col("share") >= F.col("n_slots"))
+    return measured.withColumn("home_id", F.max(F.when(is_home, F.col("file_id"))).over(in_shard)).drop("share")
+
+
+def check_fit(slots: DataFrame, index_width: int, n_rows: int | None) -> None:
+    """Raise if an index of ``slots`` does not fit a shard of ``n_rows``, where that is given."""
+    if n_rows is None or 10**index_width <= n_rows:
         return
     misfit = slots.where(F.col("img_index") >= n_rows).orderBy(*SLOT).first()
     if misfit is not None:
@@ -73,15 +90,23 @@ def fill_gaps(rows: DataFrame, shard_size: int | None = None) -> DataFrame:
     otherwise. With ``shard_size``, shards are also padded to that length by rows that have
     ``is_padding`` set as well.
     """
+    return expand_gaps(mark_gaps(rows, shard_size), padded=shard_size is not None)
+
+
+def mark_gaps(rows: DataFrame, shard_size: int | None = None) -> DataFrame:
+    """The half of :func:`fill_gaps` that shuffles: give each row the range of slots that it stands for."""
     in_shard = Window.partitionBy("img_shard").orderBy("img_index")
     first = F.lag("img_index", 1, -1).over(in_shard) + 1
     last = F.col("img_index")
     if shard_size is not None:
         is_highest = F.lead("img_index").over(in_shard).isNull()
         last = F.when(is_highest, F.greatest(last, F.lit(shard_size - 1))).otherwise(last)
-    slots = rows.withColumns({"_first": first, "_last": last}).withColumn(
-        "_slot", F.explode(F.sequence("_first", "_last", F.lit(1)))
-    )
+    return rows.withColumns({"_first": first, "_last": last})
+
+
+def expand_gaps(rows: DataFrame, *, padded: bool = False) -> DataFrame:
+    """The other half, which moves nothing. Vectors that join the rows in between are spared a shuffle."""
+    slots = rows.withColumn("_slot", F.explode(F.sequence("_first", "_last", F.lit(1))))
     is_filled = F.col("_slot") != F.col("img_index")
 
     def value(name: str) -> Column:
@@ -89,9 +114,9 @@ def fill_gaps(rows: DataFrame, shard_size: int | None = None) -> DataFrame:
         return F.when(is_filled, filler).otherwise(F.col(name)).alias(name)
 
     flags = [is_filled.alias("is_filled")]
-    if shard_size is not None:
+    if padded:
         flags.append((F.col("_slot") > F.col("img_index")).alias("is_padding"))
-    values = [value(name) for name in rows.columns if name not in SLOT]
+    values = [value(name) for name in rows.columns if name not in (*SLOT, "_first", "_last")]
     return slots.select("img_shard", F.col("_slot").alias("img_index"), *flags, *values)
 
 
@@ -109,6 +134,6 @@ def block_of(position: Column | str) -> Column:
     return quotient(position, BLOCK_ROWS)
 
 
-def in_blocks(rows: DataFrame, file: str, position: str) -> DataFrame:
-    """Partition ``rows`` so that each task gets runs of neighbouring positions of a file."""
-    return rows.repartition(task_count(rows.sparkSession), file, block_of(position))
+def in_blocks(rows: DataFrame, file: str, position: str, n_bytes: int) -> DataFrame:
+    """Partition ``rows`` so that each task gets runs of neighbouring positions, out of ``n_bytes`` of files."""
+    return rows.repartition(task_count(rows.sparkSession, n_bytes), file, block_of(position))

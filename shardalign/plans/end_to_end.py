@@ -48,8 +48,8 @@ def urls_to_aligned_shards(
 
     folders = (*delivery_folders(delivery), aligned)
     layout = {"index_width": dataset.index_width, "row_shape": [inference.model.width]}
-    run = reorder_folder(spark, *folders, **layout, strict=True, overwrite=True, reports=reports)
+    run = reorder_folder(spark, *folders, **layout, overwrite=True, reports=reports)
     check = verify_folder(spark, *folders, **layout, equal_nan=True, reports=reports)
-    if not check.passed:
-        raise RuntimeError(f"{check.n_errors} vectors are not in their slot; see {reports}")
+    if check.n_errors or check.n_unchecked_pairs:
+        raise RuntimeError(f"{check.n_errors} vectors and {check.n_unchecked_pairs} pairs failed; see {reports}")
     return run

@@ -19,16 +19,22 @@ def example_keys(
     *,
     per_file: int = 2,
     seed: int = 0,
+    bare_numbers: bool = False,
     reports: str | None = None,
 ) -> FolderScan:
-    """Random keys from each file of the folder ``metadata``, to see where the index starts."""
-    scan = _read_keys(spark, metadata, reports)
+    """Random keys from each file of the folder ``metadata``, to see where the index starts.
+
+    With ``bare_numbers``, files named like ``00000.parquet`` count too, as a download writes them.
+    """
+    scan = _read_keys(spark, metadata, bare_numbers, reports)
     return FolderScan(profiling.sample_keys(scan.rows, per_file=per_file, seed=seed), scan.problems)
 
 
-def find_index_width(spark: SparkSession, metadata: str, *, reports: str | None = None) -> DataFrame:
+def find_index_width(
+    spark: SparkSession, metadata: str, *, bare_numbers: bool = False, reports: str | None = None
+) -> DataFrame:
     """One row per candidate index width for the folder ``metadata``; one may be ``recommended``."""
-    return profiling.profile_key_widths(_read_keys(spark, metadata, reports).rows)
+    return profiling.profile_key_widths(_read_keys(spark, metadata, bare_numbers, reports).rows)
 
 
 def quarantine_bad_keys(metadata: DataFrame, output: str, *, index_width: int = INDEX_WIDTH) -> DataFrame:
@@ -42,6 +48,6 @@ def take_key_census(metadata: DataFrame, sketches: str, *, index_width: int = IN
     return profiling.key_census(saved)
 
 
-def _read_keys(spark: SparkSession, metadata: str, reports: str | None) -> FolderScan:
-    scan = read_metadata_folder(spark, metadata, schema="", reports=reports)
+def _read_keys(spark: SparkSession, metadata: str, bare_numbers: bool, reports: str | None) -> FolderScan:
+    scan = read_metadata_folder(spark, metadata, schema="", bare_numbers=bare_numbers, reports=reports)
     return FolderScan(scan.rows.where(F.col("key_column").isNotNull()), scan.problems)

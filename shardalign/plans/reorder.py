@@ -13,28 +13,40 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardalign.columns import POSITION, SLOT
+from shardalign.columns import SLOT
 from shardalign.errors import DeliveryError
 from shardalign.functions.keys import INDEX_WIDTH
 from shardalign.functions.paths import OUTPUT_SHARD_WIDTH
 from shardalign.operators.files import first_pairs
-from shardalign.operators.placement import MAX_SHARD_ROWS, check_fit, resolve_claims
+from shardalign.operators.placement import MAX_HOME_BYTES, check_fit
 from shardalign.runtime.workspace import Workspace
-from shardalign.sources.pairs import inspect_pairs, list_pairs
-from shardalign.sources.routes import MAX_HOME_BYTES, plan_routes
+from shardalign.sources.pairs import PLAIN, Delivery, DeliveryFormat, inspect_pairs
+from shardalign.sources.routes import plan_routes
 from shardalign.store import ShardStore
 
 
 @dataclass(frozen=True)
 class ReorderRun:
-    """The written ``store`` and its ``manifest``, the ``report`` per pair, and each slot's source."""
+    """The written ``store`` and its ``manifest``, the ``report`` per pair, and each slot's source.
+
+    ``conflicts`` lists the shards that were not written because their vectors differ in shape, and
+    ``n_bytes`` is the size of the embedding files that succeeded.
+    """
 
     store: ShardStore
     manifest: DataFrame
     report: DataFrame
     placements: DataFrame
+    conflicts: DataFrame
     n_succeeded: int
     n_failed: int
+    n_conflicts: int
+    n_bytes: int
+
+    def read_back(self, shard_size: int | None = None, element_type: str = "float") -> DataFrame:
+        """Every written slot with ``is_filled`` and the ``embedding`` that its file holds."""
+        slots = self.placements.select(*SLOT)
+        return self.store.read_aligned(slots, shard_size, element_type=element_type, n_bytes=self.n_bytes)
 
 
 def reorder_folder(
@@ -46,20 +58,22 @@ def reorder_folder(
     index_width: int = INDEX_WIDTH,
     output_shard_width: int = OUTPUT_SHARD_WIDTH,
     limit: int | None = None,
+    form: DeliveryFormat = PLAIN,
     row_shape: Sequence[int] | None = None,
     shard_size: int | None = None,
     dtype: str | None = None,
     skip_unpaired: bool = False,
     strict: bool = False,
     overwrite: bool = False,
-    max_shard_rows: int = MAX_SHARD_ROWS,
+    max_shard_rows: int | None = None,
     max_home_bytes: int = MAX_HOME_BYTES,
     reports: str | None = None,
 ) -> ReorderRun:
     """Write each vector to the shard and row that its key names, with zeros in the gaps.
 
     Everything is checked before anything is written. A damaged pair is skipped whole and
-    reported, and of several rows with one key the first by file and position wins.
+    reported, and of several rows with one key the first by file and position wins. Each shard
+    keeps its own row shape; one whose claims differ in shape is reported and not written.
 
     Args:
         embeddings: Folder of ``*_N.npy`` files.
@@ -68,11 +82,12 @@ def reorder_folder(
         index_width: How many digits at the end of a key are its index.
         output_shard_width: Digits of the shard number in the names of output files.
         limit: Take only this many complete pairs, lowest numbers first; no others are opened.
-        row_shape: Shape that every vector must have; by default the most common one.
+        form: Whether to accept bare numbers as names, integer vectors and stored positions.
+        row_shape: Skip the pairs whose vectors have another shape.
         shard_size: Pad every shard with zeros to this length.
-        dtype: Float type to write; by default the widest among each shard's inputs.
+        dtype: Float type to write; by default the narrowest type that holds each shard's inputs.
         skip_unpaired: Report numbers without exactly one file on each side instead of aborting.
-        strict: Abort if any pair fails or any slot is claimed twice.
+        strict: Abort if any pair fails, shapes conflict or any slot is claimed twice.
         overwrite: Replace existing shards of the same number instead of refusing the folder.
         max_shard_rows: Abort rather than write a longer shard, the sign of too wide an index.
         max_home_bytes: The largest input file that a task may hold in memory. The vectors of
@@ -81,31 +96,33 @@ def reorder_folder(
     """
     store = ShardStore(spark, output, output_shard_width)
     store.check_writable(overwrite)
-    pairs = list_pairs(spark, embeddings, metadata)
+    delivery = Delivery.at(spark, embeddings, metadata, form)
+    pairs = delivery.pairs()
     if not skip_unpaired:
         _refuse_unpaired(pairs)
-    inspection = inspect_pairs(pairs if limit is None else first_pairs(pairs, limit), index_width)
-    row_shape = inspection.common_row_shape() if row_shape is None else row_shape
+    pairs = pairs if limit is None else first_pairs(pairs, limit)
+    inspection = inspect_pairs(pairs, delivery.metadata_bytes, index_width, form=form)
 
     workspace = Workspace(spark, "reorder", reports)
-    report, tally = workspace.save_and_count(
-        "pairs", inspection.report(row_shape), n_succeeded=F.col("success"), n_failed=~F.col("success")
-    )
-    workspace.save("failed_pairs", report.where(~F.col("success")).select("file_id", "reason"))
-    workspace.save_summary(**tally)
-    if strict and tally["n_failed"]:
-        raise DeliveryError(f"{tally['n_failed']} pairs failed; see {workspace.folder}")
-
-    claims = inspection.claims(report)
-    check_fit(claims, index_width, max_shard_rows if shard_size is None else shard_size)
-    routes = plan_routes(resolve_claims(claims), report, max_home_bytes)
-    if strict:
-        _refuse_contested(routes.placements)
-    layout = routes.layout()
+    report = inspection.report(workspace, row_shape)
+    workspace.save_summary(n_succeeded=report.n_succeeded, n_failed=report.n_failed)
+    if strict and (report.n_failed or not report.n_succeeded):
+        raise DeliveryError(f"{report.n_failed} pairs failed and {report.n_succeeded} succeeded; see {workspace.folder}")
+
+    routes = plan_routes(inspection.addresses, report, max_home_bytes)
+    placements, conflicts, layout = routes.placements(), routes.conflicts(), routes.layout()
+    check_fit(placements, index_width, max_shard_rows if shard_size is None else shard_size)
+    if routes.n_conflicts:
+        conflicts = workspace.save("shape_conflicts", conflicts)
+        if strict:
+            raise DeliveryError(f"{routes.n_conflicts} shards mix row shapes; see {workspace.folder}")
+    if strict and routes.n_contested:
+        _refuse_contested(placements)
     if shard_size is not None:
         layout = layout.withColumn("n_slots", F.lit(shard_size).cast("bigint"))
-    manifest = store.write(routes.vectors(), layout=layout, dtype=dtype, row_shape=row_shape, overwrite=overwrite)
-    return ReorderRun(store, manifest, report, routes.placements.select(*SLOT, *POSITION, "n_claims"), **tally)
+    manifest = store.write(routes.vectors(), layout=layout, dtype=dtype, n_bytes=report.n_bytes, overwrite=overwrite)
+    counts = report.n_succeeded, report.n_failed, routes.n_conflicts, report.n_bytes
+    return ReorderRun(store, manifest, report.pairs, placements, conflicts, *counts)
 
 
 def _refuse_unpaired(pairs: DataFrame) -> None:
@@ -116,5 +133,4 @@ def _refuse_unpaired(pairs: DataFrame) -> None:
 
 def _refuse_contested(placements: DataFrame) -> None:
     slot = placements.where(F.col("n_claims") > 1).orderBy(*SLOT).first()
-    if slot is not None:
-        raise DeliveryError(f"{slot.n_claims} rows claim index {slot.img_index} of shard {slot.img_shard}")
+    raise DeliveryError(f"{slot.n_claims} rows claim index {slot.img_index} of shard {slot.img_shard}")

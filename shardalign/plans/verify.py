@@ -10,28 +10,35 @@ from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
 from shardalign.functions.keys import INDEX_WIDTH, SHARD_WIDTH
-from shardalign.functions.vectors import has_shape
+from shardalign.functions.numbers import total
 from shardalign.operators import verification
 from shardalign.operators.addresses import claims_of, with_slots
 from shardalign.operators.files import one_side
-from shardalign.runtime.workspace import Workspace, checkpoint
+from shardalign.operators.joins import join_summary, sieve
+from shardalign.runtime import storage
+from shardalign.runtime.workspace import Workspace, checkpoint_and_count, checkpoint_and_measure
 from shardalign.sources.npy import scan_npy_digests
-from shardalign.sources.pairs import inspect_pairs, list_pairs
+from shardalign.sources.pairs import PLAIN, Delivery, DeliveryFormat, inspect_pairs
 from shardalign.store import ShardStore
 
 
 @dataclass(frozen=True)
 class Verification:
-    """``errors`` lists the source rows not found at their slot, each with a ``reason``."""
+    """``errors`` lists those of ``n_checked_rows`` that are not at their slot, each with a ``reason``.
+
+    For folders, ``unchecked_pairs`` lists each unusable ``file_id`` with its ``reason``.
+    """
 
     errors: DataFrame
     n_errors: int
+    n_checked_rows: int
     n_unchecked_pairs: int = 0
+    unchecked_pairs: DataFrame | None = None
 
     @property
     def passed(self) -> bool:
-        """Whether every checked row is in its place."""
-        return self.n_errors == 0
+        """Whether there were rows to check, no pair was left out, and every row is in its place."""
+        return self.n_checked_rows > 0 and self.n_errors == self.n_unchecked_pairs == 0
 
 
 def verify_folder(
@@ -42,28 +49,43 @@ def verify_folder(
     *,
     shard_width: int = SHARD_WIDTH,
     index_width: int | None = None,
+    form: DeliveryFormat = PLAIN,
     row_shape: Sequence[int] | None = None,
     equal_nan: bool = False,
     reports: str | None = None,
 ) -> Verification:
-    """Check the files in ``aligned`` against the delivery that they were reordered from.
+    """Check the files in ``aligned`` against the delivery that they were reordered from, changing none.
 
-    Keys are split after ``shard_width`` digits or, if given, ``index_width`` digits before their
-    end. Values compare exactly across float widths. Pairs that a reorder skips are only counted,
-    and a shard file that is unreadable or has another row shape counts as missing.
+    All three folders must exist. Keys are split after ``shard_width`` digits or, if given, ``index_width``
+    digits before their end. Shapes and values compare exactly, whatever their element types. The reasons
+    are ``missing_shard``, ``duplicate_shard`` (several files have its number), ``bad_shard`` (its file is
+    unreadable), ``missing_slot`` and ``mismatch``.
     """
-    inspection = inspect_pairs(list_pairs(spark, embeddings, metadata), index_width, shard_width=shard_width)
-    row_shape = inspection.common_row_shape() if row_shape is None else row_shape
-    workspace = Workspace(spark, "verify", reports)
-    pairs, tally = workspace.save_and_count("pairs", inspection.report(row_shape), n_failed=~F.col("success"))
-    source = scan_npy_digests(one_side(pairs.where("success"), "embedding"))
-
     store = ShardStore(spark, aligned)
-    shards = checkpoint(store.headers().where((F.col("status") == "ok") & has_shape("row_shape", row_shape)))
-    stored = scan_npy_digests(shards, keep=["img_shard"]).withColumnRenamed("row_pos", "img_index")
-
-    verdicts = verification.judge_rows(inspection.claims(pairs), source, stored, equal_nan=equal_nan)
-    return _conclude(verification.misplaced_rows(verdicts, shards), workspace, tally["n_failed"])
+    if not storage.exists(store.folder):
+        raise FileNotFoundError(f"no such folder: {store.folder}")
+    delivery = Delivery.at(spark, embeddings, metadata, form)
+    inspection = inspect_pairs(delivery.pairs(), delivery.metadata_bytes, index_width, shard_width=shard_width, form=form)
+    workspace = Workspace(spark, "verify", reports)
+    report = inspection.report(workspace, row_shape)
+    source = scan_npy_digests(one_side(report.pairs.where("success"), "embedding"), n_bytes=report.n_bytes)
+
+    files, found = checkpoint_and_measure(store.inventory(integers=True), n=F.count("*"), n_bytes=total("n_bytes"))
+    stored = scan_npy_digests(files.where("status = 'ok'"), keep=["img_shard"], n_bytes=found["n_bytes"])
+    stored = stored.withColumnRenamed("row_pos", "img_index")
+
+    verdicts = verification.judge_rows(report.describe(inspection.addresses), source, stored, equal_nan=equal_nan)
+    shards = files.select("img_shard", "status").distinct()
+    failures = join_summary(verdicts.dropna(), shards, ["img_shard"], "left", row_id=POSITION, n_rows=found["n"])
+    reason = (
+        F.when(F.col("status").isNull(), "missing_shard")
+        .when(F.col("status") == "duplicate", "duplicate_shard")
+        .when(F.col("status") != "ok", "bad_shard")
+        .otherwise(F.col("reason"))
+    )
+    unchecked = report.pairs.where("NOT success").select("file_id", "reason")
+    errors = failures.select(*POSITION, *SLOT, reason.alias("reason"))
+    return _conclude(errors, workspace, report.n_rows, report.n_failed, unchecked)
 
 
 def verify_alignment(
@@ -86,7 +108,7 @@ def verify_alignment(
     rows = with_slots(metadata, index_width, shard_width=shard_width)
     source, found = (verification.identify(side, by_digest=by_digest) for side in (vectors, stored))
     verdicts = verification.judge_rows(rows, source, found, equal_nan=equal_nan)
-    return _conclude(verification.misplaced_rows(verdicts, stored), workspace)
+    return _conclude(verification.misplaced_rows(verdicts, stored), workspace, metadata.count())
 
 
 def verify_by_sample(
@@ -105,8 +127,9 @@ def verify_by_sample(
     """
     rows = claims_of(metadata, index_width).join(vectors, POSITION, "left_semi")
     drawn = verification.is_sampled(probability, seed)
-    source, found = verification.identify(vectors.where(drawn)), verification.identify(stored)
-    verdicts = verification.judge_rows(rows.where(drawn), source, found)
+    sample, n_sampled = checkpoint_and_count(rows.where(drawn).select(*POSITION, *SLOT))
+    source, found = map(verification.identify, (vectors.where(drawn), sieve(stored, sample, SLOT, n_sampled)))
+    verdicts = verification.judge_rows(sample, source, found)
     verdicts = verdicts.withColumn("is_wrong", F.col("reason").isNotNull())
     verdicts = Workspace(metadata.sparkSession, "sample-check", reports).save("verdicts", verdicts)
 
@@ -135,8 +158,11 @@ def verify_by_fingerprint(
     return verification.compare_fingerprints(workspace.save("source", source), workspace.save("stored", in_store))
 
 
-def _conclude(errors: DataFrame, workspace: Workspace, n_unchecked_pairs: int = 0) -> Verification:
-    errors, tally = workspace.save_and_count("errors", errors, n_errors=F.lit(True))
-    result = Verification(errors, tally["n_errors"], n_unchecked_pairs)
-    workspace.save_summary(passed=result.passed, n_errors=result.n_errors, n_unchecked_pairs=n_unchecked_pairs)
+def _conclude(
+    errors: DataFrame, workspace: Workspace, n_rows: int, n_unchecked: int = 0, unchecked: DataFrame | None = None
+) -> Verification:
+    errors, counts = workspace.save_and_count("errors", errors, n_errors=F.lit(True))
+    counts |= {"n_checked_rows": n_rows, "n_unchecked_pairs": n_unchecked}
+    result = Verification(errors, **counts, unchecked_pairs=unchecked)
+    workspace.save_summary(passed=result.passed, **counts)
     return result

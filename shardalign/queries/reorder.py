@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
+from shardalign.operators.joins import join_summary
 from shardalign.plans import preflight, reorder, samples
 from shardalign.plans.verify import verify_folder
 from shardalign.queries.tables import FILE_INDEX_WIDTH, VECTOR_WIDTH, scratch, unpack
+from shardalign.sources.pairs import DeliveryFormat
 
 _VECTORS = {"index_width": FILE_INDEX_WIDTH, "row_shape": [VECTOR_WIDTH]}
 
@@ -53,10 +55,25 @@ def reorder_fixed_shard_size(spark: SparkSession, sf_dir: str, shard_size: int =
     """Reorder into shards of one length; each slot is ``source``, ``gap`` or ``padding``."""
     run = _reorder(spark, _folders(spark, sf_dir), shard_size=shard_size)
     origin = F.when(F.col("is_padding"), "padding").when(F.col("is_filled"), "gap").otherwise("source")
-    slots = run.store.read_aligned(run.placements.select(*SLOT), shard_size)
+    slots = run.read_back(shard_size)
     return slots.select(*SLOT, origin.alias("origin"), "embedding")
 
 
+def reorder_mixed_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reorder with any row shape, integer vectors, bare numbers and stored positions; every slot as written."""
+    form = DeliveryFormat(bare_numbers=True, integers=True, position_column="__index_level_0__")
+    run = _reorder(spark, _folders(spark, sf_dir), form=form, row_shape=None)
+    shapes = run.manifest.select("img_shard", "row_shape")
+    slots = join_summary(run.read_back(element_type="double"), shapes, ["img_shard"], "inner", row_id=SLOT)
+    return slots.select(*SLOT, "row_shape", "is_filled", "embedding")
+
+
+def verify_damaged_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each source row that the shard files of earlier, faulty runs do not hold at its slot, and why."""
+    aligned = unpack(spark, sf_dir, "aligned_files", "aligned").folder("aligned")
+    return verify_folder(spark, *_folders(spark, sf_dir), aligned, **_VECTORS).errors
+
+
 def reorder_then_verify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reorder, then list the source rows that the written files do not hold at their slot."""
     folders = _folders(spark, sf_dir)
@@ -85,5 +102,4 @@ def _reorder(spark: SparkSession, folders: tuple[str, str], **options: Any) -> r
 
 
 def _as_written(run: reorder.ReorderRun) -> DataFrame:
-    slots = run.store.read_aligned(run.placements.select(*SLOT))
-    return slots.select(*SLOT, run.store.file_name.alias("file_name"), "is_filled", "embedding")
+    return run.read_back().select(*SLOT, run.store.file_name.alias("file_name"), "is_filled", "embedding")

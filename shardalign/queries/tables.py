@@ -4,8 +4,8 @@ There are three unrelated data sets:
 
 - Downloads: ``url_list`` and ``url_csv_files`` are lists of images, and ``web_responses`` is a
   crawl log that stands in for the network.
-- The file set: ``image_tars`` and ``inference_files`` hold whole files, one per row, and
-  ``encoder_weights`` is a small image model. Keys have two index digits.
+- The file set: ``image_tars``, ``inference_files`` and ``aligned_files`` hold whole files, one per
+  row, and ``encoder_weights`` is a small image model. Keys have two index digits.
 - The row set: ``metadata_rows`` and ``embedding_rows`` are a delivery already read into rows,
   ``stored_vectors`` is its output as earlier runs left it, and ``late_embeddings`` is a feed of
   further vectors. Keys have four index digits.
@@ -39,6 +39,7 @@ SCHEMAS = {
     "image_tars": _FILES,
     "encoder_weights": "out_dim bigint, weights array<int>",
     "inference_files": _FILES,
+    "aligned_files": _FILES,
     "metadata_rows": (
         "file_id bigint, row_pos bigint, image_path string, sample_key string, caption string,"
         " url string"
@@ -85,9 +86,9 @@ class Unpacked:
         return F.substr(path, F.lit(len(self.root) + 2))
 
 
-def unpack(spark: SparkSession, sf_dir: str, name: str, *folders: str) -> Unpacked:
-    """Write the files that the table ``name`` holds, or those in ``folders``, to a new folder."""
-    root, files = scratch(spark, name), table(spark, sf_dir, name)
+def unpack(spark: SparkSession, sf_dir: str, name: str, *folders: str, suffix: str = "") -> Unpacked:
+    """Write the files of the table ``name`` that end in ``suffix``, all or those in ``folders``, to a new folder."""
+    root, files = scratch(spark, name), table(spark, sf_dir, name).where(F.col("file_path").endswith(suffix))
     for folder in (root, *(storage.join(root, folder) for folder in folders)):
         storage.make_folder(folder)
     if folders:

@@ -12,20 +12,24 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain, groupby
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardalign.functions.numbers import quotient
+from shardalign.functions.numbers import quotient, total
 from shardalign.runtime import storage
 from shardalign.runtime.tasks import Columns, add_columns, extend_schema, map_partitions, one_row, runs, task_count
-from shardalign.runtime.workspace import checkpoint, checkpoint_and_count, shared_folder
+from shardalign.runtime.workspace import checkpoint, checkpoint_and_count, checkpoint_and_measure, shared_folder
 
 PART_ROWS = 1 << 17
 
+# The key under which the rows of a prelude sort ahead of all files.
+_PRELUDE = -1
+
 Batches = Iterator[pa.RecordBatch]
+Item = TypeVar("Item")
 
 # Writes one file, given its row of the file list and its content; returns its manifest values.
 FileWriter = Callable[[dict[str, Any], Batches], Mapping[str, Any]]
@@ -40,7 +44,9 @@ def write_files(
     key: str,
     order: Sequence[str],
     length: str,
+    n_bytes: int | None = None,
     together: str | None = None,
+    prelude: tuple[DataFrame, Callable[[Batches], None]] | None = None,
 ) -> DataFrame:
     """Call ``write`` for each of ``files`` with the ``rows`` of the same ``key``.
 
@@ -50,10 +56,20 @@ def write_files(
         key: The non-negative number that both frames have for a file.
         order: How rows are sorted. The first column is their position, counted from 0.
         length: The column of ``files`` that all positions of the file lie below.
+        n_bytes: About the size of all files, which sets the number of tasks. Without it, their
+            lengths are added up and there is a task for every ``PART_ROWS``.
         together: A column of both frames. Files with the same non-null, non-negative value in it
             are written one after another by one task.
+        prelude: Further rows with the column ``together``, and a function that gets each group of
+            them in that task, ahead of the group's files. Those may have at most ``PART_ROWS`` rows.
     """
     spark, part_rows = files.sparkSession, PART_ROWS
+    prelude_rows, prepare = prelude or (None, None)
+    if n_bytes is None:
+        files, planned = checkpoint_and_measure(files, n_rows=total(length))
+        n_tasks = max(task_count(spark), planned["n_rows"] // part_rows)
+    else:
+        n_tasks = task_count(spark, n_bytes)
     manifest_schema = extend_schema(files, files.columns, schema).toNullable()
 
     def write_file(pieces: Batches) -> dict[str, Any]:
@@ -65,6 +81,9 @@ def write_files(
 
     def write_or_spool(spool_folder: str, batches: Batches) -> Iterator[Columns]:
         for (number, part), pieces in _groups(batches, key, "_part"):
+            if number == _PRELUDE:
+                prepare(pieces)
+                continue
             first, pieces = peek(pieces)
             file, spool = first["_file"][0].as_py(), storage.join(spool_folder, f"{number}-{part}.arrow")
             if file is not None and file[length] <= part_rows:
@@ -78,14 +97,17 @@ def write_files(
         return (one_row(**write_file(pieces)) for _, pieces in _groups(spooled, key))
 
     outcome_schema = f"number bigint, part bigint, spool string, written {manifest_schema.simpleString()}"
-    ordered = _in_writing_order(files, rows, key, order, together)
+    rows = rows.withColumn("_part", quotient(order[0], part_rows))
+    if prelude_rows is not None:
+        rows = rows.unionByName(prelude_rows.withColumns({key: F.lit(_PRELUDE), "_part": F.lit(0)}), True)
+    ordered = _in_writing_order(files, rows, key, order, together, n_tasks)
     with storage.temporary_folder(shared_folder(spark)) as folder:
         outcomes = map_partitions(ordered, partial(write_or_spool, folder), outcome_schema)
         outcomes, n_spools = checkpoint_and_count(outcomes, "spool")
         manifest = outcomes.where(F.col("spool").isNull()).select("written.*")
         if not n_spools:
             return manifest
-        spools = outcomes.where(F.col("spool").isNotNull()).repartition(task_count(spark), "number")
+        spools = outcomes.where(F.col("spool").isNotNull()).repartitionByRange(n_spools, "number")
         assembled = map_partitions(spools.sortWithinPartitions("number", "part"), assemble, manifest_schema)
         return manifest.union(checkpoint(assembled))
 
@@ -103,14 +125,26 @@ def write_blobs(blobs: DataFrame) -> DataFrame:
     return checkpoint(add_columns(blobs, write, "n_bytes bigint", drop=["content"]))
 
 
-def peek(batches: Batches) -> tuple[pa.RecordBatch, Batches]:
-    """The first of ``batches``, and all of them."""
-    first = next(batches)
-    return first, chain([first], batches)
+def set_aside(files: DataFrame) -> DataFrame:
+    """Rename the file at each ``path`` so that it no longer counts as data, keeping its bytes; returns the paths."""
+
+    def rename(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                storage.set_aside(path)
+            yield {"path": batch["path"]}
+
+    return checkpoint(map_partitions(files.select("path"), rename, "path string"))
+
+
+def peek(items: Iterator[Item]) -> tuple[Item, Iterator[Item]]:
+    """The first of ``items``, and all of them."""
+    first = next(items)
+    return first, chain([first], items)
 
 
 def _in_writing_order(
-    files: DataFrame, rows: DataFrame, key: str, order: Sequence[str], together: str | None
+    files: DataFrame, rows: DataFrame, key: str, order: Sequence[str], together: str | None, n_tasks: int
 ) -> DataFrame:
     shared = [key] if together is None else [key, together]
     group = F.col(key) if together is None else F.coalesce(together, -1 - F.col(key))
@@ -118,8 +152,8 @@ def _in_writing_order(
     # Partitioning by the key itself would let Spark skip the shuffle when both sides are already
     # grouped by it, and adaptive execution may then coalesce the two sides differently.
     return (
-        heads.unionByName(rows.withColumn("_part", quotient(order[0], PART_ROWS)), allowMissingColumns=True)
-        .repartition(task_count(files.sparkSession), F.xxhash64(group, "_part"))
+        heads.unionByName(rows, allowMissingColumns=True)
+        .repartition(n_tasks, F.xxhash64(group, "_part"))
         .sortWithinPartitions(group, key, "_part", F.col("_file").isNull(), *order)
     )
 

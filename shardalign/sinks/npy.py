@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import partial
 from typing import Any
@@ -23,41 +23,42 @@ def write_npy_shards(
     files: DataFrame,
     vectors: DataFrame,
     *,
-    row_shape: Sequence[int] | None = None,
+    homes: DataFrame | None = None,
     patch: bool = False,
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Write ``vectors``, at most one per slot, to ``files``: ``img_shard, path, n_slots, dtype``.
 
-    Slots without a vector hold zeros, which are made by the writer and never shuffled. With
-    ``patch`` they keep what the file held, and the file never shrinks or loses precision.
-    ``row_shape`` restores tensor rows and is required for packed vectors. The manifest adds
-    ``n_rows``, ``n_rounded`` (elements changed by a narrower type) and ``data_sha256``.
+    ``dtype`` may list several types, of which the narrowest one that holds them all is written. A further
+    column ``row_shape`` restores tensor rows and is required for packed vectors. Slots without a vector
+    hold zeros, which are made by the writer and never shuffled. With ``patch`` they keep what the file held,
+    and the file never shrinks or loses precision. The manifest adds ``n_rows``, ``n_rounded`` (elements
+    changed by a narrower type) and ``data_sha256``.
 
-    A shard may have a *home*: an input file, given as ``home_id`` and ``home_path``, that its
-    writer reads whole. Its ``vectors`` then carry ``home_id`` too, and those that lie in the home
-    carry their ``row_pos`` there and a null embedding.
+    A shard may have a *home*: the input file ``home_id``, which its writer holds whole. The writer reads it
+    from ``home_path``, or is sent its rows in ``homes``: ``home_id, row_pos, embedding``. The shard's
+    ``vectors`` then carry ``home_id`` too, and those in the home their ``row_pos`` and a null embedding.
     """
-    has_homes = "home_id" in files.columns
+    has_homes, home = "home_id" in files.columns, _Home()
     return write_files(
         files,
         vectors.select(*SLOT, "embedding", *(["home_id", "row_pos"] if has_homes else [])),
-        partial(_write_shard, home=_Home(), row_shape=row_shape, patch=patch),
+        partial(_write_shard, home=home, patch=patch),
         "n_rows bigint, n_rounded bigint, data_sha256 string",
         key="img_shard",
         order=["img_index"],
         length="n_slots",
+        n_bytes=n_bytes,
         together="home_id" if has_homes else None,
+        prelude=None if homes is None else (homes, home.receive),
     )
 
 
-def _write_shard(
-    file: dict[str, Any],
-    batches: Iterator[pa.RecordBatch],
-    home: _Home,
-    row_shape: Sequence[int] | None,
-    patch: bool,
-) -> dict[str, Any]:
-    path, n_rows, dtype = file["path"], file["n_slots"], file["dtype"]
+def _write_shard(file: dict[str, Any], batches: Iterator[pa.RecordBatch], home: _Home, patch: bool) -> dict[str, Any]:
+    path, n_rows, row_shape = file["path"], file["n_slots"], file.get("row_shape")
+    dtype = np.result_type(*file["dtype"].split())
+    if file.get("home_path") is not None:
+        home.read(file["home_path"])
     with ExitStack() as stack:
         stream = stack.enter_context(storage.publish(path))
         old = None
@@ -65,18 +66,16 @@ def _write_shard(
             old = npy.ArrayReader(stack.enter_context(storage.open_file(path)), path)
             n_rows, row_shape = max(n_rows, old.header.n_rows), old.header.row_shape
             dtype = np.promote_types(dtype, old.dtype)
-        elif row_shape is None:
-            first, batches = peek(batches)
-            row_shape = npy.to_matrix(first["embedding"]).shape[1:]
+        width = None if row_shape is None else math.prod(row_shape)
+        pieces = ((batch["img_index"].to_numpy(), home.vectors_of(batch, width)) for batch in batches)
+        if row_shape is None:
+            (_, first), pieces = peek(pieces)
+            row_shape = first.shape[1:]
 
         shard = _ShardWriter(npy.ArrayWriter(stream, (n_rows, *row_shape), dtype), old)
-        for batch in batches:
-            if file.get("home_path") is None:
-                vectors = npy.to_matrix(batch["embedding"], math.prod(row_shape))
-            else:
-                vectors = home.complete(file["home_path"], batch)
-            shard.place(batch["img_index"].to_numpy(), vectors)
-        return {"n_rows": n_rows, **shard.finish(n_rows)}
+        for indexes, vectors in pieces:
+            shard.place(indexes, vectors)
+        return {"n_rows": n_rows, "dtype": dtype.name, **shard.finish(n_rows)}
 
 
 class _Home:
@@ -84,21 +83,39 @@ class _Home:
 
     def __init__(self) -> None:
         self._path: str | None = None
-        self._rows: np.ndarray | None = None
+        self._rows_at: Callable[[np.ndarray], np.ndarray] | None = None
 
-    def complete(self, path: str, batch: pa.RecordBatch) -> np.ndarray:
-        """The vectors of ``batch``, with the null ones taken from the file at ``path``."""
+    def read(self, path: str) -> None:
+        """Hold the file at ``path``."""
         if path != self._path:
-            self._path, self._rows = path, None
+            self._path, self._rows_at = path, None
             with storage.open_file(path) as file:
                 array = npy.ArrayReader(file, path)
-                self._rows = array.read(0, array.header.n_rows)
-        is_shipped = batch["embedding"].is_valid().to_numpy(zero_copy_only=False)
-        vectors = self._rows[batch["row_pos"].fill_null(0).to_numpy()]
-        if is_shipped.any():
-            shipped = npy.to_matrix(batch["embedding"].drop_null(), vectors.shape[1])
-            vectors = vectors.astype(np.promote_types(vectors.dtype, shipped.dtype), copy=False)
-            vectors[is_shipped] = shipped
+                self._rows_at = partial(array.read(0, array.header.n_rows).take, axis=0)
+
+    def receive(self, batches: Iterator[pa.RecordBatch]) -> None:
+        """Hold the file whose rows come in ``batches``, in any order."""
+        self._rows_at = None
+        rows = pa.concat_batches([batch.select(["row_pos", "embedding"]) for batch in batches])
+        positions = rows["row_pos"].to_numpy()
+        order = np.argsort(positions)
+
+        def rows_at(wanted: np.ndarray) -> np.ndarray:
+            return npy.to_matrix(rows["embedding"].take(order[np.searchsorted(positions, wanted, sorter=order)]))
+
+        self._rows_at = rows_at
+
+    def vectors_of(self, batch: pa.RecordBatch, width: int | None) -> np.ndarray:
+        """The vectors of ``batch``, with those that have a ``row_pos`` taken from the home."""
+        if "row_pos" not in batch.column_names or batch["row_pos"].null_count == batch.num_rows:
+            return npy.to_matrix(batch["embedding"], width)
+        held = self._rows_at(batch["row_pos"].drop_null().to_numpy())
+        if len(held) == batch.num_rows:
+            return held
+        shipped = npy.to_matrix(batch["embedding"].drop_null(), width)
+        is_held = batch["row_pos"].is_valid().to_numpy(zero_copy_only=False)
+        vectors = np.empty((batch.num_rows, held.shape[1]), np.promote_types(held.dtype, shipped.dtype))
+        vectors[is_held], vectors[~is_held] = held, shipped.reshape(len(shipped), held.shape[1])
         return vectors
 
 

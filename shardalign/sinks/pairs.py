@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -15,14 +16,17 @@ from shardalign.errors import OutputExistsError
 from shardalign.formats import npy
 from shardalign.functions.paths import in_folder, numbered_name
 from shardalign.runtime import storage
-from shardalign.runtime.workspace import qualify
 from shardalign.sinks.files import peek, write_files
 from shardalign.sinks.parquet import open_parquet, parquet_schema
+from shardalign.sources.listing import find_file
 
 # A delivery holds img_emb/img_emb_<n>.npy and metadata/metadata_<n>.parquet.
 EMBEDDINGS_FOLDER = "img_emb"
 METADATA_FOLDER = "metadata"
 
+# What writing a pair adds to its row of the manifest.
+WRITTEN_SCHEMA = "embedding_bytes bigint, metadata_bytes bigint, data_sha256 string"
+
 
 def delivery_folders(folder: str) -> tuple[str, str]:
     """The embeddings folder and the metadata folder of the delivery in ``folder``."""
@@ -31,8 +35,7 @@ def delivery_folders(folder: str) -> tuple[str, str]:
 
 def check_no_pairs(spark: SparkSession, folder: str) -> None:
     """Refuse a delivery ``folder`` that holds files, which would mix with those of a new run."""
-    names = (name for side in delivery_folders(qualify(spark, folder)) for name in storage.names_in(side))
-    if any(name.endswith((".npy", ".parquet")) for name in names):
+    if find_file(spark, *delivery_folders(folder), where=F.col("name").rlike(r"\.(npy|parquet)\z")):
         raise OutputExistsError(f"{folder} already holds embedding or metadata files")
 
 
@@ -67,25 +70,26 @@ def write_pairs(
     ``width`` is the vector length; it is needed only if some pair is empty. The manifest adds
     ``embedding_bytes``, ``metadata_bytes`` and the ``data_sha256`` of the vectors.
     """
-    schema = parquet_schema(rows.drop(*POSITION, "embedding"))
-
-    def write(file: dict[str, Any], batches: Iterator[pa.RecordBatch]) -> dict[str, Any]:
-        length = width
-        if length is None:
-            first, batches = peek(batches)
-            length = npy.to_matrix(first["embedding"]).shape[1]
-        with _open_pair(file, schema) as (stream, append_metadata):
-            array = npy.ArrayWriter(stream, (file["n_rows"], length), dtype)
-            for batch in batches:
-                array.append(npy.to_matrix(batch["embedding"]))
-                append_metadata(batch)
-            checksum = array.finish()["data_sha256"]
-        sizes = {f"{side}_bytes": storage.size(file[f"{side}_path"]) for side in ("embedding", "metadata")}
-        return {**sizes, "data_sha256": checksum}
-
-    added = "embedding_bytes bigint, metadata_bytes bigint, data_sha256 string"
+    write = partial(write_pair, schema=parquet_schema(rows.drop(*POSITION, "embedding")), dtype=dtype, width=width)
     order = ["row_pos", *tie_breakers]
-    return write_files(files, rows, write, added, key="file_id", order=order, length="n_positions")
+    return write_files(files, rows, write, WRITTEN_SCHEMA, key="file_id", order=order, length="n_positions")
+
+
+def write_pair(
+    file: dict[str, Any], batches: Iterator[pa.RecordBatch], *, schema: pa.Schema, dtype: str, width: int | None
+) -> dict[str, Any]:
+    """Within a task, write the ``n_rows`` of one pair: the ``embedding`` and the metadata ``schema`` of ``batches``."""
+    if width is None:
+        first, batches = peek(batches)
+        width = npy.to_matrix(first["embedding"]).shape[1]
+    with _open_pair(file, schema) as (stream, append_metadata):
+        array = npy.ArrayWriter(stream, (file["n_rows"], width), npy.float_type(dtype))
+        for batch in batches:
+            array.append(npy.to_matrix(batch["embedding"]))
+            append_metadata(batch)
+        checksum = array.finish()["data_sha256"]
+    sizes = {f"{side}_bytes": storage.size(file[f"{side}_path"]) for side in ("embedding", "metadata")}
+    return {**sizes, "data_sha256": checksum}
 
 
 @contextmanager
@@ -108,4 +112,4 @@ def _stored_rows(path: str) -> int | None:
         return None
     with storage.open_file(path) as file:
         header = npy.read_header(file)
-    return header.n_rows if header is not None and header.status == "ok" else None
+    return header.n_rows if header is not None and header.status() == "ok" else None

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from shardalign.runtime import storage
 from shardalign.runtime.tasks import BATCH_BYTES, Columns, one_row
 from shardalign.runtime.workspace import Workspace
-from shardalign.sources.listing import list_files, numbered_files
-from shardalign.sources.parts import FileRow, FolderScan, read_files, share, split_files
+from shardalign.sources.listing import list_and_weigh, numbered_files
+from shardalign.sources.parts import FileRow, FolderScan, bytes_of, read_files, share, split_files
 
 # The columns that may hold a file's keys, in order of preference.
 FILE_KEY_COLUMNS = ("image_path", "key")
@@ -36,25 +36,28 @@ def read_metadata_folder(
     folder: str,
     schema: str = "caption string, url string",
     *,
+    bare_numbers: bool = False,
     reports: str | None = None,
 ) -> FolderScan:
     """Every ``*_N.parquet`` as ``path, file_id, key_column, row_pos, sample_key`` and ``schema``.
 
-    Files are reported as ``unreadable``, which give no rows, or as having ``no_key_column``.
+    With ``bare_numbers``, ``N.parquet`` counts too. Files are reported as ``unreadable``, which give no
+    rows, or as having ``no_key_column``.
     """
-    files = numbered_files(list_files(spark, folder), ".parquet")
+    files, n_bytes = list_and_weigh(spark, folder, suffix=".parquet")
+    files = numbered_files(files, ".parquet", bare=bare_numbers)
     problem = F.when(~F.col("is_readable"), "unreadable").when(F.col("key_column").isNull(), "no_key_column")
-    files = inspect_metadata(files).withColumn("problem", problem)
+    files = inspect_metadata(files, n_bytes).withColumn("problem", problem)
     files = Workspace(spark, "read-metadata", reports).save("files", files)
     keep = ["path", "file_id", "key_column"]
     return FolderScan(
-        rows=scan_metadata(files.where("is_readable"), schema, keep=keep),
+        rows=scan_metadata(files.where("is_readable"), schema, keep=keep, n_bytes=n_bytes),
         problems=files.where(F.col("problem").isNotNull()).select("path", "problem"),
     )
 
 
-def inspect_metadata(files: DataFrame) -> DataFrame:
-    """Decode all of each file and add ``is_readable`` and ``key_column``."""
+def inspect_metadata(files: DataFrame, n_bytes: int) -> DataFrame:
+    """Decode all ``n_bytes`` of the files and add ``is_readable`` and ``key_column``."""
 
     def inspect(part: FileRow) -> Iterator[Columns]:
         check = MetadataCheck(part["path"], part)
@@ -62,13 +65,15 @@ def inspect_metadata(files: DataFrame) -> DataFrame:
         yield one_row(is_readable=check.is_readable, key_column=check.key_column)
 
     schema = "is_readable boolean, key_column string"
-    parts = read_files(split_files(files), inspect, schema, keep=files.columns)
+    parts = read_files(split_files(files), inspect, schema, keep=files.columns, n_bytes=n_bytes)
     return parts.groupBy(*files.columns).agg(
         F.bool_and("is_readable").alias("is_readable"), F.max("key_column").alias("key_column")
     )
 
 
-def scan_metadata(files: DataFrame, schema: str = "", *, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+def scan_metadata(
+    files: DataFrame, schema: str = "", *, keep: Sequence[str] = ("file_id",), n_bytes: int | None = None
+) -> DataFrame:
     """``row_pos``, ``sample_key`` and the columns that ``schema`` declares, of readable ``files``.
 
     Only those columns are decoded. One that a file lacks, or holds as another type, is null.
@@ -89,7 +94,8 @@ def scan_metadata(files: DataFrame, schema: str = "", *, keep: Sequence[str] = (
                     **{name: batch[stored] for name, stored in stored_as.items() if stored},
                 }
 
-    return read_files(split_files(files), read, f"row_pos bigint, {schema}", keep=keep)
+    n_bytes = bytes_of(files) if n_bytes is None else n_bytes
+    return read_files(split_files(files), read, f"row_pos bigint, {schema}", keep=keep, n_bytes=n_bytes)
 
 
 class MetadataCheck:
@@ -102,15 +108,21 @@ class MetadataCheck:
         self._path = path
         self._part = part
 
-    def keys(self) -> Iterator[Columns]:
-        """``row_pos`` and ``sample_key`` of the part's rows, up to any damage."""
+    def keys(self, position_column: str | None = None) -> Iterator[Columns]:
+        """``row_pos`` and ``sample_key`` of the part's rows, up to any damage.
+
+        If the file has the integer ``position_column``, that gives ``row_pos``, with -1 for null.
+        """
         with storage.open_file(self._path) as source:
             try:
                 file = pq.ParquetFile(_StrictSource(source), buffer_size=BATCH_BYTES)
-                self.key_column = _key_column(_column_types(file))
+                types = _column_types(file)
+                self.key_column = _key_column(types)
                 for positions, batch in _decode(file, self._part):
                     batch.validate(full=True)
                     self.n_rows += batch.num_rows
+                    if pa.types.is_integer(types.get(position_column, pa.null())):
+                        positions = batch[position_column].cast(pa.int64(), safe=False).fill_null(-1).to_numpy()
                     if self.key_column is not None:
                         yield {"row_pos": positions, "sample_key": batch[self.key_column]}
             except (OSError, ValueError, KeyError, NotImplementedError):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,12 @@ from shardalign.formats import npy
 from shardalign.runtime import storage
 from shardalign.runtime.tasks import BATCH_BYTES, Columns, add_columns, of_unknown_size, one_row, runs
 from shardalign.runtime.workspace import Workspace
-from shardalign.sources.listing import list_files, numbered_files
-from shardalign.sources.parts import FileRow, FolderScan, read_files, share, split_files
+from shardalign.sources.listing import list_and_weigh, numbered_files
+from shardalign.sources.parts import FileRow, FolderScan, bytes_of, read_files, share, split_files
 
 _ELEMENT_TYPES = {"float": np.float32, "double": np.float64}
 
-_HEADER_SCHEMA = (
-    "dtype string, item_size int, fortran_order boolean, n_rows bigint, row_shape array<bigint>,"
-    " status string"
-)
+_HEADER_SCHEMA = "dtype string, fortran_order boolean, n_rows bigint, row_shape array<bigint>, status string"
 
 
 def read_npy_folders(
@@ -31,51 +29,60 @@ def read_npy_folders(
 
     Unreadable files give no rows and are reported with their header status.
     """
-    files = numbered_files(list_files(spark, *folders), ".npy")
-    headers = Workspace(spark, "read-npy", reports).save("files", read_headers(files))
+    files, n_bytes = list_and_weigh(spark, *folders, suffix=".npy")
+    headers = Workspace(spark, "read-npy", reports).save("files", read_headers(numbered_files(files, ".npy")))
     readable = F.col("status") == "ok"
     keep = ["path", "file_id", "row_shape"]
     return FolderScan(
-        rows=scan_npy(headers.where(readable), keep=keep, element_type=element_type),
+        rows=scan_npy(headers.where(readable), keep=keep, element_type=element_type, n_bytes=n_bytes),
         problems=headers.where(~readable).select("path", F.col("status").alias("problem")),
     )
 
 
-def read_headers(files: DataFrame) -> DataFrame:
+def read_headers(files: DataFrame, *, integers: bool = False) -> DataFrame:
     """Add what each file declares and whether it is readable, without touching its data.
 
-    ``status`` is ``ok``, ``bad_header``, ``unsupported_type`` or ``truncated``.
+    ``status`` is ``ok``, ``bad_header``, ``truncated`` or ``unsupported_type``, which covers ``integers``
+    unless they are allowed.
     """
-    return read_files(files, _describe, _HEADER_SCHEMA, keep=files.columns)
+    return read_files(files, partial(_describe, integers), _HEADER_SCHEMA, keep=files.columns, n_bytes=0)
 
 
-def scan_npy(files: DataFrame, *, keep: Sequence[str] = ("file_id",), element_type: str = "float") -> DataFrame:
+def scan_npy(
+    files: DataFrame, *, keep: Sequence[str] = ("file_id",), element_type: str = "float", n_bytes: int | None = None
+) -> DataFrame:
     """All rows of readable ``files`` as ``row_pos`` and a flat ``embedding``.
 
-    ``element_type`` is ``float`` or ``double``. Large files are read by several tasks.
+    ``element_type`` is ``float`` or ``double``. Large files are read by several tasks, whose number
+    follows the files' total ``n_bytes``; passing that saves a job.
     """
-    dtype = _ELEMENT_TYPES[element_type]
-    schema = f"embedding array<{element_type}>"
-    return _scan(files, lambda rows: {"embedding": npy.to_lists(rows, dtype)}, schema, keep)
+    dtype, schema = _ELEMENT_TYPES[element_type], f"embedding array<{element_type}>"
+    return _scan(files, lambda rows, _: {"embedding": npy.to_lists(rows, dtype)}, schema, keep, n_bytes)
 
 
-def scan_npy_digests(files: DataFrame, *, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """Like :func:`scan_npy`, but only each row's digest, as ``content``, and ``has_nan`` leave the task."""
+def scan_npy_digests(files: DataFrame, *, keep: Sequence[str] = ("file_id",), n_bytes: int | None = None) -> DataFrame:
+    """Like :func:`scan_npy`, but only a digest of each row's shape and values, ``content``, and ``has_nan``."""
 
-    def identify(rows: np.ndarray) -> Columns:
-        return dict(zip(["content", "has_nan"], npy.row_digests(rows)))
+    def identify(rows: np.ndarray, header: npy.Header) -> Columns:
+        return dict(zip(["content", "has_nan"], npy.row_digests(rows, header.row_shape)))
 
-    return _scan(files, identify, "content binary, has_nan boolean", keep)
+    return _scan(files, identify, "content binary, has_nan boolean", keep, n_bytes)
 
 
-def read_rows(requests: DataFrame, path: str, position: str, *, packed: bool = False) -> DataFrame:
+def scan_zero_rows(files: DataFrame, *, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The ``row_pos`` of each row of readable ``files`` that holds nothing but 0 and -0."""
+    rows = _scan(files, lambda rows, _: {"is_zero": ~rows.any(axis=1)}, "is_zero boolean", keep, None)
+    return rows.where("is_zero").drop("is_zero")
+
+
+def read_rows(requests: DataFrame, path: str, position: str, *, element_type: str | None = "float") -> DataFrame:
     """Replace the column ``path`` of ``requests`` by the ``embedding`` at ``position`` in that file.
 
     This is a join by position that shuffles no vector. It keeps the partitions of ``requests``,
-    which should hold neighbouring rows together. A null path gives a null embedding. With
-    ``packed`` the embedding is the row's bytes in its own float width, for passing to a sink.
+    which should hold neighbouring rows together. A null path gives a null embedding. Without
+    an ``element_type`` the embedding is packed in the row's own type, for passing to a sink.
     """
-    to_column = npy.to_packed if packed else npy.to_lists
+    to_column = partial(npy.to_lists, dtype=_ELEMENT_TYPES[element_type]) if element_type else npy.to_packed
 
     def gather(batch: pa.RecordBatch) -> Iterator[Columns]:
         for run in runs(batch[path]):
@@ -86,21 +93,28 @@ def read_rows(requests: DataFrame, path: str, position: str, *, packed: bool = F
             for rows in _rows_at(source, positions.to_numpy()):
                 yield {"embedding": to_column(rows)}
 
-    schema = "embedding binary" if packed else "embedding array<float>"
+    schema = f"embedding array<{element_type}>" if element_type else "embedding binary"
     in_file_order = requests.sortWithinPartitions(F.hash(path), path, position)
     return add_columns(of_unknown_size(in_file_order), gather, schema, drop=[path])
 
 
-def _scan(files: DataFrame, convert: Callable[[np.ndarray], Columns], schema: str, keep: Sequence[str]) -> DataFrame:
+def _scan(
+    files: DataFrame,
+    convert: Callable[[np.ndarray, npy.Header], Columns],
+    schema: str,
+    keep: Sequence[str],
+    n_bytes: int | None,
+) -> DataFrame:
     def read(part: FileRow) -> Iterator[Columns]:
         with storage.open_file(part["path"]) as file:
             array = npy.ArrayReader(file, part["path"])
             rows, step = share(part, array.header.n_rows), array.rows_in(BATCH_BYTES)
             for start in rows[::step]:
                 stop = min(start + step, rows.stop)
-                yield {"row_pos": np.arange(start, stop), **convert(array.read(start, stop))}
+                yield {"row_pos": np.arange(start, stop), **convert(array.read(start, stop), array.header)}
 
-    return read_files(split_files(files), read, f"row_pos bigint, {schema}", keep=keep)
+    n_bytes = bytes_of(files) if n_bytes is None else n_bytes
+    return read_files(split_files(files), read, f"row_pos bigint, {schema}", keep=keep, n_bytes=n_bytes)
 
 
 def _rows_at(path: str, positions: np.ndarray) -> Iterator[np.ndarray]:
@@ -112,18 +126,16 @@ def _rows_at(path: str, positions: np.ndarray) -> Iterator[np.ndarray]:
             yield array.read(int(wanted[0]), int(wanted[-1]) + 1)[wanted - wanted[0]]
 
 
-def _describe(file: FileRow) -> Iterator[Columns]:
+def _describe(integers: bool, file: FileRow) -> Iterator[Columns]:
     with storage.open_file(file["path"]) as opened:
         header = npy.read_header(opened)
     if header is None:
-        unknown = dict.fromkeys(["dtype", "item_size", "fortran_order", "n_rows", "row_shape"])
-        yield one_row(**unknown, status="bad_header")
+        yield one_row(status="bad_header")
     else:
         yield one_row(
             dtype=header.descr,
-            item_size=None if header.dtype is None else header.dtype.itemsize,
             fortran_order=header.fortran_order,
             n_rows=header.n_rows,
             row_shape=header.row_shape,
-            status=header.status,
+            status=header.status(integers),
         )

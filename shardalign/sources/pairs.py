@@ -1,115 +1,165 @@
 """A delivery on disk: numbered pairs of an embedding file and a metadata file.
 
-Physical row r of embedding file N belongs to physical row r of metadata file N.
+Row r of embedding file N belongs to physical row r of metadata file N, unless that stores positions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
 from shardalign.formats import npy
 from shardalign.functions.keys import INDEX_WIDTH, SHARD_WIDTH
+from shardalign.functions.numbers import total
 from shardalign.functions.vectors import has_shape
 from shardalign.operators.addresses import with_slots
 from shardalign.operators.files import one_side, pair_files
 from shardalign.operators.joins import join_summary
 from shardalign.runtime import storage
-from shardalign.runtime.tasks import Columns, one_row, row_count
-from shardalign.runtime.workspace import checkpoint
-from shardalign.sources.listing import files_in, list_files, numbered_files
+from shardalign.runtime.tasks import Columns, one_row
+from shardalign.runtime.workspace import Workspace, checkpoint
+from shardalign.sources.listing import files_in, list_and_weigh, numbered_files
 from shardalign.sources.metadata import MetadataCheck, scan_metadata
 from shardalign.sources.npy import read_rows
-from shardalign.sources.parts import FileRow, read_files, split_files
+from shardalign.sources.parts import FileRow, bytes_of, read_files, split_files
 
 FILES_SCHEMA = "embedding_path string, embedding_bytes bigint, metadata_path string, metadata_bytes bigint"
 
 REPORT_SCHEMA = (
-    "file_id bigint, success boolean, reason string, n_rows bigint, n_shards bigint, item_size int,"
-    f" {FILES_SCHEMA}"
+    "file_id bigint, success boolean, reason string, n_rows bigint, n_shards bigint, dtype string,"
+    f" row_shape array<bigint>, {FILES_SCHEMA}"
 )
 
 _FINDINGS_SCHEMA = (
-    f"status string, {FILES_SCHEMA}, n_vectors bigint, row_shape array<bigint>, item_size int,"
-    " is_readable boolean, key_column string, n_keys bigint"
+    f"status string, {FILES_SCHEMA}, n_vectors bigint, row_shape array<bigint>, dtype string,"
+    " is_readable boolean, key_column string, n_keys bigint, has_bad_position boolean"
 )
 
 
-def list_sides(spark: SparkSession, embeddings: str, metadata: str) -> tuple[DataFrame, DataFrame]:
-    """The numbered files of an embeddings folder and of a metadata folder."""
-    files = list_files(spark, embeddings, metadata)
-    return (
-        numbered_files(files_in(files, embeddings), ".npy"),
-        numbered_files(files_in(files, metadata), ".parquet"),
-    )
+@dataclass(frozen=True)
+class DeliveryFormat:
+    """What a delivery may hold beyond floats in files named ``*_N``, in the order of their metadata.
+
+    With ``bare_numbers`` a file may be named just ``N``, and with ``integers`` its vectors may be quantised.
+    Where a metadata file has the integer ``position_column``, that names the array row of each of its rows.
+    """
+
+    bare_numbers: bool = False
+    integers: bool = False
+    position_column: str | None = None
+
+
+PLAIN = DeliveryFormat()
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The numbered files of both sides, and the ``metadata_bytes`` that inspecting them has to read."""
+
+    embeddings: DataFrame
+    metadata: DataFrame
+    metadata_bytes: int
+
+    @classmethod
+    def at(cls, spark: SparkSession, embeddings: str, metadata: str, form: DeliveryFormat = PLAIN) -> Delivery:
+        """List an embeddings folder and a metadata folder."""
+        files, n_bytes = list_and_weigh(spark, embeddings, metadata, suffix=".parquet")
+        return cls(
+            numbered_files(files_in(files, embeddings), ".npy", bare=form.bare_numbers),
+            numbered_files(files_in(files, metadata), ".parquet", bare=form.bare_numbers),
+            n_bytes,
+        )
+
+    def pairs(self) -> DataFrame:
+        """One row per number found on either side, with its files and pairing ``status``."""
+        return pair_files(self.embeddings, self.metadata)
 
 
-def list_pairs(spark: SparkSession, embeddings: str, metadata: str) -> DataFrame:
-    """One row per number found in either folder, with its files and pairing ``status``."""
-    return pair_files(*list_sides(spark, embeddings, metadata))
+@dataclass(frozen=True)
+class PairReport:
+    """The saved ``pairs`` of :data:`REPORT_SCHEMA`, with the rows and embedding bytes of those that succeeded."""
+
+    pairs: DataFrame
+    n_succeeded: int
+    n_failed: int
+    n_rows: int
+    n_bytes: int
+
+    def describe(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+        """The ``rows`` whose ``file_id`` succeeded, with the given ``columns`` of its pair."""
+        files = self.pairs.where("success").select("file_id", *columns)
+        return join_summary(rows, files, ["file_id"], "inner", row_id=POSITION, n_rows=self.n_succeeded)
 
 
 @dataclass(frozen=True)
 class Inspection:
     """What one pass over the headers and the metadata of a delivery found.
 
-    ``pairs`` has a row per number. For a readable array it has ``n_vectors``, ``row_shape`` and
-    ``item_size``; for the metadata ``is_readable``, ``key_column``, ``n_keys``, ``n_shards`` and
-    ``has_bad_key``. ``addresses`` has position and slot of every row that was decoded.
+    ``pairs`` has a row per number. For a readable array it has ``n_vectors``, ``row_shape`` and ``dtype``;
+    for the metadata ``is_readable``, ``key_column``, ``n_keys``, ``n_shards``, ``has_bad_key`` and
+    ``has_bad_position``. ``addresses`` has position and slot of every row that was decoded.
     """
 
     pairs: DataFrame
     addresses: DataFrame
 
-    def common_row_shape(self) -> tuple[int, ...]:
-        """The row shape that most vectors have; empty if none is readable."""
-        shapes = self.pairs.groupBy("row_shape").agg(F.sum("n_vectors").alias("n_vectors")).dropna()
-        commonest = shapes.orderBy(F.desc("n_vectors"), "row_shape").first()
-        return () if commonest is None else tuple(commonest.row_shape)
-
-    def report(self, row_shape: Sequence[int]) -> DataFrame:
-        """Rows of :data:`REPORT_SCHEMA`: whether each number is usable, or the ``reason`` why not.
+    def report(self, workspace: Workspace, row_shape: Sequence[int] | None) -> PairReport:
+        """Save whether each number is usable, or the ``reason`` why not, as the table ``pairs``.
 
-        After the pairing statuses, the reasons are ``bad_embeddings``, ``bad_metadata``,
-        ``count_mismatch`` and ``bad_key``. ``n_rows`` and ``n_shards`` are 0 for a failed pair.
+        Its subfolder ``success=false`` lists the failed ones. After the pairing statuses, the reasons are
+        ``bad_embeddings`` (unreadable, or not of the ``row_shape`` if one is given), ``bad_metadata``,
+        ``count_mismatch``, ``bad_key`` and ``bad_position``. ``n_rows`` and ``n_shards`` are 0 for a failed pair.
         """
+        fits = F.col("row_shape").isNotNull() if row_shape is None else has_shape("row_shape", row_shape)
         reason = (
             F.when(F.col("status") != "paired", F.col("status"))
-            .when(~has_shape("row_shape", row_shape), "bad_embeddings")
+            .when(~fits, "bad_embeddings")
             .when(~F.col("is_readable") | F.col("key_column").isNull(), "bad_metadata")
             .when(F.col("n_vectors") != F.col("n_keys"), "count_mismatch")
             .when(F.col("has_bad_key"), "bad_key")
+            .when(F.col("has_bad_position"), "bad_position")
             .otherwise("ok")
         )
         success = F.col("reason") == "ok"
-        return self.pairs.withColumn("reason", reason).select(
+        verdicts = self.pairs.withColumn("reason", reason).select(
             "file_id",
             success.alias("success"),
             "reason",
             F.when(success, F.col("n_keys")).otherwise(0).alias("n_rows"),
             F.when(success, F.col("n_shards")).otherwise(0).alias("n_shards"),
-            "item_size",
+            "dtype",
+            "row_shape",
             *(f"{side}_{part}" for side in ("embedding", "metadata") for part in ("path", "bytes")),
         )
-
-    def claims(self, report: DataFrame) -> DataFrame:
-        """The addresses of the pairs that ``report`` found usable."""
-        failed = report.where(~F.col("success")).select("file_id")
-        return join_summary(self.addresses, failed, ["file_id"], "left_anti", row_id=POSITION)
+        saved, totals = workspace.save_and_measure(
+            "pairs",
+            verdicts,
+            split_by="success",
+            n_succeeded=F.count_if(success),
+            n_failed=F.count_if(~success),
+            n_rows=total("n_rows"),
+            n_bytes=total(F.when(success, F.col("embedding_bytes"))),
+        )
+        return PairReport(saved, **totals)
 
 
 def inspect_pairs(
-    pairs: DataFrame, index_width: int | None = INDEX_WIDTH, *, shard_width: int = SHARD_WIDTH
+    pairs: DataFrame,
+    metadata_bytes: int,
+    index_width: int | None = INDEX_WIDTH,
+    *,
+    shard_width: int = SHARD_WIDTH,
+    form: DeliveryFormat = PLAIN,
 ) -> Inspection:
     """Open both files of each complete pair, decoding all of its metadata and none of its vectors."""
     parts = split_files(pairs, F.when(F.col("status") == "paired", F.col("metadata_bytes")).otherwise(0))
     schema = f"row_pos bigint, sample_key string, findings struct<{_FINDINGS_SCHEMA}>"
-    rows = read_files(parts, _inspect_part, schema, keep=["file_id"])
+    rows = read_files(parts, partial(_inspect_part, form), schema, keep=["file_id"], n_bytes=metadata_bytes)
     rows = checkpoint(with_slots(rows, index_width, shard_width=shard_width).drop("sample_key"))
 
     addresses = rows.where(F.col("findings").isNull()).select(*POSITION, *SLOT)
@@ -131,21 +181,24 @@ def scan_pairs(pairs: DataFrame, schema: str = "") -> DataFrame:
     The task that reads a run of metadata also reads the same run of vectors, so the two sides
     meet without a shuffle.
     """
+    n_bytes = bytes_of(pairs.select((F.col("embedding_bytes") + F.col("metadata_bytes")).alias("n_bytes")))
     files = one_side(pairs, "metadata", "embedding_path")
-    rows = scan_metadata(files, schema, keep=["file_id", "embedding_path"])
+    rows = scan_metadata(files, schema, keep=["file_id", "embedding_path"], n_bytes=n_bytes)
     return read_rows(rows, "embedding_path", "row_pos")
 
 
-def _inspect_part(part: FileRow) -> Iterator[Columns]:
+def _inspect_part(form: DeliveryFormat, part: FileRow) -> Iterator[Columns]:
     """The keys of one part of a pair's metadata, and then one row of findings."""
     findings = dict(part)
     if part["status"] == "paired":
         with storage.open_file(part["embedding_path"]) as file:
             header = npy.read_header(file)
-        if header is not None and header.status == "ok":
-            findings.update(n_vectors=header.n_rows, row_shape=header.row_shape, item_size=header.dtype.itemsize)
+        if header is not None and header.status(form.integers) == "ok":
+            findings.update(n_vectors=header.n_rows, row_shape=header.row_shape, dtype=header.dtype.name)
         metadata = MetadataCheck(part["metadata_path"], part)
-        for keys in metadata.keys():
-            yield {**keys, "findings": pa.nulls(row_count(keys))}
+        for keys in metadata.keys(form.position_column):
+            if ((keys["row_pos"] < 0) | (keys["row_pos"] >= findings.get("n_vectors", 0))).any():
+                findings["has_bad_position"] = True
+            yield keys
         findings.update(is_readable=metadata.is_readable, key_column=metadata.key_column, n_keys=metadata.n_rows)
-    yield one_row(row_pos=None, sample_key=None, findings=findings)
+    yield one_row(findings=findings)

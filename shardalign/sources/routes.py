@@ -1,8 +1,6 @@
 """Getting placed vectors from their embedding files to the writers of their shards.
 
-A shard's *home* is the file that fills most of it, if that is at least half of its slots and the
-file is small enough to hold in memory. The writer reads the home itself, and so writes at most
-twice as many rows as that file has. Only the vectors from other files are shuffled.
+The writer of a shard reads the shard's home file itself. Only the vectors from other files are shuffled.
 """
 
 from __future__ import annotations
@@ -13,45 +11,90 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
-from shardalign.operators.joins import join_summary
-from shardalign.operators.placement import in_blocks, shard_layout
-from shardalign.runtime.workspace import checkpoint
+from shardalign.operators.placement import MAX_HOME_BYTES, choose_homes, in_blocks
+from shardalign.runtime.workspace import checkpoint_and_measure
 from shardalign.sources.npy import read_rows
-
-MAX_HOME_BYTES = 512 << 20
+from shardalign.sources.pairs import PairReport
 
 
 @dataclass(frozen=True)
 class Routes:
-    """``placements`` with the ``home_id`` of their shard, and the ``paths`` of embedding files."""
+    """The winner of each slot, of which one per shard also describes that ``shard``.
+
+    ``n_conflicts`` counts the shards whose claims differ in row shape, ``n_contested`` the slots with several
+    claims, and ``n_bytes`` is the size of the embedding files.
+    """
+
+    slots: DataFrame
+    n_bytes: int
+    n_conflicts: int
+    n_contested: int
+    n_away: int
 
-    placements: DataFrame
-    paths: DataFrame
+    def placements(self) -> DataFrame:
+        """Slot, position and ``n_claims`` of every vector that is written."""
+        return self.slots.where("NOT has_conflict").select(*SLOT, *POSITION, "n_claims")
+
+    def conflicts(self) -> DataFrame:
+        """Each ``img_shard`` that cannot be written, with two of its shapes."""
+        shards = self.slots.where("has_conflict AND shard IS NOT NULL")
+        return shards.select("img_shard", "shard.row_shape", "shard.other_shape")
 
     def layout(self) -> DataFrame:
-        """Per shard its length, its home and the widest ``dtype`` among its vectors."""
-        dtype = F.concat(F.lit("float"), 8 * F.max("item_size")).alias("dtype")
-        shards = shard_layout(self.placements, dtype, F.max("home_id").alias("home_id"))
-        homes = self.paths.toDF("home_id", "home_path")
-        return join_summary(shards, homes, ["home_id"], "left", row_id=["img_shard"])
+        """Per written shard its length, row shape, home, and the element types of its vectors."""
+        home_path = F.when(F.col("home_id").isNotNull(), F.col("embedding_path")).alias("home_path")
+        shards = self.slots.where("NOT has_conflict AND shard IS NOT NULL")
+        return shards.select("img_shard", "shard.*", "home_id", home_path).drop("other_shape")
 
     def vectors(self) -> DataFrame:
         """Each slot with its ``row_pos`` in the home, or else with its packed ``embedding``."""
-        rows = self.placements.select(*SLOT, *POSITION, "home_id")
-        at_home = F.col("file_id").eqNullSafe(F.col("home_id"))
-        away = join_summary(rows.where(~at_home), self.paths, ["file_id"], "inner", row_id=POSITION)
-        shipped = read_rows(in_blocks(away, *POSITION), "embedding_path", "row_pos", packed=True)
-        return rows.where(at_home).unionByName(shipped.drop(*POSITION), allowMissingColumns=True)
-
+        rows = self.slots.where("NOT has_conflict").select(*SLOT, *POSITION, "home_id", "embedding_path")
+        at_home = rows.where("file_id <=> home_id").withColumn("embedding", F.lit(None).cast("binary"))
+        if not self.n_away:
+            return at_home
+        away = in_blocks(rows.where("NOT file_id <=> home_id"), *POSITION, self.n_bytes)
+        shipped = read_rows(away, "embedding_path", "row_pos", element_type=None)
+        return at_home.unionByName(shipped.drop(*POSITION), allowMissingColumns=True)
 
-def plan_routes(placements: DataFrame, report: DataFrame, max_home_bytes: int = MAX_HOME_BYTES) -> Routes:
-    """Choose the home of each shard among the files of ``report`` with at most ``max_home_bytes``."""
-    files = report.select("file_id", "item_size", (F.col("embedding_bytes") <= max_home_bytes).alias("is_small"))
-    located = join_summary(placements, files, ["file_id"], "inner", row_id=POSITION).repartition("img_shard")
 
+def plan_routes(claims: DataFrame, report: PairReport, max_home_bytes: int = MAX_HOME_BYTES) -> Routes:
+    """Settle winners, shapes and homes for those ``claims`` whose pair succeeded, in two narrow shuffles."""
+    is_small = (F.col("embedding_bytes") <= max_home_bytes).alias("is_small")
+    winners = (
+        report.describe(claims.select(*POSITION, *SLOT), "dtype", "row_shape", is_small)
+        .groupBy(*SLOT)
+        .agg(
+            F.min(F.struct(*POSITION, "dtype", "is_small")).alias("winner"),
+            F.count("*").alias("n_claims"),
+            F.min("row_shape").alias("row_shape"),
+            F.max("row_shape").alias("other_shape"),
+        )
+        .select(*SLOT, "winner.*", "n_claims", "row_shape", "other_shape")
+    )
+    is_away = ~F.col("file_id").eqNullSafe(F.col("home_id"))
     in_shard = Window.partitionBy("img_shard")
-    share = F.when(F.col("is_small"), F.count("*").over(Window.partitionBy("img_shard", "file_id")))
-    best = F.max(F.struct("share", "file_id")).over(in_shard)
-    home_id = F.when(2 * best["share"] > F.max("img_index").over(in_shard), best["file_id"])
-    routed = located.withColumn("share", share).select(*placements.columns, "item_size", home_id.alias("home_id"))
-    return Routes(checkpoint(routed), report.select("file_id", "embedding_path"))
+    shard = F.struct(
+        "n_slots",
+        F.count("*").over(in_shard).alias("n_claimed"),
+        F.array_join(F.collect_set("dtype").over(in_shard), " ").alias("dtype"),
+        F.min("row_shape").over(in_shard).alias("row_shape"),
+        F.max("other_shape").over(in_shard).alias("other_shape"),
+    )
+    is_first = F.row_number().over(in_shard.orderBy(is_away, "img_index")) == 1
+    routed = choose_homes(winners, F.col("is_small")).withColumns({"shard": shard, "is_first": is_first})
+    slots = report.describe(routed, "embedding_path").select(
+        *SLOT,
+        *POSITION,
+        "n_claims",
+        "home_id",
+        (F.col("shard.row_shape") != F.col("shard.other_shape")).alias("has_conflict"),
+        F.when(F.col("is_first"), F.col("shard")).alias("shard"),
+        F.when(F.col("is_first") | is_away, F.col("embedding_path")).alias("embedding_path"),
+    )
+    slots, counts = checkpoint_and_measure(
+        slots,
+        n_conflicts=F.count_if(F.col("has_conflict") & F.col("shard").isNotNull()),
+        n_contested=F.count_if(F.col("n_claims") > 1),
+        n_away=F.count_if(is_away),
+    )
+    return Routes(slots, report.n_bytes, **counts)

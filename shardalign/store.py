@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardalign.columns import SLOT
 from shardalign.errors import OutputExistsError
 from shardalign.formats.npy import float_type
-from shardalign.functions.paths import OUTPUT_SHARD_WIDTH, SHARD_PREFIX, in_folder, shard_file_name
+from shardalign.functions.paths import OUTPUT_SHARD_WIDTH, SHARD_PREFIX, file_number, in_folder, shard_file_name
 from shardalign.operators.placement import fill_gaps, in_blocks, shard_layout
-from shardalign.runtime import storage
 from shardalign.runtime.tasks import task_count
-from shardalign.runtime.workspace import qualify
+from shardalign.runtime.workspace import checkpoint, qualify
 from shardalign.sinks.npy import write_npy_shards
-from shardalign.sources.listing import list_files, numbered_files
+from shardalign.sources.listing import find_file, list_and_weigh, list_files, numbered_files
 from shardalign.sources.npy import read_headers, read_rows, scan_npy
 
 
@@ -28,6 +26,7 @@ class ShardStore:
         self.spark = spark
         self.folder = qualify(spark, folder)
         self.shard_width = shard_width
+        self._is_checked = self._is_vacant = False
 
     @property
     def file_name(self) -> Column:
@@ -41,8 +40,19 @@ class ShardStore:
         return shards.select(F.col("file_id").alias("img_shard"), "name", "path", "n_bytes")
 
     def headers(self) -> DataFrame:
-        """:meth:`files` with the length, row shape, element type and ``status`` of each."""
-        return read_headers(self.files())
+        """A snapshot of :meth:`files` with the length, row shape, element type and ``status`` of each."""
+        return checkpoint(read_headers(self.files()))
+
+    def inventory(self, *, integers: bool = False) -> DataFrame:
+        """Like :meth:`headers`, for a folder that others have written, where any ``*_N.npy`` or ``N.npy`` counts.
+
+        Files that share their number have the status ``duplicate``. ``integers`` lets quantised files be ``ok``.
+        """
+        files = numbered_files(list_files(self.spark, self.folder, missing_ok=True), ".npy", bare=True)
+        files = files.select(F.col("file_id").alias("img_shard"), "name", "path", "n_bytes")
+        is_doubled = F.count("*").over(Window.partitionBy("img_shard")) > 1
+        status = F.when(is_doubled, "duplicate").otherwise(F.col("status"))
+        return read_headers(files, integers=integers).withColumn("status", status)
 
     def scan(
         self,
@@ -58,26 +68,39 @@ class ShardStore:
 
     def read_slots(self, slots: DataFrame) -> DataFrame:
         """Add the stored ``embedding`` to ``slots``, reading neighbouring rows together."""
-        return self.attach_vectors(in_blocks(slots, *SLOT), F.lit(True))
+        return self.attach_vectors(in_blocks(slots, *SLOT, self._n_bytes()), F.lit(True))
+
+    def read_aligned(
+        self, placed: DataFrame, shard_size: int | None = None, *, element_type: str = "float", n_bytes: int | None = None
+    ) -> DataFrame:
+        """The slots ``placed`` with their gaps filled, each with the ``embedding`` that is stored there.
 
-    def read_aligned(self, placed: DataFrame, shard_size: int | None = None) -> DataFrame:
-        """The slots ``placed`` with their gaps filled, each with the ``embedding`` that is stored there."""
-        by_shard = placed.repartition(task_count(self.spark), "img_shard")
-        return self.attach_vectors(fill_gaps(by_shard, shard_size), F.lit(True))
+        Passing about how many ``n_bytes`` that reads saves listing the folder.
+        """
+        n_tasks = task_count(self.spark, self._n_bytes() if n_bytes is None else n_bytes)
+        slots = fill_gaps(placed.repartition(n_tasks, "img_shard"), shard_size)
+        return self.attach_vectors(slots, F.lit(True), element_type)
 
-    def attach_vectors(self, rows: DataFrame, is_stored: Column) -> DataFrame:
+    def attach_vectors(self, rows: DataFrame, is_stored: Column, element_type: str = "float") -> DataFrame:
         """Like :meth:`read_slots` without moving ``rows``; null unless the slot ``is_stored``."""
         path = F.when(is_stored, in_folder(self.folder, self.file_name))
-        return read_rows(rows.withColumn("_path", path), "_path", "img_index")
+        return read_rows(rows.withColumn("_path", path), "_path", "img_index", element_type=element_type)
 
     def check_writable(self, overwrite: bool) -> None:
-        """Refuse a folder with shards, unless they may be replaced and are named like ours."""
-        for name in storage.names_in(self.folder):
-            if shard := re.fullmatch(rf"{SHARD_PREFIX}([0-9]+)\.npy", name):
-                if not overwrite:
-                    raise OutputExistsError(f"{self.folder} already holds {name}; set overwrite")
-                if shard[1] != str(int(shard[1])).zfill(self.shard_width):
-                    raise OutputExistsError(f"{name} in {self.folder} has another shard width")
+        """Refuse a folder with shards, unless they may be replaced and are named like ours.
+
+        The folder is listed only when the answer is not known yet, so a stream does that once.
+        """
+        if self._is_vacant or (overwrite and self._is_checked):
+            return
+        shard = file_number("name", ".npy", SHARD_PREFIX)
+        is_in_the_way = F.col("name") != shard_file_name(shard, self.shard_width) if overwrite else shard.isNotNull()
+        name = find_file(self.spark, self.folder, where=is_in_the_way)
+        if name is not None and overwrite:
+            raise OutputExistsError(f"{name} in {self.folder} has another shard width")
+        if name is not None:
+            raise OutputExistsError(f"{self.folder} already holds {name}; set overwrite")
+        self._is_checked, self._is_vacant = True, not overwrite
 
     def write(
         self,
@@ -85,33 +108,31 @@ class ShardStore:
         *,
         layout: DataFrame | None = None,
         dtype: str | None = "float32",
-        row_shape: Sequence[int] | None = None,
+        homes: DataFrame | None = None,
+        n_bytes: int | None = None,
         overwrite: bool = False,
     ) -> DataFrame:
         """Write the shards of ``vectors`` with zeros in their gaps, and return the manifest.
 
-        ``layout`` gives each ``img_shard`` its length ``n_slots``, by default the highest index
-        plus 1, and its ``dtype`` if that argument is None. With ``overwrite`` a written shard
-        replaces its file, and all other files stay.
+        ``layout`` gives each ``img_shard`` its length ``n_slots``, by default the highest index plus 1, its
+        ``dtype`` if that argument is None, and optionally its ``row_shape``. For ``homes`` and ``n_bytes`` see
+        :func:`write_npy_shards`. With ``overwrite`` a written shard replaces its file; all other files stay.
         """
         self.check_writable(overwrite)
-        return write_npy_shards(self._targets(vectors, layout, dtype), vectors, row_shape=row_shape)
+        self._is_vacant = False
+        return write_npy_shards(self._targets(vectors, layout, dtype), vectors, homes=homes, n_bytes=n_bytes)
 
-    def patch(
-        self,
-        vectors: DataFrame,
-        *,
-        layout: DataFrame | None = None,
-        dtype: str | None = "float32",
-        row_shape: Sequence[int] | None = None,
-    ) -> DataFrame:
+    def patch(self, vectors: DataFrame, *, layout: DataFrame | None = None, dtype: str | None = "float32") -> DataFrame:
         """Like :meth:`write`, but slots without a new vector keep their stored one.
 
         Only ``vectors`` is shuffled: the task that rewrites a shard copies the rest from its file.
         """
         self.check_writable(overwrite=True)
-        files = self._targets(vectors, layout, dtype)
-        return write_npy_shards(files, vectors, row_shape=row_shape, patch=True)
+        self._is_vacant = False
+        return write_npy_shards(self._targets(vectors, layout, dtype), vectors, patch=True)
+
+    def _n_bytes(self) -> int:
+        return list_and_weigh(self.spark, self.folder, suffix=".npy", missing_ok=True)[1]
 
     def _targets(self, vectors: DataFrame, layout: DataFrame | None, dtype: str | None) -> DataFrame:
         columns = {"file_name": self.file_name, "path": in_folder(self.folder, self.file_name)}

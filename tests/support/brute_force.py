@@ -48,10 +48,19 @@ def numbered(tables: str, folder: str) -> dict[int, dict[str, bytes]]:
     return dict(found)
 
 
-def load_array(data: bytes) -> np.ndarray | None:
+def loosely_numbered(tables: str, name: str, folder: str, ending: str) -> dict[int, list[bytes]]:
+    """The contents of the files named ``*_N`` or ``N`` in a folder of a table, by number."""
+    found = defaultdict(list)
+    for path, data in files(tables, name).items():
+        if match := re.fullmatch(rf"{folder}/(?:[^/]*_)?([0-9]{{1,18}})\.{ending}", path):
+            found[int(match[1])].append(data)
+    return found
+
+
+def load_array(data: bytes, kinds: str = "f") -> np.ndarray | None:
     with suppress(ValueError, EOFError):
         array = np.load(io.BytesIO(data))
-        return array if array.dtype.kind == "f" and array.ndim else None
+        return array if array.dtype.kind in kinds and array.ndim else None
     return None
 
 

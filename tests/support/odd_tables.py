@@ -5,6 +5,7 @@ All URLs, captions, images and damaged files here are made up for the tests.
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from datetime import datetime, timedelta
@@ -35,6 +36,7 @@ SCHEMAS = {
     "image_tars": _FILES,
     "encoder_weights": {"out_dim": pa.int64(), "weights": pa.list_(pa.int32())},
     "inference_files": _FILES,
+    "aligned_files": _FILES,
     "metadata_rows": _POSITION | dict.fromkeys(["image_path", "sample_key", "caption", "url"], pa.string()),
     "embedding_rows": _POSITION | {"embedding": _VECTOR},
     "stored_vectors": {"img_shard": pa.int64(), "img_index": pa.int64(), "embedding": _VECTOR},
@@ -73,6 +75,7 @@ def write_odd_tables(folder: Path) -> Path:
         "late_embeddings": _feed(),
         "encoder_weights": encoder_weights(),
         "inference_files": _landed(_inference_files()),
+        "aligned_files": _landed(_aligned_files(_inference_files())),
         "image_tars": _landed(_image_tars()),
     }
     rng = np.random.default_rng(2)
@@ -236,6 +239,32 @@ def _inference_files() -> dict[str, bytes]:
     }
 
 
+def _aligned_files(sources: dict[str, bytes]) -> dict[str, bytes]:
+    def source(name: str) -> np.ndarray:
+        return np.load(io.BytesIO(sources[f"img_emb/{name}.npy"]))
+
+    nearly_right = source("_19").astype(">f8", order="F")
+    nearly_right[5, 7] += 1e-12
+    nearly_right[2] = -0.0
+    sparse = np.zeros((40, 64), "<f2")
+    sparse[3, 0], sparse[6], sparse[9] = np.nan, -0.0, 0.1
+    return {
+        "aligned/00000.npy": npy_bytes(sparse),
+        "aligned/img_emb_1.npy": npy_bytes(np.zeros((8, 64), np.int8)),
+        "aligned/img_emb_000003.npy": npy_bytes(np.array([{}, None])),
+        "aligned/img_emb_000005.npy": npy_bytes(np.ones((2, 64)))[:-1],
+        "aligned/img_emb_09.npy": npy_bytes(np.ones((9, 64))),
+        "aligned/9.npy": npy_bytes(np.ones((9, 64))),
+        "aligned/img_emb_000010.npy": npy_bytes(np.ones((0, 64))),
+        "aligned/img_emb_000019.npy": npy_bytes(nearly_right[:-1]),
+        "aligned/img_emb_000020.npy": npy_bytes(source("img_emb_20")),
+        "aligned/copy_20.npy": b"",
+        "aligned/img_emb_000021.npy": npy_bytes(source("img_emb_21")[:20].reshape(20, 8, 8)),
+        "aligned/old/img_emb_000022.npy": npy_bytes(source("img_emb_22")),
+        "aligned/img_emb_000022.npy.tmp": b"",
+    }
+
+
 def _image_tars() -> dict[str, bytes]:
     def sample(key: str, seed: int, prefix: str = "") -> list[tuple[str, bytes]]:
         members = [(f"{prefix}{key}.json", json.dumps({"url": f"https://a.example/{key}", "key": key}).encode())]

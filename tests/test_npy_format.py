@@ -87,7 +87,13 @@ def test_invalid_headers_are_rejected(text):
 
 
 def test_a_header_that_promises_too_much_allocates_nothing():
-    assert header_of(f"{{'descr': '<f8', 'fortran_order': False, 'shape': ({2**62}, 64)}}").status == "truncated"
+    assert header_of(f"{{'descr': '<f8', 'fortran_order': False, 'shape': ({2**62}, 64)}}").status() == "truncated"
+
+
+def test_a_header_may_be_padded_to_any_length():
+    text = b"{'descr': '<f4', 'fortran_order': False, 'shape': (1,)}".ljust(3 << 20) + b"\n"
+    file = pa.BufferReader(b"\x93NUMPY\x02\x00" + len(text).to_bytes(4, "little") + text + np.float32(7).tobytes())
+    assert npy.ArrayReader(file, "test").read(0, 1).tolist() == [[7]]
 
 
 def test_object_arrays_are_never_unpickled(monkeypatch):

@@ -5,8 +5,8 @@ import json
 import numpy as np
 import pytest
 
-from shardalign import DeliveryError, OutputExistsError, reorder_folder, verify_folder
-from tests.support.files import identities, load_arrays, rewritten, write_delivery
+from shardalign import DeliveryError, DeliveryFormat, OutputExistsError, reorder_folder, verify_folder
+from tests.support.files import identities, load_arrays, npy_bytes, parquet_bytes, rewritten, write_delivery, write_files
 from tests.support.rows import assert_rows
 
 PAIRS = {
@@ -63,6 +63,60 @@ def test_verification_names_exactly_the_rows_that_were_damaged(spark, folders, o
     )
 
 
+def test_verification_that_checks_nothing_or_not_everything_does_not_pass(spark, reorder, folders, tmp_path, output):
+    with pytest.raises(FileNotFoundError, match="aligned"):
+        verify_folder(spark, *folders, str(output))
+    reorder()
+    write_delivery(tmp_path, {5: [("oops", [9, 9])]})
+    check = verify_folder(spark, *folders, str(output))
+    assert (check.passed, check.n_errors, check.n_checked_rows) == (False, 0, 6)
+    assert_rows(check.unchecked_pairs, [(5, "bad_key")])
+    nothing = verify_folder(spark, str(tmp_path), str(tmp_path), str(output))
+    assert (nothing.passed, nothing.n_checked_rows, nothing.n_unchecked_pairs) == (False, 0, 0)
+
+
+def test_each_shard_keeps_its_own_shape_and_a_mixed_one_is_reported(spark, reorder, folders, tmp_path, output):
+    write_delivery(tmp_path, {6: [("0000601", [1, 2, 3])]})
+    reorder()
+    assert load_arrays(output) == SHARDS | {"img_emb_00006.npy": [[0, 0, 0], [1, 2, 3]]}
+    assert verify_folder(spark, *folders, str(output)).passed
+
+    write_delivery(tmp_path, {7: [("0000601", [7]), ("0000700", [8])]})
+    run = reorder(overwrite=True)
+    assert_rows(run.conflicts, [(6, [1], [3])])
+    assert_rows(run.manifest.select("img_shard"), [(0,), (1,), (2,), (7,)])
+
+
+@pytest.mark.parametrize("max_home_bytes", [0, 1 << 20])
+def test_bare_numbers_integers_and_stored_positions(spark, reorder, tmp_path, output, max_home_bytes):
+    pairs = {
+        "00000": (np.array([[2**62 + 1], [-3]]), {"key": ["100", "102"], "place": [1, 0]}),
+        "x_1": (np.array([[200], [7]], "u1"), {"key": ["201", "300"]}),
+        "2": (np.array([[-0.5]], "f2"), {"key": ["301"], "place": ["not a number"]}),
+        "3": (np.array([[1]], "i1"), {"key": ["400"], "place": [1]}),
+    }
+    for name, (array, columns) in pairs.items():
+        write_files(tmp_path, {f"img_emb/{name}.npy": npy_bytes(array), f"metadata/{name}.parquet": parquet_bytes(columns)})
+    form = DeliveryFormat(bare_numbers=True, integers=True, position_column="place")
+    run = reorder(form=form, max_home_bytes=max_home_bytes)
+    assert [(np.load(path).dtype.name, np.load(path).tolist()) for path in sorted(output.iterdir())] == [
+        ("int64", [[-3], [0], [2**62 + 1]]),
+        ("uint8", [[0], [200]]),
+        ("float16", [[7], [-0.5]]),
+    ]
+    assert_rows(run.report.where("NOT success").select("file_id", "reason"), [(3, "bad_position")])
+
+    np.save(output / "img_emb_00001.npy", np.load(output / "img_emb_00001.npy").astype("f8"))
+    check = verify_folder(spark, f"{tmp_path}/img_emb", f"{tmp_path}/metadata", str(output), index_width=2, form=form)
+    assert_rows(check.errors, [(0, 0, 1, 2, "mismatch")])
+
+
+def test_a_stray_file_hides_no_pair(reorder, folders, tmp_path, output):
+    write_files(tmp_path, {"img_emb/img_emb_0.npy.superseded": b""})
+    reorder(strict=True)
+    assert load_arrays(output) == SHARDS
+
+
 @pytest.mark.parametrize("max_home_bytes, n_homes", [(0, 0), (1 << 20, 2)])
 def test_a_shard_gathers_from_all_files_in_their_widest_type(reorder, tmp_path, output, max_home_bytes, n_homes):
     write_delivery(tmp_path, {2: [("100", [1]), ("102", [2]), ("102", [8]), ("200", [3])]}, "float16")
@@ -87,18 +141,20 @@ def test_tensors_keep_their_shape_in_padded_shards_of_a_chosen_type(reorder, tmp
 
 def test_failed_pairs_are_skipped_and_the_report_is_saved(spark, reorder, folders, tmp_path, output):
     write_delivery(tmp_path, {5: [("0000001", [9, 9]), ("oops", [9, 9])], 6: [("0000600", [1, 2, 3])]})
-    run = reorder(reports=str(tmp_path / "reports"))
+    run = reorder(row_shape=[2], reports=str(tmp_path / "reports"))
     assert load_arrays(output) == SHARDS
     assert (run.n_succeeded, run.n_failed) == (2, 2)
     (saved,) = (tmp_path / "reports").iterdir()
     assert json.loads((saved / "summary.json").read_text()) == {"n_succeeded": 2, "n_failed": 2}
-    assert_rows(spark.read.parquet(str(saved / "failed_pairs")), [(5, "bad_key"), (6, "bad_embeddings")])
+    failed = spark.read.parquet(str(saved / "pairs" / "success=false"))
+    assert_rows(failed.select("file_id", "reason"), [(5, "bad_key"), (6, "bad_embeddings")])
 
 
 @pytest.mark.parametrize(
     "extra, options, complaint",
     [
         ([("oops", [1, 1])], {"strict": True}, "1 pairs failed"),
+        ([("0000205", [1, 1, 1])], {"strict": True}, "1 shards mix row shapes"),
         ([("0000200", [1, 1])], {"strict": True}, "2 rows claim index 0 of shard 2"),
         ([("0000304", [1, 1])], {"shard_size": 4}, "index 4 of shard 3 does not fit"),
         ([("0000304", [1, 1])], {"index_width": 4, "max_shard_rows": 300}, "index 304 of shard 0 does not fit"),
