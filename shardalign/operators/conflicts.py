@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
 from shardalign.functions.vectors import vector_digest
-from shardalign.operators.joins import join_summary
+from shardalign.operators.joins import join_summary, sieve
 from shardalign.operators.placement import contesting_claims
+from shardalign.runtime.workspace import checkpoint_and_count
 
 
 def duplicate_slots(claims: DataFrame, vectors: DataFrame) -> DataFrame:
     """The slots that several rows with a vector claim. ``n_vectors`` is 1 for a harmless repeat."""
-    digests = vectors.select(*POSITION, vector_digest("embedding").alias("digest"))
-    rows = contesting_claims(claims).join(digests, POSITION)
+    rivals, n_rivals = checkpoint_and_count(contesting_claims(claims))
+    digests = sieve(vectors, rivals, POSITION, n_rivals).select(*POSITION, vector_digest("embedding").alias("digest"))
+    rows = rivals.join(digests, POSITION)
     slots = rows.groupBy(*SLOT).agg(
         F.count("*").alias("n_claims"),
         F.count_distinct("file_id").alias("n_files"),

@@ -15,20 +15,25 @@ from pyspark.sql import functions as F
 from shardalign.columns import POSITION, SLOT
 from shardalign.functions.keys import INDEX_WIDTH
 from shardalign.functions.paths import OUTPUT_SHARD_WIDTH, in_folder, numbered_name
+from shardalign.operators import joins
 from shardalign.operators.addresses import claims_of
 from shardalign.operators.checks import check_files, failing, gate_checks, without_files
-from shardalign.operators.joins import join_summary
+from shardalign.operators.joins import join_summary, sieve
 from shardalign.operators.placement import (
-    MAX_SHARD_ROWS,
+    MAX_HOME_BYTES,
     check_fit,
+    choose_homes,
+    expand_gaps,
     fill_gaps,
     lost_claims,
+    mark_gaps,
     place_vectors,
     resolve_claims,
     shard_layout,
 )
 from shardalign.runtime import storage
-from shardalign.runtime.workspace import Workspace, checkpoint, qualify
+from shardalign.runtime.workspace import Workspace, checkpoint, checkpoint_and_count, checkpoint_and_measure, qualify
+from shardalign.sinks import files as sink
 from shardalign.sinks.parquet import write_parquet_shards
 from shardalign.store import ShardStore
 
@@ -41,11 +46,13 @@ class AlignmentPlan:
     skipped_files: DataFrame
     claims: DataFrame
     placements: DataFrame
+    n_placements: int
     workspace: Workspace
 
     def aligned(self) -> DataFrame:
         """Every slot with ``is_filled`` and its ``embedding``, as a table in place of files."""
-        return fill_gaps(place_vectors(self.placements, self.vectors))
+        marked = mark_gaps(self.placements.select(*SLOT, *POSITION))
+        return expand_gaps(marked.join(self.vectors.select(*POSITION, "embedding"), POSITION).drop(*POSITION))
 
     def write(
         self,
@@ -55,14 +62,35 @@ class AlignmentPlan:
         dtype: str = "float32",
         overwrite: bool = False,
     ) -> DataFrame:
-        """Write all shards, or only ``shards``, for which only the files feeding them are shuffled."""
-        placements, vectors = self.placements, self.vectors
+        """Write all shards, or only ``shards``.
+
+        Few placements are sent to the vectors. Otherwise each file goes to the task that writes the shards
+        whose home it is, and only the vectors of other shards are joined to their slots and moved again.
+        """
+        placements = self.placements.select(*SLOT, *POSITION)
         if shards is not None:
             placements = join_summary(placements, shards.select("img_shard"), ["img_shard"], "left_semi", row_id=SLOT)
-            feeding = placements.select("file_id").distinct()
-            vectors = join_summary(vectors, feeding, ["file_id"], "left_semi", row_id=POSITION)
-        placed = place_vectors(placements, vectors)
-        return store.write(placed, layout=shard_layout(placements), dtype=dtype, overwrite=overwrite)
+        if self.n_placements <= joins.MAX_BROADCAST_ROWS:
+            placed = place_vectors(F.broadcast(placements), self.vectors)
+            return store.write(placed, layout=shard_layout(placements), dtype=dtype, n_bytes=0, overwrite=overwrite)
+
+        vectors = self.vectors.select(*POSITION, "embedding")
+        row_bytes = 8 * vectors.select(F.size("embedding")).first()[0]
+        sized = join_summary(placements, self.claims.groupBy("file_id").count(), ["file_id"], "inner", row_id=POSITION)
+        fits = (F.col("count") * row_bytes <= MAX_HOME_BYTES) & (F.col("n_slots") <= sink.PART_ROWS)
+        is_away = ~F.col("file_id").eqNullSafe(F.col("home_id"))
+        routed, n = checkpoint_and_measure(choose_homes(sized, fits), away=F.count_if(is_away))
+
+        away, at_home = (routed.where(side).select(*SLOT, *POSITION, "home_id") for side in (is_away, ~is_away))
+        shipped = away.join(sieve(vectors, away, POSITION, n["away"]), POSITION).drop(*POSITION)
+        homes = join_summary(vectors, at_home.select("file_id").distinct(), ["file_id"], "left_semi", row_id=POSITION)
+        return store.write(
+            at_home.unionByName(shipped, allowMissingColumns=True),
+            layout=shard_layout(routed, F.max("home_id").alias("home_id")),
+            homes=homes.withColumnRenamed("file_id", "home_id"),
+            dtype=dtype,
+            overwrite=overwrite,
+        )
 
 
 @dataclass(frozen=True)
@@ -80,16 +108,19 @@ def plan_alignment(
     vectors: DataFrame,
     *,
     index_width: int = INDEX_WIDTH,
-    max_shard_rows: int = MAX_SHARD_ROWS,
+    max_shard_rows: int | None = None,
     reports: str | None = None,
 ) -> AlignmentPlan:
-    """Check every file, skip and report the unsound ones, and give each slot its first claim."""
+    """Check every file, skip and report the unsound ones, and give each slot its first claim.
+
+    With ``max_shard_rows``, a longer shard, the sign of too wide an index, aborts the run.
+    """
     workspace = Workspace(metadata.sparkSession, "align", reports)
     skipped = workspace.save("skipped_files", failing(check_files(metadata, vectors, index_width)))
     claims = claims_of(without_files(metadata, skipped), index_width).select(*POSITION, *SLOT)
-    placements = checkpoint(resolve_claims(claims))
+    placements, n_placements = checkpoint_and_count(resolve_claims(claims))
     check_fit(placements, index_width, max_shard_rows)
-    return AlignmentPlan(vectors, skipped, claims, placements, workspace)
+    return AlignmentPlan(vectors, skipped, claims, placements, n_placements, workspace)
 
 
 def align_embeddings(
@@ -101,6 +132,7 @@ def align_embeddings(
     output_shard_width: int = OUTPUT_SHARD_WIDTH,
     dtype: str = "float32",
     overwrite: bool = False,
+    max_shard_rows: int | None = None,
     reports: str | None = None,
 ) -> AlignmentRun:
     """Write each vector of the sound files to the shard and row that its key names.
@@ -110,7 +142,7 @@ def align_embeddings(
     """
     store = ShardStore(metadata.sparkSession, output, output_shard_width)
     store.check_writable(overwrite)
-    plan = plan_alignment(metadata, vectors, index_width=index_width, reports=reports)
+    plan = plan_alignment(metadata, vectors, index_width=index_width, max_shard_rows=max_shard_rows, reports=reports)
     lost_rows = plan.workspace.save("lost_rows", lost_claims(plan.claims, plan.placements))
     return AlignmentRun(plan, store, plan.write(store, dtype=dtype, overwrite=overwrite), lost_rows)
 
@@ -140,6 +172,7 @@ def align_strictly(
     output_shard_width: int = OUTPUT_SHARD_WIDTH,
     dtype: str = "float32",
     overwrite: bool = False,
+    max_shard_rows: int | None = None,
     reports: str | None = None,
 ) -> DataFrame:
     """Align only if every file passes every check; otherwise leave ``output`` untouched.
@@ -152,9 +185,8 @@ def align_strictly(
     checks = Workspace(spark, "gate", reports).save("checks", gate_checks(metadata, vectors, index_width))
     passed = checks.where(F.col("n_files") > 0).isEmpty()
     if passed:
-        claims = claims_of(metadata, index_width)
-        check_fit(claims, index_width, MAX_SHARD_ROWS)
-        store.write(place_vectors(claims, vectors), layout=shard_layout(claims), dtype=dtype, overwrite=overwrite)
+        plan = plan_alignment(metadata, vectors, index_width=index_width, max_shard_rows=max_shard_rows)
+        plan.write(store, dtype=dtype, overwrite=overwrite)
     return checks.withColumn("published", F.lit(passed))
 
 
