@@ -81,3 +81,19 @@ def test_a_list_must_name_the_declared_columns(spark, tmp_path):
     write_files(tmp_path, {"list.csv": b"url,text\na,b"})
     with pytest.raises(SparkRuntimeException, match="has no column caption"):
         read_url_lists(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("part_bytes", ["9", "1m"])
+def test_every_list_is_read_and_a_stray_quote_is_plain_text(spark, configure, tmp_path, part_bytes):
+    records = b'url,caption\na,a 12" pizza\nb,"two\nlines"\nc,"Great" pizza\nd,5" by 7"\ne,last'
+    write_files(tmp_path, {"_x.csv": records, ".hidden/y.csv": b"url,caption\nf,deep", "_SUCCESS": b""})
+    configure({"spark.sql.files.maxPartitionBytes": part_bytes})
+    captions = ['a 12" pizza', "two\nlines", '"Great" pizza', '5" by 7"', "last", "deep"]
+    assert_rows(read_url_lists(spark, str(tmp_path)).select("url", "caption"), zip("abcdef", captions))
+
+
+@pytest.mark.parametrize("rest", [b"c,three\n", b'c,"three"\n'])
+def test_an_unclosed_quote_fails_loudly(spark, tmp_path, rest):
+    write_files(tmp_path, {"list.csv": b'url,caption\na,one\nb,"never closed\n' + rest})
+    with pytest.raises(SparkRuntimeException, match="list.csv has an unclosed quote in record 1"):
+        read_url_lists(spark, str(tmp_path)).collect()
