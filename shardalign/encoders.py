@@ -15,9 +15,6 @@ from shardalign.formats import npy
 from shardalign.formats.images import PPM, ImageCodec, rescale_nearest
 from shardalign.runtime import storage
 
-# The most output dimensions that are read from a table of weights.
-_MAX_TABLE_ROWS = 4096
-
 
 class ImageEncoder(Protocol):
     """Turns a batch of images into vectors of ``width`` elements."""
@@ -47,9 +44,9 @@ class LinearEncoder:
     @classmethod
     def from_table(cls, weights: DataFrame) -> LinearEncoder:
         """The model in a table of ``out_dim`` and ``weights``."""
-        rows = weights.orderBy("out_dim").limit(_MAX_TABLE_ROWS + 1).toArrow()
-        if not 0 < rows.num_rows <= _MAX_TABLE_ROWS:
-            raise ValueError(f"expected 1 to {_MAX_TABLE_ROWS} rows of weights")
+        rows = weights.select("out_dim", "weights").toArrow().sort_by("out_dim")
+        if not rows.num_rows:
+            raise ValueError("the table holds no weights")
         return cls(npy.to_matrix(rows["weights"].combine_chunks()))
 
     def __call__(self, images: Sequence[np.ndarray]) -> np.ndarray:

@@ -1,29 +1,55 @@
-"""Running an image model over tar shards and delivering pairs of embedding and metadata files."""
+"""Running an image model over tar shards and delivering pairs of embedding and metadata files.
+
+An ordinary archive is read once, by a task that embeds its images and writes its pair, so neither
+images nor vectors move. Larger ones are decoded by many tasks, and their vectors are shuffled once.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.encoders import ImageEncoder
 from shardalign.formats.images import PPM, ImageCodec
-from shardalign.operators.files import pair_files
-from shardalign.operators.images import BATCH_SIZE, embed_images
-from shardalign.operators.numbering import number_rows
+from shardalign.functions.numbers import quotient, total
+from shardalign.operators.images import BATCH_SIZE, embed_batch, embed_images
+from shardalign.operators.numbering import number_rows, total_before
 from shardalign.runtime import storage
-from shardalign.runtime.workspace import Workspace, checkpoint, qualify
-from shardalign.sinks.files import write_blobs
-from shardalign.sinks.pairs import check_no_pairs, delivery_folders, pair_paths, pair_sizes, write_pairs
-from shardalign.sources.listing import SUPERSEDED_SUFFIX, list_files, numbered_files
-from shardalign.sources.pairs import inspect_pairs, list_sides
-from shardalign.sources.tars import MEMBER_TYPES, index_samples, list_tars, read_members
-
-# Archives are embedded and written in waves of about this many bytes; a stop loses at most one wave.
+from shardalign.runtime.tasks import BATCH_ROWS, Columns, in_pieces, one_row
+from shardalign.runtime.workspace import (
+    Workspace,
+    checkpoint,
+    checkpoint_and_measure,
+    pinned_workspace,
+    qualify,
+    transient_scratch,
+)
+from shardalign.sinks import pairs as sink
+from shardalign.sinks.files import set_aside
+from shardalign.sources.listing import list_files, numbered_files
+from shardalign.sources.pairs import Delivery, inspect_pairs
+from shardalign.sources.parts import FileRow, read_files
+from shardalign.sources.tars import MEMBER_TYPES, ArchiveStream, index_samples, list_tars, read_members
+
+# Archives are embedded and written in waves of about this many bytes; scratch space holds only one.
 BYTES_PER_WAVE = 2 << 40
 
+# The largest archive that one task embeds alone. It holds the archive's vectors and texts, but not its images.
+MAX_STREAM_BYTES = 4 << 30
+
+# The subfolder of the output that remembers which archive became which pair.
+_NUMBERING = "_archives"
+
+# A wave's outcome has a row for each written pair, damaged archive, unusable sample and ending passed over.
+_FINDINGS_SCHEMA = "archive string, image_path string, problem string, ending string, n_members bigint"
+
 
 @dataclass(frozen=True)
 class Inference:
@@ -39,14 +65,19 @@ class Inference:
     dtype: str = "float32"
     json_fields: tuple[str, ...] = ("url", "key")
 
+    def __post_init__(self) -> None:
+        if self.batch_size < 1:
+            raise ValueError(f"the batch size must be positive, got {self.batch_size}")
+
 
 @dataclass(frozen=True)
 class EmbeddingRun:
-    """The ``manifest`` of written pairs, and the archives and samples that caused trouble."""
+    """The ``manifest`` of written pairs, the archives and samples that caused trouble, and members ``passed_over``."""
 
     manifest: DataFrame
     damaged_tars: DataFrame
     unusable_samples: DataFrame
+    passed_over: DataFrame
 
 
 def embed_image_dataset(
@@ -54,44 +85,42 @@ def embed_image_dataset(
 ) -> EmbeddingRun:
     """Embed every archive below ``images``. The n-th by path becomes pair n of ``output``.
 
-    :func:`embed_unfinished_tars` can complete a stopped run only if the archives are numbered from
-    0 without holes, as downloads are. For other numbers, use that job from the start.
+    That numbering is saved in ``output`` first, so :func:`embed_unfinished_tars` can complete a stopped run.
     """
-    check_no_pairs(spark, output)
-    tars = number_rows(list_tars(spark, images), ["name"], "file_id")
-    targets = tars.select("file_id").withColumns(pair_paths(qualify(spark, output)))
-    return embed_tars(tars, targets, inference, reports=reports)
+    output = qualify(spark, output)
+    sink.check_no_pairs(spark, output)
+    tars = _save_numbering(number_rows(list_tars(spark, images), ["name"], "file_id"), output)
+    return embed_tars(tars, tars.select("file_id").withColumns(sink.pair_paths(output)), inference, reports=reports)
 
 
 def embed_unfinished_tars(
     spark: SparkSession, images: str, output: str, inference: Inference, *, reports: str | None = None
 ) -> EmbeddingRun:
-    """Embed each ``<N>.tar`` of ``images`` whose pair N in ``output`` is missing or damaged.
+    """Embed each archive of ``images`` whose pair in ``output`` is missing or damaged.
 
-    A pair is finished if it has one readable file on each side and they are equally long. A new
-    file takes the place of its leftover; where a number has several, the others are marked as
-    superseded and no longer count. Nothing is deleted.
+    If :func:`embed_image_dataset` began the output, archives keep the numbers that it gave them and new ones
+    get the next. Otherwise ``<N>.tar`` belongs to pair N. A pair is finished if it has one readable file on
+    each side and they are equally long. A new file takes the place of its leftover; where a number has
+    several, the others keep their bytes under names that end in ``.superseded``.
     """
     output = qualify(spark, output)
-    for folder in delivery_folders(output):
+    for folder in sink.delivery_folders(output):
         storage.make_folder(folder)
-    embeddings, metadata = list_sides(spark, *delivery_folders(output))
-    pairs = inspect_pairs(pair_files(embeddings, metadata)).pairs
+    delivery = Delivery.at(spark, *sink.delivery_folders(output))
+    pairs = inspect_pairs(delivery.pairs(), delivery.metadata_bytes).pairs
     is_finished = F.col("is_readable") & (F.col("n_vectors") == F.col("n_keys"))
 
-    tars = numbered_files(list_files(spark, images), ".tar", prefix="")
     tars = checkpoint(
-        tars.join(pairs, "file_id", "left")
+        _numbered_archives(spark, images, output)
+        .join(pairs, "file_id", "left")
         .where(~F.coalesce(is_finished, F.lit(False)))
-        .withColumns({name: F.coalesce(name, new) for name, new in pair_paths(output).items()})
+        .withColumns({name: F.coalesce(name, new) for name, new in sink.pair_paths(output).items()})
     )
     targets = tars.select("file_id", "embedding_path", "metadata_path").distinct()
     run = embed_tars(tars, targets, inference, reports=reports)
 
-    leftovers = embeddings.union(metadata).join(run.manifest, "file_id")
-    leftovers = leftovers.where(~F.col("path").isin(F.col("embedding_path"), F.col("metadata_path")))
-    marker = F.concat("path", F.lit(SUPERSEDED_SUFFIX))
-    write_blobs(leftovers.select(marker.alias("path"), F.lit(b"").alias("content")))
+    leftovers = delivery.embeddings.union(delivery.metadata).join(run.manifest, "file_id")
+    set_aside(leftovers.where(~F.col("path").isin(F.col("embedding_path"), F.col("metadata_path"))))
     return run
 
 
@@ -102,19 +131,130 @@ def embed_tars(
 
     Rows keep the order of their archive, and every target is written even if it gets none.
     """
-    n_bytes, lowest, highest = tars.agg(F.sum("n_bytes"), F.min("file_id"), F.max("file_id")).fillna(0).first()
-    per_wave = 1 + (highest - lowest) // (1 + n_bytes // BYTES_PER_WAVE)
-    waves = (F.col("file_id").between(first, first + per_wave - 1) for first in range(lowest, highest + 1, per_wave))
-    outcomes = [_embed_wave(tars.where(wave), targets.where(wave), inference, reports) for wave in waves]
-    return EmbeddingRun(*(reduce(DataFrame.union, frames) for frames in zip(*outcomes)))
+    workspace = Workspace(tars.sparkSession, "embed", reports)
+    is_ordinary = (F.count("*") == 1) & (F.sum("n_bytes") <= MAX_STREAM_BYTES)
+    loads = tars.groupBy("file_id").agg(F.sum("n_bytes").alias("n_bytes"), F.when(is_ordinary, F.min("path")))
+    jobs, sizes = checkpoint_and_measure(
+        targets.join(loads.toDF("file_id", "n_bytes", "streamed_path"), "file_id"),
+        n_bytes=total("n_bytes"),
+        n_split=F.count_if(F.col("streamed_path").isNull()),
+    )
+    schema = f"n_rows bigint, {sink.WRITTEN_SCHEMA}, {_FINDINGS_SCHEMA}"
+    stream = partial(read_files, read=partial(_embed_archive, inference), schema=schema, keep=targets.columns)
+    outcomes = []
+    for number, wave in enumerate(_waves(jobs, sizes["n_bytes"])):
+        with transient_scratch():
+            outcome = stream(wave.dropna(subset="streamed_path"), n_bytes=min(sizes["n_bytes"], BYTES_PER_WAVE))
+            if sizes["n_split"]:
+                split = wave.where(F.col("streamed_path").isNull()).select(*targets.columns)
+                outcome = _united(outcome, *_embed_in_parts(tars.join(split, "file_id", "left_semi"), split, inference))
+            outcomes.append(workspace.save(f"wave-{number}", outcome))
+
+    outcome, path = _united(*outcomes), F.col("archive").alias("path")
+    written = [*targets.columns, "n_rows", "embedding_bytes", "metadata_bytes", "data_sha256"]
+    return EmbeddingRun(
+        manifest=outcome.where("n_rows IS NOT NULL").select(*written),
+        damaged_tars=outcome.where("problem IS NOT NULL AND image_path IS NULL").select(path, "problem"),
+        unusable_samples=outcome.dropna(subset="image_path").select(path.alias("tar_path"), "image_path", "problem"),
+        passed_over=outcome.where("n_members > 0").select(path, "ending", "n_members"),
+    )
+
+
+def _save_numbering(tars: DataFrame, output: str) -> DataFrame:
+    workspace = Workspace(tars.sparkSession, "numbering", storage.join(output, _NUMBERING))
+    saved, counts = workspace.save_and_count("archives", tars, n_archives=F.lit(True))
+    workspace.pin(**counts)
+    return saved
+
+
+def _numbered_archives(spark: SparkSession, images: str, output: str) -> DataFrame:
+    pinned = pinned_workspace(storage.join(output, _NUMBERING))
+    if pinned is None:
+        return numbered_files(list_files(spark, images), ".tar", prefix="")
+    tars = list_tars(spark, images)
+    known = spark.read.schema("name string, file_id bigint").parquet(storage.join(pinned["workspace"], "archives"))
+    new = tars.select("name").join(known, "name", "left_anti")
+    if not new.isEmpty():
+        added = number_rows(new, ["name"]).select("name", F.col("row_no") + pinned["n_archives"])
+        known = _save_numbering(known.union(added), output)
+    return tars.join(known, "name")
+
 
+def _waves(jobs: DataFrame, n_bytes: int) -> list[DataFrame]:
+    """``jobs`` cut, in order, wherever their running bytes pass a multiple of ``BYTES_PER_WAVE``."""
+    if n_bytes <= BYTES_PER_WAVE:
+        return [jobs]
+    wave = quotient(F.col("bytes_before") + F.col("n_bytes"), BYTES_PER_WAVE)
+    jobs = checkpoint(total_before(jobs, ["file_id"], "n_bytes", "bytes_before").withColumn("wave", wave))
+    return [jobs.where(F.col("wave") == number) for (number,) in sorted(jobs.select("wave").distinct().collect())]
 
-def _embed_wave(
-    tars: DataFrame, targets: DataFrame, inference: Inference, reports: str | None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+
+def _united(*frames: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def _embed_archive(inference: Inference, job: FileRow) -> Iterator[Columns]:
+    """Stream one archive through the model and write its pair. A later member replaces one of the same name."""
+    path = job["streamed_path"]
+    stream, samples, vectors = ArchiveStream(path, inference.codec.endings), {}, []
+
+    def images() -> Iterator[bytes]:
+        n_images = 0
+        for key, member, content in stream:
+            samples.setdefault(key, {})[member] = n_images if member == "image" else content
+            if member == "image":
+                n_images += 1
+                yield content
+
+    pending = images()
+    while batch := list(islice(pending, inference.batch_size)):
+        vectors.append(embed_batch(batch, inference.model, inference.codec))
+
+    latest = pa.array([sample.get("image") for sample in samples.values()], pa.int64())
+    metas = [sample.get("meta") for sample in samples.values()]
+    parsed = [_json_object(meta) for meta in metas]
+    texts = {
+        "image_path": list(samples),
+        "caption": [sample.get("caption") for sample in samples.values()],
+        **{name: [_json_text(fields.get(name)) for fields in parsed] for name in inference.json_fields},
+        "meta": metas,
+        "tar_path": [path] * len(samples),
+    }
+    schema = pa.schema(dict.fromkeys(texts, pa.string()))
+    embeddings = pa.chunked_array(vectors, pa.list_(pa.float32())).take(latest)
+    rows = pa.table(texts, schema).append_column("embedding", embeddings).filter(embeddings.is_valid())
+    file, width = job | {"n_rows": rows.num_rows}, inference.model.width
+    batches = (batch for batch in rows.to_batches(BATCH_ROWS) if batch.num_rows)
+    yield one_row(n_rows=rows.num_rows, **sink.write_pair(file, batches, schema=schema, dtype=inference.dtype, width=width))
+
+    failed = (key for key, is_null in zip(samples, embeddings.is_null().to_pylist()) if is_null)
+    problems = [(path, key, "bad_image" if "image" in samples[key] else "no_image") for key in failed]
+    problems += [(path, None, stream.problem)] if stream.problem else []
+    yield from in_pieces(problems, ["archive", "image_path", "problem"], BATCH_ROWS)
+    passed_over = ((path, *counted) for counted in stream.passed_over.items())
+    yield from in_pieces(passed_over, ["archive", "ending", "n_members"], BATCH_ROWS)
+
+
+def _json_object(text: str | None) -> dict:
+    try:
+        value = json.loads(text or "{}")
+    except (ValueError, RecursionError):
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
+def _json_text(value: object) -> str | None:
+    """A JSON value as Spark's ``get_json_object`` spells it."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text.encode(errors="replace").decode()
+
+
+def _embed_in_parts(tars: DataFrame, targets: DataFrame, inference: Inference) -> list[DataFrame]:
     """The vectors are checkpointed, so the model runs once however often they are read."""
-    index = index_samples(tars, image_extension=inference.codec.extension, keep=["file_id"])
-    samples = read_members(index.rows, list(MEMBER_TYPES)).select(
+    index = index_samples(tars, image_endings=inference.codec.endings, keep=["file_id"])
+    samples = read_members(index.rows, list(MEMBER_TYPES), index.n_bytes).select(
         "file_id",
         F.col("member_no").alias("row_pos"),
         F.col("sample_key").alias("image_path"),
@@ -130,15 +270,10 @@ def _embed_wave(
     )
 
     rows = embedded.where(F.col("embedding").isNotNull()).drop("has_image")
-    manifest = write_pairs(
-        targets.join(pair_sizes(rows), "file_id", "left").fillna(0),
-        rows,
-        tie_breakers=["tar_path"],
-        dtype=inference.dtype,
-        width=inference.model.width,
-    )
+    files = targets.join(sink.pair_sizes(rows), "file_id", "left").fillna(0)
+    manifest = sink.write_pairs(files, rows, tie_breakers=["tar_path"], dtype=inference.dtype, width=inference.model.width)
 
     problem = F.when(F.col("has_image"), "bad_image").otherwise("no_image").alias("problem")
-    unusable = embedded.where(F.col("embedding").isNull()).select("tar_path", "image_path", problem)
-    workspace = Workspace(tars.sparkSession, "embed", reports)
-    return manifest, workspace.save("damaged_tars", index.problems), workspace.save("unusable_samples", unusable)
+    unusable = embedded.where(F.col("embedding").isNull()).select(F.col("tar_path").alias("path"), "image_path", problem)
+    findings = (frame.withColumnRenamed("path", "archive") for frame in (index.problems, unusable, index.passed_over))
+    return [manifest.drop("n_positions"), *findings]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def repack_tars(
     by archive path and key wins.
     """
     check_no_tars(spark, output)
-    index = index_samples(list_tars(spark, images), image_extension=image_extension)
+    index = index_samples(list_tars(spark, images), image_endings=[image_extension])
     flaw = F.when(F.col("image_at").isNull(), "no_image").when(F.col("img_shard").isNull(), "bad_key")
     samples = checkpoint(with_slots(index.rows, index_width).withColumn("reason", flaw))
     contests = (
@@ -52,11 +54,12 @@ def repack_tars(
 
     workspace = Workspace(spark, "repack", reports)
     workspace.save("damaged_tars", index.problems)
+    workspace.save("members_passed_over", index.passed_over)
     left_out = samples.where(F.col("reason").isNotNull()).select(*_SAMPLE, "reason")
     kept = samples.where(F.col("reason").isNull()).drop("reason")
     manifest = write_tar_shards(
         shard_layout(kept),
-        read_members(kept, list(MEMBER_TYPES)).drop("path"),
+        read_members(kept, list(MEMBER_TYPES), index.n_bytes).drop("path"),
         output,
         image_extension=image_extension,
     )
@@ -70,7 +73,7 @@ def images_with_embeddings(
     members: tuple[str, ...] = ("image", "caption"),
     claimed: DataFrame | None = None,
     index_width: int = INDEX_WIDTH,
-    image_extension: str = PPM.extension,
+    image_endings: Sequence[str] = PPM.endings,
 ) -> DataFrame:
     """Each sample below ``images`` that has an image and a valid key, with its stored vector.
 
@@ -78,7 +81,7 @@ def images_with_embeddings(
     are the slots not in ``claimed``; without it, all zero vectors count as gaps. Neither images
     nor vectors are shuffled: a task reads both by position.
     """
-    index = index_samples(list_tars(store.spark, images), image_extension=image_extension)
+    index = index_samples(list_tars(store.spark, images), image_endings=image_endings)
     samples = claims_of(index.rows.where(F.col("image_at").isNotNull()), index_width)
     if claimed is not None:
         marks = claimed.select(*SLOT, F.lit(True).alias("is_claimed"))
@@ -86,18 +89,18 @@ def images_with_embeddings(
     lengths = store.headers().where(F.col("status") == "ok").select("img_shard", "n_rows")
     samples = join_summary(samples, lengths, ["img_shard"], "left", row_id=_SAMPLE)
 
-    rows = store.attach_vectors(read_members(samples, members), F.col("img_index") < F.col("n_rows"))
+    rows = store.attach_vectors(read_members(samples, members, index.n_bytes), F.col("img_index") < F.col("n_rows"))
     is_gap = is_zero("embedding") if claimed is None else F.col("is_claimed").isNull()
     status = F.when(F.col("embedding").isNull(), "missing").when(is_gap, "filled").otherwise("embedded")
     return rows.select(*_SAMPLE, *members, status.alias("status"), "embedding")
 
 
 def embedding_coverage(
-    spark: SparkSession, images: str, metadata: str, *, image_extension: str = PPM.extension
+    spark: SparkSession, images: str, metadata: str, *, image_endings: Sequence[str] = PPM.endings
 ) -> DataFrame:
     """Per archive, ``n_images``, ``n_listed`` in some metadata file, and the ``missing_keys``."""
     tars = list_tars(spark, images)
-    samples = index_samples(tars, image_extension=image_extension).rows
+    samples = index_samples(tars, image_endings=image_endings).rows
     keys = read_metadata_folder(spark, metadata, schema="").rows
     listed = keys.select("sample_key", F.lit(True).alias("is_listed")).distinct()
     with_image = samples.where(F.col("image_at").isNotNull()).select(*_SAMPLE)
