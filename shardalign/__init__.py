@@ -8,16 +8,19 @@ from shardalign.encoders import LinearEncoder, OnnxEncoder
 from shardalign.errors import DeliveryError, OutputExistsError
 from shardalign.formats.images import PhotoCodec, PpmCodec
 from shardalign.plans.align import align_embeddings, plan_alignment
+from shardalign.plans.backfill import backfill_embeddings
 from shardalign.plans.download import build_image_dataset, retry_failed_downloads
 from shardalign.plans.embed import Inference, embed_image_dataset, embed_unfinished_tars
 from shardalign.plans.preflight import example_keys, find_index_width
 from shardalign.plans.reorder import reorder_folder
 from shardalign.plans.verify import verify_alignment, verify_folder
+from shardalign.sources.pairs import DeliveryFormat
 from shardalign.sources.web import HttpFetcher, RecordedFetcher
 from shardalign.store import ShardStore
 
 __all__ = [
     "DeliveryError",
+    "DeliveryFormat",
     "HttpFetcher",
     "Inference",
     "LinearEncoder",
@@ -28,6 +31,7 @@ __all__ = [
     "RecordedFetcher",
     "ShardStore",
     "align_embeddings",
+    "backfill_embeddings",
     "build_image_dataset",
     "embed_image_dataset",
     "embed_unfinished_tars",

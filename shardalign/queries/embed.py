@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardalign.columns import POSITION, SLOT
+from shardalign.columns import POSITION
 from shardalign.encoders import LinearEncoder
 from shardalign.operators.images import embed_images
 from shardalign.plans import embed, end_to_end, samples
+from shardalign.plans.backfill import backfill_embeddings
 from shardalign.queries.downloads import SHARD_SIZE, bodies, recorded_web
-from shardalign.queries.tables import Unpacked, scratch, table, unpack
+from shardalign.queries.tables import FILE_INDEX_WIDTH, Unpacked, scratch, table, unpack
 from shardalign.sources.pairs import scan_pairs
+from shardalign.store import ShardStore
 
 
 def embed_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,6 +37,14 @@ def embed_unfinished_tars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedded_rows(run.manifest, tars).select("tar_path", "image_path", "file_id", "embedding")
 
 
+def backfill_missing_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embed the images that the shard files of earlier runs have no vector for; every filled slot as written."""
+    tars = unpack(spark, sf_dir, "image_tars")
+    store = ShardStore(spark, unpack(spark, sf_dir, "aligned_files", "aligned").folder("aligned"))
+    run = backfill_embeddings(tars.root, store, inference(spark, sf_dir), index_width=FILE_INDEX_WIDTH)
+    return run.read_back().withColumn("tar_path", tars.file_path("tar_path"))
+
+
 def embedding_coverage_by_tar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per tar shard, the images that no metadata file lists."""
     tars = unpack(spark, sf_dir, "image_tars")
@@ -53,7 +63,7 @@ def urls_to_aligned_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         inference(spark, sf_dir),
         samples_per_shard=SHARD_SIZE,
     )
-    return run.store.read_aligned(run.placements.select(*SLOT))
+    return run.read_back()
 
 
 def inference(spark: SparkSession, sf_dir: str) -> embed.Inference:

@@ -112,6 +112,65 @@ def test_reorder_folder(tables, rows):
     assert_rows(rows, as_written(plain.check_pairs(tables), 5))
 
 
+@query(reorder.reorder_mixed_delivery)
+def test_reorder_mixed_delivery(tables, rows):
+    arrays = plain.loosely_numbered(tables, "inference_files", "img_emb", "npy")
+    metadata = plain.loosely_numbered(tables, "inference_files", "metadata", "parquet")
+    claims = defaultdict(list)
+    for number in (number for number in sorted(arrays) if len(arrays[number]) == len(metadata[number]) == 1):
+        array, table = plain.load_array(arrays[number][0], "fiu"), plain.load_table(metadata[number][0])
+        if array is None or table is None or plain.key_column(table) is None or len(array) != len(table):
+            continue
+        slots = [plain.slot_of(key) for key in plain.text_column(table, plain.key_column(table))]
+        positions = table.to_pydict().get("__index_level_0__", range(len(table)))
+        if None not in slots and set(positions) <= set(range(len(array))):
+            for position, (shard, index) in sorted(zip(positions, slots)):
+                claims[shard].append((index, array[position]))
+    expected = []
+    for shard, placed in claims.items():
+        (shape, *other_shapes), winners = {vector.shape for _, vector in placed}, dict(reversed(placed))
+        for i in range(0 if other_shapes else max(winners) + 1):
+            expected.append((shard, i, shape, i not in winners, np.ravel(winners.get(i, np.zeros(shape))).tolist()))
+    assert_rows(rows, expected)
+
+
+@query(reorder.verify_damaged_folder)
+def test_verify_damaged_folder(tables, rows):
+    shards = plain.loosely_numbered(tables, "aligned_files", "aligned", "npy")
+
+    def fault(shard, index, vector):
+        if len(shards[shard]) != 1:
+            return "duplicate_shard" if shards[shard] else "missing_shard"
+        if (stored := plain.load_array(shards[shard][0], "fiu")) is None:
+            return "bad_shard"
+        if index >= len(stored):
+            return "missing_slot"
+        return None if np.array_equal(stored[index], vector) else "mismatch"
+
+    expected = [
+        (number, position, *slot, reason)
+        for number, (_, claims) in plain.check_pairs(tables).items()
+        for position, (slot, vector) in enumerate(claims)
+        if (reason := fault(*slot, vector))
+    ]
+    assert_rows(rows, expected)
+
+
+@query(embed.backfill_missing_embeddings)
+def test_backfill_missing_embeddings(tables, rows):
+    shards, winners, expected = plain.loosely_numbered(tables, "aligned_files", "aligned", "npy"), {}, []
+    for path, key, _, vector in sorted(plain.embedded_samples(tables), key=lambda sample: sample[:2]):
+        if slot := plain.slot_of(key):
+            winners.setdefault(slot, (path, vector))
+    for (shard, index), (path, vector) in winners.items():
+        stored = plain.load_array(shards[shard][0]) if len(shards[shard]) == 1 else None
+        if stored is None or stored.shape[1:] != (64,):
+            expected.append((shard, index, path, "missing_shard", vector))
+        elif index >= len(stored) or not stored[index].any():
+            expected.append((shard, index, path, "missing_slot" if index >= len(stored) else "zero", vector))
+    assert_rows(rows, expected)
+
+
 @query(reorder.reorder_run_report)
 def test_reorder_run_report(tables, rows):
     expected = [
