@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shardalign.operators.joins import join_summary
 from shardalign.runtime import storage
 from shardalign.runtime.tasks import ship_package
-from shardalign.runtime.workspace import qualify
+from shardalign.runtime.workspace import Workspace, qualify, transient_scratch
+
+# This many segments of one size are merged into one of the next size.
+SEGMENTS_PER_MERGE = 8
 
 
 class StreamJob(ABC):
@@ -40,7 +45,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", self.path("progress"))
             .trigger(**trigger)
             .start()
@@ -58,33 +63,69 @@ class StreamJob(ABC):
         """The job's table ``name``."""
         return ChangeLog(self.spark, self.path(name), schema, key)
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with transient_scratch():
+            self.apply(batch, batch_id)
+
 
 class ChangeLog:
-    """A Parquet table to which batches only append, and in which a key's latest row counts.
+    """A table made of Parquet segments, in which a key's latest row counts.
 
-    A batch costs what it changes, and a replayed batch adds copies that readers never see.
+    Each batch adds a segment, which a replay of that batch replaces. Segments of like size are merged into
+    one with a row per key, so their number grows with the logarithm of the batches. ``segments.json``
+    lists those in use; the others are no longer read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = schema
+        self._schema = f"{schema}, batch_id bigint"
         self._columns = StructType.fromDDL(schema).names
         self._key = list(key)
-        storage.make_folder(folder)
+        self._list = storage.join(folder, "segments.json")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Record ``rows``, one per key, as of ``batch_id``."""
-        stamped = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        stamped.write.mode("append").parquet(self._folder)
+        segments = self._segments(batch_id)
+        while len(last := segments[-SEGMENTS_PER_MERGE:]) == SEGMENTS_PER_MERGE and last[0]["size"] == last[-1]["size"]:
+            merged = self._latest(self._read(last)).orderBy(*self._key)
+            segments[-SEGMENTS_PER_MERGE:] = self._write(merged, last[-1]["batch_id"], last[0]["size"] + 1)
+        storage.write_json(self._list, segments + self._write(rows, batch_id, 0))
 
     def current(self, before: int | None = None) -> DataFrame:
         """The latest row of each key, or the latest from batches ``before`` that one."""
-        log = self._spark.read.schema(f"{self._schema}, batch_id bigint").parquet(self._folder)
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        values = [name for name in self._columns if name not in self._key]
-        if not values:
-            return log.select(*self._key).distinct()
-        latest = [F.max_by(name, "batch_id").alias(name) for name in values]
-        return log.groupBy(*self._key).agg(*latest).select(*self._columns)
+        return self._latest(self._read(self._segments(before)))
+
+    def matching(self, values: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of :meth:`current` that share the only column of ``values``, which no key may change.
+
+        Segments outside the range of ``values`` are skipped unread, and no other rows are regrouped.
+        """
+        (column,) = values.columns
+        lowest, highest, n_values = values.agg(F.min(column), F.max(column), F.count("*")).collect()[0]
+        nearby = self._read(self._segments(before)).where(F.col(column).between(lowest, highest))
+        return self._latest(join_summary(nearby, values, [column], "left_semi", row_id=self._key, n_rows=n_values))
+
+    def n_appended(self, before: int) -> int:
+        """The rows from batches ``before`` that one, for a table in which no key recurs."""
+        return sum(segment["n_rows"] for segment in self._segments(before))
+
+    def _segments(self, before: int | None) -> list[dict]:
+        segments = storage.read_json(self._list) if storage.exists(self._list) else []
+        return [segment for segment in segments if before is None or segment["batch_id"] < before]
+
+    def _read(self, segments: list[dict]) -> DataFrame:
+        paths = [storage.join(self._folder, segment["name"], "rows") for segment in segments]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _latest(self, log: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*self._columns), "batch_id").alias("latest")
+        return log.groupBy(*self._key).agg(latest).select("latest.*")
+
+    def _write(self, rows: DataFrame, batch_id: int, size: int) -> list[dict]:
+        """The new segment, unless it is empty."""
+        workspace = Workspace(self._spark, "segment", self._folder)
+        stamped = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        _, counts = workspace.save_and_count("rows", stamped, n_rows=F.lit(True))
+        segment = {"name": posixpath.basename(workspace.folder), "batch_id": batch_id, "size": size, **counts}
+        return [segment] if counts["n_rows"] else []

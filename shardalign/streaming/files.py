@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.functions.keys import INDEX_WIDTH
+from shardalign.functions.numbers import total
 from shardalign.functions.paths import base_name, file_number, folder_name, in_folder
 from shardalign.operators.files import pairing_status
 from shardalign.operators.numbering import number_rows
 from shardalign.operators.placement import resolve_claims
 from shardalign.plans.embed import Inference, embed_tars
-from shardalign.runtime.workspace import Workspace, qualify
+from shardalign.runtime.workspace import Workspace, checkpoint, checkpoint_and_measure, qualify
 from shardalign.sinks.pairs import pair_paths
 from shardalign.sources.pairs import FILES_SCHEMA, REPORT_SCHEMA, inspect_pairs
 from shardalign.sources.routes import plan_routes
@@ -122,17 +123,20 @@ class FileReorderer(StreamJob):
         return _delivery_files(stream, *self._folders)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
         self._files.append(batch, batch_id)
-        unchecked = self._files.current().join(self._report.current(batch_id), "file_id", "left_anti")
-        inspection = inspect_pairs(_first_of_each_side(unchecked), self._index_width)
-        report = Workspace(self.spark, "batch").save("pairs", inspection.report(self._row_shape))
+        numbers = batch.select("file_id")
+        unchecked = self._files.matching(numbers).join(self._report.matching(numbers, batch_id), "file_id", "left_anti")
+        pairs, sizes = checkpoint_and_measure(_first_of_each_side(unchecked), n_bytes=total("metadata_bytes"))
+        inspection = inspect_pairs(pairs, sizes["n_bytes"], self._index_width)
+        report = inspection.report(Workspace(self.spark, "batch"), self._row_shape)
 
         def patch(placements: DataFrame) -> None:
             routes = plan_routes(placements, report)
-            self._store.patch(routes.vectors(), layout=routes.layout(), dtype=None, row_shape=self._row_shape)
+            self._store.patch(routes.vectors(), layout=routes.layout(), dtype=None)
 
-        self._ledger.settle(resolve_claims(inspection.claims(report)), patch)
-        self._report.append(report, batch_id)
+        self._ledger.settle(resolve_claims(report.describe(inspection.addresses)), patch)
+        self._report.append(report.pairs, batch_id)
 
 
 class TarEmbedder(StreamJob):
@@ -157,9 +161,10 @@ class TarEmbedder(StreamJob):
         return stream.where(F.col("path").endswith(".tar")).select("path", "n_bytes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._pairs.current(batch_id).select(F.col("tar_path").alias("path"))
-        new = batch.dropDuplicates(["path"]).join(earlier, "path", "left_anti")
-        tars = number_rows(new, ["path"]).withColumn("file_id", F.col("row_no") + earlier.count())
+        paths = checkpoint(batch.dropDuplicates(["path"]))
+        earlier = self._pairs.matching(paths.select(F.col("path").alias("tar_path")), batch_id)
+        new = paths.join(earlier.select(F.col("tar_path").alias("path")), "path", "left_anti")
+        tars = number_rows(new, ["path"]).withColumn("file_id", F.col("row_no") + self._pairs.n_appended(batch_id))
         targets = tars.select("file_id", F.col("path").alias("tar_path"))
         targets = targets.withColumns(pair_paths(self._output))
         run = embed_tars(tars, targets, self._inference, reports=self.path("reports"))

@@ -45,7 +45,7 @@ class SlotLedger:
         """
         name = numbered_name("ledger_", "img_shard", ".parquet")
         path = in_folder(self._folder, name).alias("path")
-        held = read_files(offers.select(path).distinct(), _read_if_present, self._schema, keep=[])
+        held = read_files(offers.select(path).distinct(), _read_if_present, self._schema, keep=[], n_bytes=0)
         version = F.struct(*self._version)
         slots = checkpoint(
             offers.withColumn("offered", version)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from shardalign import Inference, LinearEncoder, ShardStore
 from shardalign.operators.deliveries import FEED_SCHEMA
-from shardalign.streaming import ledger
+from shardalign.streaming import base, ledger
 from shardalign.streaming.feed import FeedAligner, HourlyIntake, ShardProgress
 from shardalign.streaming.files import ARRIVALS_SCHEMA, FileReorderer, PairWatcher, TarEmbedder, watch_folder
 from tests.support.files import identities, load_arrays, ppm_bytes, rewritten, tar_bytes, write_delivery, write_files
@@ -124,3 +124,14 @@ def test_a_file_that_is_announced_again_counts_once(spark, tmp_path):
             job.catch_up(spark.readStream.schema(ARRIVALS_SCHEMA).parquet(str(tmp_path / "inbox")))
     assert_rows(watcher.pairs(), [(0, NOON, NOON, NOON, 0, "paired")])
     assert embedder.pairs().count() == 1
+
+
+def test_a_log_is_compacted_and_a_replayed_batch_replaces_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(base, "SEGMENTS_PER_MERGE", 3)
+    log = base.ChangeLog(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    assert log.current().isEmpty()
+    for batch in [*range(10), 9]:
+        log.append(spark.range(batch, batch + 2).selectExpr("id", f"{batch}L AS value"), batch)
+    assert_rows(log.current(), [(n, min(n, 9)) for n in range(11)])
+    assert len({path.rpartition("/")[0] for path in log.current().inputFiles()}) == 2
+    assert_rows(log.matching(spark.range(5, 20, 4), before=9), [(5, 5), (9, 8)])
