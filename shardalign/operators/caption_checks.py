@@ -1,7 +1,8 @@
 """Checks that need no second copy of the vectors, because captions tell where they belong.
 
 Both compare a caption with the vectors around its own row. Captions and vectors therefore meet in
-blocks of neighbouring rows, whose size is bounded however long a file or shard is.
+blocks of neighbouring rows, whose size is bounded however long a file or shard is. A task takes its
+blocks fold by fold, so that it holds one fold of the model at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shardalign.columns import POSITION, SLOT
 from shardalign.functions.vectors import dot, is_finite, is_zero
-from shardalign.operators.caption_model import CaptionModel, caption_words, unit_vectors
+from shardalign.operators.caption_model import CaptionModel, caption_words, fold_of, unit_vectors
 from shardalign.operators.placement import block_of, resolve_claims
 from shardalign.runtime.tasks import Columns, map_cogroups, one_row
 
@@ -52,16 +53,16 @@ def check_pairing(captions: DataFrame, vectors: DataFrame, model: CaptionModel,
         _, in_texts, in_rows = np.intersect1d(texts["row_pos"], rows["row_pos"], return_indices=True)
         if not len(in_rows):
             return None
-        expected = predictor.value.expect(texts["words"].take(in_texts), texts["file_id"][0].as_py())
+        expected = predictor.expect(texts["words"].take(in_texts), texts["fold"][0].as_py())
         actual = unit_vectors(rows["embedding"].take(in_rows))
         margins = (expected[:-1] * (actual[:-1] - actual[1:])).sum(axis=1)
         ends = {"first": actual[0], "last": actual[-1], "last_expected": expected[-1]}
         return one_row(n_rows=len(actual), n_wins=np.count_nonzero(margins > 0), **ends)
 
     blocks = map_cogroups(
-        captions.withColumn("block", block_of("row_pos")),
-        informative(vectors).select(*POSITION, block_of("row_pos").alias("block"), "embedding"),
-        ["file_id", "block"],
+        captions.select("*", fold_of("file_id"), block_of("row_pos").alias("block")),
+        informative(vectors).select(*POSITION, fold_of("file_id"), block_of("row_pos").alias("block"), "embedding"),
+        ["fold", "file_id", "block"],
         score_block,
         "n_rows bigint, n_wins bigint, first array<double>, last array<double>, last_expected array<double>",
     )
@@ -81,7 +82,7 @@ def estimate_offsets(captions: DataFrame, stored: DataFrame, model: CaptionModel
     predictor, offsets = model.predictor(), range(-MAX_OFFSET, MAX_OFFSET + 1)
 
     def score_block(texts: pa.RecordBatch, rows: pa.RecordBatch) -> Columns:
-        expected = predictor.value.expect(texts["words"], texts["img_shard"][0].as_py())
+        expected = predictor.expect(texts["words"], texts["fold"][0].as_py())
         actual, fits = unit_vectors(rows["embedding"]), []
         for offset in offsets:
             shifted = texts["img_index"].to_numpy() + offset
@@ -91,9 +92,9 @@ def estimate_offsets(captions: DataFrame, stored: DataFrame, model: CaptionModel
 
     reach = F.sequence(*(block_of(F.col("img_index") + offset) for offset in (-MAX_OFFSET, MAX_OFFSET)))
     blocks = map_cogroups(
-        captions.withColumn("block", F.explode(reach)),
-        informative(stored).select(*SLOT, block_of("img_index").alias("block"), "embedding"),
-        ["img_shard", "block"],
+        captions.select("*", fold_of("img_shard"), F.explode(reach).alias("block")),
+        informative(stored).select(*SLOT, fold_of("img_shard"), block_of("img_index").alias("block"), "embedding"),
+        ["fold", "img_shard", "block"],
         score_block,
         "offset int, fit double",
     )

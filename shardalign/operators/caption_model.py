@@ -5,30 +5,37 @@ mean. A caption stands for the sum of its words, and its fit to a vector is thei
 is nothing but sums, which has three uses: training is one pass; summing in fixed point makes it
 repeatable; and keeping the sums per fold gives, by subtraction, a model without any one fold.
 
-Words are hashed, so the model has at most ``N_FOLDS * (N_BUCKETS + 1)`` rows for any input,
-and takes at most half a megabyte per vector element when it is broadcast.
+Words are hashed, so the model has about ``N_FOLDS * N_BUCKETS`` rows at most, for any input. It never
+passes through the driver: tasks read the fold that they need from shared storage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardalign.encoders import unit_length
 from shardalign.formats import npy
+from shardalign.functions.paths import in_folder, numbered_name
 from shardalign.functions.text import hashed_words
-from shardalign.runtime.tasks import Columns, map_partitions
+from shardalign.runtime import storage
+from shardalign.runtime.tasks import Columns, map_groups, map_partitions, task_count
+from shardalign.runtime.workspace import Workspace, checkpoint
+from shardalign.sinks.npy import write_npy_shards
 
 N_BUCKETS = 1 << 14
 N_FOLDS = 7
 
+# The most that a task holds of partial sums before it passes them on.
+MAX_SUM_BYTES = 64 << 20
+
 # A word that every caption holds, and whose sums are therefore the totals.
 _EVERY_CAPTION = N_BUCKETS
 
@@ -36,6 +43,7 @@ _EVERY_CAPTION = N_BUCKETS
 _SHRINKAGE = 5
 
 _FIXED_POINT_ONE = 1 << 20
+_WORD_GROUPS = 64
 _SUMS_SCHEMA = "fold int, word int, sums array<bigint>"
 
 
@@ -44,23 +52,28 @@ def caption_words(caption: Column | str) -> Column:
     return hashed_words(caption, N_BUCKETS)
 
 
+def fold_of(number: str) -> Column:
+    """The fold of a file or shard."""
+    return F.pmod(number, N_FOLDS).alias("fold")
+
+
 @dataclass(frozen=True)
 class Predictor:
-    """The model as tasks use it: each bucket's row, and the word ``vectors`` by fold and row."""
+    """The model as tasks use it: a ``folder`` with the word vectors of each fold, or None if it saw nothing."""
 
-    row_of: np.ndarray
-    vectors: np.ndarray
+    folder: str | None
 
-    def expect(self, words: pa.ListArray, number: int) -> np.ndarray:
-        """The unit vector that each caption of file or shard ``number`` predicts, or zeros."""
+    def expect(self, words: pa.ListArray, fold: int) -> np.ndarray:
+        """The unit vector that each caption of ``fold`` predicts, or zeros."""
+        if self.folder is None:
+            return np.zeros((len(words), 1))
         captions, buckets = _occurrences(words)
-        vectors = self.vectors[number % N_FOLDS]
-        return unit_length(_sum_by(captions, len(words), vectors, self.row_of[buckets]))
+        return unit_length(_sum_by(captions, len(words), _word_vectors(self.folder, fold), buckets))
 
 
 @dataclass(frozen=True)
 class CaptionModel:
-    """``table`` has, per ``fold`` and ``word``, the ``sums`` of the unit vectors and of ones."""
+    """``table`` has, per ``fold`` and ``word``, the ``sums`` of the unit vectors and of ones, in a few rows."""
 
     table: DataFrame
 
@@ -68,17 +81,39 @@ class CaptionModel:
     def fit(cls, examples: DataFrame, folds_by: str) -> CaptionModel:
         """Learn from ``words`` and a finite, non-zero ``embedding``, in folds by file or shard."""
         rows = examples.select(
-            F.pmod(folds_by, N_FOLDS).alias("fold"),
+            fold_of(folds_by),
             F.array_append("words", _EVERY_CAPTION).alias("words"),
             "embedding",
         )
         partial = map_partitions(rows, _sum_examples, _SUMS_SCHEMA)
-        regrouped = partial.repartition("word").select("fold", F.array("word").alias("words"), "sums")
-        return cls(map_partitions(regrouped, _sum_partials, _SUMS_SCHEMA))
-
-    def predictor(self, *, hold_out: bool = True) -> Broadcast[Predictor]:
-        """Send the model to the executors. With ``hold_out``, no fold is predicted from itself."""
-        return self.table.sparkSession.sparkContext.broadcast(_predictor(self.table.toArrow(), hold_out))
+        regrouped = partial.repartition("word").sortWithinPartitions("word")
+        return cls(map_partitions(regrouped.withColumn("words", F.array("word")), _sum_partials, _SUMS_SCHEMA))
+
+    def predictor(self, *, hold_out: bool = True) -> Predictor:
+        """Write the word vectors of each fold. With ``hold_out``, no fold is predicted from itself."""
+        spark, table = self.table.sparkSession, checkpoint(self.table)
+        totals = table.where(F.col("word") == _EVERY_CAPTION).toArrow().combine_chunks()
+        if not totals.num_rows:
+            return Predictor(None)
+        _, sums, counts = _known_sums(totals.to_batches()[0], hold_out)
+        overall_mean = sums / np.maximum(counts, 1)
+
+        def directions(rows: pa.RecordBatch) -> Iterator[Columns]:
+            words, sums, counts = _known_sums(rows, hold_out)
+            for fold, vectors in enumerate((sums - counts * overall_mean) / (counts + _SHRINKAGE)):
+                yield {"img_shard": np.full(len(words), fold), "img_index": words, "embedding": npy.to_lists(vectors)}
+
+        grouped, folder = table.withColumn("group", F.col("word") % _WORD_GROUPS), Workspace(spark, "words").folder
+        schema = "img_shard bigint, img_index bigint, embedding array<float>"
+        files = spark.range(N_FOLDS).select(
+            F.col("id").alias("img_shard"),
+            in_folder(folder, numbered_name("", "id", ".npy")).alias("path"),
+            F.lit(N_BUCKETS + 1).alias("n_slots"),
+            F.lit("float32").alias("dtype"),
+        )
+        vectors = map_groups(grouped, ["group"], directions, schema, task_count(spark))
+        write_npy_shards(files, vectors, n_bytes=4 * N_BUCKETS * overall_mean.size)
+        return Predictor(folder)
 
 
 def unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -86,22 +121,21 @@ def unit_vectors(vectors: pa.Array) -> np.ndarray:
     return unit_length(npy.to_matrix(vectors).astype(np.float64))
 
 
-def _predictor(table: pa.Table, hold_out: bool) -> Predictor:
-    """Row 0 of the word vectors stays zero and serves all unseen words."""
-    row_of = np.zeros(N_BUCKETS + 1, np.int32)
-    if not table.num_rows:
-        return Predictor(row_of, np.zeros((N_FOLDS, 1, 1), np.float32))
-    words, sums = table["word"].to_numpy(), npy.to_matrix(table["sums"].combine_chunks())
-    seen = np.unique(words)
-    row_of[seen] = 1 + np.arange(len(seen))
-    by_fold = np.zeros((N_FOLDS, 1 + len(seen), sums.shape[1]), np.int64)
-    by_fold[table["fold"].to_numpy(), row_of[words]] = sums
+@lru_cache(maxsize=1)
+def _word_vectors(folder: str, fold: int) -> np.ndarray:
+    path = storage.join(folder, f"{fold}.npy")
+    with storage.open_file(path) as file:
+        return npy.ArrayReader(file, path).read(0, N_BUCKETS + 1)
+
 
+def _known_sums(rows: pa.RecordBatch, hold_out: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of ``rows``, and by fold and word the summed vectors and the count that the fold may know of."""
+    words, places = np.unique(rows["word"], return_inverse=True)
+    sums = npy.to_matrix(rows["sums"])
+    by_fold = np.zeros((N_FOLDS, len(words), sums.shape[1]), np.int64)
+    np.add.at(by_fold, (rows["fold"].to_numpy(), places), sums)
     known = (by_fold.sum(axis=0) - hold_out * by_fold) / _FIXED_POINT_ONE
-    vectors, counts = known[..., :-1], known[..., -1:]
-    everything = [row_of[_EVERY_CAPTION]]
-    overall_mean = vectors[:, everything] / np.maximum(counts[:, everything], 1)
-    return Predictor(row_of, ((vectors - counts * overall_mean) / (counts + _SHRINKAGE)).astype(np.float32))
+    return words, known[..., :-1], known[..., -1:]
 
 
 def _occurrences(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,15 +162,32 @@ def _sum_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _sum_per_word(pieces: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[Columns]:
-    """Add each row of a matrix to the sums of all ``words`` of the same row of its batch."""
-    sums = None
+    """Add each row of a matrix to the sums of all ``words`` of the same row of its batch.
+
+    Only the folds and words that occur get a slot, and all sums are passed on whenever the slots run out.
+    """
+    slots, sums, n_used = np.full((N_BUCKETS + 1) * N_FOLDS, -1), None, 0
+
+    def drain() -> Columns:
+        cells = np.flatnonzero(slots >= 0)
+        words, folds = np.divmod(cells, N_FOLDS)
+        drained = {"fold": folds, "word": words, "sums": npy.to_lists(sums[slots[cells]], np.int64)}
+        slots[:], sums[: len(cells)] = -1, 0
+        return drained
+
     for batch, addends in pieces:
         if sums is None:
-            sums = np.zeros(((N_BUCKETS + 1) * N_FOLDS, addends.shape[1]), np.int64)
+            sums = np.zeros((1 + MAX_SUM_BYTES // (8 * addends.shape[1]), addends.shape[1]), np.int64)
         rows, words = _occurrences(batch["words"])
         cells, groups = np.unique(words * N_FOLDS + batch["fold"].to_numpy()[rows], return_inverse=True)
-        sums[cells] += _sum_by(groups, len(cells), addends, rows).astype(np.int64)
-    if sums is not None:
-        cells = np.flatnonzero(sums[:, -1])
-        words, folds = np.divmod(cells, N_FOLDS)
-        yield {"fold": folds, "word": words, "sums": npy.to_lists(sums[cells], np.int64)}
+        step = 1 + len(sums) // 4
+        for first in range(0, len(cells), step):
+            some, is_some = cells[first : first + step], (groups >= first) & (groups < first + step)
+            if n_used + len(some) > len(sums):
+                yield drain()
+                n_used = 0
+            new = some[slots[some] < 0]
+            slots[new], n_used = n_used + np.arange(len(new)), n_used + len(new)
+            sums[slots[some]] += _sum_by(groups[is_some] - first, len(some), addends, rows[is_some]).astype(np.int64)
+    if n_used:
+        yield drain()

@@ -1,8 +1,13 @@
 """The caption model on made-up data whose faults are known."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shardalign.formats import npy
+from shardalign.operators import caption_model
 from shardalign.plans import learn
 from tests.support.rows import assert_rows
 
@@ -52,3 +57,20 @@ def test_shifts_are_found_across_block_boundaries(spark):
         spark.createDataFrame(stored, "img_shard bigint, img_index bigint, embedding array<float>"),
     )
     assert_rows(offsets, [(shard, 80, shift) for shard, shift in enumerate(shifts)])
+
+
+def test_summing_wide_vectors_over_a_large_vocabulary_takes_bounded_memory():
+    rng, n_rows, n_words = np.random.default_rng(0), 2000, 25
+    batch = pa.record_batch(
+        {
+            "fold": rng.integers(caption_model.N_FOLDS, size=n_rows),
+            "words": npy.to_lists(rng.integers(caption_model.N_BUCKETS, size=(n_rows, n_words)), np.int32),
+            "embedding": npy.to_lists(rng.normal(size=(n_rows, 768))),
+        }
+    )
+    tracemalloc.start()
+    counted = sum(npy.to_matrix(piece["sums"])[:, -1].sum() for piece in caption_model._sum_examples(iter([batch])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counted == n_rows * n_words * 2**20
+    assert peak < 4 * caption_model.MAX_SUM_BYTES
