@@ -8,6 +8,7 @@ that step crosses most of a chain at once and few passes are left. Every pass is
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,6 +26,10 @@ from shardalign.runtime.workspace import Workspace
 
 BLOCK_EDGES = 250_000
 
+# Shortcuts around a node of at most this many neighbours never add edges.
+_THIN_DEGREE = 3
+_USEFUL_SHRINKAGE = 0.95
+
 _EDGE = ["node", "neighbour"]
 
 
@@ -45,27 +50,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each bigint ``node`` that ``edges`` connect to a node of ``seeds``, seeds included.
 
-    ``distance`` counts the edges to the nearest ``seed``, which is the lowest one on a tie. It
-    takes one pass for each time that a shortest path changes blocks.
+    ``distance`` counts the edges to the nearest ``seed``, which is the lowest one on a tie. While the graph is
+    larger than a block, nodes with few neighbours are replaced by shortcuts. Each such pass takes about a third
+    off every chain, however it is numbered. What is left is searched, and the nodes are put back in reverse.
     """
-    numbered = number_rows(_downward(edges).distinct(), _EDGE)
-    blocks = _saved(numbered.select(*_EDGE, quotient("row_no", BLOCK_EDGES).alias("block")))
-    members = blocks.select("block", F.explode(F.array(*_EDGE)).alias("node")).distinct()
-    labels = seeds.select(
-        "node",
-        F.lit(0).alias("distance"),
-        F.col("node").alias("seed"),
-        F.lit(True).alias("is_new"),
-    )
-    while True:
-        news = join_lookup(members, labels.where("is_new"), ["node"], "inner", row_id=members.columns)
-        offers = map_cogroups(blocks, news, ["block"], _search_block, "node bigint, distance int, seed bigint")
-        offers = offers.drop("block").withColumn("is_new", F.lit(True))
-        best = F.min(F.struct("distance", "seed", "is_new")).alias("best")
-        rivals = labels.withColumn("is_new", F.lit(False)).union(offers)
-        labels = _saved(rivals.groupBy("node").agg(best).select("node", "best.*"))
-        if labels.where("is_new").isEmpty():
-            return labels.drop("is_new")
+    seeds = seeds.select("node")
+    graph, n_edges = _saved_and_counted(_downward(edges).distinct().withColumn("length", F.lit(1)))
+    bypassed, n_before = [], math.inf
+    while BLOCK_EDGES < n_edges <= _USEFUL_SHRINKAGE * n_before:
+        bypassed.append(_saved(_thin_nodes(graph, seeds, len(bypassed))))
+        n_before = n_edges
+        graph, n_edges = _saved_and_counted(_bypass(graph, bypassed[-1]))
+
+    labels = _search_blocks(graph, seeds)
+    for nodes in reversed(bypassed):
+        ways, known = nodes.select("node", F.inline("ways")), labels.withColumnRenamed("node", "neighbour")
+        offer = F.struct((F.col("distance") + F.col("length")).alias("distance"), "seed")
+        offers = join_lookup(ways, known, ["neighbour"], "inner", row_id=_EDGE).groupBy("node")
+        labels = _saved(labels.union(offers.agg(F.min(offer).alias("best")).select("node", "best.*")))
+    return labels
 
 
 def star_edges(edges: pa.RecordBatch) -> Columns:
@@ -87,11 +90,55 @@ def _saved(frame: DataFrame) -> DataFrame:
     return Workspace(frame.sparkSession, "graph").save("pass", frame)
 
 
+def _saved_and_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    saved, counts = Workspace(frame.sparkSession, "graph").save_and_count("pass", frame, n=F.lit(True))
+    return saved, counts["n"]
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """Edges pointing from their higher to their lower node."""
     return edges.select(F.greatest(*_EDGE).alias("node"), F.least(*_EDGE).alias("neighbour"))
 
 
+def _thin_nodes(graph: DataFrame, seeds: DataFrame, turn: int) -> DataFrame:
+    """A random choice of nodes with few ``ways`` out, of which none is a seed or next to another."""
+    arcs = graph.union(graph.select("neighbour", "node", "length"))
+    thin = arcs.groupBy("node").count().where(F.col("count") <= _THIN_DEGREE).join(seeds, "node", "left_anti")
+    arcs = _saved(join_lookup(arcs, thin.select("node"), ["node"], "left_semi", row_id=_EDGE))
+    own_lot, other_lot = (F.array(F.xxhash64(name, F.lit(turn)), name) for name in _EDGE)
+    beaten = arcs.where(own_lot < other_lot).select(F.col("neighbour").alias("node")).distinct()
+    nodes = arcs.groupBy("node").agg(F.collect_list(F.struct("neighbour", "length")).alias("ways"))
+    return nodes.join(beaten, "node", "left_anti")
+
+
+def _bypass(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``graph`` with shortcuts in place of ``nodes``, so that all other distances stay the same."""
+    ways = nodes.select("*", F.inline("ways"))
+    pairs = ways.select("neighbour", "length", F.explode("ways").alias("other"))
+    shortcuts = pairs.where(F.col("other.neighbour") > F.col("neighbour")).select(
+        "other.neighbour", "neighbour", F.col("length") + F.col("other.length")
+    )
+    edges = graph.join(_downward(ways), _EDGE, "left_anti").union(shortcuts)
+    return edges.groupBy(*_EDGE).agg(F.min("length").alias("length"))
+
+
+def _search_blocks(graph: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The label of each node, in one pass for each time that a shortest path changes blocks."""
+    numbered = number_rows(graph, _EDGE)
+    blocks = _saved(numbered.select(*graph.columns, quotient("row_no", BLOCK_EDGES).alias("block")))
+    members = blocks.select("block", F.explode(F.array(*_EDGE)).alias("node")).distinct()
+    labels = seeds.select("node", F.lit(0).alias("distance"), F.col("node").alias("seed"), F.lit(True).alias("is_new"))
+    while True:
+        news = join_lookup(members, labels.where("is_new"), ["node"], "inner", row_id=members.columns)
+        offers = map_cogroups(blocks, news, ["block"], _search_block, "node bigint, distance int, seed bigint")
+        offers = offers.drop("block").withColumn("is_new", F.lit(True))
+        best = F.min(F.struct("distance", "seed", "is_new")).alias("best")
+        rivals = labels.withColumn("is_new", F.lit(False)).union(offers)
+        labels = _saved(rivals.groupBy("node").agg(best).select("node", "best.*"))
+        if labels.where("is_new").isEmpty():
+            return labels.drop("is_new")
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node points to at most one other, and that one to none."""
     ends = edges.select(F.posexplode(F.array(*_EDGE)).alias("end", "node"))
@@ -131,14 +178,14 @@ def _search_block(edges: pa.RecordBatch, labels: pa.RecordBatch) -> Columns:
     """Spread ``labels`` over the edges of one block, nearest first."""
     fields = ["distance", "seed", "node"]
     neighbours = defaultdict(list)
-    for node, neighbour in zip(*(edges[name].to_pylist() for name in _EDGE)):
-        neighbours[node].append(neighbour)
-        neighbours[neighbour].append(node)
+    for node, neighbour, length in zip(*(edges[name].to_pylist() for name in (*_EDGE, "length"))):
+        neighbours[node].append((neighbour, length))
+        neighbours[neighbour].append((node, length))
     queue, reached = sorted(zip(*(labels[name].to_pylist() for name in fields))), []
     while queue:
         distance, seed, node = label = heapq.heappop(queue)
         if node in neighbours:
             reached.append(label)
-            for neighbour in neighbours.pop(node):
-                heapq.heappush(queue, (distance + 1, seed, neighbour))
+            for neighbour, length in neighbours.pop(node):
+                heapq.heappush(queue, (distance + length, seed, neighbour))
     return dict(zip(fields, zip(*reached)))

@@ -3,14 +3,19 @@
 import random
 import re
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shardalign import RecordedFetcher, ShardStore, plan_alignment
 from shardalign.operators import graph, joins
+from shardalign.operators.downloads import download_images
 from shardalign.operators.numbering import number_rows
-from shardalign.queries import keys, reorder, soundness
+from shardalign.queries import align, keys, reorder, soundness
+from shardalign.runtime import tasks
+from shardalign.runtime.workspace import checkpoint
 from shardalign.sources.listing import list_files, numbered_files
 from shardalign.sources.npy import scan_npy
 from tests.support.rows import assert_rows
@@ -21,6 +26,10 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
+def shuffles_carrying(column, frame, capsys):
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan_of(frame, capsys)))
+
+
 def largest_share(frame):
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -47,6 +56,44 @@ def test_a_key_with_most_rows_is_spread_over_the_tasks(spark, configure, hot_key
     assert largest_share(joins.join_lookup(rows, table, ["key"], "left", row_id=["id"])) < 0.2
 
 
+def test_a_store_of_zeros_is_not_broadcast_for_its_small_files(spark, tmp_path, capsys):
+    spark.range(20_000).selectExpr("id", "array_repeat(0F, 512) AS embedding").write.parquet(str(tmp_path / "zeros"))
+    joined = joins.join_lookup(spark.range(10**6), spark.read.parquet(f"{tmp_path}/zeros"), ["id"], "left", row_id=["id"])
+    assert not re.search(r"BroadcastExchange\nInput .*embedding", plan_of(joined, capsys))
+
+
+def test_a_sieve_keeps_every_match_and_few_others(spark):
+    kept = {row.id for row in joins.sieve(spark.range(100_000), spark.range(0, 10**5, 50), ["id"], 2000).collect()}
+    assert kept >= set(range(0, 10**5, 50)) and len(kept) < 6000
+
+
+def test_the_aligned_table_moves_each_vector_once(spark, sample_tables, cramped, capsys):
+    assert shuffles_carrying("embedding", align.aligned_table(spark, sample_tables), capsys) == 1
+
+
+def test_only_vectors_away_from_their_home_are_joined_to_their_slots(spark, cramped):
+    rows = spark.range(40).selectExpr("id div 10 AS file_id", "id % 10 AS row_pos", "array(float(id)) AS embedding")
+    rows = rows.selectExpr("*", "string(if(embedding[0] = 39, 10010, 10000 * (file_id + 1) + row_pos)) AS key")
+    store = Mock(ShardStore)
+    plan_alignment(rows.drop("embedding"), rows.drop("key")).write(store)
+    assert_rows(store.write.call_args.args[0].select("embedding").dropna(), [([39.0],)])
+
+
+def test_a_crawl_log_is_sieved_and_images_are_not_shuffled_to_their_rows(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = spark.range(999).selectExpr("string(id) url", "1 attempt", "200 http_status", "1 elapsed_ms", "unhex(id) body")
+    rows = spark.range(10).selectExpr("id", "string(id) AS url")
+    images = download_images(rows, RecordedFetcher(checkpoint(log)), row_id=["id"])
+    assert (shuffles_carrying("body", images, capsys), shuffles_carrying("image", images, capsys)) == (1, 0)
+    assert re.search(r"\) Project\nOutput .*\bbody#.*\nInput .*\bbody#.*_bits#", plan_of(images, capsys))
+
+
+def test_the_number_of_tasks_follows_the_bytes(spark, tmp_path, monkeypatch):
+    np.save(tmp_path / "e_0.npy", np.ones((1000, 8)))
+    monkeypatch.setattr(tasks, "TASK_BYTES", 1000)
+    assert scan_npy(numbered_files(list_files(spark, str(tmp_path)), ".npy")).rdd.getNumPartitions() == 65
+
+
 def test_rows_are_numbered_in_order_by_many_tasks(spark, cramped):
     values = [n**5 for n in range(-1000, 1000)]
     rows = spark.createDataFrame([(v,) for v in random.Random(0).sample(values, len(values))], "value bigint")
@@ -93,6 +140,19 @@ def test_nearest_seeds_against_a_search_from_each_seed(spark, monkeypatch):
     assert_rows(found, [(node, *label) for node, label in best.items()])
 
 
+def test_a_scrambled_chain_is_searched_in_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BLOCK_EDGES", 1000)
+    searches = Mock(wraps=graph.map_cogroups)
+    monkeypatch.setattr(graph, "map_cogroups", searches)
+    chain = random.Random(0).sample(range(10**6), 3000)
+    found = graph.nearest_seeds(
+        spark.createDataFrame(zip(chain, chain[1:]), "node bigint, neighbour bigint"),
+        spark.range(chain[0], chain[0] + 1).toDF("node"),
+    )
+    assert_rows(found, [(node, distance, chain[0]) for distance, node in enumerate(chain)])
+    assert searches.call_count == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [keys.find_gaps, keys.project_addresses, soundness.check_row_counts, soundness.split_shards],
