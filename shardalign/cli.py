@@ -5,21 +5,26 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shardalign.encoders import OnnxEncoder
 from shardalign.errors import DeliveryError, OutputExistsError
-from shardalign.formats.images import best_codec
+from shardalign.formats.images import CODECS
 from shardalign.functions.keys import INDEX_WIDTH, SHARD_WIDTH
 from shardalign.functions.paths import OUTPUT_SHARD_WIDTH
 from shardalign.operators.images import BATCH_SIZE, IMAGE_SIZE
 from shardalign.plans import download, embed, preflight
+from shardalign.plans.backfill import backfill_embeddings
 from shardalign.plans.reorder import reorder_folder
 from shardalign.plans.verify import verify_folder
-from shardalign.runtime.workspace import qualify
+from shardalign.runtime.workspace import Workspace, qualify
 from shardalign.session import local_session
+from shardalign.sources.pairs import DeliveryFormat
 from shardalign.sources.web import HttpFetcher
+from shardalign.store import ShardStore
 
 # Exit codes: all went well; the job ran and found faults; the job refused to run.
 OK, FAULTS_FOUND, REFUSED = 0, 1, 2
@@ -40,40 +45,49 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return REFUSED
 
 
-def _reorder(spark: SparkSession, **options: object) -> int:
+def _reorder(spark: SparkSession, **options: Any) -> int:
     """Write one .npy file per image shard, in image order."""
-    run = reorder_folder(spark, **options)
+    run = reorder_folder(spark, form=_take_format(options), **options)
     print(f"Reordered {run.n_succeeded} pairs into {run.manifest.count()} shards; {run.n_failed} pairs failed.")
     if run.n_failed:
         _show(run.report.where("NOT success").select("file_id", "reason"))
-    return FAULTS_FOUND if run.n_failed or not run.n_succeeded else OK
+    if run.n_conflicts:
+        print(f"{run.n_conflicts} shards were not written, because their vectors differ in shape.")
+        _show(run.conflicts)
+    return FAULTS_FOUND if run.n_failed or run.n_conflicts or not run.n_succeeded else OK
 
 
-def _verify(spark: SparkSession, **options: object) -> int:
+def _verify(spark: SparkSession, **options: Any) -> int:
     """Check that every source vector lies at its key's address."""
-    check = verify_folder(spark, **options)
-    print(f"{check.n_errors} rows are not in their slot; {check.n_unchecked_pairs} pairs could not be checked.")
-    if not check.passed:
+    check = verify_folder(spark, form=_take_format(options), **options)
+    print(f"{check.n_errors} of {check.n_checked_rows} rows are not in their slot.")
+    if check.n_errors:
         _show(check.errors)
-    return OK if check.passed and not check.n_unchecked_pairs else FAULTS_FOUND
-
-
-def _example_keys(spark: SparkSession, metadata: str, seed: int) -> int:
-    """Show random keys of each metadata file, and the index width that fits them."""
-    examples = preflight.example_keys(spark, metadata, seed=seed)
-    _show(examples.rows.select("file_id", "draw", "sample_key"))
-    _show(preflight.find_index_width(spark, metadata))
-    if examples.problems.isEmpty():
+    if check.n_unchecked_pairs:
+        print(f"{check.n_unchecked_pairs} pairs could not be checked.")
+        _show(check.unchecked_pairs)
+    return OK if check.passed else FAULTS_FOUND
+
+
+def _example_keys(spark: SparkSession, metadata: str, seed: int, reports: str) -> int:
+    """Save random keys of each metadata file, and show the index width that fits them."""
+    examples = preflight.example_keys(spark, metadata, seed=seed, bare_numbers=True)
+    workspace = Workspace(spark, "example-keys", reports)
+    draws = workspace.save("keys", examples.rows)
+    _show(draws.select("file_id", "draw", "sample_key"))
+    print(f"The keys of all files are in {workspace.path('keys')}")
+    _show(preflight.find_index_width(spark, metadata, bare_numbers=True))
+    if examples.problems.isEmpty() and not draws.isEmpty():
         return OK
-    _show(examples.problems)
+    _show(workspace.save("problems", examples.problems))
     return FAULTS_FOUND
 
 
 def _download(
-    spark: SparkSession, csv: str, output: str, samples_per_shard: int, image_size: int, threads: int, retry: bool
+    spark: SparkSession, csv: str, output: str, samples_per_shard: int, threads: int, retry: bool, **images: Any
 ) -> int:
     """Download a CSV list of URLs and captions into tar shards, or carry on after a stop."""
-    fetcher, images = HttpFetcher(threads), {"image_size": image_size, "codec": best_codec()}
+    fetcher, images["codec"] = HttpFetcher(threads), CODECS[images["codec"]]
     dataset = download.build_image_dataset(spark, csv, output, fetcher, samples_per_shard=samples_per_shard, **images)
     if retry:
         download.retry_failed_downloads(spark, output, fetcher, **images)
@@ -82,23 +96,63 @@ def _download(
     return OK
 
 
-def _embed(
-    spark: SparkSession, model: str, width: int, side: int, batch_size: int, dtype: str, resume: bool, **folders: str
-) -> int:
+def _embed(spark: SparkSession, resume: bool, **options: Any) -> int:
     """Run an ONNX image model over tar shards and write embedding and metadata files."""
-    codec = best_codec()
-    inference = embed.Inference(OnnxEncoder(qualify(spark, model), width, side, codec=codec), batch_size, codec, dtype)
     job = embed.embed_unfinished_tars if resume else embed.embed_image_dataset
-    run = job(spark, inference=inference, **folders)
+    run = job(spark, inference=_take_inference(spark, options), **options)
     n_damaged, n_unusable = run.damaged_tars.count(), run.unusable_samples.count()
     print(f"Wrote {run.manifest.count()} pairs; {n_damaged} archives are damaged, {n_unusable} samples unusable.")
+    if run.passed_over.isEmpty():
+        return FAULTS_FOUND if n_damaged else OK
+    print("Members with these endings were passed over:")
+    _show(run.passed_over.groupBy("ending").sum("n_members"))
+    return FAULTS_FOUND
+
+
+def _backfill(spark: SparkSession, aligned: str, output_shard_width: int, **options: Any) -> int:
+    """Embed the images that an aligned folder has no vector for, and put the vectors into their slots."""
+    store = ShardStore(spark, aligned, output_shard_width)
+    run = backfill_embeddings(store=store, inference=_take_inference(spark, options), **options)
+    n_damaged = run.damaged_tars.count()
+    print(f"Filled {run.filled.count()} slots of {run.manifest.count()} shards; {n_damaged} archives are damaged.")
     return FAULTS_FOUND if n_damaged else OK
 
 
+def _take_format(options: dict[str, Any]) -> DeliveryFormat:
+    return DeliveryFormat(**{field.name: options.pop(field.name) for field in fields(DeliveryFormat)})
+
+
+def _take_inference(spark: SparkSession, options: dict[str, Any]) -> embed.Inference:
+    codec = CODECS[options.pop("codec")]
+    model = OnnxEncoder(qualify(spark, options.pop("model")), options.pop("width"), options.pop("side"), codec=codec)
+    return embed.Inference(model, options.pop("batch_size"), codec, options.pop("dtype"))
+
+
 def _show(rows: DataFrame) -> None:
+    """A glimpse of a table; the jobs save all of it under ``--reports``."""
     rows.orderBy(*rows.columns).show(_ROWS_SHOWN, truncate=False)
 
 
+def _delivery_options(option: Callable[..., argparse.Action]) -> None:
+    option("--embeddings", required=True, help="folder of *_N.npy files")
+    option("--metadata", required=True, help="folder of *_N.parquet files")
+    option("--bare-numbers", action="store_true", help="also take files named N.npy and N.parquet")
+    option("--integers", action="store_true", help="also take vectors of integers")
+    option("--position-column", help="metadata column that names each row's vector, in the files that have it")
+    option("--row-shape", type=int, nargs="*", help="skip the pairs whose vectors have another shape")
+
+
+def _model_options(option: Callable[..., argparse.Action]) -> None:
+    option("--images", required=True, help="folder of tar shards")
+    option("--codec", choices=CODECS, default="photo", help="image formats to read; photo needs Pillow (%(default)s)")
+    option("--model", required=True, help="ONNX file of the image model, in shared storage")
+    option("--width", type=int, required=True, help="length of the model's vectors")
+    option("--side", type=int, default=OnnxEncoder.side, help="side of the model's input (%(default)s)")
+    option("--batch-size", type=int, default=BATCH_SIZE, help="images per call of the model (%(default)s)")
+    option("--dtype", choices=_FLOAT_TYPES, default="float32", help="type to write (%(default)s)")
+    option("--reports", help="folder for the saved reports")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shardalign", description="Line up embeddings with their image shards.")
     parser.add_argument("--cores", type=int, help="run on this many local cores instead of the configured master")
@@ -110,13 +164,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     option = command("reorder", _reorder)
-    option("--embeddings", required=True, help="folder of *_N.npy files")
-    option("--metadata", required=True, help="folder of *_N.parquet files")
+    _delivery_options(option)
     option("--output", required=True, help="folder for the aligned shards")
     option("--index-width", type=int, default=INDEX_WIDTH, help="digits of a key's index (%(default)s)")
     option("--output-shard-width", type=int, default=OUTPUT_SHARD_WIDTH, help="digits in file names (%(default)s)")
     option("--limit", type=int, help="take only the first pairs, as a trial")
     option("--shard-size", type=int, help="pad every shard to this many rows")
+    option("--max-shard-rows", type=int, help="abort rather than write a longer shard")
     option("--dtype", choices=_FLOAT_TYPES, help="type to write (the widest of each shard's inputs)")
     option("--skip-unpaired", action="store_true", help="report unpaired files instead of aborting")
     option("--strict", action="store_true", help="abort on any failed pair or repeated key")
@@ -124,8 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--reports", help="folder for the saved report")
 
     option = command("verify", _verify)
-    option("--embeddings", required=True, help="folder of *_N.npy files")
-    option("--metadata", required=True, help="folder of *_N.parquet files")
+    _delivery_options(option)
     option("--aligned", required=True, help="folder of aligned shards")
     option("--shard-width", type=int, default=SHARD_WIDTH, help="digits of a key's shard (%(default)s)")
     option("--index-width", type=int, help="digits of a key's index, in place of --shard-width")
@@ -133,7 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--reports", help="folder for the saved errors")
 
     option = command("example-keys", _example_keys)
-    option("--metadata", required=True, help="folder of *_N.parquet files")
+    option("--metadata", required=True, help="folder of *_N.parquet or N.parquet files")
+    option("--reports", default="reports", help="folder for the saved keys (%(default)s)")
     option("--seed", type=int, default=0, help="seed of the draw (%(default)s)")
 
     option = command("download", _download)
@@ -141,17 +195,18 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, help="folder for the tar shards")
     option("--samples-per-shard", type=int, default=download.SAMPLES_PER_SHARD, help="rows per shard (%(default)s)")
     option("--image-size", type=int, default=IMAGE_SIZE, help="longest side of a stored image (%(default)s)")
+    option("--codec", choices=CODECS, default="photo", help="image format; photo needs Pillow (%(default)s)")
     option("--threads", type=int, default=HttpFetcher.threads, help="requests in flight per task (%(default)s)")
     option("--retry", action="store_true", help="also fetch the failed rows again")
 
     option = command("embed", _embed)
-    option("--images", required=True, help="folder of tar shards")
+    _model_options(option)
     option("--output", required=True, help="folder for img_emb and metadata")
-    option("--model", required=True, help="ONNX file of the image model, in shared storage")
-    option("--width", type=int, required=True, help="length of the model's vectors")
-    option("--side", type=int, default=OnnxEncoder.side, help="side of the model's input (%(default)s)")
-    option("--batch-size", type=int, default=BATCH_SIZE, help="images per call of the model (%(default)s)")
-    option("--dtype", choices=_FLOAT_TYPES, default="float32", help="type to write (%(default)s)")
     option("--resume", action="store_true", help="embed only shards whose pair is missing or damaged")
-    option("--reports", help="folder for the saved reports")
+
+    option = command("backfill", _backfill)
+    _model_options(option)
+    option("--aligned", required=True, help="folder of aligned shards")
+    option("--index-width", type=int, default=INDEX_WIDTH, help="digits of a key's index (%(default)s)")
+    option("--output-shard-width", type=int, default=OUTPUT_SHARD_WIDTH, help="digits in new names (%(default)s)")
     return parser

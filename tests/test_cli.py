@@ -4,6 +4,7 @@ import base64
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from shardalign import LinearEncoder, cli
 from shardalign.cli import FAULTS_FOUND, OK, REFUSED
@@ -25,12 +26,16 @@ def test_download_embed_reorder_and_verify(spark, tmp_path, monkeypatch, capsys)
     write_files(tmp_path, {"list.csv": "".join(f"{url},caption\n" for url in ["url", *urls]).encode()})
     delivery = "--embeddings @run/img_emb --metadata @run/metadata"
 
-    assert run("download --csv @list.csv --output @images --samples-per-shard 3 --retry", tmp_path) == OK
+    assert run("download --csv @list.csv --output @images --samples-per-shard 3 --retry --codec ppm", tmp_path) == OK
     assert "--index-width 1" in capsys.readouterr().out
-    assert run("embed --images @images --output @run --model @model.onnx --width 3 --dtype float16", tmp_path) == OK
+    model = "--images @images --codec ppm --model @model.onnx --width 3"
+    assert run(f"embed {model} --output @run --dtype float16", tmp_path) == OK
     assert run(f"reorder {delivery} --output @aligned --index-width 1", tmp_path) == OK
     assert "Reordered 2 pairs into 2 shards" in capsys.readouterr().out
     assert run(f"verify {delivery} --aligned @aligned", tmp_path) == OK
+    assert run(f"backfill {model} --aligned @aligned --index-width 1", tmp_path) == OK
+    assert run("example-keys --metadata @images --reports @reports", tmp_path) == OK
+    assert "000010" in capsys.readouterr().out
     assert {name: np.rint(rows).tolist() for name, rows in load_arrays(tmp_path / "aligned").items()} == {
         "img_emb_000000.npy": [[1, 0, 0], [0, 0, 0], [0, 1, 0]],
         "img_emb_000001.npy": [[0, 0, 1]],
@@ -41,11 +46,20 @@ def test_exit_codes_tell_faults_from_refusals(spark, tmp_path, capsys):
     write_delivery(tmp_path, {1: [("0000103", [1])], 2: [("oops", [2])]})
     delivery = "--embeddings @img_emb --metadata @metadata"
 
-    assert run("example-keys --metadata @metadata", tmp_path) == OK
-    assert "0000103" in capsys.readouterr().out
+    assert run(f"verify {delivery} --aligned @aligned", tmp_path) == REFUSED
+    assert run("verify --embeddings @metadata --metadata @img_emb --aligned @.", tmp_path) == FAULTS_FOUND
     assert run(f"reorder {delivery} --output @aligned --index-width 2", tmp_path) == FAULTS_FOUND
     assert "bad_key" in capsys.readouterr().out
     assert run(f"reorder {delivery} --output @aligned --index-width 2", tmp_path) == REFUSED
     assert "set overwrite" in capsys.readouterr().err
     assert run(f"verify {delivery} --aligned @aligned --shard-width 4", tmp_path) == FAULTS_FOUND
     assert "missing_shard" in capsys.readouterr().out
+
+
+def test_example_keys_of_every_file_are_saved(spark, tmp_path, capsys):
+    write_delivery(tmp_path, {number: [(f"{number:05d}03", [1])] for number in range(50)})
+    assert run("example-keys --metadata @metadata --reports @reports", tmp_path) == OK
+    (saved,) = tmp_path.glob("reports/*/keys")
+    shown = capsys.readouterr().out
+    assert "0000103" in shown and str(saved) in shown
+    assert sorted(pq.read_table(saved)["file_id"].to_pylist()) == list(range(50))
