@@ -44,6 +44,11 @@ MIXTURE = Recipe(
     seed=42,
 )
 
+# DuckDB statements below give what the queries return. This part splits the texts into words.
+_WORDS_SQL = r"""split AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words FROM documents
+)"""
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The table ``name`` of the folder ``sf_dir``."""
@@ -70,12 +75,55 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similarity_classes(table(spark, sf_dir, "documents"), shingle_words=5, percent=80)
 
 
+SIMILARITY_CLASSES_SQL = f"""
+WITH RECURSIVE {_WORDS_SQL},
+shingles AS (
+    SELECT DISTINCT doc_id, translate(shingle, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
+    FROM (
+        SELECT doc_id,
+               unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(2, len(words) - 3))]) AS shingle
+        FROM split WHERE len(words) > 0
+    )
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM split UNION SELECT other, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(origin) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id) GROUP BY doc_id
+"""
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many words lie in 13-word runs of earlier documents, and a digest of the others."""
     cleaned = remove_repeated_passages(table(spark, sf_dir, "documents"), min_words=13)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH {_WORDS_SQL},
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
+           unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)]) AS passage
+    FROM split
+),
+late AS (SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
+    FROM placed ANTI JOIN (SELECT doc_id, unnest(range(start, start + 13)) AS place FROM late) USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(rest, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)
+"""
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: counts and a digest of its evident personal data, and all ``spans`` as ``kind:start:end``."""
 
@@ -138,3 +186,17 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest of all other vectors, for each vector whose id is divisible by 20."""
     embeddings = table(spark, sf_dir, "embeddings")
     return nearest_neighbours(embeddings.where("vec_id % 20 = 0"), embeddings, k=20)
+
+
+NEAREST_NEIGHBOURS_SQL = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector) AS score
+    FROM usable q JOIN usable c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""

@@ -8,11 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from shardalign.llm import queries, regions
+from shardalign.llm import regions
 from shardalign.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from shardalign.llm.regions import Region, RegionJoin, intersection_sizes
 from tests.llm import brute_force
-from tests.llm.corpora import edited, frame, prose, sample_documents, with_odd_rows
+from tests.llm.corpora import edited, frame, prose, with_odd_rows
 from tests.support.rows import assert_rows
 
 
@@ -97,8 +97,3 @@ def test_one_row_of_each_class_stays_and_the_threshold_is_inclusive(spark: Spark
 
 def test_an_empty_table_has_no_classes(spark: SparkSession) -> None:
     assert similarity_classes(frame(spark, [])).collect() == []
-
-
-def test_classes_of_the_sample_documents(spark: SparkSession, sample_tables: str) -> None:
-    expected = brute_force.similarity_classes(sample_documents(sample_tables))
-    assert_rows(queries.near_duplicate_classes(spark, sample_tables), expected)

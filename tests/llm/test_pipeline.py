@@ -7,10 +7,11 @@ from pyspark.sql import SparkSession
 
 import corpus_pipeline
 from shardalign.llm import queries
-from shardalign.llm.sentence_pieces import decode_pieces
+from shardalign.llm.sentence_pieces import SPACE, decode_pieces
 from shardalign.runtime.workspace import save_table
 from tests.llm import brute_force
 from tests.llm.corpora import edited, frame, prose, with_odd_rows
+from tests.support.rows import assert_rows
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -43,7 +44,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark: SparkSession, tmp_path: Pat
     assert set(masked) == {(doc_id, text.replace("ann@example.org", "[EMAIL]")) for doc_id, text in unique} != set(unique)
     assert all(row.n_chars == len(row.text) for row in outputs[2])
     assert set(mixed) < set(masked) and len(set(mixed)) == len(mixed)
-    assert {*map(tuple, decode_pieces(docs, queries.PIECE_MODEL).select("doc_id", "decoded").collect())} == set(mixed)
+    decoded = decode_pieces(docs, queries.PIECE_MODEL).select("doc_id", "decoded")
+    assert_rows(decoded, [(doc_id, text.replace(SPACE, " ")) for doc_id, text in mixed])
 
 
 def test_empty_tables_pass_through(spark: SparkSession, tmp_path: Path) -> None:
