@@ -15,19 +15,21 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shardalign.errors import OutputExistsError
+from shardalign.functions.numbers import total
 from shardalign.llm.batches import PIECE_BYTES, ROW_BYTES, Words, bounded_slices, offsets_of, pieces, ranges
 from shardalign.llm.columns import text_or_empty
 from shardalign.llm.frames import FrameReader, FrameWriter
 from shardalign.llm.token_ids import ID_LISTS, WordCache, id_column, id_type, read_vocabulary, surround
 from shardalign.operators.joins import join_summary
+from shardalign.operators.numbering import total_before
 from shardalign.runtime import storage
 from shardalign.runtime.tasks import Columns, map_partitions, of_unknown_size, one_row, runs, task_count
-from shardalign.runtime.workspace import qualify, save_table
+from shardalign.runtime.workspace import checkpoint, qualify, save_table
 
 _FILES = "part int, file string, first_id bigint, last_id bigint, n_documents bigint, n_tokens bigint"
 
@@ -48,7 +50,8 @@ def write_token_files(
 
     ``tokenizer`` is a file of the tokenizers library; no special tokens are added. A null text is written
     as an empty one. Null ids come first, and rows with equal ids are ordered by a hash of their text.
-    Other columns are ignored. An empty table gives an empty manifest; a finished ``folder`` is refused.
+    Other columns are ignored. An empty table gives an empty manifest; a finished ``folder`` is refused. By
+    default there is a file per gigabyte of text, and at least one per core.
     """
     spark, content = documents.sparkSession, read_vocabulary(tokenizer)
     folder = qualify(spark, folder)
@@ -70,10 +73,11 @@ def write_token_files(
         yield one_row(part=part, file=name, n_documents=writer.n_documents, n_tokens=writer.n_tokens, **ids)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty())).toDF("doc_id", "text")
+    n_files = n_files or task_count(spark, texts.agg(total(F.octet_length("text"))).first()[0])
     order = "doc_id", F.xxhash64("text")
-    ranged = texts.repartitionByRange(n_files or task_count(spark), *order).sortWithinPartitions(*order)
-    start = F.sum("n_tokens").over(Window.partitionBy(F.lit(0)).orderBy("part")) - F.col("n_tokens")
-    return save_table(map_partitions(ranged, write, _FILES).withColumn("start", start), storage.join(folder, "manifest"))
+    ranged = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+    files = checkpoint(map_partitions(ranged, write, _FILES))
+    return save_table(total_before(files, ["part"], "n_tokens", "start"), storage.join(folder, "manifest"))
 
 
 def read_token_files(
