@@ -95,10 +95,9 @@ def _count_range(reports: pa.RecordBatch) -> Iterator[Columns]:
     sizes, shards = reports["n"].to_numpy(), reports["shard"].to_numpy()
     senders = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[entries]
     ids = _unpack(reports, "first_id")[entries]
-    first_ids = np.minimum.reduceat(ids, run_starts(groups))
-    is_first = ids == first_ids[groups]
-    first_shards = np.empty(len(repeated), np.int64)
-    first_shards[groups[is_first]] = shards[senders[is_first]]
+    group_starts = run_starts(groups)
+    first_ids = np.minimum.reduceat(ids, group_starts)
+    first_shards = np.maximum.reduceat(np.where(ids == first_ids[groups], shards[senders], -1), group_starts)
 
     back = np.argsort(entries)
     entries, groups, senders = entries[back], groups[back], senders[back]
