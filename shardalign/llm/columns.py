@@ -34,8 +34,11 @@ def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column
     Appending to an array copies it, so the work is done in blocks of about the square root of n.
     """
 
+    def append(seen: Column, value: Column) -> Column:
+        return F.array_append(seen, merge(F.element_at(seen, -1), value))
+
     def prefixes(items: Column, first: Column) -> Column:
-        return F.aggregate(items, F.array(first), lambda seen, x: F.array_append(seen, merge(F.element_at(seen, -1), x)))
+        return F.aggregate(items, F.array(first), append)
 
     def in_blocks(items: Column) -> Column:
         side = F.sqrt(F.size(items)).cast("int") + 1

@@ -38,11 +38,11 @@ class WaveletTree:
     """A sequence of small integers as one bit vector per level, with the nodes of a level side by side."""
 
     def __init__(self, values: np.ndarray) -> None:
-        counts = np.bincount(values)
+        counts, padding = np.bincount(values), np.zeros(64 - len(values) % 64, bool)
         self._levels = []
         for bit in reversed(range(len(counts).bit_length())):
             is_set = (values & (1 << bit)) != 0
-            blocks = np.packbits(np.append(is_set, np.zeros(64 - len(values) % 64, bool)), bitorder="little").view("<u8")
+            blocks = np.packbits(np.append(is_set, padding), bitorder="little").view("<u8")
             ones_before = offsets_of(np.bitwise_count(blocks)).astype(np.int32)
             self._levels.append((1 << bit, blocks, ones_before, len(values) - int(ones_before[-1])))
             values = np.concatenate([values.compress(~is_set), values.compress(is_set)])

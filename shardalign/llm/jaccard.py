@@ -43,7 +43,8 @@ MEMBER_WEIGHT = 768
 _PROFILES = "doc_id bigint, n_shingles bigint, digest binary, shard bigint, row int"
 _SEEDS = "doc_id bigint, shingles array<bigint>, seats array<struct<region: bigint, is_resident: boolean>>"
 _LINKS = "node bigint, neighbour bigint"
-_CELLS = "region bigint, cell int, n_before bigint, doc_id bigint, clan bigint, is_resident boolean, shingles array<bigint>"
+_MEMBERS = "doc_id bigint, clan bigint, is_resident boolean, shingles array<bigint>"
+_CELLS = f"region bigint, cell int, n_before bigint, {_MEMBERS}"
 
 
 class SimilarPairs(NamedTuple):
@@ -56,7 +57,7 @@ class SimilarPairs(NamedTuple):
 def similar_pairs(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> SimilarPairs:
     """Every link between different sets once, as ``doc_id`` < ``other_id``; see :func:`similarity_classes`."""
     members, links = _link(documents, shingle_words, RegionJoin(percent, every_link=True))
-    ordered = links.select(F.least("node", "neighbour").alias("doc_id"), F.greatest("node", "neighbour").alias("other_id"))
+    ordered = links.select(F.least(*links.columns).alias("doc_id"), F.greatest(*links.columns).alias("other_id"))
     return SimilarPairs(members, ordered.distinct())
 
 
@@ -242,7 +243,8 @@ def _tiles(members: DataFrame) -> DataFrame:
 
     A region that fits a task has one block and one part, so nothing of it is copied.
     """
-    residents = members.where("is_resident").withColumn("block", _share("n_blocks")).withColumn("part", _each("n_parts"))
+    residents = members.where("is_resident").withColumn("block", _share("n_blocks"))
+    residents = residents.withColumn("part", _each("n_parts"))
     guests = members.withColumn("block", _each("n_blocks")).withColumn("part", _share("n_parts"))
     guests = guests.where(~F.col("is_resident") | (F.col("block") < _share("n_blocks")))
     seated = residents.union(guests.withColumn("is_resident", F.lit(False)))

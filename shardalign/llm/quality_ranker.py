@@ -25,7 +25,7 @@ from shardalign.runtime.workspace import Workspace
 # The model is fitted on the driver, on at most this many pairs and so on twice as many documents.
 MAX_PAIRS = 10_000
 
-# Ratings are counted in steps of 1 / STEPS_PER_UNIT up to MAX_RATING either way, which bounds their histogram.
+# Ratings are held within MAX_RATING of 0 and counted in steps, which bounds their histogram.
 STEPS_PER_UNIT = 200
 MAX_RATING = 100
 
@@ -101,7 +101,8 @@ def rate(documents: DataFrame, weights: np.ndarray) -> DataFrame:
         return {"rating": (text_features(texts) * weights).sum(axis=1)}
 
     rated = map_column(documents, F.make_valid_utf8(text_or_empty()), compute, "rating double")
-    return rated.withColumn("rating", F.when(F.col("text").rlike(r"\S"), F.col("rating")))
+    bounded = F.least(F.greatest("rating", F.lit(-MAX_RATING)), F.lit(MAX_RATING))
+    return rated.withColumn("rating", F.when(F.col("text").rlike(r"\S"), bounded))
 
 
 def _minimise_pair_loss(differences: np.ndarray, penalty: float) -> np.ndarray:
@@ -123,7 +124,7 @@ def _minimise_pair_loss(differences: np.ndarray, penalty: float) -> np.ndarray:
 
 def _threshold(ratings: DataFrame, labels: DataFrame, reject_share: float | None) -> float:
     """The quantile ``reject_share`` of the ratings, halfway between the last one rejected and the first one kept."""
-    step = F.floor(F.least(F.greatest("rating", F.lit(-MAX_RATING)), F.lit(MAX_RATING)) * STEPS_PER_UNIT)
+    step = F.floor(F.col("rating") * STEPS_PER_UNIT)
     labelled = join_summary(ratings.dropna(subset="rating"), labels, ["doc_id"], "left", row_id=["doc_id", "rating"])
     counts = F.count("*"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
     histogram = np.array(sorted(labelled.groupBy(step).agg(*counts).collect()), np.int64).reshape(-1, 4)

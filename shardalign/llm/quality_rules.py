@@ -68,13 +68,14 @@ def apply_quality_rules(
     ``base_failed`` marks texts that are too short or too repetitive for any group, null and empty ones
     among them. ``broken_rules`` names the signals outside the :func:`fences` of the row's group ``by``, in
     which null is a value like any other. A value on a fence passes. Repeated rows count as often as they
-    occur, ids play no part, and other columns are ignored.
+    occur, ids play no part, and other columns are ignored. ``earlier_sketches`` from :func:`sketch` count too.
     """
     workspace = Workspace(documents.sparkSession, "quality-rules")
     measured = workspace.save("counts", measure(documents, by))
     sketches = sketch(measured, signals)
-    sketches = workspace.save("sketches", sketches.unionByName(earlier_sketches) if earlier_sketches else sketches)
-    limits = fences(sketches, signals, reach=reach, min_documents=min_documents)
+    if earlier_sketches is not None:
+        sketches = sketches.unionByName(earlier_sketches)
+    limits = fences(workspace.save("sketches", sketches), signals, reach=reach, min_documents=min_documents)
 
     def if_broken(signal: Signal) -> Column:
         value, fence = F.expr(signal.expression), F.col("fences")[signal.name]
@@ -178,7 +179,7 @@ def _repeated_words(all_words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return (entry["words"] == F.get(ordered, i - 1)["words"]) | (entry["words"] == F.get(ordered, i + 1)["words"])
+            return entry["words"].isin(F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

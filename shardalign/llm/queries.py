@@ -158,7 +158,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its counts, and whether it passes the rules of its language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     broken = F.array_join("broken_rules", ",").alias("broken_rules")
-    return apply_quality_rules(table(spark, sf_dir, "documents")).select("doc_id", *counts, "base_failed", "kept", broken)
+    verdicts = apply_quality_rules(table(spark, sf_dir, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", broken)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

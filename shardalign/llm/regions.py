@@ -96,7 +96,8 @@ class RegionJoin:
             for cell, is_near in enumerate(in_window):
                 members = np.flatnonzero(is_near & ((cell <= nearest) | ~region.is_resident))
                 if len(members):
-                    yield cell, replace(region, clan=clans, is_resident=region.is_resident & (nearest == cell)).take(members)
+                    stays = region.is_resident & (nearest == cell)
+                    yield cell, replace(region, clan=clans, is_resident=stays).take(members)
 
         return {"node": region.doc_id[adopted], "neighbour": clans[adopted]}, cells()
 

@@ -50,8 +50,11 @@ class Shard:
             "vocabulary": pc.binary_join(as_lists([0, len(vocabulary)], vocabulary), " "),
         }
         row, options = pa.record_batch(columns), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with storage.publish(_path(folder, self.number)) as file, pa.ipc.new_file(file, row.schema, options=options) as out:
-            out.write(row)
+        with (
+            storage.publish(_path(folder, self.number)) as file,
+            pa.ipc.new_file(file, row.schema, options=options) as writer,
+        ):
+            writer.write(row)
 
     @classmethod
     def load(cls, folder: str, number: int) -> Shard:
@@ -75,7 +78,7 @@ class ShardedCorpus:
         folder, shard_bytes = workspace.path("shards"), SHARD_BYTES
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            parts = (batch[piece].sort_by("doc_id") for batch in batches for piece in pieces(batch["text"], shard_bytes))
+            parts = (batch[cut].sort_by("doc_id") for batch in batches for cut in pieces(batch["text"], shard_bytes))
             for number, part in enumerate(parts, TaskContext.get().taskAttemptId() << 20):
                 words = Words.of(pc.ascii_lower(part["text"]) if fold_case else part["text"])
                 Shard(number, part["doc_id"], words).save(folder)

@@ -28,10 +28,8 @@ _CHARACTER_CLASSES = (
     "\"'`-",
 )
 _N_CLASSES = len(_CHARACTER_CLASSES) + 1
-_CLASS_OF_BYTE = np.array(
-    [next((i for i, group in enumerate(_CHARACTER_CLASSES) if chr(byte) in group), _N_CLASSES - 1) for byte in range(256)],
-    np.int32,
-)
+_CLASS_OF = {character: number for number, group in enumerate(_CHARACTER_CLASSES) for character in group}
+_CLASS_OF_BYTE = np.array([_CLASS_OF.get(chr(byte), _N_CLASSES - 1) for byte in range(256)], np.int32)
 _LENGTH_CLASSES = 12
 _N_STYLE_FEATURES = 7
 

@@ -52,7 +52,8 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark: SparkSession) -> No
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark: SparkSession, tiny_limits: None) -> None:
     rng = random.Random(0)
     documents = with_odd_rows(["word " * rng.randrange(40) for _ in range(400)])
-    rows = [(*row, rng.choice(["en", "en", "de", None]), rng.choice(["hot"] * 5 + ["a", "b", None])) for row in documents]
+    languages, sources = ["en", "en", "de", None], ["hot"] * 5 + ["a", "b", None]
+    rows = [(*row, rng.choice(languages), rng.choice(sources)) for row in documents]
     rows += rows[:20]
     recipe = Recipe({"lang": {"en": 2}, "source": {"a": 2}}, max_epochs=3, seed=5)
     table = frame(spark, rows, SCHEMA)

@@ -16,7 +16,7 @@ from tests.llm.corpora import frame
 SCHEMA = "vec_id bigint, embedding array<float>"
 
 
-def brute_force(vectors: dict[int, list[float]], query_ids: Sequence[int], k: int, skip_self: bool = True) -> list[tuple]:
+def brute_force(vectors: dict[int, list], query_ids: Sequence[int], k: int, skip_self: bool = True) -> list[tuple]:
     rows = []
     for query_id in query_ids:
         query = vectors[query_id]
@@ -61,6 +61,7 @@ def test_an_empty_table(spark: SparkSession) -> None:
 
 
 def test_recall_on_the_sample_vectors_is_complete(spark: SparkSession, sample_tables: str) -> None:
-    vectors = {row["vec_id"]: row["embedding"] for row in pq.read_table(f"{sample_tables}/embeddings.parquet").to_pylist()}
+    stored = pq.read_table(f"{sample_tables}/embeddings.parquet").to_pydict()
+    vectors = dict(zip(stored["vec_id"], stored["embedding"]))
     found = queries.embedding_neighbours(spark, sample_tables)
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, [i for i in vectors if i % 20 == 0], 20)

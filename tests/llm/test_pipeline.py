@@ -41,14 +41,16 @@ def test_every_stage_takes_effect_on_odd_rows(spark: SparkSession, tmp_path: Pat
     assert set(documents[:110]) <= set(good) and not set(documents[110:143]) & set(good)
     classes = {component for _, _, component in brute_force.similarity_classes(good)} - {None}
     assert sorted(doc_id for doc_id, _ in unique if doc_id is not None) == sorted(classes)
-    assert set(masked) == {(doc_id, text.replace("ann@example.org", "[EMAIL]")) for doc_id, text in unique} != set(unique)
+    assert set(masked) != set(unique)
+    assert_rows(masked, [(doc_id, text.replace("ann@example.org", "[EMAIL]")) for doc_id, text in unique])
     assert all(row.n_chars == len(row.text) for row in outputs[2])
     assert set(mixed) < set(masked) and len(set(mixed)) == len(mixed)
     decoded = decode_pieces(docs, queries.PIECE_MODEL).select("doc_id", "decoded")
     assert_rows(decoded, [(doc_id, text.replace(SPACE, " ")) for doc_id, text in mixed])
+    assert_rows(docs.select("doc_id", "is_lossless"), [(doc_id, SPACE not in text) for doc_id, text in mixed])
 
 
 def test_empty_tables_pass_through(spark: SparkSession, tmp_path: Path) -> None:
     write_tables(spark, tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens", "is_lossless"] and result.isEmpty()

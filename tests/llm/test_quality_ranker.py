@@ -70,6 +70,7 @@ def test_without_bad_examples_everything_is_kept(spark: SparkSession, rows: list
 def test_accuracy_on_held_out_sample_documents(spark: SparkSession, sample_tables: str) -> None:
     scored = {row.doc_id: row for row in queries.quality_scores(spark, sample_tables).collect()}
     labels = pq.read_table(f"{sample_tables}/labels.parquet").to_pylist()
-    held_out = [(scored[label["doc_id"]].predicted, label["quality"]) for label in labels if scored[label["doc_id"]].held_out]
+    judged = [(scored[label["doc_id"]], label["quality"]) for label in labels]
+    held_out = [(row.predicted, quality) for row, quality in judged if row.held_out]
     assert len(held_out) == len(labels) - queries.training_labels(spark, sample_tables).count() > 50
     assert np.mean([predicted == quality for predicted, quality in held_out]) > 0.97

@@ -25,7 +25,8 @@ def test_counts_of_odd_and_repetitive_texts(spark: SparkSession, tiny_limits: No
     documents = with_odd_rows(texts)
     rows = [(*row, rng.choice(["en", None]), rng.choice([None, *map(str, range(30))])) for row in documents]
     verdicts = apply_quality_rules(frame(spark, rows, SCHEMA)).select(*COUNTS, "kept").collect()
-    assert_rows([row[:-1] for row in verdicts], [(doc_id, *brute_force.text_counts(text)) for doc_id, text in documents])
+    expected = [(doc_id, *brute_force.text_counts(text)) for doc_id, text in documents]
+    assert_rows([row[:-1] for row in verdicts], expected)
     assert {row.kept for row in verdicts if row.base_failed} == {False}
 
 

@@ -63,11 +63,12 @@ def test_odd_rows_make_the_round_trip(spark: SparkSession, library: SentencePiec
     encoded = encode_pieces(frame(spark, rows), queries.PIECE_MODEL, add_bounds=False, check_texts=True)
     result = decode_pieces(encoded, queries.PIECE_MODEL).select("doc_id", "token_ids", "n_tokens", "decoded", "row")
     ids = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
-    assert_rows(result, [(doc_id, each, len(each), library.decode(each) if each else "", "extra") for doc_id, each in ids])
+    expected = [(doc_id, each, len(each), library.decode(each) if each else "", "extra") for doc_id, each in ids]
+    assert_rows(result, expected)
     assert encode_pieces(frame(spark, []), queries.PIECE_MODEL).collect() == []
 
 
-def test_pieces_of_the_sample_documents(spark: SparkSession, sample_tables: str, library: SentencePieceProcessor) -> None:
+def test_the_sample_documents(spark: SparkSession, sample_tables: str, library: SentencePieceProcessor) -> None:
     expected = []
     for doc_id, text in sample_documents(sample_tables):
         ids = library.encode(text, add_bos=True, add_eos=True)
