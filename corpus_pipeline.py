@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.llm import queries
-from shardalign.llm.columns import unpack_rows, whole_row
+from shardalign.llm.columns import text_or_empty, unpack_rows, whole_row
 from shardalign.llm.jaccard import drop_near_duplicates
 from shardalign.llm.mixing import mix_sources
 from shardalign.llm.pii import mask_personal_data
@@ -42,13 +42,15 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that ``MIXTURE`` selects. A null language or source is a branch of its own."""
-    placed = docs.select(whole_row(), "doc_id", "text", "lang", "source", queries.domain_of(F.col("source")).alias("domain"))
+    domain = queries.domain_of(F.col("source")).alias("domain")
+    placed = docs.select(whole_row(), "doc_id", "text", domain, "lang", "source")
     return unpack_rows(mix_sources(placed, MIXTURE).select("row"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``lang``, ``source``, ``token_ids`` and ``n_tokens``. A null text counts as empty."""
-    return encode_pieces(docs.select("doc_id", "lang", "source", "text"), queries.PIECE_MODEL).drop("text")
+    """Each row's ``token_ids``, and whether they decode to its text again. A null text counts as empty."""
+    encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), queries.PIECE_MODEL, decode=True)
+    return encoded.withColumn("is_lossless", F.col("decoded") == text_or_empty()).drop("text", "decoded")
 
 
 STAGES = [
