@@ -36,7 +36,13 @@ MAX_SIEVE_BITS = 1 << 29
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str, *, row_id: Sequence[str], n_rows: int | None = None
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    row_id: Sequence[str],
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a narrow table that is usually short, such as one row per file or shard.
 

@@ -39,7 +39,8 @@ class Backfill:
 
     def read_back(self) -> DataFrame:
         """The ``filled`` slots with the ``embedding`` that their files now hold."""
-        slots = join_summary(self.filled, self.manifest.select("img_shard", "path"), ["img_shard"], "inner", row_id=SLOT)
+        paths = self.manifest.select("img_shard", "path")
+        slots = join_summary(self.filled, paths, ["img_shard"], "inner", row_id=SLOT)
         return read_rows(in_blocks(slots, *SLOT, bytes_of(self.manifest)), "path", "img_index")
 
 
@@ -72,8 +73,9 @@ def backfill_embeddings(
         targets = shard_layout(winners).join(files.where(is_sound).select("img_shard", "path"), "img_shard", "left")
         dtype = np.promote_types(inference.dtype, np.float32)
         path = F.coalesce("path", in_folder(store.folder, store.file_name))
+        targets = targets.withColumns({"path": path, "dtype": F.lit(dtype.name)})
         set_aside(files.where(~is_sound).join(targets, "img_shard", "left_semi"))
-        manifest = write_npy_shards(targets.withColumns({"path": path, "dtype": F.lit(dtype.name)}), winners, patch=True)
+        manifest = write_npy_shards(targets, winners, patch=True)
 
         undecodable = embedded.where(F.col("embedding").isNull()).select(*_SAMPLE, F.lit("bad_image"))
         unusable = samples.select(*_SAMPLE, flaw.alias("problem")).dropna().union(undecodable)

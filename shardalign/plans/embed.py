@@ -223,9 +223,9 @@ def _embed_archive(inference: Inference, job: FileRow) -> Iterator[Columns]:
     schema = pa.schema(dict.fromkeys(texts, pa.string()))
     embeddings = pa.chunked_array(vectors, pa.list_(pa.float32())).take(latest)
     rows = pa.table(texts, schema).append_column("embedding", embeddings).filter(embeddings.is_valid())
-    file, width = job | {"n_rows": rows.num_rows}, inference.model.width
-    batches = (batch for batch in rows.to_batches(BATCH_ROWS) if batch.num_rows)
-    yield one_row(n_rows=rows.num_rows, **sink.write_pair(file, batches, schema=schema, dtype=inference.dtype, width=width))
+    file, batches = job | {"n_rows": rows.num_rows}, (batch for batch in rows.to_batches(BATCH_ROWS) if batch.num_rows)
+    written = sink.write_pair(file, batches, schema=schema, dtype=inference.dtype, width=inference.model.width)
+    yield one_row(n_rows=rows.num_rows, **written)
 
     failed = (key for key, is_null in zip(samples, embeddings.is_null().to_pylist()) if is_null)
     problems = [(path, key, "bad_image" if "image" in samples[key] else "no_image") for key in failed]
@@ -271,9 +271,10 @@ def _embed_in_parts(tars: DataFrame, targets: DataFrame, inference: Inference) -
 
     rows = embedded.where(F.col("embedding").isNotNull()).drop("has_image")
     files = targets.join(sink.pair_sizes(rows), "file_id", "left").fillna(0)
-    manifest = sink.write_pairs(files, rows, tie_breakers=["tar_path"], dtype=inference.dtype, width=inference.model.width)
+    width = inference.model.width
+    manifest = sink.write_pairs(files, rows, tie_breakers=["tar_path"], dtype=inference.dtype, width=width)
 
     problem = F.when(F.col("has_image"), "bad_image").otherwise("no_image").alias("problem")
-    unusable = embedded.where(F.col("embedding").isNull()).select(F.col("tar_path").alias("path"), "image_path", problem)
+    unusable = embedded.where("embedding IS NULL").select(F.col("tar_path").alias("path"), "image_path", problem)
     findings = (frame.withColumnRenamed("path", "archive") for frame in (index.problems, unusable, index.passed_over))
     return [manifest.drop("n_positions"), *findings]

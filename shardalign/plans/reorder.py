@@ -107,7 +107,7 @@ def reorder_folder(
     report = inspection.report(workspace, row_shape)
     workspace.save_summary(n_succeeded=report.n_succeeded, n_failed=report.n_failed)
     if strict and (report.n_failed or not report.n_succeeded):
-        raise DeliveryError(f"{report.n_failed} pairs failed and {report.n_succeeded} succeeded; see {workspace.folder}")
+        raise DeliveryError(f"{report.n_failed} pairs failed, {report.n_succeeded} passed; see {workspace.folder}")
 
     routes = plan_routes(inspection.addresses, report, max_home_bytes)
     placements, conflicts, layout = routes.placements(), routes.conflicts(), routes.layout()

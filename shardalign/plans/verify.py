@@ -65,7 +65,8 @@ def verify_folder(
     if not storage.exists(store.folder):
         raise FileNotFoundError(f"no such folder: {store.folder}")
     delivery = Delivery.at(spark, embeddings, metadata, form)
-    inspection = inspect_pairs(delivery.pairs(), delivery.metadata_bytes, index_width, shard_width=shard_width, form=form)
+    pairs = delivery.pairs()
+    inspection = inspect_pairs(pairs, delivery.metadata_bytes, index_width, shard_width=shard_width, form=form)
     workspace = Workspace(spark, "verify", reports)
     report = inspection.report(workspace, row_shape)
     source = scan_npy_digests(one_side(report.pairs.where("success"), "embedding"), n_bytes=report.n_bytes)

@@ -225,9 +225,8 @@ def _no_rows(spark: SparkSession) -> DataFrame:
 
 
 def _as_batch(piece: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    if len(piece) < len(schema):
-        piece = {field.name: pa.nulls(row_count(piece), field.type) for field in schema if field.name not in piece} | piece
-    return pa.RecordBatch.from_pydict(piece, schema)
+    absent = {name: pa.nulls(row_count(piece), schema.field(name).type) for name in schema.names if name not in piece}
+    return pa.RecordBatch.from_pydict({**piece, **absent}, schema)
 
 
 def _concatenate(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

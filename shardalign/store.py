@@ -71,7 +71,12 @@ class ShardStore:
         return self.attach_vectors(in_blocks(slots, *SLOT, self._n_bytes()), F.lit(True))
 
     def read_aligned(
-        self, placed: DataFrame, shard_size: int | None = None, *, element_type: str = "float", n_bytes: int | None = None
+        self,
+        placed: DataFrame,
+        shard_size: int | None = None,
+        *,
+        element_type: str = "float",
+        n_bytes: int | None = None,
     ) -> DataFrame:
         """The slots ``placed`` with their gaps filled, each with the ``embedding`` that is stored there.
 

@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 
 from shardalign import DeliveryError, DeliveryFormat, OutputExistsError, reorder_folder, verify_folder
-from tests.support.files import identities, load_arrays, npy_bytes, parquet_bytes, rewritten, write_delivery, write_files
+from tests.support.files import (
+    identities,
+    load_arrays,
+    npy_bytes,
+    parquet_bytes,
+    rewritten,
+    write_delivery,
+    write_files,
+)
 from tests.support.rows import assert_rows
 
 PAIRS = {
@@ -96,7 +104,8 @@ def test_bare_numbers_integers_and_stored_positions(spark, reorder, tmp_path, ou
         "3": (np.array([[1]], "i1"), {"key": ["400"], "place": [1]}),
     }
     for name, (array, columns) in pairs.items():
-        write_files(tmp_path, {f"img_emb/{name}.npy": npy_bytes(array), f"metadata/{name}.parquet": parquet_bytes(columns)})
+        write_files(tmp_path, {f"img_emb/{name}.npy": npy_bytes(array)})
+        write_files(tmp_path, {f"metadata/{name}.parquet": parquet_bytes(columns)})
     form = DeliveryFormat(bare_numbers=True, integers=True, position_column="place")
     run = reorder(form=form, max_home_bytes=max_home_bytes)
     assert [(np.load(path).dtype.name, np.load(path).tolist()) for path in sorted(output.iterdir())] == [

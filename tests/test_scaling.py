@@ -58,7 +58,8 @@ def test_a_key_with_most_rows_is_spread_over_the_tasks(spark, configure, hot_key
 
 def test_a_store_of_zeros_is_not_broadcast_for_its_small_files(spark, tmp_path, capsys):
     spark.range(20_000).selectExpr("id", "array_repeat(0F, 512) AS embedding").write.parquet(str(tmp_path / "zeros"))
-    joined = joins.join_lookup(spark.range(10**6), spark.read.parquet(f"{tmp_path}/zeros"), ["id"], "left", row_id=["id"])
+    zeros = spark.read.parquet(str(tmp_path / "zeros"))
+    joined = joins.join_lookup(spark.range(10**6), zeros, ["id"], "left", row_id=["id"])
     assert not re.search(r"BroadcastExchange\nInput .*embedding", plan_of(joined, capsys))
 
 
@@ -81,7 +82,8 @@ def test_only_vectors_away_from_their_home_are_joined_to_their_slots(spark, cram
 
 def test_a_crawl_log_is_sieved_and_images_are_not_shuffled_to_their_rows(spark, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    log = spark.range(999).selectExpr("string(id) url", "1 attempt", "200 http_status", "1 elapsed_ms", "unhex(id) body")
+    log = spark.range(999).selectExpr("string(id) url", "1 attempt", "200 http_status", "1 elapsed_ms")
+    log = log.withColumn("body", F.unhex("url"))
     rows = spark.range(10).selectExpr("id", "string(id) AS url")
     images = download_images(rows, RecordedFetcher(checkpoint(log)), row_id=["id"])
     assert (shuffles_carrying("body", images, capsys), shuffles_carrying("image", images, capsys)) == (1, 0)
