@@ -43,6 +43,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def scramble(hashes: np.ndarray) -> np.ndarray:
+    """63-bit ``hashes`` that were chosen for being low, spread evenly again and kept apart."""
+    return (hashes.view(np.uint64) * _MULTIPLIER << 1 >> 1).view(np.int64)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose ``sizes`` add up to less than ``limit`` before their last item."""
     return runs(pa.array(offsets_of(sizes)[:-1] // limit))

@@ -1,22 +1,28 @@
 """Removing passages that an earlier document already holds, with an FM-index per shard.
 
-Streaming every document past every index would be quadratic, so a census of fingerprints first names
-the shards that each excerpt has to visit. There, backward search gives its matching statistics, and
-the intervals that reach the threshold go back to the excerpt's own shard. Only the index decides, on
-the words themselves, so a collision of fingerprints never removes one.
+Documents are streamed in excerpts past the indexes, where backward search gives their matching
+statistics; the intervals that reach the threshold go back to the documents' own shards and are cut out.
+
+Visiting every index would be quadratic, so a window visits the shard that first holds its *anchor*: the
+shorter run of words inside it with the lowest hash, which equal windows share and neighbours mostly do.
+That settles nearly all windows. The few whose anchor was there but which did not match get one more
+visit, with the whole window as their anchor. Only an index decides, and on the words themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shardalign.llm.batches import Words, as_lists, ranges, run_starts
+from shardalign.llm.batches import Words, as_lists, ranges, run_starts, scramble
 from shardalign.llm.census import read_repeats, take_census
 from shardalign.llm.fm_index import FmIndex
 from shardalign.llm.shards import Shard, ShardedCorpus
@@ -29,7 +35,7 @@ EXCERPT_WINDOWS = 64
 VISIT_WORDS = 1 << 20
 
 _EXCERPTS = "shard bigint, home bigint, start bigint, n_words int, rank bigint, text string"
-_MATCHES = "shard bigint, start bigint, end bigint"
+_OUTCOMES = "shard bigint, start bigint, end bigint, is_match boolean"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text string"
 
 
@@ -45,28 +51,60 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 13) -> DataF
         raise ValueError("min_words must be at least 1")
     workspace = Workspace(documents.sparkSession, "substrings")
     corpus = ShardedCorpus(documents, workspace)
-
-    def occurrences(shard: Shard, _: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        starts, fingerprints = shard.words.windows(min_words)
+    mail = corpus.catalogue.to(StructType.fromDDL(_OUTCOMES))
+    for number, anchor_words in enumerate(sorted({min_words // 2 + 1, min_words})):
+        tour = _Tour(min_words, anchor_words, is_first=number == 0)
+        mail = mail.union(workspace.save(f"outcomes-{anchor_words}", _stream(corpus, mail, tour, workspace)))
+    return corpus.visit(mail, partial(_remove, min_words), _RESULT)
+
+
+@dataclass(frozen=True)
+class _Tour:
+    """One round of visits: for all windows of ``width`` words if it ``is_first``, else for those left open."""
+
+    width: int
+    anchor_words: int
+    is_first: bool
+
+    def anchors(self, shard: Shard, mail: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs of windows that share an anchor: its fingerprint, the first window's start, and their number."""
+        words = shard.words
+        starts, hashes = words.windows(self.anchor_words)
+        slack = self.width - self.anchor_words
+        n_windows = max(0, len(starts) - slack)
+        lowest = reduce(np.minimum, (hashes[shift : shift + n_windows] for shift in range(slack + 1)))
+        starts, is_open = starts[:n_windows], words.rows[starts[:n_windows]] == words.rows[starts[slack:]]
+        if not self.is_first:
+            is_open &= (_covered(words, mail, is_match=False) & ~_covered(words, mail, is_match=True))[starts]
+        starts, lowest = starts[is_open], lowest[is_open]
+        cuts = run_starts(lowest, words.rows[starts], starts - np.arange(len(starts)))
+        return scramble(lowest[cuts]), starts[cuts], np.diff(cuts, append=len(starts))
+
+
+def _stream(corpus: ShardedCorpus, mail: DataFrame, tour: _Tour, workspace: Workspace) -> DataFrame:
+    """The runs of windows that did and did not match where they went. A crowded index is searched by many tasks."""
+
+    def occurrences(shard: Shard, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        fingerprints, starts, _ = tour.anchors(shard, rows)
         return fingerprints, shard.words.rows[starts]
 
-    census = take_census(corpus, corpus.catalogue, occurrences)
-    excerpts = workspace.save("excerpts", corpus.visit(census, partial(_cut_excerpts, min_words), _EXCERPTS))
+    census = take_census(corpus, mail, occurrences).unionByName(mail, allowMissingColumns=True)
+    excerpts = corpus.visit(census, partial(_cut_excerpts, tour), _EXCERPTS)
+    excerpts = workspace.save(f"excerpts-{tour.anchor_words}", excerpts)
     crowds = excerpts.groupBy("shard").agg(F.ceil(F.sum("n_words") / VISIT_WORDS).alias("n_turns"))
     visits = join_summary(excerpts, crowds, ["shard"], "inner", row_id=["home", "start"])
     visits = visits.withColumn("turn", F.pmod(F.xxhash64("home", "start"), "n_turns"))
-    matches = corpus.visit(visits, partial(_search, min_words), _MATCHES, "turn")
-    return corpus.visit(matches.unionByName(corpus.catalogue, allowMissingColumns=True), _remove, _RESULT)
+    return corpus.visit(visits, partial(_search, tour.width), _OUTCOMES, "turn")
 
 
-def _cut_excerpts(width: int, shard: Shard, census: pa.RecordBatch) -> Iterator[Columns]:
-    """Address each stretch of a document to the shards whose documents may hold some of it first."""
-    words = shard.words
-    starts, fingerprints = words.windows(width)
-    repeats = read_repeats(fingerprints, census)
-    starts = starts[repeats.places]
-    is_late = repeats.first_id < shard.ranks[words.rows[starts]]
-    starts, targets = starts[is_late], repeats.first_shard[is_late]
+def _cut_excerpts(tour: _Tour, shard: Shard, mail: pa.RecordBatch) -> Iterator[Columns]:
+    """Address each stretch of a document to the shards that hold its anchors first, unless it does so itself."""
+    words, width = shard.words, tour.width
+    fingerprints, starts, counts = tour.anchors(shard, mail)
+    repeats = read_repeats(fingerprints, mail)
+    starts, counts = starts[repeats.places], counts[repeats.places]
+    is_late = (repeats.first_id < shard.ranks[words.rows[starts]]) | (repeats.first_shard != shard.number)
+    starts, targets = ranges(starts, counts * is_late), np.repeat(repeats.first_shard, counts * is_late)
     order = np.lexsort((starts, targets))
     starts, targets = starts[order], targets[order]
     rows = words.rows[starts]
@@ -83,21 +121,29 @@ def _cut_excerpts(width: int, shard: Shard, census: pa.RecordBatch) -> Iterator[
 
 
 def _search(width: int, shard: Shard, excerpts: pa.RecordBatch) -> Iterator[Columns]:
-    """The intervals of the excerpts that this shard's earlier documents hold, as places in their own shards."""
+    """Which windows of the excerpts this shard's earlier documents hold, as runs of places in their own shards."""
     words = Words.of(excerpts["text"])
     n_earlier = np.searchsorted(shard.ranks, excerpts["rank"].to_numpy())
-    hits = np.flatnonzero(FmIndex(shard.words).matching_statistics(words, n_earlier, width) == width)
-    rows, starts, ends = _intervals(words, hits)
-    origins = excerpts["start"].to_numpy()[rows]
-    yield {"shard": excerpts["home"].take(rows), "start": origins + starts, "end": origins + ends + width - 1}
+    windows = ranges(words.offsets[:-1], words.lengths - width + 1)
+    matches = FmIndex(shard.words).matching_statistics(words, n_earlier, width)[windows] == width
+    for is_match in (True, False):
+        rows, starts, ends = _intervals(words, windows[matches == is_match])
+        origins = excerpts["start"].to_numpy()[rows]
+        places = {"shard": excerpts["home"].take(rows), "start": origins + starts, "end": origins + ends}
+        yield places | {"is_match": np.full(len(rows), is_match)}
+
+
+def _covered(words: Words, mail: pa.RecordBatch, is_match: bool, width: int = 1) -> np.ndarray:
+    """Whether each word is among the first ``width`` of a window with the given outcome."""
+    runs = mail.filter(pc.equal(mail["is_match"], is_match))
+    opened = np.bincount(runs["start"].to_numpy(), minlength=len(words.symbols) + 1)
+    closed = np.bincount(runs["end"].to_numpy() + width - 1, minlength=len(words.symbols) + 1)
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
-def _remove(shard: Shard, matches: pa.RecordBatch) -> Iterator[Columns]:
+def _remove(width: int, shard: Shard, mail: pa.RecordBatch) -> Iterator[Columns]:
     words = shard.words
-    opened, closed = (
-        np.bincount(matches[name].drop_null().to_numpy(), minlength=len(words.symbols) + 1) for name in ("start", "end")
-    )
-    is_removed = np.cumsum(opened - closed)[:-1] > 0
+    is_removed = _covered(words, mail, is_match=True, width=width)
     removed = np.flatnonzero(is_removed)
     n_removed = np.bincount(words.rows[removed], minlength=len(words.lengths))
     rows, starts, ends = _intervals(words, removed)

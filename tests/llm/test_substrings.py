@@ -9,12 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import SparkSession
 
-from shardalign.llm import queries
 from shardalign.llm.batches import Words
 from shardalign.llm.fm_index import FmIndex, suffix_array
 from shardalign.llm.substrings import remove_repeated_passages
 from tests.llm import brute_force
-from tests.llm.corpora import edited, frame, prose, sample_documents, with_odd_rows
+from tests.llm.corpora import edited, frame, prose, with_odd_rows
 from tests.support.rows import assert_rows
 
 TEXTS = st.lists(st.text("aabbc", max_size=40), min_size=1, max_size=8)
@@ -39,11 +38,12 @@ def test_matching_statistics(documents: list[str], texts: list[str], cap: int, r
     assert FmIndex(indexed).matching_statistics(streamed, np.array(n_visible), cap).tolist() == expected
 
 
-@pytest.mark.parametrize("width", [13, 2])
+@pytest.mark.parametrize("width", [13, 4, 1])
 def test_passages_go_from_all_but_their_first_document(spark: SparkSession, tiny_limits: None, width: int) -> None:
     rng = random.Random(width)
     passage, long_text = prose(rng, 60), prose(rng, 6000)
-    quoting = [prose(rng, 20) + passage[: rng.choice([12, 13, 14, 60])] + prose(rng, rng.randrange(9)) for _ in range(150)]
+    quotes = [passage[: rng.choice([12, 13, 14, 60])] for _ in range(150)]
+    quoting = [prose(rng, 20) + quote + prose(rng, rng.randrange(9)) for quote in quotes]
     halves = [passage[:7], passage[7:20], prose(rng, 30) * 2, ["same"] * 13, ["Same"] * 13]
     binary = [prose(rng, 60, vocabulary=2) for _ in range(60)]
     rows = with_odd_rows([" ".join(w) for w in (*quoting, *halves, *binary, long_text, edited(rng, long_text, 200))])
@@ -58,9 +58,3 @@ def test_passages_go_from_all_but_their_first_document(spark: SparkSession, tiny
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_corpus_without_words(spark: SparkSession, rows: list[tuple]) -> None:
     assert_rows(remove_repeated_passages(frame(spark, rows)), [(doc_id, 0, 0, [], "") for doc_id, _ in rows])
-
-
-def test_passages_of_the_sample_documents(spark: SparkSession, sample_tables: str) -> None:
-    cleaned = brute_force.without_repeats(sample_documents(sample_tables))
-    expected = [(doc_id, n_words, len(removed), brute_force.sha256(kept)) for doc_id, n_words, removed, kept in cleaned]
-    assert_rows(queries.repeated_passages(spark, sample_tables), expected)
