@@ -18,8 +18,9 @@ from shardalign.llm.columns import group_path, text_or_empty, unpack_rows, whole
 from shardalign.operators.joins import join_summary
 from shardalign.runtime.workspace import Workspace
 
-# A leaf's last epoch is summed in 2**BUCKET_BITS ranges, and only the one where its budget ends is sorted.
-BUCKET_BITS = 14
+# A leaf's last epoch is summed in 2**BUCKET_BITS ranges, and the one where its budget ends is cut up once
+# more. Only the last of those finer ranges is sorted, however large the leaf is.
+BUCKET_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -127,10 +128,11 @@ def _last_draws(sizes: DataFrame, epochs: DataFrame, recipe: Recipe) -> DataFram
     """For each leaf with a partial epoch, the draw at which it has the tokens ``wanted`` from that."""
     drawn = join_summary(sizes, epochs.where("wanted > 0"), ["path"], "inner", row_id=["doc_id"])
     drawn = drawn.withColumn("draw", recipe.draw("whole_epochs"))
-    drawn = drawn.withColumn("bucket", F.shiftright("draw", 64 - BUCKET_BITS))
-    last_buckets = _reaching(drawn, "bucket")
-    inside = join_summary(drawn.drop("wanted"), last_buckets, ["path", "bucket"], "inner", row_id=["doc_id"])
-    return _reaching(inside, "draw").select("path", F.col("draw").alias("last_draw"))
+    for bits in (BUCKET_BITS, 2 * BUCKET_BITS):
+        drawn = drawn.withColumn("bucket", F.shiftright("draw", 64 - bits))
+        last_buckets = _reaching(drawn, "bucket")
+        drawn = join_summary(drawn.drop("wanted"), last_buckets, ["path", "bucket"], "inner", row_id=["doc_id"])
+    return _reaching(drawn, "draw").select("path", F.col("draw").alias("last_draw"))
 
 
 def _reaching(drawn: DataFrame, step: str) -> DataFrame:
