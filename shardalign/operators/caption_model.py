@@ -5,8 +5,8 @@ mean. A caption stands for the sum of its words, and its fit to a vector is thei
 is nothing but sums, which has three uses: training is one pass; summing in fixed point makes it
 repeatable; and keeping the sums per fold gives, by subtraction, a model without any one fold.
 
-Words are hashed, so the model has about ``N_FOLDS * N_BUCKETS`` rows at most, for any input. It never
-passes through the driver: tasks read the fold that they need from shared storage.
+Words are hashed, so the model has about ``N_FOLDS * N_BUCKETS`` rows at most, for any input. It is never
+collected or broadcast: tasks read the fold that they need from shared storage.
 """
 
 from __future__ import annotations
