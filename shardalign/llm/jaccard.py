@@ -41,9 +41,9 @@ REGION_WEIGHT = 1 << 20
 MEMBER_WEIGHT = 768
 
 _PROFILES = "doc_id bigint, n_shingles bigint, digest binary, shard bigint, row int"
-_SEEDS = "doc_id bigint, shingles array<bigint>, seats array<struct<region: bigint, is_resident: boolean>>"
+_SEEDS = "doc_id bigint, shingles array<bigint>, seats array<struct<region: bigint, is_resident: boolean, reach: int>>"
 _LINKS = "node bigint, neighbour bigint"
-_MEMBERS = "doc_id bigint, clan bigint, is_resident boolean, shingles array<bigint>"
+_MEMBERS = "doc_id bigint, clan bigint, is_resident boolean, reach int, shingles array<bigint>"
 _CELLS = f"region bigint, cell int, n_before bigint, {_MEMBERS}"
 
 
@@ -121,6 +121,8 @@ def _link(documents: DataFrame, width: int, join: RegionJoin) -> tuple[DataFrame
     mail = take_census(corpus, chosen, occurrences, bits).unionByName(chosen, allowMissingColumns=True)
     seeds = workspace.save("seeds", corpus.visit(mail, partial(_seed, width, join.percent, bits), _SEEDS))
     regions = seeds.select(F.inline("seats"), "doc_id", F.col("doc_id").alias("clan"), "shingles")
+    smallest = regions.where("is_resident").groupBy("region").agg(F.min(F.size("shingles")).alias("smallest"))
+    regions = join_summary(regions, smallest, ["region"], "inner", row_id=["doc_id"]).where("reach >= smallest")
     links = reduce(DataFrame.union, _join_regions(regions, join, workspace, corpus.n_tasks))
     return members.drop("shard", "row"), workspace.save("links", links.where("node <> neighbour"))
 
@@ -159,8 +161,8 @@ def _seed(width: int, percent: int, bits: int, shard: Shard, mail: pa.RecordBatc
     """The sets that may have a link, each with its seats in the first regions.
 
     With shingles ordered from rare to common, all that two sets share lies at or after their first
-    shared one. A set therefore joins a shingle's region only if enough of it is left there to make a link,
-    and as a resident only if enough is left for a link to a set at least as large.
+    shared one. A set therefore joins a shingle's region only if enough of it is left there to make a link.
+    What is left also bounds its ``reach``, and it is a resident only if it could be the smaller set of a pair.
     """
     rows, sets = _chosen_sets(width, shard, mail)
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
@@ -175,13 +177,13 @@ def _seed(width: int, percent: int, bits: int, shard: Shard, mail: pa.RecordBatc
     seats = seats[np.lexsort((regions[seats], owners[seats]))]
     seats = seats[run_starts(owners[seats], regions[seats])]
     owners = owners[seats]
-    is_resident = (100 + percent) * n_left[seats] >= 2 * percent * sizes[owners]
+    reach = (100 + percent) * n_left[seats] // percent - sizes[owners]
     cuts = run_starts(owners)
-    described = pa.StructArray.from_arrays([regions[seats], is_resident], ["region", "is_resident"])
+    columns = {"region": regions[seats], "is_resident": reach >= sizes[owners], "reach": reach.astype(np.int32)}
     yield {
         "doc_id": shard.doc_ids.take(rows[owners[cuts]]),
         "shingles": sets.take(owners[cuts]),
-        "seats": as_lists(np.append(cuts, len(seats)), described),
+        "seats": as_lists(np.append(cuts, len(seats)), pa.record_batch(columns).to_struct_array()),
     }
 
 
@@ -248,12 +250,13 @@ def _tiles(members: DataFrame) -> DataFrame:
     guests = members.withColumn("block", _each("n_blocks")).withColumn("part", _share("n_parts"))
     guests = guests.where(~F.col("is_resident") | (F.col("block") < _share("n_blocks")))
     seated = residents.union(guests.withColumn("is_resident", F.lit(False)))
-    return seated.select("region", "block", "part", "doc_id", "clan", "is_resident", "shingles")
+    return seated.select("region", "block", "part", "doc_id", "clan", "is_resident", "reach", "shingles")
 
 
 def _split(members: DataFrame, join: RegionJoin, n_tasks: int) -> DataFrame:
     """Show each part of a region the same pivots. Gives the members of its cells, and links in rows of their own."""
-    turn = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "shingles"), "doc_id"))
+    most_central = (F.col("reach") / F.size("shingles")).desc()
+    turn = F.row_number().over(Window.partitionBy("region").orderBy(most_central, F.xxhash64("region", "shingles")))
     pivots = members.where("is_resident").withColumn("pivot", turn).where(F.col("pivot") <= PIVOTS)
     parts = members.withColumn("part", _share("n_parts"))
     parts = parts.unionByName(pivots.withColumn("part", _each("n_parts")), allowMissingColumns=True)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shardalign.llm.batches import bounded_slices, offsets_of, ranges
+from shardalign.llm.batches import bounded_slices, offsets_of, ranges, scramble
 from shardalign.operators.graph import star_edges
 from shardalign.runtime.tasks import Columns
 
@@ -33,23 +33,25 @@ _WORKING_CELLS = 1 << 21
 class Region:
     """Shingle sets in which every pair with a resident has to be examined; pairs of guests are left to others.
 
-    Members with the same ``clan`` are already known to be connected.
+    Members with the same ``clan`` are already known to be connected. A member's ``reach`` is the largest set that
+    it could link with here. The less of it is its own, the higher that is and the better a pivot it makes.
     """
 
     doc_id: np.ndarray
     clan: np.ndarray
     is_resident: np.ndarray
+    reach: np.ndarray
     shingles: pa.ListArray
 
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> Region:
         """The members that ``rows`` list."""
-        plain = (rows[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "clan", "is_resident"))
+        plain = (rows[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "clan", "is_resident", "reach"))
         return cls(*plain, rows["shingles"])
 
     def take(self, members: np.ndarray) -> Region:
         """The members with the given numbers."""
-        return Region(self.doc_id[members], self.clan[members], self.is_resident[members], self.shingles.take(members))
+        return Region(*(column.take(members) for column in vars(self).values()))
 
     def settled(self) -> Region:
         """Make guests of the largest clan and residents of all others, if that leaves fewer residents."""
@@ -74,8 +76,9 @@ class RegionJoin:
         if not PIVOTS < len(residents) <= PROGRESS * n_before:
             yield self._compare(region.take(residents), region)
             return
-        pivots = region.take(residents[np.arange(PIVOTS) * len(residents) // PIVOTS])
-        links, cells = self.split(region, pivots)
+        centrality = (region.reach / region.shingles.value_lengths().to_numpy())[residents]
+        ranked = residents[np.lexsort((scramble(region.doc_id[residents]), -centrality))]
+        links, cells = self.split(region, region.take(ranked[:PIVOTS]))
         yield links
         for _, cell in cells:
             yield from self.join(cell, len(residents))

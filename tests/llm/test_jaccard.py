@@ -1,14 +1,15 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shardalign.llm import regions
+from shardalign.llm import jaccard, regions
 from shardalign.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from shardalign.llm.regions import Region, RegionJoin, intersection_sizes
 from tests.llm import brute_force
@@ -29,8 +30,8 @@ def tangled_texts(seed: int) -> list[str]:
 
 
 def region_of(sets: list[frozenset]) -> Region:
-    ids = np.arange(len(sets))
-    return Region(ids, ids, np.ones(len(sets), bool), pa.array([sorted(map(hash, members)) for members in sets]))
+    ids, hashed = np.arange(len(sets)), pa.array([sorted(map(hash, members)) for members in sets])
+    return Region(ids, ids, np.ones(len(sets), bool), 2 * hashed.value_lengths().to_numpy(), hashed)
 
 
 def links_of(join: RegionJoin, region: Region) -> set[tuple[int, int]]:
@@ -76,6 +77,27 @@ def test_classes_of_odd_rows_in_regions_too_large_for_a_task(spark: SparkSession
     assert_rows(similarity_classes(frame(spark, rows)), brute_force.similarity_classes(rows))
 
 
+def test_copies_linked_only_through_their_original_need_no_tiles(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    rng, tiled = random.Random(0), []
+    base = prose(rng, 100)
+
+    def copy(number: int, n_edits: int) -> str:
+        places = rng.sample(range(4, 96, 5), n_edits)
+        return " ".join(f"new{number}" if place in places else word for place, word in enumerate(base))
+
+    def counting(members: DataFrame, tiles: Callable = jaccard._tiles) -> DataFrame:
+        tiled.append(members.count())
+        return tiles(members)
+
+    monkeypatch.setattr(jaccard, "REGION_WEIGHT", 100_000)
+    monkeypatch.setattr(jaccard, "_tiles", counting)
+    rows = [(n, copy(n, 2 + n % 2 if n else 0)) for n in range(600)]
+    assert_rows(similarity_classes(frame(spark, rows)), [(n, 96, n * (n % 2)) for n in range(600)])
+    assert sum(tiled) == 0
+
+
 def test_pairs_hold_every_link_between_different_sets(spark: SparkSession, tiny_limits: None) -> None:
     rows = list(enumerate(tangled_texts(8)[::2]))
     first = {brute_force.shingles(text, 3): doc_id for doc_id, text in reversed(rows)}
