@@ -43,9 +43,9 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
-def scramble(hashes: np.ndarray) -> np.ndarray:
-    """63-bit ``hashes`` that were chosen for being low, spread evenly again and kept apart."""
-    return (hashes.view(np.uint64) * _MULTIPLIER << 1 >> 1).view(np.int64)
+def scramble(values: np.ndarray) -> np.ndarray:
+    """63-bit ``values`` that may lie close together, spread evenly and kept apart."""
+    return (values.view(np.uint64) * _MULTIPLIER << 1 >> 1).view(np.int64)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -136,6 +136,12 @@ class Words:
         starts = ranges(self.offsets[:-1], counts)
         return starts, (hashes[starts] >> 1).view(np.int64)
 
+    def take(self, rows: np.ndarray) -> Words:
+        """The texts with the given numbers, under a vocabulary of their own."""
+        lengths = self.lengths[rows]
+        encoded = pc.dictionary_encode(self.symbols[ranges(self.offsets[rows], lengths)])
+        return Words(offsets_of(lengths), encoded.indices.to_numpy(), self.vocabulary.take(encoded.dictionary))
+
     def spell(self, places: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The words at ``places``, joined by spaces into texts of the given ``lengths``."""
         return pc.binary_join(as_lists(offsets_of(lengths), self.vocabulary.take(self.symbols[places])), " ")

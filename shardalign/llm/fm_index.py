@@ -81,7 +81,7 @@ class FmIndex:
         text[-1] = _END
         owners = np.repeat(np.arange(len(documents.lengths), dtype=np.int32), documents.lengths + 1)
         suffixes = suffix_array(text)
-        self._vocabulary = documents.vocabulary
+        self._vocabulary, self._n_documents = documents.vocabulary, len(documents.lengths)
         self._all_suffixes = np.array([[0], [len(text)]])
         self._preceding = WaveletTree(text[suffixes - 1])
         self._owners = WaveletTree(owners[suffixes])
@@ -99,14 +99,15 @@ class FmIndex:
         cursors, done, bounds = ends, ends, np.repeat(self._all_suffixes, len(ends), axis=1)
         while len(open_texts := np.flatnonzero(done > starts)):
             starts, ends, cursors, done, n_visible, bounds = (
-                state[..., open_texts] for state in (starts, ends, cursors, done, n_visible, bounds)
+                state.take(open_texts, axis=-1) for state in (starts, ends, cursors, done, n_visible, bounds)
             )
             cursors -= 1
             is_known = symbols[cursors] >= 0
             bounds = self._preceding.sorted_places(bounds, symbols[cursors] + _FIRST_WORD)
             matches = is_known & (bounds[0] < bounds[1])
             is_new = matches & (cursors < done)
-            matches[is_new] = self._owners.any_below(bounds[:, is_new], n_visible[is_new])
+            if len(unsure := np.flatnonzero(is_new & (n_visible < self._n_documents))):
+                matches[unsure] = self._owners.any_below(bounds.take(unsure, axis=1), n_visible[unsure])
             is_new &= matches
             statistics[cursors[is_new]] = np.minimum(ends - cursors, cap)[is_new]
 

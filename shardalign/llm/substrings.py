@@ -34,7 +34,7 @@ from shardalign.runtime.workspace import Workspace
 EXCERPT_WINDOWS = 64
 VISIT_WORDS = 1 << 20
 
-_EXCERPTS = "shard bigint, home bigint, start bigint, n_words int, rank bigint, text string"
+_EXCERPTS = "shard bigint, home bigint, start bigint, n_words int, rank bigint, first_id bigint, text string"
 _OUTCOMES = "shard bigint, start bigint, end bigint, is_match boolean"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text string"
 
@@ -60,7 +60,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 13) -> DataF
 
 @dataclass(frozen=True)
 class _Tour:
-    """One round of visits: for all windows of ``width`` words if it ``is_first``, else for those left open."""
+    """One series of visits: for all windows of ``width`` words if it ``is_first``, else for those left open."""
 
     width: int
     anchor_words: int
@@ -104,11 +104,12 @@ def _cut_excerpts(tour: _Tour, shard: Shard, mail: pa.RecordBatch) -> Iterator[C
     repeats = read_repeats(fingerprints, mail)
     starts, counts = starts[repeats.places], counts[repeats.places]
     is_late = (repeats.first_id < shard.ranks[words.rows[starts]]) | (repeats.first_shard != shard.number)
-    starts, targets = ranges(starts, counts * is_late), np.repeat(repeats.first_shard, counts * is_late)
-    order = np.lexsort((starts, targets))
-    starts, targets = starts[order], targets[order]
+    anchors = np.repeat(np.arange(len(counts)), counts * is_late)
+    starts = ranges(starts, counts * is_late)
+    order = np.lexsort((starts, repeats.first_id[anchors]))
+    starts, first_ids, targets = starts[order], repeats.first_id[anchors[order]], repeats.first_shard[anchors[order]]
     rows = words.rows[starts]
-    cuts = run_starts(targets, rows, (starts - words.offsets[rows]) // EXCERPT_WINDOWS)
+    cuts = run_starts(first_ids, targets, rows, (starts - words.offsets[rows]) // EXCERPT_WINDOWS)
     lengths = np.maximum.reduceat(starts, cuts) + width - starts[cuts]
     yield {
         "shard": targets[cuts],
@@ -116,16 +117,21 @@ def _cut_excerpts(tour: _Tour, shard: Shard, mail: pa.RecordBatch) -> Iterator[C
         "start": starts[cuts],
         "n_words": lengths,
         "rank": shard.ranks[rows[cuts]],
+        "first_id": first_ids[cuts],
         "text": words.spell(ranges(starts[cuts], lengths), lengths),
     }
 
 
 def _search(width: int, shard: Shard, excerpts: pa.RecordBatch) -> Iterator[Columns]:
-    """Which windows of the excerpts this shard's earlier documents hold, as runs of places in their own shards."""
+    """Which windows of the excerpts this shard's earlier documents hold, as runs of places in their own shards.
+
+    The index leaves out the documents that no excerpt has come for.
+    """
     words = Words.of(excerpts["text"])
-    n_earlier = np.searchsorted(shard.ranks, excerpts["rank"].to_numpy())
+    visited = np.flatnonzero(pc.is_in(shard.ranks, excerpts["first_id"]))
+    n_earlier = np.searchsorted(shard.ranks[visited], excerpts["rank"].to_numpy())
     windows = ranges(words.offsets[:-1], words.lengths - width + 1)
-    matches = FmIndex(shard.words).matching_statistics(words, n_earlier, width)[windows] == width
+    matches = FmIndex(shard.words.take(visited)).matching_statistics(words, n_earlier, width)[windows] == width
     for is_match in (True, False):
         rows, starts, ends = _intervals(words, windows[matches == is_match])
         origins = excerpts["start"].to_numpy()[rows]
