@@ -22,6 +22,9 @@ from shardalign.runtime.tasks import Columns, runs, ship_package
 PIECE_BYTES = 6 << 20
 ROW_BYTES = 128
 
+# Steps that go row by row gain nothing from large pieces, and need some twenty times a piece in memory.
+_ROW_STEP_BYTES = 2 << 20
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,8 +78,9 @@ def map_column(frame: DataFrame, column: Column, compute: Callable[[pa.Array], C
     @F.arrow_udf(result)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, _ROW_STEP_BYTES):
                 yield pa.RecordBatch.from_pydict(compute(batch[piece]), arrow_schema).to_struct_array()
+                pa.default_memory_pool().release_unused()
 
     return with_fields(frame, run(column))
 
