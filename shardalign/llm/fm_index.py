@@ -1,7 +1,7 @@
-"""An FM-index over the words of one shard, searched for many texts side by side.
+"""A compressed FM-index over the words of one shard, searched for many texts side by side.
 
-It keeps neither the text nor its suffix array, only two wavelet trees: one over the Burrows-Wheeler
-transform and one over the document that each suffix starts in (Ferragina and Manzini, 2000).
+It keeps neither the text nor its suffix array, only two wavelet trees: a Huffman-shaped one over the
+Burrows-Wheeler transform, and one over the document that each suffix starts in (Ferragina and Manzini, 2000).
 """
 
 from __future__ import annotations
@@ -11,13 +11,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow.compute as pc
 
-from shardalign.llm.batches import Words, offsets_of, run_starts
+from shardalign.llm.batches import Words, run_starts
+from shardalign.llm.wavelets import BalancedTree, HuffmanTree
 
 # The symbols that end the whole text and each document; words are numbered after them.
 _END, _SEPARATOR, _FIRST_WORD = 0, 1, 2
 
-_LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
-
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The suffixes of ``text``, whose last symbol is unique, in order. Each pass doubles the depth of ties."""
@@ -34,45 +33,6 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
-class WaveletTree:
-    """A sequence of small integers as one bit vector per level, with the nodes of a level side by side."""
-
-    def __init__(self, values: np.ndarray) -> None:
-        counts, padding = np.bincount(values), np.zeros(64 - len(values) % 64, bool)
-        self._levels = []
-        for bit in reversed(range(len(counts).bit_length())):
-            is_set = (values & (1 << bit)) != 0
-            blocks = np.packbits(np.append(is_set, padding), bitorder="little").view("<u8")
-            ones_before = offsets_of(np.bitwise_count(blocks)).astype(np.int32)
-            self._levels.append((1 << bit, blocks, ones_before, len(values) - int(ones_before[-1])))
-            values = np.concatenate([values.compress(~is_set), values.compress(is_set)])
-        leaves = run_starts(values)
-        self._leaf_shifts = offsets_of(counts)
-        self._leaf_shifts[values[leaves]] -= leaves
-
-    def sorted_places(self, bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Where the occurrences of ``values`` between the two rows of ``bounds`` lie in the sorted sequence."""
-        for _, _, bounds in self._descend(bounds, values):
-            continue
-        return bounds + self._leaf_shifts[values]
-
-    def any_below(self, bounds: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Whether a value under ``limits``, which pass the largest by at most one, lies between the ``bounds``."""
-        found = np.zeros(len(limits), bool)
-        for goes_right, left_bounds, _ in self._descend(bounds, limits):
-            found |= goes_right & (left_bounds[0] < left_bounds[1])
-        return found
-
-    def _descend(self, bounds: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """At each level: the way to ``values``, the bounds in the left child, and those in the child taken."""
-        for bit, blocks, ones_before, n_zeros in self._levels:
-            block = bounds >> 6
-            ones = ones_before.take(block) + np.bitwise_count(blocks.take(block) & _LOW_BITS.take(bounds & 63))
-            goes_right, left_bounds = (values & bit) != 0, bounds - ones
-            bounds = np.where(goes_right, n_zeros + ones, left_bounds)
-            yield goes_right, left_bounds, bounds
-
-
 class FmIndex:
     """An index of at least one document, which are numbered from 0 as ``documents`` lists them."""
 
@@ -83,8 +43,8 @@ class FmIndex:
         suffixes = suffix_array(text)
         self._vocabulary, self._n_documents = documents.vocabulary, len(documents.lengths)
         self._all_suffixes = np.array([[0], [len(text)]])
-        self._preceding = WaveletTree(text[suffixes - 1])
-        self._owners = WaveletTree(owners[suffixes])
+        self._preceding = HuffmanTree(text[suffixes - 1], _FIRST_WORD + len(self._vocabulary))
+        self._owners = BalancedTree(owners[suffixes])
 
     def matching_statistics(self, texts: Words, n_visible: np.ndarray, cap: int) -> np.ndarray:
         """For each word of ``texts``: how many words from there on, up to ``cap``, occur in one document.
