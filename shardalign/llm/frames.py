@@ -1,7 +1,8 @@
 """A file of token ids in the Zstandard seekable format, with one frame per document.
 
     frame ...     a document's ids, as little-endian unsigned integers
-    id frame      skippable: the bytes per token id (1 byte), then the doc_ids (8 bytes each, ascending)
+    id frame      skippable: the bytes per token id (1 byte), the doc_ids (8 bytes each, ascending), and a
+                  checksum (4 bytes) of those and of the documents' entries in the seek table
     seek table    skippable: for each frame above its size, its content's size and its content's checksum
 
 Documents without an id come first and have no entry in the id frame. Any Zstandard decoder reads the
@@ -28,12 +29,13 @@ _SEEKABLE_MAGIC = 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
 
 _SKIPPABLE_HEADER = struct.Struct("<II")
+_CHECKSUM = struct.Struct("<I")
 _ENTRY = struct.Struct("<III")
 _FOOTER = struct.Struct("<IBI")
 
 
 class DamagedFileError(ValueError):
-    """A token file is cut short, or a frame does not match its checksum."""
+    """A token file is cut short, or a part of it does not match its checksum."""
 
 
 def _checksum(content: bytes) -> int:
@@ -44,6 +46,10 @@ def _skippable(magic: int, payload: bytes) -> bytes:
     return _SKIPPABLE_HEADER.pack(magic, len(payload)) + payload
 
 
+def _id_frame(ids: bytes, entries: bytes) -> bytes:
+    return _skippable(_ID_FRAME_MAGIC, ids + _CHECKSUM.pack(_checksum(ids + entries)))
+
+
 class FrameWriter:
     """Appends documents to ``stream``, with ``id_bytes`` bytes per token id."""
 
@@ -65,7 +71,7 @@ class FrameWriter:
 
     def finish(self) -> None:
         """Write the ids and the seek table."""
-        self._write(_skippable(_ID_FRAME_MAGIC, bytes([self._id_bytes]) + np.array(self.doc_ids, "<i8").tobytes()), b"")
+        self._write(_id_frame(bytes([self._id_bytes]) + np.array(self.doc_ids, "<i8").tobytes(), self._table), b"")
         footer = _FOOTER.pack(self.n_documents + 1, _HAS_CHECKSUMS, _SEEKABLE_MAGIC)
         self._stream.write(_skippable(_SEEK_FRAME_MAGIC, self._table + footer))
 
@@ -75,7 +81,7 @@ class FrameWriter:
 
 
 class FrameReader:
-    """Reads chosen documents of ``file``. Opening it reads only the two tables at its end."""
+    """Reads chosen documents of ``file``. Opening it reads and checks only the two tables at its end."""
 
     def __init__(self, file: pa.NativeFile) -> None:
         self._file, self._decompressor = file, zstandard.ZstdDecompressor()
@@ -88,7 +94,10 @@ class FrameReader:
         self._offsets, self._checksums = offsets_of(table[:, 0]), table[:, 2]
         if self._offsets[-1] != table_start - _SKIPPABLE_HEADER.size:
             raise DamagedFileError("the seek table does not describe the file")
-        payload = file.read_at(table[-1, 0], self._offsets[-2])[_SKIPPABLE_HEADER.size :]
+        id_frame = file.read_at(table[-1, 0], self._offsets[-2])
+        payload = id_frame[_SKIPPABLE_HEADER.size : -_CHECKSUM.size]
+        if id_frame != _id_frame(payload, table[:-1].tobytes()):
+            raise DamagedFileError("the ids and the seek table do not match their checksum")
         self._id_type, self._known_ids = np.dtype(f"<u{payload[0]}"), np.frombuffer(payload[1:], "<i8")
         self.n_tokens = table[:-1, 1].astype(np.int64) // payload[0]
         self._n_nameless = len(self.n_tokens) - len(self._known_ids)
@@ -109,6 +118,8 @@ class FrameReader:
         fetched = memoryview(self._file.read_at(bounds[-1], self._offsets[first]))
         for frame, start, stop in zip(range(first, end), bounds, bounds[1:]):
             try:
+                if zstandard.frame_content_size(fetched[start:stop]) != self.n_tokens[frame] * self._id_type.itemsize:
+                    raise DamagedFileError(f"frame {frame} declares another size than the seek table")
                 content = self._decompressor.decompress(fetched[start:stop])
             except zstandard.ZstdError as error:
                 raise DamagedFileError(f"frame {frame} cannot be decompressed") from error

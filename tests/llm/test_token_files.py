@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import struct
 import zlib
+from contextlib import suppress
 from itertools import accumulate
 from pathlib import Path
 
@@ -60,6 +61,17 @@ def test_damage_is_noticed_but_only_in_frames_that_are_read() -> None:
             FrameReader(pa.BufferReader(cut))
 
 
+def test_no_flipped_bit_changes_a_document_unnoticed() -> None:
+    whole = small_file()
+    for bit in range(8 * len(whole)):
+        content = whole.copy()
+        content[bit // 8] ^= 1 << bit % 8
+        with suppress(DamagedFileError):
+            reader = FrameReader(pa.BufferReader(content))
+            token_ids = reader.read(np.arange(len(reader.doc_ids)))
+            assert dict(zip(reader.doc_ids.to_pylist(), token_ids.to_pylist())) == DOCUMENTS
+
+
 @pytest.mark.parametrize("tokenizer", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_make_the_round_trip(spark: SparkSession, tmp_path: Path, tokenizer: str) -> None:
     rng = random.Random(0)
