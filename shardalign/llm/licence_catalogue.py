@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from itertools import product
 
 # A sentence takes part in recognition only if, in lower case, it holds one of these.
-LEGAL_TERMS = "licen[cs]|copyright|rights|warrant|permission|permitted|redistribut|public\\W+domain|commons"
+LEGAL_TERMS = (
+    "licen[cs]|copyright|rights|warrant|permission|permitted|redistribut|commons"
+    r"|public\W+domain|advertising\W+materials"
+)
 
 # A text with a sentence like this, but without a known licence, is worth a look by a person.
 UNRECOGNISED_GRANT = r"\b(?:licensed|spdx license identifier|under (?:\S+ ){1,8}license)\b"
@@ -33,6 +38,27 @@ _GRANT = (
 )
 _GNU_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? "
 
+# The Creative Commons licences with their categories, and their versions from the newest down.
+CC_KINDS = {
+    "CC-BY": "permissive",
+    "CC-BY-SA": "copyleft",
+    "CC-BY-ND": "no_derivatives",
+    "CC-BY-NC": "non_commercial",
+    "CC-BY-NC-SA": "non_commercial",
+    "CC-BY-NC-ND": "non_commercial",
+}
+CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
+_CC_LICENCES = list(product(CC_KINDS, CC_VERSIONS))
+
+
+def _cc_name(kind: str, version: str) -> str:
+    return re.sub("[-.]", "_", f"{kind.lower()}-{version.removesuffix('.0')}")
+
+
+def _cc_grant(kind: str, version: str) -> str:
+    return _GRANT + re.sub("[-.]", " ", rf"{kind.lower()} (?:license )?{version.removesuffix('.0')}\b")
+
+
 # What each known sentence says once normalised. The first pattern found in a sentence names it.
 SENTENCES = {
     "apache_2": _GRANT + r"apache (?:software )?(?:license )?2\b",
@@ -48,12 +74,7 @@ SENTENCES = {
     "isc": _GRANT + r"isc\b",
     "bsd_3": _GRANT + "(?:bsd 3 clause|3 clause bsd|new bsd)",
     "bsd_2": _GRANT + "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "cc_by_nc_nd": _GRANT + r"cc by nc nd 4\b",
-    "cc_by_nc_sa": _GRANT + r"cc by nc sa 4\b",
-    "cc_by_nc": _GRANT + r"cc by nc 4\b",
-    "cc_by_nd": _GRANT + r"cc by nd 4\b",
-    "cc_by_sa": _GRANT + r"cc by sa 4\b",
-    "cc_by": _GRANT + r"cc by 4\b",
+    **{_cc_name(*licence): _cc_grant(*licence) for licence in _CC_LICENCES},
     "cc_zero": _GRANT + r"(?:cc ?0|cc zero)\b",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
@@ -62,6 +83,7 @@ SENTENCES = {
     "bsd_permission": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
+    "bsd_advertising": "all advertising materials mentioning features or use of this software must display",
     "bsd_endorsement": "be used to endorse or promote products derived from this software without specific prior",
     "as_is": "(?:provided|distributed) .{0,60}as is",
     "rights_reserved": "all rights reserved",
@@ -83,6 +105,7 @@ CATEGORIES = ("non_commercial", "no_derivatives", "copyleft", "permissive", "pub
 
 # Licences have their SPDX names. A rule uses up the sentences that it matches, so longer rules come first.
 RULES = (
+    Rule("BSD-4-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_advertising bsd_endorsement"),
     Rule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary"),
     Rule("MIT", "permissive", "mit_permission mit_notice"),
@@ -91,12 +114,7 @@ RULES = (
     Rule("Apache-2.0", "permissive", "apache_2"),
     Rule("BSD-2-Clause", "permissive", "bsd_2"),
     Rule("BSD-3-Clause", "permissive", "bsd_3"),
-    Rule("CC-BY-4.0", "permissive", "cc_by"),
-    Rule("CC-BY-NC-4.0", "non_commercial", "cc_by_nc"),
-    Rule("CC-BY-NC-ND-4.0", "non_commercial", "cc_by_nc_nd"),
-    Rule("CC-BY-NC-SA-4.0", "non_commercial", "cc_by_nc_sa"),
-    Rule("CC-BY-ND-4.0", "no_derivatives", "cc_by_nd"),
-    Rule("CC-BY-SA-4.0", "copyleft", "cc_by_sa"),
+    *(Rule(f"{kind}-{version}", CC_KINDS[kind], _cc_name(kind, version)) for kind, version in _CC_LICENCES),
     Rule("CC0-1.0", "public_domain", "cc_zero"),
     Rule("GPL-2.0", "copyleft", "gpl_2"),
     Rule("GPL-2.0-or-later", "copyleft", "gpl_2_later"),

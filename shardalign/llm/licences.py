@@ -20,6 +20,10 @@ from shardalign.llm.licence_catalogue import Rule
 # A single line break ends nothing, since notices are usually wrapped.
 _SENTENCE_END = r"\.(?<!\bv\.)\s|:\r?\n|\n[ \t\r#*/;-]*+(?:\n|(?=spdx-|licen[cs]e:))"
 
+# One licence of a tag such as "SPDX-License-Identifier: MIT AND GPL-3.0", and the operator after it.
+_TAG = "spdx-license-identifier:"
+_TAG_OPERAND = rf"((?:{_TAG}|\G(?!\A))[ (]*+[\w.+-]++(?: with [\w.-]++)?)[ )]++(?:and|or) "
+
 _OTHER, _OTHER_GRANT = "other", "other_grant"
 
 
@@ -33,7 +37,8 @@ def scan_licences(
     ``sentence_ids`` names its legal sentences in order, and ``licences`` lists what the ``rules`` make of
     them, the most restrictive first. ``licence`` and ``category`` describe that first one. Without any,
     ``licence`` is null, and ``category`` is ``unknown`` if the text seems to grant one and else ``none``,
-    as for null and empty texts. Each row is judged alone, so ids and repeats make no difference.
+    as for null and empty texts. Every licence of an SPDX expression counts, whether it is joined by AND
+    or by OR. Each row is judged alone, so ids and repeats make no difference.
     """
 
     def verdict(ids: Column, found: Column) -> Column:
@@ -63,7 +68,8 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str]) -> Column:
         known = {**sentences, _OTHER_GRANT: catalogue.UNRECOGNISED_GRANT}
         return F.coalesce(*(F.when(sentence.rlike(pattern), name) for name, pattern in known.items()), F.lit(_OTHER))
 
-    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(catalogue.LEGAL_TERMS))
+    one_per_tag = F.when(text.contains(_TAG), F.regexp_replace(text, _TAG_OPERAND, f"$1\n{_TAG} ")).otherwise(text)
+    legal = F.filter(F.split(one_per_tag, _SENTENCE_END), lambda sentence: sentence.rlike(catalogue.LEGAL_TERMS))
     ids = F.transform(F.transform(legal, normalise), identify)
     return F.when(text.rlike(catalogue.LEGAL_TERMS), ids).otherwise(F.array().cast("array<string>"))
 
