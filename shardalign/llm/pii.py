@@ -59,6 +59,11 @@ def _is_ip(span: Column) -> Column:
     return F.forall(F.split(span, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _is_ipv6(span: Column) -> Column:
+    n_groups, n_elisions = (F.regexp_count(span, F.lit(pattern)) for pattern in ("[^:]+", "::"))
+    return n_elisions == (n_groups < 8).cast("int")
+
+
 def _is_card(span: Column) -> Column:
     return F.size(_digits(span)).between(14, 19) & passes_luhn(span)
 
@@ -138,6 +143,22 @@ EVIDENT = (
 # Further forms. Those that start below the default threshold count only beside a context word.
 FURTHER = (
     Recogniser("iban", _iban_pattern(), 0.85, "iban|bank|account|transfer|konto|compte|cuenta", passes_mod97),
+    Recogniser(
+        "ipv6",
+        r"(?<![\w:])(?:\p{XDigit}{1,4}+::?+){2,7}+\p{XDigit}{1,4}+(?![\w:])",
+        0.6,
+        "ip|ipv6|address|host|server|client|login",
+        _is_ipv6,
+        clue=":[0-9]",
+    ),
+    # A card number that runs on into its expiry date or security code, which spoil the checksum of the whole run.
+    Recogniser(
+        "card_number",
+        r"[2-6](?<![\w-].)[0-9]{3}(?:[ -]?[0-9]{4}){3}(?=[ -][0-9])",
+        0.4,
+        "card|credit|debit|visa|mastercard|cvv|cvc|carte|tarjeta|karte",
+        passes_luhn,
+    ),
     Recogniser("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", 0.4, "ssn|social security", _is_issued_ssn),
     Recogniser("routing", r"(?<![\w-])[0-9]{9}(?![\w-])", 0.25, "routing|aba|bank", _is_routing_number),
     Recogniser(
