@@ -13,9 +13,11 @@ from shardalign import RecordedFetcher, ShardStore, plan_alignment
 from shardalign.operators import graph, joins
 from shardalign.operators.downloads import download_images
 from shardalign.operators.numbering import number_rows
+from shardalign.plans.download import download_url_table
 from shardalign.queries import align, keys, reorder, soundness
 from shardalign.runtime import tasks
 from shardalign.runtime.workspace import checkpoint
+from shardalign.sinks import files
 from shardalign.sources.listing import list_files, numbered_files
 from shardalign.sources.npy import scan_npy
 from tests.support.rows import assert_rows
@@ -35,6 +37,14 @@ def largest_share(frame):
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def rows_to_write(monkeypatch):
+    """Gives the frame that the first sink of the test handed to its tasks."""
+    steps = Mock(wraps=files.map_partitions)
+    monkeypatch.setattr(files, "map_partitions", steps)
+    return lambda: steps.call_args_list[0].args[0]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_returns_what_a_plain_one_does(spark, cramped, how):
     rows = spark.range(300).selectExpr("id", "CASE WHEN id < 150 THEN id % 2 WHEN id < 250 THEN id END AS key")
@@ -90,6 +100,28 @@ def test_a_crawl_log_is_sieved_and_images_are_not_shuffled_to_their_rows(spark,
     assert re.search(r"\) Project\nOutput .*\bbody#.*\nInput .*\bbody#.*_bits#", plan_of(images, capsys))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_in_blocks_returns_what_a_plain_one_does_and_splits_no_block(spark, how):
+    left = spark.range(300).selectExpr("nullif(id % 200, 7) AS key", "id")
+    right = spark.range(250).selectExpr("nullif(50 + id % 200, 60) AS key", "-id AS value")
+    block = F.expr("key div 10")
+    joined = joins.join_in_blocks(left, right, ["key"], how, block=[block], n_tasks=5)
+    assert_rows(joined, left.join(right, "key", how).collect())
+    places = set(joined.select(block, F.spark_partition_id()).collect())
+    assert len(places) == len(dict(places)) and largest_share(joined) < 0.6
+
+
+def test_captions_skip_the_fetch_and_reach_their_shard_in_one_shuffle(spark, tmp_path, rows_to_write, capsys):
+    urls = spark.range(10).selectExpr("id", "string(id) AS url", "'text' AS caption")
+    log = urls.selectExpr("url", "1 attempt", "200 http_status", "1 elapsed_ms", "unhex(url) body")
+    fetcher = Mock(wraps=RecordedFetcher(log))
+    download_url_table(urls, ["id"], str(tmp_path), fetcher, samples_per_shard=4)
+    assert "caption" not in fetcher.call_args.args[0].schema.simpleString()
+    moves = {name: shuffles_carrying(name, rows_to_write(), capsys) for name in ("image", "caption", "meta", "sidecar")}
+    assert moves == {"image": 1, "caption": 1, "meta": 0, "sidecar": 0}
+    assert len(re.findall(r"\) Sort\nInput .*\bimage#", plan_of(rows_to_write(), capsys))) == 1
+
+
 def test_the_number_of_tasks_follows_the_bytes(spark, tmp_path, monkeypatch):
     np.save(tmp_path / "e_0.npy", np.ones((1000, 8)))
     monkeypatch.setattr(tasks, "TASK_BYTES", 1000)
