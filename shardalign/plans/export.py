write_embedding_dataset: shuffle each vector once, not twice

Symptom: Rewriting a 47 MB delivery as 16 even pairs shuffled 218.5 MB.
Evidence: Vectors and metadata were shuffled to meet by position (95.3 MB), and the joined rows were shuffled again to the writers (99.7 MB), although the output keeps the source order.
Fix: Join in blocks of at most 16,384 neighbouring source rows. Each block leaves the join as a finished run of the output and goes to the writer's spool from there. Pairs of over 131,072 rows were spooled before too; shorter ones are now spooled in place of the second shuffle. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 532 -> 489 s, shuffle 2.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 75 MB; at 6 GB of input CPU 1335 -> 1122 s, shuffle 13.17 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 479 -> 529 s, shuffle 2.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 151 -> 75 MB.

@@ -12,8 +12,12 @@ from shardalign.functions.keys import INDEX_WIDTH, KEY_COLUMNS, format_key, reso
 from shardalign.functions.numbers import quotient
 from shardalign.functions.vectors import is_zero
 from shardalign.operators.checks import check_row_counts, failing, one_sided_positions, without_files
+from shardalign.operators.joins import join_in_blocks
 from shardalign.operators.numbering import number_rows
+from shardalign.operators.placement import block_of
+from shardalign.runtime.tasks import task_count
 from shardalign.runtime.workspace import Workspace, qualify, save_table
+from shardalign.sinks.files import PART_ROWS
 from shardalign.sinks.pairs import check_no_pairs, pair_paths, pair_sizes, write_pairs
 
 
@@ -70,11 +74,21 @@ def rebalance_pairs(
         .withColumn("row_pos", F.col("row_no") - first_row)
         .drop("row_no")
     )
-    rows = placed.join(vectors.select(*POSITION, "embedding").withColumnsRenamed(sources), [*sources.values()])
+    # The order is kept, so each block of a source file leaves this join as a finished run of the output.
+    rows = join_in_blocks(
+        placed,
+        vectors.select(*POSITION, "embedding").withColumnsRenamed(sources),
+        [*sources.values()],
+        "inner",
+        block=[F.col("source_file_id").cast("bigint"), block_of("source_row_pos")],
+        n_tasks=max(task_count(spark), n_rows // PART_ROWS),
+    )
     files = spark.range(n_pairs).toDF("file_id").join(pair_sizes(placed), "file_id", "left").fillna(0)
     files = files.withColumns(pair_paths(qualify(spark, output)))
     (width,) = vectors.select(F.size("embedding")).first() or (0,)
-    return Export(write_pairs(files, rows, dtype=dtype, width=width), left_out)
+    manifest = write_pairs(files, rows, dtype=dtype, width=width, in_runs=True)
+    # From a single partition, readers deal its n_pairs rows out evenly.
+    return Export(manifest.coalesce(1), left_out)
 
 
 def export_store(

@@ -4,7 +4,8 @@ A file's own row is sorted ahead of its content. The writer thus knows name and
 first batch and never holds a file in memory, and files without rows are written too.
 
 No task receives or sorts more than ``PART_ROWS`` positions of one file. The parts of a longer file
-are sorted by different tasks and spooled to shared storage; its writer then only appends them.
+are sorted by different tasks and spooled to shared storage; its writer then only appends them. Rows that
+already lie in sorted runs are spooled where they are, and need no shuffle.
 """
 
 from __future__ import annotations
@@ -50,6 +51,7 @@ def write_files(
     prelude: tuple[DataFrame, Callable[[Batches], None]] | None = None,
     details: DataFrame | None = None,
     columns: Sequence[Column | str] = (),
+    in_runs: bool = False,
 ) -> DataFrame:
     """Call ``write`` for each of ``files`` with the ``rows`` of the same ``key``.
 
@@ -69,6 +71,8 @@ def write_files(
             join their rows there. Not for files that are written ``together``.
         columns: What ``write`` gets of each row besides its ``key``, by default everything. They are
             computed after the shuffle, so a value that several of them hold moves once.
+        in_runs: The partitions of ``rows`` hold long runs of consecutive positions, which become the parts of
+            their files as they are. Not with ``together`` or ``details``.
     """
     spark, part_rows = files.sparkSession, PART_ROWS
     prelude_rows, prepare = prelude or (None, None)
@@ -99,6 +103,14 @@ def write_files(
                 _spool(pieces, first.schema, spool)
                 yield one_row(number=number, part=part, spool=spool, written=None)
 
+    def spool_runs(spool_folder: str, batches: Batches) -> Iterator[Columns]:
+        for (number, _), pieces in _groups(batches, key, "_part"):
+            first, pieces = peek(pieces)
+            start = first[order[0]][0].as_py()
+            spool = storage.join(spool_folder, f"{number}-{start}.arrow")
+            _spool(pieces, first.schema, spool, compression="lz4")
+            yield one_row(number=number, part=start, spool=spool, written=None)
+
     def assemble(batches: Batches) -> Iterator[Columns]:
         spooled = (piece for batch in batches for path in batch["spool"].to_pylist() for piece in _unspool(path))
         return (one_row(**write_file(pieces)) for _, pieces in _groups(spooled, key))
@@ -107,11 +119,14 @@ def write_files(
     rows = rows.withColumn("_part", quotient(order[0], part_rows))
     if prelude_rows is not None:
         rows = rows.unionByName(prelude_rows.withColumns({key: F.lit(_PRELUDE), "_part": F.lit(0)}), True)
-    ordered = _in_writing_order(files, rows, details, key, order, together, n_tasks)
+    if in_runs:
+        ordered, handle_parts = _in_runs(files, rows, key, order[0]), spool_runs
+    else:
+        ordered, handle_parts = _in_writing_order(files, rows, details, key, order, together, n_tasks), write_or_spool
     if columns:
         ordered = ordered.select(key, "_part", "_file", *columns)
     with storage.temporary_folder(shared_folder(spark)) as folder:
-        outcomes = map_partitions(ordered, partial(write_or_spool, folder), outcome_schema)
+        outcomes = map_partitions(ordered, partial(handle_parts, folder), outcome_schema)
         outcomes, n_spools = checkpoint_and_count(outcomes, "spool")
         manifest = outcomes.where(F.col("spool").isNull()).select("written.*")
         if not n_spools:
@@ -178,6 +193,13 @@ def _in_writing_order(
     )
 
 
+def _in_runs(files: DataFrame, rows: DataFrame, key: str, position: str) -> DataFrame:
+    """Both frames unmoved, with a ``_part`` that changes wherever a position does not follow the one before."""
+    heads = files.select(key, F.lit(-1).alias(position), F.struct(*files.columns).alias("_file"))
+    rows = heads.unionByName(rows, allowMissingColumns=True)
+    return rows.withColumn("_part", F.col(position) - F.monotonically_increasing_id())
+
+
 def _groups(batches: Batches, *names: str) -> Iterator[tuple[tuple, Batches]]:
     """Sorted ``batches`` cut into groups of equal values in the columns ``names``."""
     for name in names:
@@ -189,12 +211,13 @@ def _cut(batches: Batches, name: str) -> Batches:
     return (batch[run] for batch in batches for run in runs(batch[name]))
 
 
-def _spool(batches: Batches, schema: pa.Schema, path: str) -> None:
-    with storage.publish(path) as stream, pa.ipc.new_stream(stream, schema) as writer:
+def _spool(batches: Batches, schema: pa.Schema, path: str, compression: str | None = None) -> None:
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with storage.publish(path) as stream, pa.ipc.new_stream(stream, schema, options=options) as writer:
         for batch in batches:
             writer.write_batch(batch)
 
 
 def _unspool(path: str) -> Batches:
     with storage.open_file(path) as file:
-        yield from pa.ipc.open_stream(file)
+        yield from pa.ipc.open_stream(file, options=pa.ipc.IpcReadOptions(use_threads=False))

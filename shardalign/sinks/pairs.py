@@ -62,17 +62,21 @@ def write_pairs(
     tie_breakers: Sequence[str] = (),
     dtype: str = "float32",
     width: int | None = None,
+    in_runs: bool = False,
 ) -> DataFrame:
     """Write ``rows`` to ``files``: their :func:`pair_sizes` and :func:`pair_paths`.
 
     All columns of ``rows`` but the position and ``embedding`` are metadata. One task feeds both
     files of a pair from the same batches, so they cannot drift apart. ``row_pos`` only sorts the rows.
     ``width`` is the vector length; it is needed only if some pair is empty. The manifest adds
-    ``embedding_bytes``, ``metadata_bytes`` and the ``data_sha256`` of the vectors.
+    ``embedding_bytes``, ``metadata_bytes`` and the ``data_sha256`` of the vectors. For ``in_runs`` see
+    :func:`write_files`.
     """
     write = partial(write_pair, schema=parquet_schema(rows.drop(*POSITION, "embedding")), dtype=dtype, width=width)
     order = ["row_pos", *tie_breakers]
-    return write_files(files, rows, write, WRITTEN_SCHEMA, key="file_id", order=order, length="n_positions")
+    return write_files(
+        files, rows, write, WRITTEN_SCHEMA, key="file_id", order=order, length="n_positions", in_runs=in_runs
+    )
 
 
 def write_pair(

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardalign import RecordedFetcher, ShardStore, plan_alignment
-from shardalign.operators import graph, joins
+from shardalign.operators import graph, joins, placement
 from shardalign.operators.downloads import download_images
 from shardalign.operators.numbering import number_rows
 from shardalign.plans.download import download_url_table
+from shardalign.plans.export import rebalance_pairs
 from shardalign.queries import align, keys, reorder, soundness
 from shardalign.runtime import tasks
 from shardalign.runtime.workspace import checkpoint
@@ -122,6 +123,15 @@ def test_captions_skip_the_fetch_and_reach_their_shard_in_one_shuffle(spark, tmp
     assert len(re.findall(r"\) Sort\nInput .*\bimage#", plan_of(rows_to_write(), capsys))) == 1
 
 
+def test_rebalancing_moves_each_vector_once_and_splits_a_long_file(spark, cramped, tmp_path, rows_to_write, capsys):
+    rows = spark.range(400).selectExpr("0L AS file_id", "id * 7 % 400 AS row_pos", "'1' AS key", "array(1F) embedding")
+    rebalance_pairs(checkpoint(rows.drop("embedding")), checkpoint(rows.drop("key")), str(tmp_path), 2)
+    assert shuffles_carrying("embedding", rows_to_write(), capsys) == 1
+    assert largest_share(rows_to_write()) < 0.5
+    runs = rows_to_write().where("_file IS NULL").select("file_id", "_part").distinct()
+    assert runs.count() <= 400 / placement.BLOCK_ROWS
+
+
 def test_the_number_of_tasks_follows_the_bytes(spark, tmp_path, monkeypatch):
     np.save(tmp_path / "e_0.npy", np.ones((1000, 8)))
     monkeypatch.setattr(tasks, "TASK_BYTES", 1000)

@@ -163,6 +163,27 @@ def test_rebalancing_writes_every_pair_even_an_empty_one(spark, tmp_path):
         assert array[:, 0].tolist() == [float(caption) for caption in captions] == values
 
 
+def test_rebalancing_keeps_null_keys_and_repeated_metadata_rows_in_order(spark, cramped, tmp_path):
+    rows = [(0, -3, None), (0, 1, ""), (0, 9, "twice"), (0, 9, "twice"), (2, 0, "twice"), (2, 10**6, None)]
+    metadata = spark.createDataFrame(rows[::-1], "file_id int, row_pos int, image_path string")
+    vectors = [(*position, [float(position[1])]) for position in {row[:2] for row in rows} | {(0, 2), (None, 0)}]
+    vectors = spark.createDataFrame(vectors, "file_id bigint, row_pos bigint, embedding array<float>")
+    export.rebalance_pairs(metadata, vectors, str(tmp_path), 2)
+    for number, expected in enumerate([rows[:3], rows[3:]]):
+        written = pq.read_table(tmp_path / "metadata" / f"metadata_{number}.parquet").to_pydict()
+        assert list(written) == ["source_file_id", "source_row_pos", "image_path"]
+        assert list(zip(*written.values())) == expected
+        assert np.load(tmp_path / "img_emb" / f"img_emb_{number}.npy").tolist() == [[row[1]] for row in expected]
+
+
+def test_rebalancing_takes_an_empty_delivery_and_refuses_repeated_vectors(spark, tmp_path):
+    metadata, vectors = delivery(spark, CLEAN)
+    empty = export.rebalance_pairs(metadata.limit(0), vectors, str(tmp_path / "empty"), 2)
+    assert_rows(empty.written.select("file_id", "n_rows"), [(0, 0), (1, 0)])
+    with pytest.raises(PythonException, match="declared 2 rows"):
+        export.rebalance_pairs(metadata, vectors.union(vectors), str(tmp_path / "doubled"), 2)
+
+
 @pytest.mark.parametrize("by_digest", [True, False])
 def test_a_well_placed_nan_fails_verification_unless_allowed(spark, by_digest):
     source = delivery(spark, [(0, 0, "10000", nan), (0, 1, "10001", -0.0), (0, 2, "10002", 0.1)])
