@@ -82,12 +82,16 @@ class Delivery:
 
 @dataclass(frozen=True)
 class PairReport:
-    """The saved ``pairs`` of :data:`REPORT_SCHEMA`, with the rows and embedding bytes of those that succeeded."""
+    """The saved ``pairs`` of :data:`REPORT_SCHEMA`, with the rows and embedding bytes of those that succeeded.
+
+    ``n_shards`` counts a shard once for each of them that claims it.
+    """
 
     pairs: DataFrame
     n_succeeded: int
     n_failed: int
     n_rows: int
+    n_shards: int
     n_bytes: int
 
     def describe(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -143,6 +147,7 @@ class Inspection:
             n_succeeded=F.count_if(success),
             n_failed=F.count_if(~success),
             n_rows=total("n_rows"),
+            n_shards=total("n_shards"),
             n_bytes=total(F.when(success, F.col("embedding_bytes"))),
         )
         return PairReport(saved, **totals)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from shardalign.operators.files import pairing_status
 from shardalign.operators.numbering import number_rows
 from shardalign.operators.placement import resolve_claims
 from shardalign.plans.embed import Inference, embed_tars
+from shardalign.runtime.tasks import tasks_for
 from shardalign.runtime.workspace import Workspace, checkpoint, checkpoint_and_measure, qualify
 from shardalign.sinks.pairs import pair_paths
 from shardalign.sources.pairs import FILES_SCHEMA, REPORT_SCHEMA, inspect_pairs
@@ -85,7 +87,8 @@ class FileReorderer(StreamJob):
 
     The first file of each side counts, and a pair is checked once, when both are there. Its rows
     then take every slot that no row of a lower position holds, so the outcome depends neither on
-    the order of the pairs nor on batch boundaries. Only the shards that change are rewritten.
+    the order of the pairs nor on batch boundaries. Only the shards that change are rewritten, and
+    a small batch starts only the tasks that its files can keep busy.
     """
 
     def __init__(
@@ -103,6 +106,8 @@ class FileReorderer(StreamJob):
         self._store = store
         self._row_shape = row_shape
         self._index_width = index_width
+        # A full shard of 64-bit floats is the largest that a batch may have to rewrite.
+        self._max_shard_bytes = 10**index_width * math.prod(row_shape) * 8
         self._files = self.change_log("files", f"{ARRIVALS_SCHEMA}, side string, file_id bigint", key=["path"])
         self._report = self.change_log("pairs", REPORT_SCHEMA, key=["file_id"])
         self._ledger = SlotLedger(self.spark, self.path("ledger"), "file_id bigint, row_pos bigint", F.least)
@@ -127,15 +132,19 @@ class FileReorderer(StreamJob):
         self._files.append(batch, batch_id)
         numbers = batch.select("file_id")
         unchecked = self._files.matching(numbers).join(self._report.matching(numbers, batch_id), "file_id", "left_anti")
-        pairs, sizes = checkpoint_and_measure(_first_of_each_side(unchecked), n_bytes=total("metadata_bytes"))
-        inspection = inspect_pairs(pairs, sizes["n_bytes"], self._index_width)
+        pairs, sizes = checkpoint_and_measure(
+            _first_of_each_side(unchecked), n_files=2 * F.count("*"), n_bytes=total("metadata_bytes")
+        )
+        with tasks_for(**sizes):
+            inspection = inspect_pairs(pairs, sizes["n_bytes"], self._index_width)
         report = inspection.report(Workspace(self.spark, "batch"), self._row_shape)
 
         def patch(placements: DataFrame) -> None:
             routes = plan_routes(placements, report)
             self._store.patch(routes.vectors(), layout=routes.layout(), dtype=None)
 
-        self._ledger.settle(resolve_claims(report.describe(inspection.addresses)), patch)
+        with tasks_for(report.n_succeeded + report.n_shards, report.n_bytes + report.n_shards * self._max_shard_bytes):
+            self._ledger.settle(resolve_claims(report.describe(inspection.addresses)), patch)
         self._report.append(report.pairs, batch_id)
 
 

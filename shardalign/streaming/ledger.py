@@ -16,6 +16,7 @@ from shardalign.runtime import storage
 from shardalign.runtime.tasks import Columns, as_columns
 from shardalign.runtime.workspace import checkpoint
 from shardalign.sinks.parquet import write_parquet_shards
+from shardalign.sources.listing import list_and_weigh, numbered_files
 from shardalign.sources.parts import FileRow, read_files
 
 
@@ -35,8 +36,13 @@ class SlotLedger:
         storage.make_folder(folder)
 
     def winners(self) -> DataFrame:
-        """Slot and version of every stored vector."""
-        return self._spark.read.schema(self._schema).parquet(self._folder)
+        """Slot and version of every stored vector.
+
+        The files are many and small, and Spark's own reader would start a task for every few of them.
+        """
+        files, n_bytes = list_and_weigh(self._spark, self._folder, suffix=".parquet")
+        ledgers = numbered_files(files, ".parquet", "ledger_").select("path")
+        return read_files(ledgers, _read_if_present, self._schema, keep=[], n_bytes=n_bytes)
 
     def settle(self, offers: DataFrame, store: Callable[[DataFrame], object]) -> None:
         """Call ``store`` with those ``offers``, one per slot, that win; then record them.

@@ -138,6 +138,16 @@ def test_the_number_of_tasks_follows_the_bytes(spark, tmp_path, monkeypatch):
     assert scan_npy(numbered_files(list_files(spark, str(tmp_path)), ".npy")).rdd.getNumPartitions() == 65
 
 
+@pytest.mark.parametrize(
+    ("n_files", "n_bytes", "n_tasks"),
+    [(0, 0, 1), (tasks.FILES_PER_TASK + 1, 0, 2), (1, 2 * tasks.BATCH_BYTES + 1, 3), (10**6, 10**12, 4)],
+)
+def test_small_work_gets_few_tasks_and_large_work_as_many_as_ever(spark, n_files, n_bytes, n_tasks):
+    with tasks.tasks_for(n_files, n_bytes):
+        assert (tasks.task_count(spark), tasks.task_count(spark, 9 * tasks.TASK_BYTES)) == (n_tasks, 9)
+    assert tasks.task_count(spark) == 4
+
+
 def test_rows_are_numbered_in_order_by_many_tasks(spark, cramped):
     values = [n**5 for n in range(-1000, 1000)]
     rows = spark.createDataFrame([(v,) for v in random.Random(0).sample(values, len(values))], "value bigint")

@@ -1,13 +1,18 @@
 """The streaming jobs under crashes, replays and out-of-order input."""
 
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shardalign import Inference, LinearEncoder, ShardStore
 from shardalign.operators.deliveries import FEED_SCHEMA
+from shardalign.runtime.tasks import map_partitions
+from shardalign.sinks import files
+from shardalign.sources import parts
 from shardalign.streaming import base, ledger
 from shardalign.streaming.feed import FeedAligner, HourlyIntake, ShardProgress
 from shardalign.streaming.files import ARRIVALS_SCHEMA, FileReorderer, PairWatcher, TarEmbedder, watch_folder
@@ -29,6 +34,21 @@ def deliver(spark, tmp_path):
     return add
 
 
+@pytest.fixture
+def reorder(spark, tmp_path):
+    """Lands pairs of keys and vectors, announces each file twice and returns the job once it has caught up."""
+
+    def run(pairs, index_width=2):
+        folders, store = write_delivery(tmp_path / "landed", pairs), ShardStore(spark, str(tmp_path / "aligned"))
+        notices = [(str(path), path.stat().st_size, NOON) for path in (tmp_path / "landed").glob("*/*")]
+        spark.createDataFrame(notices * 2, ARRIVALS_SCHEMA).write.mode("append").parquet(str(tmp_path / "inbox"))
+        job = FileReorderer(*folders, store, str(tmp_path / "state"), row_shape=[1], index_width=index_width)
+        job.catch_up(spark.readStream.schema(ARRIVALS_SCHEMA).parquet(str(tmp_path / "inbox")))
+        return job
+
+    return run
+
+
 def crash_after_writing(job, stream):
     """Let the next batch write everything, but fail before Spark records it as done."""
     apply = job.apply
@@ -98,6 +118,39 @@ def test_watched_folders_are_reordered_as_pairs_complete(spark, tmp_path):
     assert job.waiting().isEmpty()
 
 
+@pytest.mark.parametrize(("index_width", "n_tasks"), [(2, 1), (7, 4)])
+def test_a_batch_starts_tasks_for_its_files_and_for_the_shards_it_rewrites(reorder, monkeypatch, index_width, n_tasks):
+    started = []
+
+    def count_tasks(frame, *arguments):
+        started.append(frame.rdd.getNumPartitions())
+        return map_partitions(frame, *arguments)
+
+    for module in (files, parts):
+        monkeypatch.setattr(module, "map_partitions", count_tasks)
+    reorder({1: [("10000000", [1])]}, index_width)
+    inspecting, *rewriting = started
+    assert (inspecting, set(rewriting)) == (1, {n_tasks})
+
+
+def test_null_and_repeated_keys_and_a_batch_without_a_usable_pair(reorder, tmp_path):
+    assert reorder({1: [(None, [1]), ("100", [1])], 2: []}).placements().isEmpty()
+    job = reorder({3: [("101", [3]), ("101", [4])], 4: [("101", [5]), ("200", [6])]})
+    assert_rows(job.report().select("reason"), [("bad_key",), ("bad_embeddings",), ("ok",), ("ok",)])
+    assert_rows(job.placements(), [(1, 1, 3, 0), (2, 0, 4, 1)])
+    assert load_arrays(tmp_path / "aligned") == {"img_emb_000001.npy": [[0], [3]], "img_emb_000002.npy": [[6]]}
+
+
+def test_a_ledger_of_many_shards_is_read_by_few_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    slots = ledger.SlotLedger(spark, str(tmp_path), "version bigint", F.greatest)
+    offers = spark.range(40).selectExpr("id AS img_shard", "id % 3 AS img_index", "-id AS version")
+    slots.settle(offers, Mock())
+    write_files(tmp_path, {".unfinished.tmp": b""})
+    assert_rows(slots.winners(), offers.collect())
+    assert slots.winners().rdd.getNumPartitions() == 4
+
+
 def test_each_landed_archive_is_embedded_into_exactly_one_pair(spark, tmp_path):
     def land(*names):
         write_files(tmp_path / "images", {f"{n}.tar": tar_bytes([(f"{n}.ppm", ppm_bytes(2, 2))]) for n in names})
